@@ -1,0 +1,118 @@
+"""Graph steps on DataFrames: connected components, and passing values along weighted edges."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matchledger.operators.skew import MAX_GROUP_ROWS, lookup
+from matchledger.session import checkpoint, checkpoint_with_totals
+
+
+class NotConverged(RuntimeError):
+    """An iteration did not reach its tolerance. No approximate result is returned instead."""
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """A ``component`` label for each ``node`` of the undirected edges between ``a`` and ``b``.
+
+    Every pass merges each node into its lowest-hashed neighbour and keeps only the edges between
+    the merged groups, so the graph shrinks geometrically (Bögeholz et al., "In-database connected
+    component analysis", 2018). A hash is used for two passes, which is what a hub needs to absorb
+    all its neighbours. The label is one of the component's nodes.
+    """
+
+    def remaining(links: DataFrame) -> tuple[DataFrame, int]:
+        kept, totals = checkpoint_with_totals(links.where("a != b").distinct(), n=F.count("*"))
+        return kept, totals["n"]
+
+    links, count = remaining(edges.selectExpr("inline(array((a, b), (b AS a, a AS b)))"))
+    merges = []
+    while count:
+        own, other = (F.xxhash64(node, F.lit(len(merges) // 2)) for node in ("a", "b"))
+        leader = F.when(F.min(other) < F.min(own), F.min_by("b", other)).otherwise(F.col("a"))
+        leaders = checkpoint(links.groupBy("a").agg(leader.alias("component")))
+        merges.append(leaders.toDF("node", "component"))
+        merged = lookup(links, leaders.toDF("a", "new_a"), ["a"])
+        merged = lookup(merged, leaders.toDF("b", "new_b"), ["b"])
+        links, count = remaining(merged.selectExpr("new_a AS a", "new_b AS b"))
+
+    labels = merges.pop() if merges else links.toDF("node", "component")
+    for earlier in reversed(merges):
+        labels = lookup(earlier, labels.toDF("component", "final"), ["component"], "left").select(
+            "node", F.coalesce("final", "component").alias("component")
+        )
+    return labels
+
+
+class Graph:
+    """Weighted edges, laid out once for many passes. Make one with ``weighted_graph``.
+
+    Attributes:
+        nodes: The given nodes with a numeric ``node`` id and ``parts``, the number of pieces that
+            the node's outgoing edges are split into.
+    """
+
+    def __init__(self, nodes: DataFrame, edges: DataFrame):
+        self.nodes = nodes
+        self._edges = edges
+
+    def send(self, state: DataFrame, value: Column, keep: Sequence[str] = ()) -> DataFrame:
+        """Give each node ``received``: the weighted sum of ``value`` over its incoming edges.
+
+        ``state`` and the result have ``node``, ``parts`` and the columns in ``keep``. Those travel
+        on the node's own loop, so ``state`` is read once and calls can be chained.
+        """
+        part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+        senders = state.select("node", value.alias("sent"), *keep, part)
+        is_loop = F.col("node") == F.col("target")
+        return (
+            self._edges.join(senders, ["node", "part"])
+            .groupBy(F.col("target").alias("node"), F.col("target_parts").alias("parts"))
+            .agg(
+                F.sum(F.col("weight") * F.col("sent")).alias("received"),
+                *(F.max(F.when(is_loop, F.col(column))).alias(column) for column in keep),
+            )
+        )
+
+
+@contextmanager
+def weighted_graph(
+    nodes: DataFrame, edges: DataFrame, edges_per_part: int = MAX_GROUP_ROWS
+) -> Iterator[Graph]:
+    """Partition and cache a graph for the duration of an iteration.
+
+    The edges are shuffled once. A hub's edges are salted into parts, and only the hub's value is
+    copied to each part.
+
+    Args:
+        nodes: One row per ``key``, with ``degree``, an upper bound on its outgoing edges.
+        edges: ``source`` and ``target`` keys with a ``weight``.
+    """
+    parts = F.greatest(F.ceil(F.col("degree") / edges_per_part), F.lit(1)).cast("int")
+    numbered = checkpoint(
+        nodes.sortWithinPartitions("key").withColumns(
+            {"node": F.monotonically_increasing_id(), "parts": parts}
+        )
+    )
+    ids = numbered.select("key", "node", "parts")
+    linked = lookup(edges, ids.toDF("source", "node", "parts"), ["source"])
+    linked = lookup(linked, ids.toDF("target", "target_node", "target_parts"), ["target"]).select(
+        "node",
+        F.pmod(F.hash("target_node"), "parts").alias("part"),
+        F.col("target_node").alias("target"),
+        "target_parts",
+        F.col("weight").cast("double"),
+    )
+    loops = numbered.select("node", F.lit(0), "node", "parts", F.lit(0.0))
+    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = linked.union(loops).repartition(partitions, "node", "part")
+    laid_out = laid_out.sortWithinPartitions("node", "part").persist()
+    try:
+        laid_out.count()
+        yield Graph(numbered, laid_out)
+    finally:
+        laid_out.unpersist()
