@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchledger import schemas
 from matchledger.jobs.layout import Layout
 from matchledger.operators import marts
+from matchledger.sources.folders import Folder
 from matchledger.sources.tables import Table
 
 _RAW = (
@@ -33,28 +34,28 @@ _MARTS = (
     schemas.METRIC_CORRELATIONS,
 )
 
-# Each view's definition, and the tables that it takes, in order.
-_VIEWS = {
-    "match_summary": (marts.match_summary, ("fact_matches", "dim_date", "dim_teams")),
-    "team_season_stats": (
-        marts.team_season_stats,
-        ("fact_advanced_stats", "dim_teams", "fact_matches", "win_factors"),
-    ),
-}
-
 
 def register_views(spark: SparkSession, root: str) -> list[str]:
-    """Name every table stored under ``root`` in this session, and the views over them.
+    """Name the tables under ``root``, and the two views over them, in this session.
+
+    A table that was never loaded is empty. The names show the tables as they are now, so register
+    again after a load.
 
-    The names show the tables as they are now; register again after a load.
+    Raises:
+        FileNotFoundError: if the folder is missing or empty, as a mistyped location would be.
     """
+    if not Folder(spark, root).names():
+        raise FileNotFoundError(f"no tables in {root}")
     layout = Layout(root)
     layers = ((layout.raw, _RAW), (layout.warehouse, _WAREHOUSE), (layout.marts, _MARTS))
-    tables = (Table(spark, location, spec) for location, specs in layers for spec in specs)
-    named = {table.spec.name: table.read() for table in tables if table.exists()}
-    for name, (view, needs) in _VIEWS.items():
-        if all(table in named for table in needs):
-            named[name] = view(*(named[table] for table in needs))
+    named = {
+        spec.name: Table(spark, location, spec).read() for location, specs in layers for spec in specs
+    }
+    matches, teams = named["fact_matches"], named["dim_teams"]
+    named["match_summary"] = marts.match_summary(matches, named["dim_date"], teams)
+    named["team_season_stats"] = marts.team_season_stats(
+        named["fact_advanced_stats"], teams, matches, named["win_factors"]
+    )
     for name, rows in named.items():
         rows.createOrReplaceTempView(name)
     return list(named)
@@ -62,6 +63,5 @@ def register_views(spark: SparkSession, root: str) -> list[str]:
 
 def query_warehouse(spark: SparkSession, root: str, sql: str) -> DataFrame:
     """Answer a question in Spark SQL from the tables and views under ``root``."""
-    if not register_views(spark, root):
-        raise FileNotFoundError(f"no tables in {root}")
+    register_views(spark, root)
     return spark.sql(sql)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchledger.functions.text import empty_to_null
-from matchledger.operators.current import per_match
+from matchledger.operators.current import per_match, team_names
 from matchledger.operators.graphs import connected_components
 from matchledger.operators.quality import suggest_clubs
 from matchledger.operators.skew import lookup
@@ -53,7 +53,7 @@ def resolve_player_identities(
             *(F.max(column).alias(column) for column in ("stayed_until", "closes")),
         )
     )
-    people = connected_components(_same_squad(spells, entries).union(_transfers(spells)))
+    people = connected_components(_same_squad(spells, raw_matches).union(_transfers(spells)))
     person_ids = spells.join(people, "node", "left").select(
         *_SPELL, F.coalesce("component", "node").alias("person")
     )
@@ -116,13 +116,14 @@ def _fill_if_unambiguous(rows: DataFrame, seen: DataFrame, column: str, by: Sequ
     return lookup(rows, only, by, "left").withColumn(column, F.coalesce(column, "only")).drop("only")
 
 
-def _same_squad(spells: DataFrame, entries: DataFrame) -> DataFrame:
+def _same_squad(spells: DataFrame, raw_matches: DataFrame) -> DataFrame:
     """Links between a player's spells at one club in different competitions."""
+    by_year = raw_matches.withColumn("year", F.year("match_date")).dropna(subset="year")
     fielding_several = (
-        entries.groupBy("club", F.year("opens"))
-        .agg(F.count_distinct("competition_id").alias("competitions"))
-        .where(F.col("competitions") > MAX_COMPETITIONS_PER_SQUAD)
-        .select("club")
+        team_names(by_year, ("competition_id", "year"))
+        .groupBy(F.col("team").alias("club"), "year")
+        .count()
+        .where(F.col("count") > MAX_COMPETITIONS_PER_SQUAD)
     )
     member = ("player_name", "role", "club")
     shared = lookup(spells.dropna(subset="club"), fielding_several, ["club"], "left_anti")
