@@ -21,22 +21,41 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The pairing stream keeps its state for good by default, which only fits on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A load is many short queries. These cut the cost of building and compiling each of them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
+# On one machine files are small, and throughput matters more than short pauses.
+LOCAL_DEFAULTS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xmn2g",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 _checkpoint_dir_lock = threading.Lock()
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Create a session with the library's defaults; leave ``master`` unset under spark-submit."""
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the library's defaults, on whichever master spark-submit names."""
     builder = SparkSession.builder.appName("matchledger")
-    if master:
-        builder = builder.master(master)
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session sized for ``cores`` cores of this machine."""
+    sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session({**LOCAL_DEFAULTS, **sized, **(settings or {})})
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

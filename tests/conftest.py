@@ -8,24 +8,19 @@ from pathlib import Path
 import pytest
 
 from matchledger.jobs.steps import RETRY_DELAY_SETTING
-from matchledger.session import CHECKPOINT_SETTING, build_session
+from matchledger.session import CHECKPOINT_SETTING, local_session
 from tests.support.awkward import awkward_tables
 from tests.support.builders import write_inputs
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
-            RETRY_DELAY_SETTING: "0",
-        },
-    )
+    settings = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
+        RETRY_DELAY_SETTING: "0",
+    }
+    session = local_session(cores=8, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
