@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchledger.jobs.warehouse import RawTables, Warehouse
+from matchledger.operators.changes import changed_league_seasons, in_seasons_of, touched_by
 from matchledger.operators.current import current_matches
 from matchledger.operators.sides import match_sides, team_records
-from matchledger.operators.skew import lookup
 from matchledger.schemas import (
     LEAGUE_SEASON,
     LEAGUE_SEASON_COLUMNS,
@@ -19,6 +20,7 @@ from matchledger.schemas import (
     TEAM_SEASON,
     TableSpec,
 )
+from matchledger.session import checkpoint
 from matchledger.sources.tables import Table
 
 # ``action`` is what the last merge that had the match did to it; ``kept`` if none had it.
@@ -50,23 +52,19 @@ LEAGUE_TABLE = TableSpec(
     upsert_key=LEAGUE_SEASON,
 )
 
-_MAX_LISTED_SEASONS = 1_000
 
+def refresh_warehouse(raw: RawTables, warehouse_location: str, since: date) -> DataFrame:
+    """Rebuild the facts of the league seasons that rows loaded from ``since`` on have changed.
 
-def in_seasons_of(rows: DataFrame, batch: DataFrame) -> DataFrame:
-    """Narrow ``rows`` to the season labels in ``batch``, so that other seasons' files stay shut.
+    The facts then equal those of a full rebuild. A ``since`` that is too early only costs time.
 
-    This only saves reading: with too many labels to list, all rows are returned.
+    Returns:
+        The league seasons that were rebuilt.
     """
-    labels = batch.select("season").distinct().take(_MAX_LISTED_SEASONS + 1)
-    if len(labels) > _MAX_LISTED_SEASONS:
-        return rows
-    return rows.where(F.col("season").isin([label for (label,) in labels]))
-
-
-def touched_by(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows that share ``key``, which includes the season, with any row of ``batch``."""
-    return lookup(in_seasons_of(rows, batch), batch.select(*key).distinct(), key, "left_semi")
+    changed = checkpoint(changed_league_seasons(*raw, is_new=F.col("scraped_at") >= since))
+    warehouse = Warehouse(changed.sparkSession, warehouse_location, incremental=True)
+    warehouse.load_all(RawTables(*(touched_by(rows, changed, LEAGUE_SEASON) for rows in raw)))
+    return changed
 
 
 def build_match_results(table: Table, raw_matches: DataFrame) -> int:

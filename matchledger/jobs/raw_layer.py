@@ -141,7 +141,7 @@ def replace_seasons(pages: DataFrame, raw_location: str) -> LoadCounts:
                 "stored_page IS NULL OR page_id > stored_page"
             )
         rows = lookup(parsed, newest, (*LEAGUE_SEASON, "page_id"), "left_semi")
-        return table.upsert(table.with_new_ids(rows, MATCHES.key))
+        return table.upsert(rows, number_by=MATCHES.key)
 
     return _load(MATCHES, pages, raw_location, replace)
 

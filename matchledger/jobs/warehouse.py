@@ -1,7 +1,7 @@
 """The warehouse layer: three dimensions and three facts from the raw tables.
 
-Dimensions only ever gain rows, so an id never changes. Facts are rebuilt whole. Either way a load
-that is repeated, or stopped and run again, leaves the same rows.
+Dimensions only ever gain rows, so an id never changes. Facts are rebuilt, whole or a league season
+at a time. Either way a load that is repeated, or stopped and run again, leaves the same rows.
 """
 
 from __future__ import annotations
@@ -42,10 +42,15 @@ class ConstraintError(RuntimeError):
 
 
 class Warehouse:
-    """The star schema stored in one folder."""
+    """The star schema stored in one folder.
 
-    def __init__(self, spark: SparkSession, location: str):
+    A fact load replaces its whole table. If ``incremental`` is set, it replaces only the league
+    seasons that it is given raw rows for, and must be given all the rows of those.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, incremental: bool = False):
         self.spark = spark
+        self._replace = Table.upsert if incremental else Table.overwrite
         self.teams = Table(spark, location, schemas.DIM_TEAMS)
         self.dates = Table(spark, location, schemas.DIM_DATE)
         self.players = Table(spark, location, schemas.DIM_PLAYERS)
@@ -64,12 +69,12 @@ class Warehouse:
         """Load teams and dates, then players, then the facts."""
         self._load_match_dimensions(raw.matches)
         with_retry(self.spark, partial(self.load_players, raw.player_stats))
-        side_by_side(
-            self.spark,
-            partial(self.load_match_facts, raw.matches),
-            partial(self.load_player_facts, raw.player_stats),
-        )
-        with_retry(self.spark, partial(self.load_team_facts, raw.advanced_stats))
+
+        def match_and_team_facts() -> int:
+            return self.load_match_facts(raw.matches) + self.load_team_facts(raw.advanced_stats)
+
+        player_facts = partial(self.load_player_facts, raw.player_stats)
+        side_by_side(self.spark, match_and_team_facts, player_facts)
 
     def load_match_star(self, raw_matches: DataFrame) -> None:
         """Load only the match facts and the two dimensions that they refer to."""
@@ -104,31 +109,29 @@ class Warehouse:
         teams = self.teams.read()
         candidates = star_schema.dim_players(raw_player_stats, teams)
         unseen = star_schema.unseen_players(candidates, self.players.read(), teams)
-        return self.players.append(self.players.with_new_ids(unseen, star_schema.DIM_PLAYER_KEY))
+        return self.players.append(unseen, number_by=star_schema.DIM_PLAYER_KEY)
 
     def set_aside_invalid_fixtures(self, raw_matches: DataFrame) -> int:
         """Store the schedule rows that lack a team or have one team twice."""
         invalid = star_schema.invalid_fixtures(raw_matches)
-        return self.invalid_fixtures.overwrite(invalid.hint("rebalance"))
+        return self._replace(self.invalid_fixtures, invalid.hint("rebalance"))
 
     def load_match_facts(self, raw_matches: DataFrame) -> int:
         """Rebuild the match facts. Needs the teams and dates."""
         facts = star_schema.fact_matches(raw_matches, self.dates.read(), self.teams.read())
-        return self.matches.overwrite(facts)
+        return self._replace(self.matches, facts)
 
     def load_player_facts(self, raw_player_stats: DataFrame) -> int:
         """Rebuild the player facts. Needs the teams and players."""
         players, teams = self.players.read(), self.teams.read()
-        return self.player_stats.overwrite(
-            star_schema.fact_player_stats(raw_player_stats, players, teams)
-        )
+        facts = star_schema.fact_player_stats(raw_player_stats, players, teams)
+        return self._replace(self.player_stats, facts)
 
     def load_team_facts(self, raw_advanced_stats: DataFrame) -> int:
         """Rebuild the team statistics facts. Needs the teams and match facts."""
         teams, matches = self.teams.read(), self.matches.read()
-        return self.team_stats.overwrite(
-            star_schema.fact_advanced_stats(raw_advanced_stats, teams, matches)
-        )
+        facts = star_schema.fact_advanced_stats(raw_advanced_stats, teams, matches)
+        return self._replace(self.team_stats, facts)
 
     def match_summary(self) -> DataFrame:
         """The stored matches with their dates and team names."""

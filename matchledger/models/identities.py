@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchledger.functions.text import empty_to_null
+from matchledger.operators.components import connected_components
 from matchledger.operators.current import per_match, team_names
-from matchledger.operators.graphs import connected_components
 from matchledger.operators.quality import suggest_clubs
 from matchledger.operators.skew import lookup
 from matchledger.operators.star_schema import name_team

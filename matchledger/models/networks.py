@@ -1,17 +1,20 @@
 """Ratings over the network of who played whom, across competitions.
 
-Shared clubs tie the competitions together, so these graphs grow with the data and every pass is a
-Spark job. Only a few sums per pass are collected, to steer the iteration.
+Shared clubs tie the competitions together, so these graphs grow with the data. Each pass is a Spark
+job that settles blocks of clubs and exchanges values between them. Only a few sums per pass are
+collected, to steer the iteration.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.functions.football import LOSS, goal_margin
+from matchledger.operators.block_graph import Block, BlockGraph
+from matchledger.operators.components import connected_components
 from matchledger.operators.current import team_names
-from matchledger.operators.graphs import Graph, NotConverged, connected_components, weighted_graph
 from matchledger.operators.sides import match_sides
 from matchledger.operators.skew import MAX_GROUP_ROWS, lookup
 from matchledger.schemas import LEAGUE_SEASON
@@ -24,10 +27,17 @@ DAMPING = 0.85
 SCORE_TOLERANCE = 2e-6
 
 _MAX_PASSES = 2_000
-_PASSES_PER_CHECKPOINT = 6
 
+# A task works on its block until this share of the error is left, or for this many steps.
+_BLOCK_TOLERANCE = 1e-10
+_MAX_BLOCK_STEPS = 1_000
 
-def schedule_adjusted_ratings(matches: DataFrame, edges_per_part: int = MAX_GROUP_ROWS) -> DataFrame:
+
+class NotConverged(RuntimeError):
+    """An iteration did not reach its tolerance. No approximate result is returned instead."""
+
+
+def schedule_adjusted_ratings(matches: DataFrame, max_edges: int = MAX_GROUP_ROWS) -> DataFrame:
     """One rating scale per season label, from goal margins, opponents and home advantage.
 
     Strengths minimise the squared misfit of the margins, net of the season's mean home margin,
@@ -38,47 +48,55 @@ def schedule_adjusted_ratings(matches: DataFrame, edges_per_part: int = MAX_GROU
         match_sides(matches.dropna(subset="away_goals"))
         .groupBy("season", "team", "opponent")
         .agg(
+            F.min("competition_id").alias("competition_id"),
             F.count("*").alias("meetings"),
             F.sum(goal_margin()).alias("margin"),
             F.count_if(home).alias("hosted"),
             F.sum(F.when(home, goal_margin())).alias("home_margin"),
         )
     )
-    advantages = pairings.groupBy("season").agg((F.sum("home_margin") / F.sum("hosted")).alias("h"))
+    advantage = (F.sum("home_margin") / F.sum("hosted")).alias("advantage")
     clubs = pairings.groupBy("season", "team").agg(
+        F.min("competition_id").alias("competition_id"),
         F.count("*").alias("degree"),
         *(F.sum(column).alias(column) for column in ("meetings", "margin", "hosted")),
     )
-    nodes = lookup(clubs, advantages, ["season"]).selectExpr(
-        "(season, team) AS key", "degree", "meetings", "margin - h * (2 * hosted - meetings) AS edge"
+    nodes = lookup(clubs, pairings.groupBy("season").agg(advantage), ["season"]).selectExpr(
+        "*", "(season, team) AS key", "margin - advantage * (2 * hosted - meetings) AS net_margin"
     )
     edges = pairings.selectExpr(
         "(season, team) AS source", "(season, opponent AS team) AS target", "meetings AS weight"
     )
-    with weighted_graph(nodes, edges, edges_per_part) as graph:
-        return graph.nodes.join(_solve_strengths(graph), "node").select(
-            "key.season",
-            "key.team",
-            F.col("meetings").alias("matches"),
-            (AVERAGE_RATING + F.col("strength")).alias("rating"),
-        )
+    graph = BlockGraph(nodes, edges, ["season"], "competition_id", max_edges)
+    return graph.nodes.join(_solve_strengths(graph), "node").select(
+        "season",
+        "team",
+        F.col("meetings").alias("matches"),
+        (AVERAGE_RATING + F.col("strength")).alias("rating"),
+    )
 
 
-def _solve_strengths(graph: Graph) -> DataFrame:
-    """Solve ``(1 + meetings) * strength - opponents' strengths = edge`` by conjugate gradients.
+def _solve_strengths(graph: BlockGraph) -> DataFrame:
+    """Solve ``(1 + meetings) * strength - opponents' strengths = net_margin`` for all clubs.
 
-    This is the form of Chronopoulos and Gear (1989), which needs one job per pass. No strength is
-    further from the solution than the largest residual, so the tolerance is a guarantee.
+    This is the conjugate gradient method in the form of Chronopoulos and Gear (1989), which needs
+    one job per pass, with each block's own solution as the preconditioner. No strength is further
+    from the solution than the largest residual, so the tolerance is a guarantee.
     """
-    carried = ("diagonal", "residual", "strength", "direction", "effect")
-    state = graph.nodes.selectExpr("node", "parts", "1D + meetings", "edge", "0D", "0D", "0D")
-    state = state.toDF("node", "parts", *carried)
-    residual = F.col("residual")
-    guess, guess_effect = residual / F.col("diagonal"), residual - F.col("received")
+    unknown = ("strength", "direction", "effect", "guess", "inner_effect")
+    state = graph.nodes.selectExpr(
+        "node",
+        "block",
+        "1D + meetings AS diagonal",
+        "net_margin AS residual",
+        *(f"0D AS {name}" for name in unknown),
+    )
+    residual, guess = F.col("residual"), F.col("guess")
+    guess_effect = F.col("inner_effect") - F.col("received")
     size = step = float("inf")
     for _ in range(_MAX_PASSES):
         state, sums = checkpoint_with_totals(
-            graph.send(state, guess, carried),
+            graph.send(graph.settle(state, _guess_strengths), guess),
             worst=F.max(F.abs(residual)),
             size=F.sum(guess * residual),
             curvature=F.sum(guess * guess_effect),
@@ -89,18 +107,33 @@ def _solve_strengths(graph: Graph) -> DataFrame:
         step = size / (sums["curvature"] - momentum * size / step)
         direction = guess + momentum * F.col("direction")
         effect = guess_effect + momentum * F.col("effect")
-        state = state.withColumns(
-            {
-                "direction": direction,
-                "effect": effect,
-                "strength": F.col("strength") + step * direction,
-                "residual": residual - step * effect,
-            }
-        )
+        moved = {
+            "direction": direction,
+            "effect": effect,
+            "strength": F.col("strength") + step * direction,
+            "residual": residual - step * effect,
+        }
+        state = state.withColumns(moved).drop("received")
     raise NotConverged(f"ratings still move after {_MAX_PASSES} passes")
 
 
-def win_graph_rank(matches: DataFrame, edges_per_part: int = MAX_GROUP_ROWS) -> DataFrame:
+def _guess_strengths(block: Block) -> dict[str, np.ndarray]:
+    """The change of strengths that would clear the block's residuals if no other block moved."""
+    diagonal, residual = block["diagonal"], block["residual"]
+    guess, direction = np.zeros(len(residual)), residual / diagonal
+    size = first_size = residual @ direction
+    for _ in range(_MAX_BLOCK_STEPS):
+        if size <= _BLOCK_TOLERANCE**2 * first_size:
+            break
+        effect = diagonal * direction - block.send(direction)
+        step = size / (direction @ effect)
+        guess, residual = guess + step * direction, residual - step * effect
+        size, previous_size = residual @ (residual / diagonal), size
+        direction = residual / diagonal + size / previous_size * direction
+    return {"guess": guess, "inner_effect": diagonal * guess - block.send(guess)}
+
+
+def win_graph_rank(matches: DataFrame, max_edges: int = MAX_GROUP_ROWS) -> DataFrame:
     """PageRank over all clubs, each handing its score to those that beat it. Scores average 1.
 
     An unbeaten club spreads its score evenly. That lifts all scores in proportion, so it is applied
@@ -109,34 +142,53 @@ def win_graph_rank(matches: DataFrame, edges_per_part: int = MAX_GROUP_ROWS) ->
     pairings = checkpoint(
         match_sides(matches)
         .groupBy("team", "opponent")
-        .agg(F.sum("win").alias("wins"), F.count_if(F.col("result") == LOSS).alias("losses"))
+        .agg(
+            F.min("competition_id").alias("competition_id"),
+            F.sum("win").alias("wins"),
+            F.count_if(F.col("result") == LOSS).alias("losses"),
+        )
     )
     nodes = pairings.groupBy(F.col("team").alias("key")).agg(
-        F.count("*").alias("degree"), F.sum("wins").alias("wins"), F.sum("losses").alias("losses")
+        F.min("competition_id").alias("competition_id"),
+        F.count("*").alias("degree"),
+        F.sum("wins").alias("wins"),
+        F.sum("losses").alias("losses"),
     )
     edges = pairings.where("losses > 0").selectExpr(
         "team AS source", "opponent AS target", "losses AS weight"
     )
-    with weighted_graph(nodes, edges, edges_per_part) as graph:
-        scores = graph.nodes.join(_settle_scores(graph), "node")
-        return scores.select(F.col("key").alias("team"), "wins", "score")
-
-
-def _settle_scores(graph: Graph) -> DataFrame:
-    state = graph.nodes.select("node", "parts", "losses", F.lit(1.0).alias("received"))
-    score = 1 - DAMPING + DAMPING * F.col("received")
-    for _ in range(_MAX_PASSES // _PASSES_PER_CHECKPOINT):
-        for _ in range(_PASSES_PER_CHECKPOINT):
-            state = state.withColumn("before", score)
-            state = graph.send(state, F.try_divide("before", "losses"), ("losses", "before"))
+    graph = BlockGraph(nodes, edges, [], "competition_id", max_edges)
+    scores = graph.nodes.join(_solve_scores(graph), "node")
+    return scores.select(F.col("key").alias("team"), "wins", "score")
+
+
+def _solve_scores(graph: BlockGraph) -> DataFrame:
+    """Settle each block on its ``inflow`` from the other blocks, until that no longer changes."""
+    state = graph.nodes.selectExpr(
+        "node", "block", "1 / greatest(losses, 1) AS per_loss", "1D AS score", "0D AS inflow"
+    )
+    score = F.col("score")
+    for _ in range(_MAX_PASSES):
         state, totals = checkpoint_with_totals(
-            state, change=F.max(F.abs(1 - F.col("before") / score)), mean=F.avg(score)
+            graph.send(graph.settle(state, _settle_scores), score * F.col("per_loss")),
+            change=F.max(F.abs(F.col("received") - F.col("inflow")) / score),
+            mean=F.avg(score),
         )
         if (totals["change"] or 0) <= SCORE_TOLERANCE:
             return state.select("node", (score / (totals["mean"] or 1.0)).alias("score"))
+        state = state.drop("inflow").withColumnRenamed("received", "inflow")
     raise NotConverged(f"scores still move after {_MAX_PASSES} passes")
 
 
+def _settle_scores(block: Block) -> dict[str, np.ndarray]:
+    score, per_loss, inflow = block["score"], block["per_loss"], block["inflow"]
+    for _ in range(_MAX_BLOCK_STEPS):
+        score, before = 1 - DAMPING + DAMPING * (inflow + block.send(score * per_loss)), score
+        if np.abs(1 - before / score).max() <= _BLOCK_TOLERANCE:
+            break
+    return {"score": score}
+
+
 def connected_team_pools(matches: DataFrame) -> DataFrame:
     """The pools of clubs that a chain of one season's matches links, named after their first club.
 

@@ -1,7 +1,13 @@
-"""Counting the rows that break key rules, which Parquet does not enforce."""
+"""Counting the rows that break key rules, which Parquet does not enforce.
+
+Every rule limits how many rows may use a key value. It states that as a tally: rows of key columns,
+the ``uses`` that they add and the number ``allowed``. Tallies are summed before they are shuffled,
+so a hot value costs nothing extra, and rules whose keys have the same type share one aggregation.
+"""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -11,10 +17,11 @@ from pyspark.sql import functions as F
 
 from matchledger import schemas
 from matchledger.operators.star_schema import DIM_PLAYER_KEY
-from matchledger.schemas import LEAGUE_SEASON
 
 Tables = Mapping[str, DataFrame]
 
+_UNLIMITED = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class PrimaryKey:
@@ -24,10 +31,10 @@ class PrimaryKey:
     column: str
     name: str = "primary_key"
 
-    def violations(self, tables: Tables) -> DataFrame:
-        """Counts of offending rows, in a single column."""
-        allowed = F.col(self.column).isNotNull().cast("int")
-        return tables[self.table].groupBy(self.column).count().select(F.col("count") - allowed)
+    def tally(self, tables: Tables) -> DataFrame:
+        """One row may use a value, and none may use null."""
+        allowed = f"bigint({self.column} IS NOT NULL) AS allowed"
+        return tables[self.table].selectExpr(self.column, "1 AS uses", allowed)
 
 
 @dataclass(frozen=True)
@@ -38,9 +45,9 @@ class Unique:
     columns: Sequence[str]
     name: str = "unique"
 
-    def violations(self, tables: Tables) -> DataFrame:
-        """Counts of offending rows, in a single column."""
-        return tables[self.table].groupBy(*self.columns).count().select(F.col("count") - 1)
+    def tally(self, tables: Tables) -> DataFrame:
+        """One row may use each combination of values."""
+        return tables[self.table].selectExpr(*self.columns, "1 AS uses", "1L AS allowed")
 
 
 @dataclass(frozen=True)
@@ -51,10 +58,10 @@ class NotNull:
     columns: Sequence[str]
     name: str = "not_null"
 
-    def violations(self, tables: Tables) -> DataFrame:
-        """Counts of offending rows, in a single column."""
-        lacking = " OR ".join(f"`{column}` IS NULL" for column in self.columns)
-        return tables[self.table].where(lacking).select(F.lit(1).cast("bigint"))
+    def tally(self, tables: Tables) -> DataFrame:
+        """The rows that lack a value, of which none is allowed."""
+        lacking = " OR ".join(f"{column} IS NULL" for column in self.columns)
+        return tables[self.table].where(lacking).selectExpr("1 AS uses", "0L AS allowed")
 
 
 @dataclass(frozen=True)
@@ -67,21 +74,12 @@ class ForeignKey:
     parent_columns: Sequence[str]
     name: str
 
-    def violations(self, tables: Tables) -> DataFrame:
-        """Counts of offending rows, in a single column.
-
-        Both tables are counted by value in one aggregation, so a hot value is a single row by the
-        time it is shuffled.
-        """
-        uses = tables[self.table].select(self.column, F.lit(1), F.lit(False))
-        keys = tables[self.parent].select(
-            F.explode(F.array(*self.parent_columns)), F.lit(0), F.lit(True)
-        )
-        values = uses.union(keys).toDF("value", "uses", "is_known").dropna()
-        counted = values.groupBy("value").agg(
-            F.sum("uses").alias("uses"), F.bool_or("is_known").alias("is_known")
-        )
-        return counted.where("NOT is_known").select("uses")
+    def tally(self, tables: Tables) -> DataFrame:
+        """Any number of rows may use a value of the parent, and none may use another."""
+        uses = tables[self.table].selectExpr(self.column, "1 AS uses", "0L AS allowed")
+        offered = f"explode(array({', '.join(self.parent_columns)}))"
+        keys = tables[self.parent].selectExpr(offered, "0 AS uses", f"{_UNLIMITED} AS allowed")
+        return uses.union(keys).where(f"{self.column} IS NOT NULL")
 
 
 Rule = PrimaryKey | Unique | NotNull | ForeignKey
@@ -136,16 +134,24 @@ WAREHOUSE_RULES: tuple[Rule, ...] = (
 
 def check_constraints(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule: ``table_name``, ``rule`` and the number of ``violations``, 0 if none."""
+    by_key_type = defaultdict(list)
+    for number, rule in enumerate(rules):
+        tally = rule.tally(tables).selectExpr(f"{number} AS rule", "*")
+        by_key_type[tuple(kind for _, kind in tally.dtypes)].append(tally)
+    surpluses = (_surplus(reduce(DataFrame.union, tallies)) for tallies in by_key_type.values())
+
     spark = next(iter(tables.values())).sparkSession
-    counts = [
-        rule.violations(tables).toDF("n").where("n > 0").select(F.lit(index).alias("id"), "n")
-        for index, rule in enumerate(rules)
-    ]
-    zeros = spark.range(len(rules), numPartitions=1).withColumn("n", F.lit(0))
-    totals = reduce(DataFrame.union, counts, zeros).groupBy("id").agg(F.sum("n").alias("n"))
-    index = F.col("id").cast("int")
-    return totals.select(
-        F.get(F.lit([rule.table for rule in rules]), index).alias("table_name"),
-        F.get(F.lit([rule.name for rule in rules]), index).alias("rule"),
-        F.col("n").alias("violations"),
+    zeros = spark.range(len(rules), numPartitions=1).selectExpr("int(id) AS rule", "0L AS surplus")
+    totals = reduce(DataFrame.union, surpluses, zeros).groupBy("rule")
+    return totals.agg(F.sum("surplus").alias("violations")).select(
+        F.get(F.lit([rule.table for rule in rules]), "rule").alias("table_name"),
+        F.get(F.lit([rule.name for rule in rules]), "rule").alias("rule"),
+        "violations",
     )
+
+
+def _surplus(tallies: DataFrame) -> DataFrame:
+    """For each rule and key value, how many more rows use it than may."""
+    values = tallies.groupBy(*tallies.drop("uses", "allowed").columns)
+    surplus = (F.sum("uses") - F.max("allowed")).alias("surplus")
+    return values.agg(surplus).where("surplus > 0").select("rule", "surplus")

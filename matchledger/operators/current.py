@@ -25,21 +25,20 @@ def latest_rows(raw: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     values = [column for column in raw.columns if column not in (*key, *_LOAD_COLUMNS)]
     return raw.groupBy(*key).agg(
-        F.max("id").alias("raw_id"),
-        F.min("id").alias("first_id"),
-        *(F.max_by(column, "id").alias(column) for column in values),
+        F.expr("max(id) AS raw_id"),
+        F.expr("min(id) AS first_id"),
+        *(F.expr(f"max_by(`{column}`, id) AS `{column}`") for column in values),
     )
 
 
 def has_two_teams() -> Column:
     """Whether a schedule row names two different teams; never null."""
-    home, away = F.col("home_team"), F.col("away_team")
-    return home.isNotNull() & away.isNotNull() & (home != away)
+    return F.expr("home_team IS NOT NULL AND away_team IS NOT NULL AND home_team != away_team")
 
 
 def is_played() -> Column:
     """Whether a schedule row is a usable result: a date, home goals and two teams; never null."""
-    return F.col("match_date").isNotNull() & F.col("home_goals").isNotNull() & has_two_teams()
+    return F.expr("match_date IS NOT NULL AND home_goals IS NOT NULL") & has_two_teams()
 
 
 def played_matches(raw_matches: DataFrame) -> DataFrame:
@@ -52,7 +51,7 @@ def with_match_result(matches: DataFrame) -> DataFrame:
     return matches.withColumns(
         {
             "result": match_result(F.col("home_goals"), F.col("away_goals")),
-            "xg_diff": F.col("home_xg") - F.col("away_xg"),
+            "xg_diff": F.expr("home_xg - away_xg"),
         }
     )
 
@@ -74,15 +73,15 @@ def current_team_stats(raw_advanced_stats: DataFrame) -> DataFrame:
 
 def season_totals(stats: DataFrame) -> DataFrame:
     """The statistics rows that cover a whole season."""
-    return stats.where(F.col("match_url").isNull())
+    return stats.where("match_url IS NULL")
 
 
 def per_match(stats: DataFrame) -> DataFrame:
     """The statistics rows that cover a single match."""
-    return stats.where(F.col("match_url").isNotNull())
+    return stats.where("match_url IS NOT NULL")
 
 
 def team_names(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The distinct home and away names, as ``team``, from one scan."""
     named = matches.select(*by, F.explode(F.array("home_team", "away_team")).alias("team"))
-    return named.where(F.col("team").isNotNull()).distinct()
+    return named.where("team IS NOT NULL").distinct()

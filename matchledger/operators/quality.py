@@ -34,13 +34,15 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def measure_coverage(rows: DataFrame, measures: Iterable[str]) -> DataFrame:
     """Per league season and measure: how many rows fill it, how many are negative, its range."""
     profiles = [
-        F.struct(
-            F.lit(measure).alias("measure"),
-            F.count("*").alias("n_rows"),
-            F.count(measure).alias("n_filled"),
-            F.count_if(F.col(measure) < 0).alias("n_negative"),
-            F.min(measure).cast("decimal(18,2)").alias("min_value"),
-            F.max(measure).cast("decimal(18,2)").alias("max_value"),
+        F.expr(
+            f"""struct(
+                '{measure}' AS measure,
+                count(*) AS n_rows,
+                count({measure}) AS n_filled,
+                count_if({measure} < 0) AS n_negative,
+                CAST(min({measure}) AS decimal(18,2)) AS min_value,
+                CAST(max({measure}) AS decimal(18,2)) AS max_value
+            )"""
         )
         for measure in measures
     ]

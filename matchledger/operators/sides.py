@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.functions import football
@@ -28,19 +28,16 @@ def match_sides(matches: DataFrame, team: str = "team") -> DataFrame:
         team: What identifies a team: ``team`` for names, or ``team_id`` in the star schema.
     """
 
-    def side(own: str, other: str) -> Column:
-        return F.struct(
-            F.lit(own == "home").alias("is_home"),
-            F.col(f"{own}_{team}").alias(team),
-            F.col(f"{other}_{team}").alias("opponent"),
-            F.col(f"{own}_goals").alias("goals_for"),
-            F.col(f"{other}_goals").alias("goals_against"),
-            F.col(f"{own}_xg").alias("xg_for"),
-            F.col(f"{other}_xg").alias("xg_against"),
-        )
+    def side(own: str, other: str) -> str:
+        return f"""struct(
+            {own == "home"} AS is_home, {own}_{team} AS {team}, {other}_{team} AS opponent,
+            {own}_goals AS goals_for, {other}_goals AS goals_against,
+            {own}_xg AS xg_for, {other}_xg AS xg_against
+        )"""
 
+    both_sides = F.expr(f"inline(array({side('home', 'away')}, {side('away', 'home')}))")
     shared = [c for c in matches.columns if not c.startswith(("home_", "away_", "xg_diff"))]
-    sides = matches.select(*shared, F.inline(F.array(side("home", "away"), side("away", "home"))))
+    sides = matches.select(*shared, both_sides)
     return with_side_outcome(sides.withColumnRenamed("result", "match_result"))
 
 

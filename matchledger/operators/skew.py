@@ -22,7 +22,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     are hashed differently from plain ones, which guarantees that none does.
     """
     aliases = {column: f"_lookup_{column}" for column in on}
-    same_key = [F.col(column).eqNullSafe(F.col(alias)) for column, alias in aliases.items()]
+    same_key = F.expr(" AND ".join(f"`{name}` <=> `{alias}`" for name, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchledger import schemas
-from matchledger.schemas import TableSpec
 from matchledger.session import scratch_dir
 from matchledger.sources import inputs
 from matchledger.sources.tables import Table
@@ -16,7 +15,7 @@ from matchledger.streaming.arrivals import replay
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw match table after every schedule page has replaced its league season in turn."""
     location = scratch_dir(spark, "raw")
-    pages = _history(spark, data_dir, schemas.SAVED_PAGES)
+    pages = replay(spark, data_dir, schemas.SAVED_PAGES)
     loads.start_schedule_load(pages, location).awaitTermination()
     return Table(spark, location, schemas.RAW_MATCHES).read().drop("id", "scraped_at")
 
@@ -24,7 +23,7 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live league tables after all results, repeats and corrections have arrived."""
     location = scratch_dir(spark, "live")
-    matches = _history(spark, data_dir, schemas.RAW_MATCHES)
+    matches = replay(spark, data_dir, schemas.RAW_MATCHES)
     totals.start_standings(matches, location).awaitTermination()
     record = ("matches_played", "wins", "draws", "losses", "points", "goals_scored", "goals_conceded")
     return Table(spark, location, totals.LIVE_STANDINGS).read().select(*schemas.TEAM_SEASON, *record)
@@ -36,7 +35,7 @@ def stream_new_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     teams = Table(spark, location, schemas.DIM_TEAMS)
     teams.overwrite(inputs.stored_teams(spark, data_dir))
     before = teams.read()
-    matches = _history(spark, data_dir, schemas.RAW_MATCHES)
+    matches = replay(spark, data_dir, schemas.RAW_MATCHES)
     loads.start_team_load(matches, location).awaitTermination()
     return teams.read().join(before, "team_id", "left_anti").select("team_name", "team_id")
 
@@ -44,7 +43,7 @@ def stream_new_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's live season totals after all statistics and corrections have arrived."""
     location = scratch_dir(spark, "live")
-    player_stats = _history(spark, data_dir, schemas.RAW_PLAYER_STATS)
+    player_stats = replay(spark, data_dir, schemas.RAW_PLAYER_STATS)
     totals.start_player_totals(player_stats, location).awaitTermination()
     return Table(spark, location, totals.LIVE_PLAYER_TOTALS).read()
 
@@ -52,8 +51,8 @@ def stream_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_match_stats_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a result and team statistics for its match that were loaded within a week."""
     location = scratch_dir(spark, "live")
-    matches = _history(spark, data_dir, schemas.RAW_MATCHES)
-    team_stats = _history(spark, data_dir, schemas.RAW_ADVANCED_STATS)
+    matches = replay(spark, data_dir, schemas.RAW_MATCHES)
+    team_stats = replay(spark, data_dir, schemas.RAW_ADVANCED_STATS)
     pairing.start_pairing(matches, team_stats, location).awaitTermination()
     return pairing.read_pairs(spark, location)
 
@@ -61,10 +60,6 @@ def stream_match_stats_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_scrape_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily load figures after all schedule rows have arrived."""
     location = scratch_dir(spark, "live")
-    matches = _history(spark, data_dir, schemas.RAW_MATCHES)
+    matches = replay(spark, data_dir, schemas.RAW_MATCHES)
     activity.start_activity_monitor(matches, location).awaitTermination()
     return Table(spark, location, activity.LOAD_ACTIVITY).read()
-
-
-def _history(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    return replay(inputs.read_input(spark, data_dir, spec), spec, scratch_dir(spark, "landing"))

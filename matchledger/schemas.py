@@ -275,6 +275,7 @@ FACT_MATCHES = TableSpec(
     },
     stamp="created_at",
     by_season=True,
+    upsert_key=LEAGUE_SEASON,
 )
 
 FACT_PLAYER_STATS = TableSpec(
@@ -291,6 +292,7 @@ FACT_PLAYER_STATS = TableSpec(
     },
     stamp="created_at",
     by_season=True,
+    upsert_key=LEAGUE_SEASON,
 )
 
 FACT_ADVANCED_STATS = TableSpec(
@@ -310,10 +312,11 @@ FACT_ADVANCED_STATS = TableSpec(
     },
     stamp="created_at",
     by_season=True,
+    upsert_key=LEAGUE_SEASON,
 )
 
 INVALID_FIXTURES = TableSpec(
-    "invalid_fixtures", {**RAW_MATCHES.columns, "reason": "string"}
+    "invalid_fixtures", {**RAW_MATCHES.columns, "reason": "string"}, upsert_key=LEAGUE_SEASON
 )
 
 # Marts.

@@ -11,17 +11,21 @@ from matchledger.sources.page_files import read_page_archive
 from matchledger.sources.tables import Table
 
 
+def find_export(spark: SparkSession, folder: str, spec: TableSpec) -> str | None:
+    """The path of the file or folder ``<name>.parquet`` in ``folder``, if there is one."""
+    name = f"{spec.name}.parquet"
+    return f"{folder}/{name}" if Folder(spark, folder).has(name) else None
+
+
 def read_input(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """The table ``spec`` in ``folder``: an export ``<name>.parquet``, or what loads have stored.
 
     Raises:
         FileNotFoundError: if the folder is missing or empty, as a mistyped location would be.
     """
-    export = f"{spec.name}.parquet"
-    location = Folder(spark, folder)
-    if location.has(export):
-        return spark.read.schema(spec.ddl).parquet(f"{folder}/{export}")
-    if not location.names():
+    if export := find_export(spark, folder, spec):
+        return spark.read.schema(spec.ddl).parquet(export)
+    if not Folder(spark, folder).names():
         raise FileNotFoundError(f"no tables in {folder}")
     return Table(spark, folder, spec).read()
 
@@ -53,7 +57,7 @@ def stored_players(spark: SparkSession, folder: str) -> DataFrame:
 
 def saved_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The pages in ``folder``: its ``saved_pages.parquet`` table, or else its tree of files."""
-    if Folder(spark, folder).has(f"{schemas.SAVED_PAGES.name}.parquet"):
+    if find_export(spark, folder, schemas.SAVED_PAGES):
         return use_all_cores(read_input(spark, folder, schemas.SAVED_PAGES))
     return read_page_archive(spark, folder)
 

@@ -27,12 +27,17 @@ from matchledger.sources.folders import Folder
 _LOAD_FOLDER = re.compile(r"load=(\d+)")
 _LOAD_MARKER = re.compile(r"_load-(\d+)\.(overwrite|append|upsert)")
 
-# Readers resolve upserts with a join. After this many, the table is rewritten without them.
+# Readers list every load and resolve upserts with a join. At either limit the table is compacted.
 MAX_PENDING_UPSERTS = 64
+MAX_LIVE_LOADS = 1_000
 
 
 class Table:
-    """The table ``spec`` in the layer folder ``root``. Writing methods return the rows written."""
+    """The table ``spec`` in the layer folder ``root``.
+
+    Writing methods return the number of rows written. With ``number_by``, a key on which the rows
+    are unique, they give the rows new ids that rise with that key and exceed all stored ids.
+    """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
@@ -60,31 +65,23 @@ class Table:
         """Replace the whole table."""
         return self._write(rows, "overwrite")
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, number_by: Sequence[str] = ()) -> int:
         """Add ``rows`` to the stored ones."""
-        return self._write(rows, "append")
+        return self._write(rows, "append", number_by)
 
-    def upsert(self, rows: DataFrame) -> int:
+    def upsert(self, rows: DataFrame, number_by: Sequence[str] = ()) -> int:
         """Add ``rows`` in place of all stored rows that share an upsert key with one of them."""
         if not self.spec.upsert_key:
             raise ValueError(f"{self.spec.name} has no upsert key")
-        written = self._write(rows, "upsert")
-        if list(self._live_loads().values()).count("upsert") >= MAX_PENDING_UPSERTS:
-            self.compact()
-        return written
+        return self._write(rows, "upsert", number_by)
 
     def absent(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose ``key`` no stored row has. Nulls equal nulls."""
         return lookup(rows, self.read().select(*key), key, "left_anti") if self.exists() else rows
 
-    def with_new_ids(self, rows: DataFrame, key: Sequence[str], ids_above: int = 0) -> DataFrame:
-        """Number rows that are unique on ``key``, in its order, above all stored ids."""
-        after = max(self.highest(self.spec.id_column), ids_above)
-        return with_surrogate_key(rows, self.spec.id_column, key, after)
-
     def insert_if_absent(self, rows: DataFrame, key: Sequence[str], ids_above: int = 0) -> int:
-        """Add the rows whose ``key`` is new, under new ids. Stored rows win."""
-        return self.append(self.with_new_ids(self.absent(rows, key), key, ids_above))
+        """Add the rows whose ``key`` is new, under new ids above ``ids_above``. Stored rows win."""
+        return self._write(self.absent(rows, key), "append", key, ids_above)
 
     def highest(self, column: str) -> int:
         """The highest stored value of an id column; 0 if there is none."""
@@ -120,12 +117,18 @@ class Table:
         # A season is never null, but Spark reads the folder of an empty label back as null.
         return rows.fillna({"season": ""}) if self.spec.by_season else rows
 
-    def _write(self, rows: DataFrame, mode: str) -> int:
+    def _write(
+        self, rows: DataFrame, mode: str, number_by: Sequence[str] = (), ids_above: int = 0
+    ) -> int:
         rows = self.spec.project(rows)
-        if self.spec.by_season:
+        if number_by:
+            after = max(self.highest(self.spec.id_column), ids_above)
+            rows = with_surrogate_key(rows, self.spec.id_column, number_by, after)
+        if self.spec.by_season and "season" not in number_by[:1]:
             # Otherwise every task writes a small file for every season. Unlike a repartition, a
             # rebalance splits a large season over as many tasks as it needs.
             rows = rows.hint("rebalance", "season")
+
         number = max(self._load_numbers(), default=0) + 1
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write
@@ -133,6 +136,10 @@ class Table:
         count = written.get["rows"]
         if count or mode == "overwrite":
             self._folder.mark(f"_load-{number}.{mode}")
+
+        modes = list(self._live_loads().values())
+        if modes.count("upsert") >= MAX_PENDING_UPSERTS or len(modes) >= MAX_LIVE_LOADS:
+            self.compact()
         return count
 
 

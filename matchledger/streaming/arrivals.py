@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchledger.schemas import TableSpec
+from matchledger.session import scratch_dir
+from matchledger.sources import inputs
 
 REPLAY_BATCHES = 3
 
@@ -21,15 +23,22 @@ def watch_folder(
     return reader.parquet(folder)
 
 
-def replay(rows: DataFrame, spec: TableSpec, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Deliver a stored table to a new landing ``folder`` and stream it in about ``batches`` parts.
+def replay(
+    spark: SparkSession, data_dir: str, spec: TableSpec, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Stream the stored table ``spec`` in ``batches`` parts or a few more, to backfill a job.
 
-    This backfills a streaming job from history. The rows are copied as they are, with no shuffle.
+    A batch is made of whole files. An export that has enough of them is streamed where it lies;
+    any other table is first copied into the shared folder, in smaller files and with no shuffle.
     """
-    rows_per_file = max(1, math.ceil(rows.count() / batches))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = len(rows.sparkSession.read.schema(spec.ddl).parquet(folder).inputFiles())
-    return watch_folder(rows.sparkSession, folder, spec, max(1, math.ceil(files / batches)))
+    rows = inputs.read_input(spark, data_dir, spec)
+    folder = inputs.find_export(spark, data_dir, spec)
+    if folder is None or len(rows.inputFiles()) < batches:
+        folder = scratch_dir(spark, "landing")
+        rows_per_file = max(1, math.ceil(rows.count() / batches))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        rows = spark.read.schema(spec.ddl).parquet(folder)
+    return watch_folder(spark, folder, spec, max(1, round(len(rows.inputFiles()) / batches)))
 
 
 def start(writer: DataStreamWriter, root: str, name: str, interval: str | None) -> StreamingQuery:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from matchledger import schemas
-from matchledger.jobs.incremental import touched_by
+from matchledger.operators.changes import touched_by
 from matchledger.operators.current import current_matches, current_player_stats, played_matches
 from matchledger.operators.players import player_season_totals
 from matchledger.operators.sides import match_sides, team_records

@@ -95,13 +95,13 @@ def assert_ratings_within_a_thousandth(result, expected):
     assert [row[3] for row in rows] == pytest.approx([row[3] for row in expected], abs=1e-3)
 
 
-def test_schedule_adjusted_ratings(spark, sample):
-    ratings = queries.schedule_adjusted_ratings(spark, sample)
-    assert_ratings_within_a_thousandth(ratings, ridge_ratings(sample))
+def test_schedule_adjusted_ratings(spark, data_dir):
+    ratings = queries.schedule_adjusted_ratings(spark, data_dir)
+    assert_ratings_within_a_thousandth(ratings, ridge_ratings(data_dir))
 
 
-def test_schedule_adjusted_ratings_with_salted_hubs(spark, awkward):
-    ratings = networks.schedule_adjusted_ratings(read_matches(spark, awkward), edges_per_part=3)
+def test_schedule_adjusted_ratings_in_many_blocks(spark, awkward):
+    ratings = networks.schedule_adjusted_ratings(read_matches(spark, awkward), max_edges=3)
     assert_ratings_within_a_thousandth(ratings, ridge_ratings(awkward))
 
 
@@ -121,13 +121,13 @@ def test_win_graph_rank(spark, data_dir):
     assert_same_rows(queries.win_graph_rank(spark, data_dir), expected, tolerance=1.5e-5)
 
 
-def test_win_graph_rank_with_a_chain_a_closed_pair_and_a_salted_hub(spark):
+def test_win_graph_rank_with_a_chain_a_closed_pair_and_a_hub_in_many_blocks(spark):
     wins = [(f"Link {n}", f"Link {n + 1}") for n in range(12)]
     wins += [("Yin", "Yang"), ("Yang", "Yin"), ("Yin", "Link 3")]
     wins += [(f"Link {n}", "Hub") for n in range(12)]
     games = matches(spark, [match(winner, "1-0", loser) for winner, loser in wins])
     expected = exact_scores([side for w, l in wins for side in ((w, l, 1), (l, w, 0))])
-    assert_same_rows(networks.win_graph_rank(games, edges_per_part=4), expected, tolerance=1.5e-5)
+    assert_same_rows(networks.win_graph_rank(games, max_edges=4), expected, tolerance=1.5e-5)
 
 
 def test_pools(spark, data_dir):

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchledger.operators import quality, teams
-from matchledger.operators.graphs import connected_components
+from matchledger.operators.block_graph import BlockGraph
+from matchledger.operators.components import connected_components
 from matchledger.operators.ordering import number_rows
 from matchledger.operators.skew import lookup, split_by_size
 from matchledger.plans.current_rows import read_matches
@@ -76,3 +77,14 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     for group in groups:
         (label,) = {labels[node] for node in group}
         assert label in group
+
+
+def test_graph_blocks_keep_small_leagues_whole_and_split_a_large_one(spark):
+    league = "if(id < 300, -1, id div 10) AS league"
+    nodes = spark.range(900).selectExpr("id AS key", league, "1 AS degree")
+    edges = spark.range(900).selectExpr("id AS source", "id ^ 1 AS target", "1 AS weight")
+    placed = BlockGraph(nodes, edges, apart=[], near="league", max_edges=100).nodes
+    assert max(size for _, size in rows_of(placed.groupBy("block").count())) <= 100
+    spread = dict(rows_of(placed.groupBy("league").agg(F.count_distinct("block"))))
+    assert spread.pop(-1) >= 3
+    assert list(spread.values()).count(1) >= 0.8 * len(spread)

@@ -120,9 +120,18 @@ def test_a_week_is_168_hours_across_a_clock_change(spark, configure):
 
 
 def test_history_is_replayed_in_several_batches(spark, sample, tmp_path):
-    rows = inputs.raw_matches(spark, sample)
-    stream = replay(rows, schemas.RAW_MATCHES, str(tmp_path / "landing"))
-    job = activity.start_activity_monitor(stream, str(tmp_path))
+    job = activity.start_activity_monitor(replay(spark, sample, schemas.RAW_MATCHES), str(tmp_path))
     job.awaitTermination()
     sizes = [progress.numInputRows for progress in job.recentProgress]
-    assert len(sizes) == 3 and sum(sizes) == rows.count()
+    assert len(sizes) == 3 and sum(sizes) == inputs.raw_matches(spark, sample).count()
+
+
+def test_an_export_of_many_files_is_replayed_without_a_copy(spark, awkward, tmp_path):
+    export = f"{tmp_path}/raw_matches.parquet"
+    inputs.raw_matches(spark, awkward).repartition(6).write.parquet(export)
+    stream = replay(spark, str(tmp_path), schemas.RAW_MATCHES)
+    job = activity.start_activity_monitor(stream, f"{tmp_path}/live")
+    job.awaitTermination()
+    assert len(job.recentProgress) == 3 and export in job.lastProgress.sources[0].description
+    stored = Table(spark, f"{tmp_path}/live", activity.LOAD_ACTIVITY).read()
+    assert_as_stated(stored, awkward, "stream_scrape_activity")

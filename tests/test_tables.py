@@ -104,6 +104,14 @@ def test_many_upserts_are_folded_into_one_load(table, notes, monkeypatch):
     assert [Path(folder).name for folder in table.unused_folders()] == ["load=1", "load=2", "load=3"]
 
 
+def test_many_appends_are_folded_into_one_load(table, notes, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_LOADS", 2)
+    rows = [(1, "2023", "A"), (2, "2023", "A")]
+    assert [table.append(notes(row)) for row in rows] == [1, 1]
+    assert_same_rows(content(table), rows)
+    assert len(table.unused_folders()) == 2
+
+
 def test_any_season_label_survives_partitioning(table, notes):
     rows = [(n, label, "A") for n, label in enumerate(["", "03", "3", "21/22", " é%=", "null", ".."])]
     table.overwrite(notes(*rows))
