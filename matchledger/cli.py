@@ -1,73 +1,167 @@
-"""Command line: load the layers, write the season report, or ask a question."""
+"""Load saved football statistics pages into a warehouse, keep it current and analyse it."""
 
 from __future__ import annotations
 
-import argparse
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchledger.jobs.catalog import query_warehouse
+from matchledger import schemas
+from matchledger.jobs import catalog, raw_layer
 from matchledger.jobs.end_to_end import run_all_layers
+from matchledger.jobs.incremental import refresh_warehouse
 from matchledger.jobs.layout import Layout
-from matchledger.jobs.mart_layer import run_mart_layer
-from matchledger.jobs.raw_layer import run_raw_layer
+from matchledger.jobs.mart_layer import run_mart_layer, store_metric_correlations
 from matchledger.jobs.report import run_season_report
-from matchledger.jobs.warehouse import run_warehouse_layer
+from matchledger.jobs.warehouse import RawTables, run_warehouse_layer
+from matchledger.plans.current_rows import read_matches, read_team_stats
 from matchledger.plans.registry import all_queries
-from matchledger.session import build_session
+from matchledger.session import build_session, local_session
+from matchledger.sources import inputs
+from matchledger.streaming import activity, loads, pairing, totals
+from matchledger.streaming.arrivals import watch_folder
 
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
-def build_parser() -> argparse.ArgumentParser:
+# Each streaming job with the layer that it writes to and the tables that it follows.
+STREAMS = {
+    "schedules": (loads.start_schedule_load, "raw", [schemas.SAVED_PAGES]),
+    "teams": (loads.start_team_load, "warehouse", [schemas.RAW_MATCHES]),
+    "standings": (totals.start_standings, "live", [schemas.RAW_MATCHES]),
+    "players": (totals.start_player_totals, "live", [schemas.RAW_PLAYER_STATS]),
+    "activity": (activity.start_activity_monitor, "live", [schemas.RAW_MATCHES]),
+    "pairs": (pairing.start_pairing, "live", [schemas.RAW_MATCHES, schemas.RAW_ADVANCED_STATS]),
+}
+
+
+def run(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load all layers, from saved pages to league tables."""
+    return run_all_layers(spark, options.pages, options.layout.root)
+
+
+def ingest(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Add the rows of saved pages to the raw tables."""
+    return raw_layer.run_raw_layer(spark, options.pages, options.layout.raw)
+
+
+def reload(spark: SparkSession, options: Namespace) -> None:
+    """Replace the raw matches of each league season that has a newer schedule page."""
+    raw_layer.replace_seasons(inputs.saved_pages(spark, options.pages), options.layout.raw)
+
+
+def transform(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Build the star schema from the raw tables."""
+    return run_warehouse_layer(spark, _raw(options), options.layout.warehouse)
+
+
+def refresh(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rebuild only the facts of the league seasons that recent raw rows have changed."""
+    raw = RawTables.open(spark, _raw(options))
+    return refresh_warehouse(raw, options.layout.warehouse, options.since)
+
+
+def marts(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Build the team performance, win factor and player impact marts from the star schema."""
+    return run_mart_layer(spark, options.layout.warehouse, options.layout.marts)
+
+
+def correlate(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Build the mart of how each per-match metric goes with winning, goals and xG."""
+    matches, team_stats = read_matches(spark, _raw(options)), read_team_stats(spark, _raw(options))
+    return store_metric_correlations(matches, team_stats, options.layout.marts)
+
+
+def report(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write the season report from the star schema and the marts."""
+    layout = options.layout
+    layers = (_raw(options), layout.warehouse, layout.marts, layout.reports)
+    return run_season_report(spark, *layers, options.compare)["headlines"]
+
+
+def stream(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table current from the Parquet files that land in a folder."""
+    start, layer, followed = STREAMS[options.job]
+    arriving = (
+        watch_folder(spark, f"{options.landing}/{spec.name}", spec, options.files_per_batch)
+        for spec in followed
+    )
+    start(*arriving, getattr(options.layout, layer), options.interval).awaitTermination()
+
+
+def sql(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Query the stored tables and views by name."""
+    return catalog.query_warehouse(spark, options.layout.root, options.question)
+
+
+def query(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run a ready-made query."""
+    return all_queries()[options.name](spark, options.data)
+
+
+def unused(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the folders of replaced and unfinished loads, for a retention job."""
+    return catalog.unused_folders(spark, options.layout.root)
+
+
+def build_parser() -> ArgumentParser:
     """The commands and their arguments."""
-    parser = argparse.ArgumentParser(prog="matchledger", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    pages, root, raw = (ArgumentParser(add_help=False) for _ in range(3))
+    pages.add_argument(
+        "pages", help="folder with saved_pages.parquet, or with <competition>/<season>/<file>.html"
+    )
+    root.add_argument("layout", type=Layout, metavar="root", help="folder that holds all layers")
+    raw.add_argument("--raw", help="take the raw tables from this folder instead")
+
+    parser = ArgumentParser(prog="matchledger", description=__doc__)
+    commands = parser.add_subparsers(metavar="command", required=True)
 
-    def command(name: str, purpose: str, **arguments: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=purpose, description=purpose)
-        for argument, meaning in arguments.items():
-            sub.add_argument(argument, help=meaning)
+    def add(command: Command, *shared: ArgumentParser) -> ArgumentParser:
+        purpose = command.__doc__
+        sub = commands.add_parser(command.__name__, parents=shared, help=purpose, description=purpose)
+        sub.set_defaults(command=command)
+        sub.add_argument("--cores", type=int, help="run on this many cores of this machine")
         sub.add_argument("--output", help="write the whole result to this new Parquet folder")
         sub.add_argument("--show", type=int, default=20, help="rows to print without --output")
         return sub
 
-    pages = "folder with saved_pages.parquet, or with <competition>/<season>/<file>.html files"
-    root = "folder that holds the raw, warehouse, marts and reports layers"
-    command("run", "load all layers, from pages to league tables", pages=pages, root=root)
-    command("ingest", "load pages into the raw tables", pages=pages, root=root)
-    transform = command("transform", "build the star schema from the raw tables", root=root)
-    command("marts", "build the marts from the star schema", root=root)
-    report = command("report", "write the season report from the marts", root=root)
-    report.add_argument("--compare", nargs="+", default=(), metavar="TEAM", help="default: top four")
-    for reads_raw in (transform, report):
-        reads_raw.add_argument("--raw", help="take the raw tables from this folder instead")
-    command("sql", "query the stored tables and views", root=root, question="Spark SQL text")
-    query = command("query", "run a ready-made query")
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
-    query.add_argument("data", help="folder with the input tables, such as a raw layer")
+    for page_load in (run, ingest, reload):
+        add(page_load, pages, root)
+    add(transform, root, raw)
+    add(refresh, root, raw).add_argument(
+        "since", type=date.fromisoformat, help="the first day of loading that counts as recent"
+    )
+    add(marts, root)
+    add(correlate, root, raw)
+    add(report, root, raw).add_argument(
+        "--compare", nargs="+", default=(), metavar="TEAM", help="default: each season's top four"
+    )
+
+    streaming = add(stream, root)
+    streaming.add_argument("job", choices=STREAMS)
+    streaming.add_argument("landing", help="folder with one subfolder of Parquet files per table")
+    streaming.add_argument("--interval", help="such as '1 minute'; default: catch up and stop")
+    streaming.add_argument("--files-per-batch", type=int, default=1_000)
+
+    add(sql, root).add_argument("question", help="Spark SQL text")
+    named = add(query)
+    named.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    named.add_argument("data", help="folder with the input tables, such as a raw layer")
+    add(unused, root)
     return parser
 
 
-def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Carry out a parsed command and return its result."""
-    if options.command == "query":
-        return all_queries()[options.name](spark, options.data)
-    layout = Layout(options.root)
-    match options.command:
-        case "run":
-            return run_all_layers(spark, options.pages, layout.root)
-        case "ingest":
-            return run_raw_layer(spark, options.pages, layout.raw)
-        case "transform":
-            return run_warehouse_layer(spark, options.raw or layout.raw, layout.warehouse)
-        case "marts":
-            return run_mart_layer(spark, layout.warehouse, layout.marts)
-        case "report":
-            layers = (options.raw or layout.raw, layout.warehouse, layout.marts, layout.reports)
-            return run_season_report(spark, *layers, options.compare)["headlines"]
-        case _:
-            return query_warehouse(spark, layout.root, options.question)
+def execute(spark: SparkSession, options: Namespace) -> None:
+    """Carry out a parsed command, and write or print its result if it has one."""
+    result = options.command(spark, options)
+    if result is None:
+        return
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.show, truncate=False)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -75,8 +169,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = run(build_session(), options)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.show, truncate=False)
+    execute(local_session(options.cores) if options.cores else build_session(), options)
+
+
+def _raw(options: Namespace) -> str:
+    return options.raw or options.layout.raw

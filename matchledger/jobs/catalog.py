@@ -1,4 +1,4 @@
-"""SQL access to the stored tables and views by name."""
+"""The stored tables by name: for SQL, and for housekeeping."""
 
 from __future__ import annotations
 
@@ -10,36 +10,9 @@ from matchledger.operators import marts
 from matchledger.sources.folders import Folder
 from matchledger.sources.tables import Table
 
-_RAW = (
-    schemas.RAW_MATCHES,
-    schemas.RAW_PLAYER_STATS,
-    schemas.RAW_ADVANCED_STATS,
-    schemas.REJECTED_MATCHES,
-    schemas.REJECTED_PLAYER_STATS,
-    schemas.REJECTED_ADVANCED_STATS,
-)
-_WAREHOUSE = (
-    schemas.DIM_TEAMS,
-    schemas.DIM_DATE,
-    schemas.DIM_PLAYERS,
-    schemas.FACT_MATCHES,
-    schemas.FACT_PLAYER_STATS,
-    schemas.FACT_ADVANCED_STATS,
-    schemas.INVALID_FIXTURES,
-)
-_MARTS = (
-    schemas.TEAM_PERFORMANCE,
-    schemas.WIN_FACTORS,
-    schemas.PLAYER_IMPACT,
-    schemas.METRIC_CORRELATIONS,
-)
 
-
-def register_views(spark: SparkSession, root: str) -> list[str]:
-    """Name the tables under ``root``, and the two views over them, in this session.
-
-    A table that was never loaded is empty. The names show the tables as they are now, so register
-    again after a load.
+def stored_tables(spark: SparkSession, root: str) -> dict[str, Table]:
+    """Every table of the layers under ``root``, loaded or not, and the reports that are there.
 
     Raises:
         FileNotFoundError: if the folder is missing or empty, as a mistyped location would be.
@@ -47,10 +20,25 @@ def register_views(spark: SparkSession, root: str) -> list[str]:
     if not Folder(spark, root).names():
         raise FileNotFoundError(f"no tables in {root}")
     layout = Layout(root)
-    layers = ((layout.raw, _RAW), (layout.warehouse, _WAREHOUSE), (layout.marts, _MARTS))
-    named = {
-        spec.name: Table(spark, location, spec).read() for location, specs in layers for spec in specs
+    layers = {
+        layout.raw: schemas.RAW_LAYER,
+        layout.warehouse: schemas.WAREHOUSE_LAYER,
+        layout.marts: schemas.MART_LAYER,
+        layout.live: schemas.LIVE_LAYER,
     }
+    tables = [Table(spark, folder, spec) for folder, specs in layers.items() for spec in specs]
+    for name in Folder(spark, layout.reports).names():
+        tables.append(Table.discover(spark, layout.reports, name))
+    return {table.spec.name: table for table in tables}
+
+
+def register_views(spark: SparkSession, root: str) -> list[str]:
+    """Name the tables under ``root``, and the two views over them, in this session.
+
+    A table that was never loaded is empty. The names show the tables as they are now, so register
+    again after a load.
+    """
+    named = {name: table.read() for name, table in stored_tables(spark, root).items()}
     matches, teams = named["fact_matches"], named["dim_teams"]
     named["match_summary"] = marts.match_summary(matches, named["dim_date"], teams)
     named["team_season_stats"] = marts.team_season_stats(
@@ -65,3 +53,10 @@ def query_warehouse(spark: SparkSession, root: str, sql: str) -> DataFrame:
     """Answer a question in Spark SQL from the tables and views under ``root``."""
     register_views(spark, root)
     return spark.sql(sql)
+
+
+def unused_folders(spark: SparkSession, root: str) -> DataFrame:
+    """The folders of replaced and unfinished loads, which may go once no older reader is running."""
+    tables = stored_tables(spark, root)
+    folders = [(name, path) for name, table in tables.items() for path in table.unused_folders()]
+    return spark.createDataFrame(folders, "table_name string, folder string")

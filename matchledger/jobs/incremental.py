@@ -11,47 +11,10 @@ from matchledger.jobs.warehouse import RawTables, Warehouse
 from matchledger.operators.changes import changed_league_seasons, in_seasons_of, touched_by
 from matchledger.operators.current import current_matches
 from matchledger.operators.sides import match_sides, team_records
-from matchledger.schemas import (
-    LEAGUE_SEASON,
-    LEAGUE_SEASON_COLUMNS,
-    MATCH_KEY,
-    MATCH_MEASURES,
-    TEAM_RECORD,
-    TEAM_SEASON,
-    TableSpec,
-)
+from matchledger.schemas import LEAGUE_SEASON, MATCH_KEY, MATCH_MEASURES, TEAM_SEASON
 from matchledger.session import checkpoint
 from matchledger.sources.tables import Table
 
-# ``action`` is what the last merge that had the match did to it; ``kept`` if none had it.
-MATCH_RESULTS = TableSpec(
-    "match_results",
-    {
-        "raw_id": "bigint",
-        **LEAGUE_SEASON_COLUMNS,
-        "match_date": "date",
-        "home_team": "string",
-        "away_team": "string",
-        **MATCH_MEASURES,
-        "action": "string",
-    },
-    by_season=True,
-    upsert_key=MATCH_KEY,
-)
-
-# ``points_before`` and ``refreshed`` show what has moved since the last full build.
-LEAGUE_TABLE = TableSpec(
-    "league_table",
-    {
-        **LEAGUE_SEASON_COLUMNS,
-        "team": "string",
-        **TEAM_RECORD,
-        "points_before": "bigint",
-        "refreshed": "boolean",
-    },
-    upsert_key=LEAGUE_SEASON,
-)
-
 
 def refresh_warehouse(raw: RawTables, warehouse_location: str, since: date) -> DataFrame:
     """Rebuild the facts of the league seasons that rows loaded from ``since`` on have changed.

@@ -14,7 +14,7 @@ from matchledger.functions.football import DRAW, HOME_WIN
 from matchledger.operators.ordering import in_blocks
 from matchledger.operators.skew import MAX_GROUP_ROWS, lookup, split_by_size
 from matchledger.operators.teams import MATCH_ORDER
-from matchledger.session import checkpoint, scratch_dir
+from matchledger.session import checkpoint_as_table, scratch_dir
 
 START_RATING = 1500.0
 HOME_ADVANTAGE = 60
@@ -58,7 +58,7 @@ def _play_in_blocks(games: DataFrame, size: int) -> DataFrame:
             known = ratings.select("competition_id", "team", "rating").toDF(*key, f"{side}_start")
             block = lookup(block, known, key, "left").fillna({f"{side}_start": START_RATING})
         stages = ratings.withColumn("age", F.lit(1)).union(_play(block).withColumn("age", F.lit(0)))
-        ratings = checkpoint(
+        ratings = checkpoint_as_table(
             stages.groupBy("competition_id", "team")
             .agg(F.sum("matches"), F.min_by("rating", "age"), F.max("peak_rating"))
             .toDF(*_COLUMNS)

@@ -13,13 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.functions.text import empty_to_null
+from matchledger.operators.club_names import suggest_clubs
 from matchledger.operators.components import connected_components
 from matchledger.operators.current import per_match, team_names
-from matchledger.operators.quality import suggest_clubs
+from matchledger.operators.ordering import with_previous_values
 from matchledger.operators.skew import lookup
 from matchledger.operators.star_schema import name_team
 from matchledger.schemas import LEAGUE_SEASON, PLAYER, PLAYER_SEASON, TEAM_SEASON
@@ -136,11 +137,12 @@ def _transfers(spells: DataFrame) -> DataFrame:
     placed = spells.dropna(subset=["club", "opens"])
     common = spells.groupBy("player_name").count().where(F.col("count") > MAX_SPELLS_OF_RARE_NAME)
     scope = F.when(F.col("count").isNotNull(), F.col("competition_id"))
-    career = Window.partitionBy("player_name", "role", scope).orderBy("opens", "closes", "node")
-    before = F.lag(F.struct("node", "stayed_until", "closes")).over(career)
+    careers = checkpoint(lookup(placed, common, ["player_name"], "left").withColumn("scope", scope))
+    career, in_order = ("player_name", "role", "scope"), ("opens", "closes", "node")
+    spell = F.struct("node", "stayed_until", "closes")
     return (
-        lookup(placed, common, ["player_name"], "left")
-        .withColumn("before", before)
+        with_previous_values(careers, career, in_order, spell, count=1)
+        .withColumn("before", F.get("previous", 0))
         .where(F.col("before.stayed_until") < F.col("arrived_by"))
         .where(F.datediff("opens", "before.closes") <= MAX_DAYS_BETWEEN_CLUBS)
         .select(F.col("node").alias("a"), F.col("before.node").alias("b"))

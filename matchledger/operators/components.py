@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.operators.skew import lookup
-from matchledger.session import checkpoint, checkpoint_with_totals
+from matchledger.session import checkpoint_as_table, checkpoint_with_totals
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while count:
         own, other = (F.xxhash64(node, F.lit(len(merges) // 2)) for node in ("a", "b"))
         leader = F.when(F.min(other) < F.min(own), F.min_by("b", other)).otherwise(F.col("a"))
-        leaders = checkpoint(links.groupBy("a").agg(leader.alias("component")))
+        leaders = checkpoint_as_table(links.groupBy("a").agg(leader.alias("component")))
         merges.append(leaders.toDF("node", "component"))
         merged = lookup(links, leaders.toDF("a", "new_a"), ["a"])
         merged = lookup(merged, leaders.toDF("b", "new_b"), ["b"])

@@ -1,14 +1,16 @@
 """Exact nearest neighbours within groups of any size.
 
-Each group is cut at quantiles into cells of bounded size. A point first finds its neighbours in its
-own cell. The farthest of them bounds the search, and the point then visits only those other cells
-that come closer than that.
+Spark cuts each group at quantiles into cells of bounded size. A point first finds its neighbours in
+its own cell. The farthest of them is its *reach*, and the point then visits only those other cells
+that lie within it. Inside a task, too, points are compared only with the nearby part of a cell.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +19,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.operators.ordering import with_place
-from matchledger.operators.skew import lookup
-from matchledger.session import checkpoint, checkpoint_with_totals
+from matchledger.operators.skew import lookup, spread
+from matchledger.session import checkpoint, checkpoint_as_table, checkpoint_with_totals
 
-POINTS_PER_CELL = 1_000
+POINTS_PER_CELL = 25_000
 
 _FAN_OUT = 8
-_POINTS_PER_STEP = 512
+_POINTS_PER_LEAF = 64
 
-# Points are nudged by up to this much when cells are cut, so that equal values can be divided.
-_JITTER = 1e-7
+# Copies of one point can only be divided along a made-up axis. It is so short that it is cut last.
+_COPY_AXIS_LENGTH = 1e-7
+
+_Found = tuple[np.ndarray, np.ndarray]
 
 
 def nearest_neighbours(
@@ -42,125 +46,131 @@ def nearest_neighbours(
     """
     points = points.select("id", F.concat("group", F.lit("/")).alias("cell"), *features)
     placed, levels = _cut_into_cells(points, features, cell_size)
-    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def search_home(cell: pa.Table) -> pa.Table:
         return _search_own_cell(cell, features, count)
 
     columns = ", ".join(f"{name} {kind}" for name, kind in placed.dtypes)
     found = "reach double, neighbour_id array<bigint>, distance array<double>"
-    homes = placed.repartition(partitions, "cell").groupBy("cell")
+    homes = spread(placed, ["cell"]).groupBy("cell")
     at_home = checkpoint(homes.applyInArrow(search_home, f"{columns}, {found}"))
-
-    residents = at_home.select("id", "cell", *features, F.lit(None).cast("double").alias("reach"))
-    abroad = (
-        residents.unionByName(_visits(at_home, features, levels))
-        .repartition(partitions, "cell")
-        .sortWithinPartitions("cell", F.col("reach").isNotNull())
-        .mapInArrow(
-            partial(_search_for_visitors, features=features, count=count),
-            "id bigint, neighbour_id bigint, distance double",
+    candidates = at_home.select("id", F.inline(F.arrays_zip("neighbour_id", "distance")))
+
+    if levels:
+        residents = at_home.select("id", "cell", *features, F.lit(None).alias("reach"))
+        candidates = candidates.union(
+            spread(residents.union(_visits(at_home, features, levels)), ["cell"])
+            .sortWithinPartitions("cell", F.col("reach").isNotNull())
+            .mapInArrow(
+                partial(_search_for_visitors, features=features, count=count),
+                "id bigint, neighbour_id bigint, distance double",
+            )
         )
-    )
-    candidates = at_home.select("id", F.inline(F.arrays_zip("neighbour_id", "distance"))).union(abroad)
-    return with_place(candidates, ["id"], ["distance", "neighbour_id"]).where(F.col("place") <= count)
+    ranked = with_place(candidates, ["id"], ["distance", "neighbour_id"])
+    return ranked.where(F.col("place") <= count)
 
 
 def _cut_into_cells(
     points: DataFrame, features: Sequence[str], cell_size: int
 ) -> tuple[DataFrame, list[DataFrame]]:
-    """Cut large cells along their widest feature, level by level; also return each level's cuts."""
-    nudge = F.pmod(F.xxhash64("id"), F.lit(2**30)) * (_JITTER / 2**30)
-    fractions = [step / _FAN_OUT for step in range(1, _FAN_OUT)]
-    choices = [
-        F.struct(
-            F.var_pop(feature).alias("spread"),
-            F.lit(axis).alias("axis"),
-            F.percentile_approx(F.col(feature) + nudge, fractions, 1_000).alias("cuts"),
-        )
-        for axis, feature in enumerate(features)
-    ]
-    size = F.col("size")
-    stride = F.when(size <= 2 * cell_size, 4).when(size <= 4 * cell_size, 2).otherwise(1)
+    """Cut large cells along their widest axis, level by level; also return each level's cuts."""
+    copy_axis = F.pmod(F.xxhash64("id"), F.lit(2**50)) * (_COPY_AXIS_LENGTH / 2**50)
+    axes = [*map(F.col, features), copy_axis]
+    variances = F.array(*map(F.var_pop, axes))
+    widest = (F.array_position(variances, F.array_max(variances)) - 1).cast("int").alias("axis")
+    position = F.get(F.array(*axes), "axis")
+    quantiles = F.percentile_approx(position, [n / _FAN_OUT for n in range(1, _FAN_OUT)], 1_000)
+    # A value that fills several quantiles gets a slice of its own, to be cut along another axis.
+    cut = "if(x = get(q, i + 1), x - (1 + abs(x)) * 1e-15, x)"
+    cuts = F.expr(f"array_distinct(transform(q, (x, i) -> {cut}))")
 
     levels = []
     while True:
-        cuts = (
-            points.groupBy("cell")
-            .agg(F.count("*").alias("size"), F.array_max(F.array(*choices)).alias("widest"))
-            .where(size > cell_size)
-            .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(_FAN_OUT - 1), stride)))
-            .select(
-                "cell",
-                F.concat("cell", "step").alias("child"),
-                "widest.axis",
-                F.get("widest.cuts", F.col("step") - 1).alias("low"),
-                F.get("widest.cuts", F.col("step") + stride - 1).alias("high"),
-                size,
-            )
-        )
-        cuts, totals = checkpoint_with_totals(cuts, largest=F.max(size))
-        if not totals["largest"]:
-            return points, levels
-        levels.append(cuts)
-        position = _coordinate(features) + nudge
-        is_outside = F.coalesce((position <= F.col("low")) | (position > F.col("high")), F.lit(False))
-        points = (
-            lookup(points, cuts, ["cell"], "left")
-            .where(~is_outside)
-            .select("id", F.coalesce("child", "cell").alias("cell"), *features)
-        )
-        if totals["largest"] <= _FAN_OUT * cell_size:
+        cells = points.groupBy("cell").agg(F.count("*").alias("size"), widest)
+        large, found = checkpoint_with_totals(cells.where(F.col("size") > cell_size), n=F.count("*"))
+        if not found["n"]:
             return points, levels
-        points = checkpoint(points)
+        sliced = lookup(points, large, ["cell"]).groupBy("cell", "axis").agg(quantiles.alias("q"))
+        levels.append(checkpoint(sliced.select("cell", "axis", cuts.alias("cuts"))))
+        located = lookup(points, levels[-1], ["cell"], "left")
+        points = checkpoint_as_table(located.select("id", _child(_slice(position)), *features))
 
 
 def _visits(at_home: DataFrame, features: Sequence[str], levels: Sequence[DataFrame]) -> DataFrame:
     """Follow each point down the cuts into every other cell that lies within its reach."""
-    gaps = [f"gap_{feature}" for feature in features]
-    travelling = at_home.where("reach > 0").select(
-        "id",
-        F.col("cell").alias("home"),
-        F.regexp_replace("cell", r"[0-9]+\z", "").alias("cell"),
-        "reach",
-        *features,
-        *(F.lit(0.0).alias(gap) for gap in gaps),
-    )
-    position = _coordinate(features)
-    gap_to_child = F.greatest(F.col("low") - _JITTER - position, position - F.col("high"))
-    widened = {
-        gap: F.greatest(gap, F.when(F.col("axis") == axis, gap_to_child))
-        for axis, gap in enumerate(gaps)
-    }
+    root = F.regexp_replace("cell", r"[0-9]+\z", "")
+    travelling = at_home.where("reach > 0").withColumns({"home": F.col("cell"), "cell": root})
+    position, reach = F.get(F.array(*features), "axis"), F.col("reach")
+    # On the made-up axis a point has no position, and reaches every slice.
+    last = _slice(F.coalesce(position + reach, F.lit(np.inf)))
     for cuts in levels:
         travelling = (
             lookup(travelling, cuts, ["cell"], "left")
-            .withColumns({**widened, "cell": F.coalesce("child", "cell")})
-            .where(sum(F.col(gap) * F.col(gap) for gap in gaps) < F.col("reach") * F.col("reach"))
-            .select(*travelling.columns)
+            .withColumn("slice", F.explode_outer(F.sequence(_slice(position - reach), last)))
+            .select("id", _child(F.col("slice")), *features, "reach", "home")
         )
-    return travelling.where("cell != home").select("id", "cell", *features, "reach")
+    return travelling.where("cell != home").drop("home")
+
+
+def _slice(position: Column) -> Column:
+    """How many of a cell's ``cuts`` lie below ``position``; null for a cell that is not cut."""
+    return F.array_size(F.filter("cuts", lambda cut: cut < position))
 
 
-def _coordinate(features: Sequence[str]) -> Column:
-    """A point's value on the ``axis`` of a cut."""
-    return F.coalesce(*(F.when(F.col("axis") == i, F.col(name)) for i, name in enumerate(features)))
+def _child(slice_number: Column) -> Column:
+    return F.concat_ws("", "cell", slice_number.cast("string")).alias("cell")
 
 
-def _search_own_cell(cell: pa.Table, features: Sequence[str], count: int) -> pa.Table:
+class _Cell:
+    """A cell's points inside a task, in small leaves that a search can skip by their bounds."""
+
+    def __init__(self, rows: pa.Table | pa.RecordBatch, features: Sequence[str]):
+        self.ids = rows["id"].to_numpy()
+        self.vectors = np.column_stack([rows[feature].to_numpy() for feature in features])
+        self.leaves = self._halve(np.argsort(self.ids))
+        self._low = np.array([self.vectors[leaf].min(axis=0) for leaf in self.leaves])
+        self._high = np.array([self.vectors[leaf].max(axis=0) for leaf in self.leaves])
+
+    def within(self, origins: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """The points of all leaves that come closer to one of ``origins`` than its ``reach``."""
+        apart = np.maximum(self._low - origins.max(axis=0), origins.min(axis=0) - self._high)
+        near = np.flatnonzero(np.linalg.norm(apart.clip(0), axis=1) < reach.max())
+        gaps = np.maximum(self._low[near, None] - origins, origins - self._high[near, None])
+        near = near[(np.linalg.norm(gaps.clip(0), axis=2) < reach).any(axis=1)]
+        return np.concatenate([np.empty(0, int), *(self.leaves[leaf] for leaf in near)])
+
+    def nearest(self, ids: np.ndarray, origins: np.ndarray, among: np.ndarray, count: int) -> _Found:
+        """The ids and distances of each origin's ``count`` nearest others ``among`` some points."""
+        centre = origins.mean(axis=0)
+        targets = self.vectors[among] - centre
+        ranking = (origins - centre) @ (-2 * targets.T) + (targets**2).sum(axis=1)
+        ranking[ids[:, None] == self.ids[among]] = np.inf
+        chosen = among[np.argpartition(ranking, count - 1, axis=1)[:, :count]]
+        return self.ids[chosen], np.linalg.norm(origins[:, None] - self.vectors[chosen], axis=2)
+
+    def _halve(self, points: np.ndarray) -> list[np.ndarray]:
+        if len(points) <= _POINTS_PER_LEAF:
+            return [points]
+        vectors = self.vectors[points]
+        in_order = points[np.argsort(vectors[:, vectors.var(axis=0).argmax()], kind="stable")]
+        return [leaf for half in np.array_split(in_order, 2) for leaf in self._halve(half)]
+
+
+def _search_own_cell(rows: pa.Table, features: Sequence[str], count: int) -> pa.Table:
     """Add each point's neighbours within its cell, and the ``reach`` beyond which none can lie."""
-    cell = cell.sort_by("id")
-    ids, vectors = cell["id"].to_numpy(), _vectors(cell, features)
-    found = min(count, len(ids) - 1)
-    squared = _squared_distances(vectors, vectors)
-    np.fill_diagonal(squared, np.inf)
-    nearest = np.argpartition(squared, found, axis=1)[:, :found]
-    distances = np.linalg.norm(vectors[:, None] - vectors[nearest], axis=2)
-    reach = distances.max(axis=1) if found == count else np.full(len(ids), np.inf)
-    offsets = pa.array(np.arange(len(ids) + 1) * found, pa.int32())
+    cell, found = _Cell(rows, features), min(count, len(rows) - 1)
+    neighbours, distances = np.empty((len(rows), found), np.int64), np.empty((len(rows), found))
+    for leaf in cell.leaves:
+        ids, origins, reach = cell.ids[leaf], cell.vectors[leaf], np.full(len(leaf), np.inf)
+        if len(leaf) > count:
+            reach = cell.nearest(ids, origins, leaf, count)[1].max(axis=1)
+        nearby = np.union1d(leaf, cell.within(origins, reach))
+        neighbours[leaf], distances[leaf] = cell.nearest(ids, origins, nearby, found)
+    reach = distances.max(axis=1) if found == count else np.full(len(rows), np.inf)
+    offsets = pa.array(np.arange(len(rows) + 1) * found, pa.int32())
     return (
-        cell.append_column("reach", pa.array(reach))
-        .append_column("neighbour_id", pa.ListArray.from_arrays(offsets, ids[nearest].ravel()))
+        rows.append_column("reach", pa.array(reach))
+        .append_column("neighbour_id", pa.ListArray.from_arrays(offsets, neighbours.ravel()))
         .append_column("distance", pa.ListArray.from_arrays(offsets, distances.ravel()))
     )
 
@@ -169,17 +179,15 @@ def _search_for_visitors(
     batches: Iterator[pa.RecordBatch], features: Sequence[str], count: int
 ) -> Iterator[pa.RecordBatch]:
     """Hold one cell's residents, which come first, and stream its visitors past them."""
-    current = None
-    for cell, rows in _runs(batches):
-        if cell != current:
-            current, ids, vectors = cell, np.empty(0, np.int64), np.empty((0, len(features)))
-        residents = rows.slice(0, rows["reach"].null_count)
-        ids = np.concatenate([ids, residents["id"].to_numpy()])
-        vectors = np.concatenate([vectors, _vectors(residents, features)])
-        for start in range(len(residents), len(rows), _POINTS_PER_STEP):
-            if len(ids):
-                visitors = rows.slice(start, _POINTS_PER_STEP)
-                yield _within_reach(visitors, _vectors(visitors, features), ids, vectors, count)
+    for _, runs in groupby(_runs(batches), itemgetter(0)):
+        residents, cell = [], None
+        for _, rows in runs:
+            staying = rows["reach"].null_count
+            if staying:
+                residents.append(rows.slice(0, staying))
+            if residents and staying < len(rows):
+                cell = cell or _Cell(pa.Table.from_batches(residents), features)
+                yield _closer_residents(cell, rows.slice(staying), features, count)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
@@ -191,32 +199,18 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBat
             yield cell, batch.slice(start, end - start)
 
 
-def _within_reach(
-    visitors: pa.RecordBatch, origins: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int
+def _closer_residents(
+    cell: _Cell, rows: pa.RecordBatch, features: Sequence[str], count: int
 ) -> pa.RecordBatch:
     """Each visitor's nearest residents, as far as they beat the neighbours that it has."""
-    reach = visitors["reach"].to_numpy()
-    squared = _squared_distances(origins, vectors)
-    hopeful = np.flatnonzero(squared.min(axis=1) < reach**2)
-    found = min(count, len(ids))
-    nearest = np.argpartition(squared[hopeful], found - 1, axis=1)[:, :found]
-    distances = np.linalg.norm(origins[hopeful, None] - vectors[nearest], axis=2)
-    row, column = np.nonzero(distances < reach[hopeful, None])
-    return pa.record_batch(
-        {
-            "id": visitors["id"].to_numpy()[hopeful[row]],
-            "neighbour_id": ids[nearest[row, column]],
-            "distance": distances[row, column],
-        }
-    )
-
-
-def _vectors(rows: pa.Table | pa.RecordBatch, features: Sequence[str]) -> np.ndarray:
-    return np.column_stack([rows[feature].to_numpy() for feature in features])
-
-
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    squared = left @ (-2 * right.T)
-    squared += (left**2).sum(axis=1)[:, None]
-    squared += (right**2).sum(axis=1)
-    return squared
+    visitors, reach = _Cell(rows, features), rows["reach"].to_numpy()
+    shape = (len(rows), count)
+    neighbours, distances = np.zeros(shape, np.int64), np.full(shape, np.inf)
+    for leaf in visitors.leaves:
+        ids, origins = visitors.ids[leaf], visitors.vectors[leaf]
+        nearby = cell.within(origins, reach[leaf])
+        if n := min(count, len(nearby)):
+            neighbours[leaf, :n], distances[leaf, :n] = cell.nearest(ids, origins, nearby, n)
+    closer = np.nonzero(distances < reach[:, None])
+    columns = [visitors.ids[closer[0]], neighbours[closer], distances[closer]]
+    return pa.record_batch(columns, names=["id", "neighbour_id", "distance"])

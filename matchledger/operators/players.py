@@ -142,8 +142,7 @@ def player_win_rate(matches: DataFrame, player_stats: DataFrame) -> DataFrame:
         F.sum("played").alias("appearances"), F.sum("won").alias("wins")
     )
     teams = (
-        line_ups.drop("player_name")
-        .distinct()
+        outcomes.join(on_pitch.select(*TEAM_STATS_KEY).distinct(), list(TEAM_STATS_KEY))
         .groupBy(*TEAM_SEASON)
         .agg(F.sum("played").alias("reported"), F.sum("won").alias("team_wins"))
     )

@@ -1,4 +1,4 @@
-"""Checks on what the raw tables deliver: coverage, missing fixtures, totals and team names."""
+"""Checks on what the raw tables deliver: coverage, missing fixtures and totals."""
 
 from __future__ import annotations
 
@@ -8,16 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchledger.functions.text import fold_name
 from matchledger.operators import current
 from matchledger.operators.sides import attach_match_stats, match_sides
-from matchledger.operators.skew import lookup
-from matchledger.operators.spelling import close_spellings
+from matchledger.operators.skew import lookup, spread
 from matchledger.schemas import LEAGUE_SEASON, TEAM_SEASON, TEAM_STATS_KEY
 from matchledger.session import checkpoint
 
-MAX_NAME_EDITS = 2
-
 # A league's expected fixtures are generated in parts of about this many.
 FIXTURES_PER_PART = 250_000
 
@@ -85,7 +81,8 @@ def schedule_completeness(raw_matches: DataFrame, part_size: int = FIXTURES_PER_
         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
         F.col("team").alias("away_team"),
     )
-    expected = hosts.join(guests, [*LEAGUE_SEASON, "part"]).where("home_team != away_team")
+    part = [*LEAGUE_SEASON, "part"]
+    expected = spread(hosts, part).join(spread(guests, part), part).where("home_team != away_team")
 
     status = F.when(F.col("matches").isNull(), "missing").otherwise("unusable")
     open_fixtures = (
@@ -123,45 +120,3 @@ def goals_reconciliation(
         F.col("shots").alias("team_shots"),
         (F.col("shots") - F.col("player_shots")).alias("shot_gap"),
     )
-
-
-def unmatched_team_names(
-    raw_matches: DataFrame, raw_player_stats: DataFrame, raw_advanced_stats: DataFrame
-) -> DataFrame:
-    """Team names in the statistics that no schedule row has, with the likely intended club.
-
-    The warehouse looks teams up exactly, and so loses the rows that are counted here.
-    """
-    mentions = raw_player_stats.select(*TEAM_SEASON, F.lit(True).alias("is_player")).union(
-        raw_advanced_stats.select(*TEAM_SEASON, F.lit(False))
-    )
-    counted = (
-        mentions.dropna(subset="team")
-        .groupBy(*TEAM_SEASON)
-        .agg(
-            F.count_if("is_player").alias("player_rows"),
-            F.count_if(~F.col("is_player")).alias("team_rows"),
-        )
-    )
-    return suggest_clubs(counted, raw_matches)
-
-
-def suggest_clubs(names: DataFrame, raw_matches: DataFrame) -> DataFrame:
-    """Of one row per team and league season, those whose team no schedule row names.
-
-    Each gets a ``suggestion``, the closest name in its league season once accents, case and outer
-    white space are ignored, and its edit ``distance``. Both are null if no name is close.
-    """
-    unmatched = lookup(names, current.team_names(raw_matches), ["team"], "left_anti")
-    unmatched = checkpoint(unmatched.withColumn("text", fold_name(F.col("team"))))
-    clubs = current.team_names(raw_matches, LEAGUE_SEASON).select(
-        *LEAGUE_SEASON, F.col("team").alias("suggestion"), fold_name(F.col("team")).alias("text")
-    )
-    closest = (
-        close_spellings(unmatched, clubs, LEAGUE_SEASON, MAX_NAME_EDITS)
-        .groupBy(*TEAM_SEASON)
-        .agg(F.min(F.struct("distance", "suggestion")).alias("best"))
-    )
-    return unmatched.join(closest, list(TEAM_SEASON), "left").select(
-        *names.columns, "best.suggestion", "best.distance"
-    )

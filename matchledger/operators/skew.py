@@ -26,6 +26,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Hash ``rows`` over all shuffle partitions, ahead of a step that does much with each.
+
+    Adaptive execution sizes tasks by their input, and would give so few rows to a single task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def split_by_size(
     rows: DataFrame, by: Sequence[str], max_rows: int = MAX_GROUP_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:

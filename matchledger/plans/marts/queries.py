@@ -105,7 +105,7 @@ def refresh_changed_seasons(
     """Build league tables from the rows loaded before ``new_from``, then refresh what came since."""
     raw = inputs.raw_matches(spark, data_dir)
     is_new = F.col("scraped_at") >= new_from
-    table = Table(spark, scratch_dir(spark, "marts"), incremental.LEAGUE_TABLE)
+    table = Table(spark, scratch_dir(spark, "marts"), schemas.LEAGUE_TABLE)
     incremental.build_league_table(table, raw.where(~is_new))
     incremental.refresh_league_table(table, raw, raw.where(is_new))
     return table.read().select(

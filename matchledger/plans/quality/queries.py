@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchledger import schemas
-from matchledger.operators import quality
+from matchledger.operators import club_names, plausibility, quality
 from matchledger.plans import current_rows
 from matchledger.sources import inputs
 
@@ -59,8 +59,38 @@ def goals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team names whose statistics the warehouse loses, with the likely intended club."""
-    return quality.unmatched_team_names(
+    return club_names.unmatched_team_names(
         inputs.raw_matches(spark, data_dir),
         inputs.raw_player_stats(spark, data_dir),
         inputs.raw_advanced_stats(spark, data_dir),
     )
+
+
+def club_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings in schedules that make a second club, with the club's usual name."""
+    return club_names.club_name_variants(inputs.raw_matches(spark, data_dir))
+
+
+def match_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each later load of a match changed in its goals, xG or attendance."""
+    return plausibility.match_corrections(inputs.raw_matches(spark, data_dir))
+
+
+def season_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's season totals against the sums of its match rows."""
+    return plausibility.season_totals_reconciliation(current_rows.read_team_stats(spark, data_dir))
+
+
+def implausible_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current player and team rows whose figures cannot be true, with each fault."""
+    checks = (
+        (schemas.RAW_PLAYER_STATS, current_rows.read_player_stats, plausibility.PLAYER_FAULTS),
+        (schemas.RAW_ADVANCED_STATS, current_rows.read_team_stats, plausibility.TEAM_FAULTS),
+    )
+    findings = (
+        plausibility.implausible_rows(read(spark, data_dir), faults).select(
+            F.lit(spec.name).alias("table_name"), "*"
+        )
+        for spec, read, faults in checks
+    )
+    return reduce(DataFrame.union, findings)

@@ -26,7 +26,7 @@ def stream_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = replay(spark, data_dir, schemas.RAW_MATCHES)
     totals.start_standings(matches, location).awaitTermination()
     record = ("matches_played", "wins", "draws", "losses", "points", "goals_scored", "goals_conceded")
-    return Table(spark, location, totals.LIVE_STANDINGS).read().select(*schemas.TEAM_SEASON, *record)
+    return Table(spark, location, schemas.LIVE_STANDINGS).read().select(*schemas.TEAM_SEASON, *record)
 
 
 def stream_new_teams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def stream_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     location = scratch_dir(spark, "live")
     player_stats = replay(spark, data_dir, schemas.RAW_PLAYER_STATS)
     totals.start_player_totals(player_stats, location).awaitTermination()
-    return Table(spark, location, totals.LIVE_PLAYER_TOTALS).read()
+    return Table(spark, location, schemas.LIVE_PLAYER_TOTALS).read()
 
 
 def stream_match_stats_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +62,4 @@ def stream_scrape_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     location = scratch_dir(spark, "live")
     matches = replay(spark, data_dir, schemas.RAW_MATCHES)
     activity.start_activity_monitor(matches, location).awaitTermination()
-    return Table(spark, location, activity.LOAD_ACTIVITY).read()
+    return Table(spark, location, schemas.LOAD_ACTIVITY).read()

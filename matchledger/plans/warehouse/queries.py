@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from matchledger.sources import inputs
 from matchledger.sources.tables import Table
 
 CORRECTIONS_FROM = date(2021, 7, 1)
+REFRESH_FROM = date(2024, 1, 1)
 
 
 def load_dim_teams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,13 +120,32 @@ def transform_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_warehouse_layer(spark, data_dir, scratch_dir(spark, "warehouse"))
 
 
+def refresh_warehouse(spark: SparkSession, data_dir: str, since: date = REFRESH_FROM) -> DataFrame:
+    """Build a warehouse as of ``since``, refresh it, and count each league season's facts."""
+    location = scratch_dir(spark, "warehouse")
+    warehouse, raw = Warehouse(spark, location), RawTables.open(spark, data_dir)
+    warehouse.load_all(RawTables(*(rows.where(F.col("scraped_at") < since) for rows in raw)))
+    incremental.refresh_warehouse(raw, location, since)
+    facts = (
+        table.read().select(
+            F.lit(table.spec.name).alias("table_name"), *schemas.LEAGUE_SEASON, "raw_id"
+        )
+        for table in (warehouse.matches, warehouse.player_stats, warehouse.team_stats)
+    )
+    return (
+        reduce(DataFrame.union, facts)
+        .groupBy("table_name", *schemas.LEAGUE_SEASON)
+        .agg(F.count("*").alias("n_rows"), F.max("raw_id").alias("newest_raw_id"))
+    )
+
+
 def merge_match_corrections(
     spark: SparkSession, data_dir: str, batch_from: date = CORRECTIONS_FROM
 ) -> DataFrame:
     """Store the results loaded before ``batch_from``, merge the rest in and show what changed."""
     raw = inputs.raw_matches(spark, data_dir)
     is_later = F.col("scraped_at") >= batch_from
-    table = Table(spark, scratch_dir(spark, "warehouse"), incremental.MATCH_RESULTS)
+    table = Table(spark, scratch_dir(spark, "warehouse"), schemas.MATCH_RESULTS)
     incremental.build_match_results(table, raw.where(~is_later))
     incremental.merge_match_results(table, raw.where(is_later))
     return table.read()

@@ -386,3 +386,116 @@ METRIC_CORRELATIONS = TableSpec(
     },
     stamp="calculated_at",
 )
+
+STANDINGS = TableSpec(
+    "standings",
+    {
+        **LEAGUE_SEASON_COLUMNS,
+        "team": "string",
+        "place": "int",
+        "matches_played": "bigint",
+        "wins": "bigint",
+        "points": "bigint",
+        "goals_scored": "bigint",
+        "goal_diff": "bigint",
+        "avg_possession": "decimal(5,2)",
+        "player_goals": "bigint",
+    },
+)
+
+# Tables that later batches are merged into.
+
+# ``action`` is what the last merge that had the match did to it; ``kept`` if none had it.
+MATCH_RESULTS = TableSpec(
+    "match_results",
+    {
+        "raw_id": "bigint",
+        **LEAGUE_SEASON_COLUMNS,
+        "match_date": "date",
+        "home_team": "string",
+        "away_team": "string",
+        **MATCH_MEASURES,
+        "action": "string",
+    },
+    by_season=True,
+    upsert_key=MATCH_KEY,
+)
+
+# ``points_before`` and ``refreshed`` show what has moved since the last full build.
+LEAGUE_TABLE = TableSpec(
+    "league_table",
+    {
+        **LEAGUE_SEASON_COLUMNS,
+        "team": "string",
+        **TEAM_RECORD,
+        "points_before": "bigint",
+        "refreshed": "boolean",
+    },
+    upsert_key=LEAGUE_SEASON,
+)
+
+# Tables that streaming jobs keep current.
+
+LIVE_STANDINGS = TableSpec(
+    "live_standings",
+    {**LEAGUE_SEASON_COLUMNS, "team": "string", **TEAM_RECORD},
+    upsert_key=LEAGUE_SEASON,
+)
+
+LIVE_PLAYER_TOTALS = TableSpec(
+    "live_player_totals",
+    {
+        **LEAGUE_SEASON_COLUMNS,
+        "team": "string",
+        "player_name": "string",
+        "position": "string",
+        "n_rows": "bigint",
+        "minutes": "bigint",
+        "goals": "bigint",
+        "assists": "bigint",
+        "impact_score": "decimal(18,2)",
+    },
+    upsert_key=TEAM_SEASON,
+)
+
+LOAD_ACTIVITY = TableSpec(
+    "load_activity",
+    {
+        "load_date": "date",
+        "n_rows": "bigint",
+        "unusable": "bigint",
+        "late": "bigint",
+        "max_delay_days": "int",
+    },
+    upsert_key=("load_date",),
+)
+
+# The tables in each layer's folder.
+
+RAW_LAYER = (
+    RAW_MATCHES,
+    RAW_PLAYER_STATS,
+    RAW_ADVANCED_STATS,
+    REJECTED_MATCHES,
+    REJECTED_PLAYER_STATS,
+    REJECTED_ADVANCED_STATS,
+)
+WAREHOUSE_LAYER = (
+    DIM_TEAMS,
+    DIM_DATE,
+    DIM_PLAYERS,
+    FACT_MATCHES,
+    FACT_PLAYER_STATS,
+    FACT_ADVANCED_STATS,
+    INVALID_FIXTURES,
+    MATCH_RESULTS,
+)
+MART_LAYER = (
+    TEAM_PERFORMANCE,
+    WIN_FACTORS,
+    PLAYER_IMPACT,
+    METRIC_CORRELATIONS,
+    STANDINGS,
+    LEAGUE_TABLE,
+)
+LIVE_LAYER = (LIVE_STANDINGS, LIVE_PLAYER_TOTALS, LOAD_ACTIVITY)

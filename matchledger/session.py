@@ -86,6 +86,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_as_table(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows`` as Parquet, so that Spark plans with their true size from here on.
+
+    A loop that joins its last result twice needs this. A plain checkpoint keeps the estimated size,
+    whose digits would then double with every pass until planning stalls.
+    """
+    folder = scratch_dir(rows.sparkSession, "checkpoint")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def checkpoint_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and evaluate the named aggregates over them in the same pass."""
     observation = Observation()

@@ -44,6 +44,14 @@ class Table:
         self.spec = spec
         self._folder = Folder(spark, f"{root}/{spec.name}")
 
+    @classmethod
+    def discover(cls, spark: SparkSession, root: str, name: str) -> Table:
+        """The table that ``materialize`` stored as ``name``, with the columns that its files have."""
+        table = cls(spark, root, TableSpec(name, {}))
+        if loads := table._live_loads():
+            table.spec = TableSpec(name, dict(spark.read.parquet(table._path(max(loads))).dtypes))
+        return table
+
     def exists(self) -> bool:
         """Whether any load has finished."""
         return bool(self._live_loads())

@@ -7,22 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchledger.operators.current import is_played
-from matchledger.schemas import TableSpec
+from matchledger.schemas import LOAD_ACTIVITY
 from matchledger.sources.tables import Table
 from matchledger.streaming.arrivals import for_each_batch, start
 
-LOAD_ACTIVITY = TableSpec(
-    "load_activity",
-    {
-        "load_date": "date",
-        "n_rows": "bigint",
-        "unusable": "bigint",
-        "late": "bigint",
-        "max_delay_days": "int",
-    },
-    upsert_key=("load_date",),
-)
-
 LATE_AFTER_DAYS = 14
 
 

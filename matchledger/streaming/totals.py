@@ -22,28 +22,6 @@ from matchledger.schemas import TableSpec
 from matchledger.sources.tables import Table
 from matchledger.streaming.arrivals import for_each_batch, start
 
-LIVE_STANDINGS = TableSpec(
-    "live_standings",
-    {**schemas.LEAGUE_SEASON_COLUMNS, "team": "string", **schemas.TEAM_RECORD},
-    upsert_key=schemas.LEAGUE_SEASON,
-)
-
-LIVE_PLAYER_TOTALS = TableSpec(
-    "live_player_totals",
-    {
-        **schemas.LEAGUE_SEASON_COLUMNS,
-        "team": "string",
-        "player_name": "string",
-        "position": "string",
-        "n_rows": "bigint",
-        "minutes": "bigint",
-        "goals": "bigint",
-        "assists": "bigint",
-        "impact_score": "decimal(18,2)",
-    },
-    upsert_key=schemas.PLAYER_SEASON,
-)
-
 
 def start_standings(
     raw_matches: DataFrame, location: str, interval: str | None = None
@@ -55,7 +33,7 @@ def start_standings(
 
     columns = (*schemas.MATCH_KEY, "home_goals", "away_goals", "home_xg", "away_xg")
     results = played_matches(raw_matches)
-    return _follow(results, columns, summarise, LIVE_STANDINGS, location, interval)
+    return _follow(results, columns, summarise, schemas.LIVE_STANDINGS, location, interval)
 
 
 def start_player_totals(
@@ -68,7 +46,7 @@ def start_player_totals(
 
     columns = (*schemas.PLAYER_STATS_KEY, "minutes_played", "goals", "assists", "pass_accuracy")
     rows = raw_player_stats.dropna(subset="team")
-    return _follow(rows, columns, summarise, LIVE_PLAYER_TOTALS, location, interval)
+    return _follow(rows, columns, summarise, schemas.LIVE_PLAYER_TOTALS, location, interval)
 
 
 def _follow(

@@ -115,7 +115,7 @@ def test_a_full_run_resumes_at_its_unfinished_layer_and_follows_new_pages(spark,
 
 
 def test_merging_corrections(spark, tmp_path, monkeypatch):
-    table = Table(spark, str(tmp_path), incremental.MATCH_RESULTS)
+    table = Table(spark, str(tmp_path), schemas.MATCH_RESULTS)
     stored = [match(home, "1-0", "Z", id=10 + n, attendance=5) for n, home in enumerate("ABCD")]
     incremental.build_match_results(table, frame(spark, "raw_matches", stored))
     batch = [
@@ -144,7 +144,7 @@ def test_merging_corrections(spark, tmp_path, monkeypatch):
 
 
 def test_refreshing_writes_only_touched_seasons_and_can_be_repeated(spark, tmp_path):
-    table = Table(spark, str(tmp_path), incremental.LEAGUE_TABLE)
+    table = Table(spark, str(tmp_path), schemas.LEAGUE_TABLE)
     rows = [match("C", "1-1", "D", competition_id=2), match("A", "1-0", "B"), match("A", "0-1", "B")]
     raw, is_new = frame(spark, "raw_matches", rows), F.col("id") == 3
     incremental.build_league_table(table, raw.where(~is_new))

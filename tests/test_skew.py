@@ -12,6 +12,7 @@ from matchledger.operators.ordering import number_rows
 from matchledger.operators.skew import lookup, split_by_size
 from matchledger.plans.current_rows import read_matches
 from matchledger.sources import inputs
+from tests.support.builders import frame, match
 from tests.support.compare import assert_same_rows, rows_of
 
 SMALL_CLUSTER = {
@@ -69,9 +70,16 @@ def test_salting_a_league_finds_the_same_open_fixtures(spark, sample):
     assert_same_rows(salted, quality.schedule_completeness(raw))
 
 
+def test_a_large_leagues_open_fixtures_come_from_many_tasks(spark):
+    raw = frame(spark, "raw_matches", [match(f"Club {n}", "1-0", "Hub") for n in range(200)])
+    fixtures = quality.schedule_completeness(raw, part_size=1_000)
+    per_task = [size for _, size in rows_of(fixtures.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 200 * 200 and max(per_task) < sum(per_task) / 3
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
-    groups = [range(300), range(1_000, 1_400), range(2_000, 2_002)]
-    edges = [(n, n + 1) for n in groups[0][:-1]] + [(n, 1_200) for n in groups[1]] + [(2_001, 2_000)]
+    groups = chain, star, pair = range(20_000), range(-1_400, -1_000), range(-2_002, -2_000)
+    edges = [(n, n + 1) for n in chain[:-1]] + [(n, -1_200) for n in star] + [(pair[1], pair[0])]
     random.Random(0).shuffle(edges)
     labels = dict(rows_of(connected_components(spark.createDataFrame(edges, "a int, b int"))))
     for group in groups:

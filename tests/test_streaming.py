@@ -59,17 +59,17 @@ def assert_as_stated(result, data_dir, name):
 
 
 def test_standings(interrupted, awkward):
-    result = interrupted(totals.start_standings, schemas.RAW_MATCHES, totals.LIVE_STANDINGS)
+    result = interrupted(totals.start_standings, schemas.RAW_MATCHES, schemas.LIVE_STANDINGS)
     assert_as_stated(result, awkward, "stream_standings")
 
 
 def test_player_totals(interrupted, awkward):
-    result = interrupted(totals.start_player_totals, schemas.RAW_PLAYER_STATS, totals.LIVE_PLAYER_TOTALS)
+    result = interrupted(totals.start_player_totals, schemas.RAW_PLAYER_STATS, schemas.LIVE_PLAYER_TOTALS)
     assert_as_stated(result, awkward, "stream_player_totals")
 
 
 def test_activity(interrupted, awkward):
-    result = interrupted(activity.start_activity_monitor, schemas.RAW_MATCHES, activity.LOAD_ACTIVITY)
+    result = interrupted(activity.start_activity_monitor, schemas.RAW_MATCHES, schemas.LOAD_ACTIVITY)
     assert_as_stated(result, awkward, "stream_scrape_activity")
 
 
@@ -133,5 +133,5 @@ def test_an_export_of_many_files_is_replayed_without_a_copy(spark, awkward, tmp_
     job = activity.start_activity_monitor(stream, f"{tmp_path}/live")
     job.awaitTermination()
     assert len(job.recentProgress) == 3 and export in job.lastProgress.sources[0].description
-    stored = Table(spark, f"{tmp_path}/live", activity.LOAD_ACTIVITY).read()
+    stored = Table(spark, f"{tmp_path}/live", schemas.LOAD_ACTIVITY).read()
     assert_as_stated(stored, awkward, "stream_scrape_activity")
