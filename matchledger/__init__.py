@@ -1,4 +1,4 @@
-"""Football league analytics on PySpark: saved pages to raw tables, star schema, marts and reports."""
+"""Football league analytics on PySpark, from saved pages to a warehouse, reports and models."""
 
 import sys
 

@@ -119,8 +119,8 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(metavar="command", required=True)
 
     def add(command: Command, *shared: ArgumentParser) -> ArgumentParser:
-        purpose = command.__doc__
-        sub = commands.add_parser(command.__name__, parents=shared, help=purpose, description=purpose)
+        name, purpose = command.__name__, command.__doc__
+        sub = commands.add_parser(name, parents=shared, help=purpose, description=purpose)
         sub.set_defaults(command=command)
         sub.add_argument("--cores", type=int, help="run on this many cores of this machine")
         sub.add_argument("--output", help="write the whole result to this new Parquet folder")

@@ -56,7 +56,7 @@ def query_warehouse(spark: SparkSession, root: str, sql: str) -> DataFrame:
 
 
 def unused_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The folders of replaced and unfinished loads, which may go once no older reader is running."""
+    """The folders of replaced and unfinished loads, which may go once no older reader runs."""
     tables = stored_tables(spark, root)
     folders = [(name, path) for name, table in tables.items() for path in table.unused_folders()]
     return spark.createDataFrame(folders, "table_name string, folder string")

@@ -102,7 +102,8 @@ class Warehouse:
 
     def load_dates(self, raw_matches: DataFrame) -> int:
         """Add the match dates that are not stored yet."""
-        return self.dates.append(self.dates.absent(star_schema.dim_date(raw_matches), ["full_date"]))
+        unseen = self.dates.absent(star_schema.dim_date(raw_matches), ["full_date"])
+        return self.dates.append(unseen)
 
     def load_players(self, raw_player_stats: DataFrame) -> int:
         """Add the players that are not stored yet. Needs the teams."""

@@ -33,8 +33,9 @@ def elo_ratings(matches: DataFrame, max_rows: int = MAX_GROUP_ROWS) -> DataFrame
     each is played through in order. One with more than ``max_rows`` matches is played in blocks,
     with the ratings checkpointed in between, so that no task holds or has to redo more than that.
     """
-    score = F.when(F.col("result") == HOME_WIN, 1.0).when(F.col("result") == DRAW, 0.5).otherwise(0.0)
-    games = matches.select("competition_id", *MATCH_ORDER, "home_team", "away_team", score.alias("score"))
+    result = F.col("result")
+    score = F.when(result == HOME_WIN, 1.0).when(result == DRAW, 0.5).otherwise(0.0).alias("score")
+    games = matches.select("competition_id", *MATCH_ORDER, "home_team", "away_team", score)
     ordinary, oversized = split_by_size(games, ["competition_id"], max_rows)
     fresh = F.lit(START_RATING)
     ratings = _play(ordinary.withColumns({"home_start": fresh, "away_start": fresh}))
@@ -45,7 +46,8 @@ def _play_in_blocks(games: DataFrame, size: int) -> DataFrame:
     spark = games.sparkSession
     blocks = in_blocks(games, ["competition_id"], MATCH_ORDER, size)
     firsts = blocks.groupBy("competition_id").agg(F.min("block").alias("first_block"))
-    steps = lookup(blocks, firsts, ["competition_id"]).withColumn("step", F.expr("block - first_block"))
+    steps = lookup(blocks, firsts, ["competition_id"])
+    steps = steps.withColumn("step", F.expr("block - first_block"))
     folder = scratch_dir(spark, "elo")
     steps.write.parquet(folder, partitionBy="step")
     steps = spark.read.parquet(folder)
@@ -67,7 +69,8 @@ def _play_in_blocks(games: DataFrame, size: int) -> DataFrame:
 
 
 def _play(games: DataFrame) -> DataFrame:
-    in_order = games.repartition("competition_id").sortWithinPartitions("competition_id", *MATCH_ORDER)
+    competitions = games.repartition("competition_id")
+    in_order = competitions.sortWithinPartitions("competition_id", *MATCH_ORDER)
     columns = ("competition_id", "home_team", "away_team", "home_start", "away_start", "score")
     return in_order.select(*columns).mapInArrow(_rate_batches, _RATINGS)
 

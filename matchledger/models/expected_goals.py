@@ -27,7 +27,8 @@ def train_xg_model(match_stats: DataFrame, model_location: str) -> None:
     features = _features()
     examples = with_shot_counts(match_stats).dropna(subset="xg").withColumns(features)
     model, _ = fit_least_squares(examples, list(features), "xg")
-    save_models(match_stats.sparkSession, model_location, MODEL_NAME, {"xg": model} if model else {})
+    models = {"xg": model} if model else {}
+    save_models(match_stats.sparkSession, model_location, MODEL_NAME, models)
 
 
 def fill_missing_xg(match_stats: DataFrame, model_location: str) -> DataFrame:
@@ -37,7 +38,8 @@ def fill_missing_xg(match_stats: DataFrame, model_location: str) -> DataFrame:
     return (
         with_shot_counts(match_stats)
         .withColumns(_features())
-        .select(*match_stats.columns, F.isnull("xg").alias("is_estimated"), estimate.alias("xg_estimate"))
+        .select(*match_stats.columns, estimate.alias("xg_estimate"))
+        .withColumn("is_estimated", F.isnull("xg"))
         .withColumn("xg_filled", F.coalesce(F.col("xg").cast("double"), "xg_estimate"))
     )
 

@@ -32,37 +32,38 @@ def match_features(matches: DataFrame) -> DataFrame:
     Only matches on earlier dates in the same competition count. Sides are totalled per day first,
     so a team's history is never longer than the calendar.
     """
-    margins = {"goals": goal_margin(), "xg": xg_margin()}
-    days = (
-        match_sides(matches)
-        .groupBy("competition_id", "team", "match_date")
-        .agg(
-            *(F.sum(clip(x, -_MAX_MARGIN, _MAX_MARGIN)).cast("double").alias(m) for m, x in margins.items()),
-            *(F.count(x).alias(f"{m}_count") for m, x in margins.items()),
-        )
-    )
-    history = Window.partitionBy("competition_id", "team").orderBy(F.unix_date("match_date"))
-    spans = {
-        "ever": history.rangeBetween(Window.unboundedPreceding, -1),
-        "lately": history.rangeBetween(-_LATELY_DAYS, -1),
-    }
-    form = days.withColumns(
-        {
-            f"{margin}_{span}": F.zeroifnull(
-                F.sum(margin).over(before) / (F.sum(f"{margin}_count").over(before) + _PRIOR_MATCHES)
-            )
-            for margin in margins
-            for span, before in spans.items()
-        }
-    )
+    form = _form_before_each_day(match_sides(matches))
     for side in ("home", "away"):
         key = ("competition_id", "match_date", f"{side}_team")
-        known = form.withColumnRenamed("team", key[-1]).select(*key, F.struct(*FEATURES).alias(side))
-        matches = lookup(matches, known, key)
+        known = form.select("competition_id", "match_date", "team", F.struct(*FEATURES))
+        matches = lookup(matches, known.toDF(*key, side), key)
     leads = ((F.col("home")[name] - F.col("away")[name]).alias(name) for name in FEATURES)
     return matches.select("raw_id", "match_date", "result", *leads)
 
 
+def _form_before_each_day(sides: DataFrame) -> DataFrame:
+    """Each team's ``FEATURES`` on the morning of each of its match days."""
+    margins = {
+        "goals": clip(goal_margin(), -_MAX_MARGIN, _MAX_MARGIN),
+        "xg": clip(xg_margin(), -_MAX_MARGIN, _MAX_MARGIN),
+    }
+    days = sides.groupBy("competition_id", "team", "match_date").agg(
+        *(F.sum(margin).cast("double").alias(name) for name, margin in margins.items()),
+        *(F.count(margin).alias(f"{name}_count") for name, margin in margins.items()),
+    )
+    history = Window.partitionBy("competition_id", "team").orderBy(F.unix_date("match_date"))
+    first_days = {"ever": Window.unboundedPreceding, "lately": -_LATELY_DAYS}
+
+    def mean_margin(name: str, span: str) -> Column:
+        before = history.rangeBetween(first_days[span], -1)
+        count = F.sum(f"{name}_count").over(before) + _PRIOR_MATCHES
+        return F.zeroifnull(F.sum(name).over(before) / count)
+
+    return days.withColumns(
+        {f"{name}_{span}": mean_margin(name, span) for name in margins for span in first_days}
+    )
+
+
 def train_result_model(examples: DataFrame, model_location: str) -> None:
     """Fit and store a multinomial logistic model on rows of ``match_features``.
 
@@ -74,7 +75,8 @@ def train_result_model(examples: DataFrame, model_location: str) -> None:
     count = examples.count()
     if count:
         label = F.array_position(F.lit(list(OUTCOMES)), F.col("result")) - 1
-        prior = spark.range(len(OUTCOMES), numPartitions=1).select("id", F.lit([0.0] * len(FEATURES)))
+        level = F.lit([0.0] * len(FEATURES))
+        prior = spark.range(len(OUTCOMES), numPartitions=1).select("id", level)
         rows = examples.select(label.alias("label"), F.array(*FEATURES).alias("leads")).union(prior)
         regression = LogisticRegression(family="multinomial", regParam=10 / count, tol=1e-4)
         fitted = regression.fit(rows.withColumn("features", array_to_vector(F.col("leads"))))
@@ -113,7 +115,8 @@ def forecast_quality(predictions: DataFrame, was_trained_on: Column) -> DataFram
         for o in OUTCOMES
     ]
     baseline_loss = sum(F.when(n > 0, -n * F.log(share)).otherwise(0) for share, n in baseline)
-    baseline_hits = F.greatest(*(F.struct(s.alias("share"), n.alias("n")) for s, n in baseline))["n"]
+    guesses = (F.struct(share.alias("share"), n.alias("hits")) for share, n in baseline)
+    baseline_hits = F.greatest(*guesses)["hits"]
     return predictions.agg(
         matches.alias("matches"),
         F.avg(F.when(held_out, -F.log(chance))).alias("log_loss"),

@@ -18,7 +18,8 @@ def home_advantage_intervals(matches: DataFrame, level: float = 0.95) -> DataFra
     """
     competition = ("competition_id", "matches", "wins")
     n, wins, drawn = F.col("matches"), F.col("wins"), F.col("drawn")
-    width = F.when((wins > 0) & (wins < n), F.ceil(8 * F.sqrt(wins * (1 - wins / n))) + 8).otherwise(0)
+    deviation = F.sqrt(wins * (1 - wins / n))
+    width = F.when((wins > 0) & (wins < n), F.ceil(8 * deviation) + 8).otherwise(0)
     lowest, highest = F.greatest(wins - width, F.lit(0)), F.least(wins + width, n)
     counts = (
         matches.groupBy("competition_id")
@@ -28,7 +29,8 @@ def home_advantage_intervals(matches: DataFrame, level: float = 0.95) -> DataFra
 
     whole = Window.partitionBy("competition_id")
     so_far = whole.orderBy("drawn")
-    log_step = F.when(drawn > lowest, F.log((n - drawn + 1) / drawn * wins / (n - wins))).otherwise(0)
+    ratio_to_previous = (n - drawn + 1) / drawn * wins / (n - wins)
+    log_step = F.when(drawn > lowest, F.log(ratio_to_previous)).otherwise(0)
     distribution = counts.withColumn("weight", F.exp(F.sum(log_step).over(so_far))).withColumn(
         "cumulative", F.sum("weight").over(so_far) / F.sum("weight").over(whole)
     )

@@ -58,7 +58,8 @@ def resolve_player_identities(
     person_ids = spells.join(people, "node", "left").select(
         *_SPELL, F.coalesce("component", "node").alias("person")
     )
-    stored = name_team(players, teams, "inner").groupBy(*PLAYER).agg(F.min("player_id").alias("stored"))
+    known = name_team(players, teams, "inner")
+    stored = known.groupBy(*PLAYER).agg(F.min("player_id").alias("stored"))
     labelled = checkpoint(lookup(lookup(entries, person_ids, _SPELL), stored, PLAYER, "left"))
     persons = labelled.groupBy("person").agg(
         F.min("first_id").alias("person_id"), F.min("stored").alias("stored_player_id")
@@ -111,10 +112,14 @@ def _repair(entries: DataFrame, raw_matches: DataFrame) -> DataFrame:
     )
 
 
-def _fill_if_unambiguous(rows: DataFrame, seen: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+def _fill_if_unambiguous(
+    rows: DataFrame, seen: DataFrame, column: str, by: Sequence[str]
+) -> DataFrame:
     """Fill nulls in ``column`` where the rows of ``seen`` with the same ``by`` have one value."""
-    only = seen.groupBy(*by).agg(F.when(F.min(column) == F.max(column), F.min(column)).alias("only"))
-    return lookup(rows, only, by, "left").withColumn(column, F.coalesce(column, "only")).drop("only")
+    only_value = F.when(F.min(column) == F.max(column), F.min(column))
+    only = seen.groupBy(*by).agg(only_value.alias("only"))
+    filled = lookup(rows, only, by, "left").withColumn(column, F.coalesce(column, "only"))
+    return filled.drop("only")
 
 
 def _same_squad(spells: DataFrame, raw_matches: DataFrame) -> DataFrame:

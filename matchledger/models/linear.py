@@ -28,7 +28,7 @@ class LinearModel:
 
     def score(self) -> Column:
         """The model's value for a row that has its feature columns."""
-        terms = (F.col(name).cast("double") * weight for name, weight in sorted(self.weights.items()))
+        terms = (F.col(name).cast("double") * self.weights[name] for name in sorted(self.weights))
         return sum(terms, F.lit(self.intercept))
 
 
@@ -58,7 +58,8 @@ def fit_least_squares(
     correlation = covariance / np.outer(scale, scale)
     standardised = np.linalg.lstsq(correlation[:-1, :-1], correlation[:-1, -1], _COLLINEAR)[0]
     weights = standardised / scale[:-1] * np.sqrt(covariance[-1, -1])
-    model = LinearModel(float(means[-1] - weights @ means[:-1]), dict(zip(features, weights.tolist())))
+    intercept = float(means[-1] - weights @ means[:-1])
+    model = LinearModel(intercept, dict(zip(features, weights.tolist())))
     return model, float(standardised @ correlation[:-1, -1]) if varies[-1] else None
 
 

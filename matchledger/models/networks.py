@@ -194,7 +194,9 @@ def connected_team_pools(matches: DataFrame) -> DataFrame:
 
     Ratings can be compared within a pool, and not between pools.
     """
-    links = matches.selectExpr("(season, home_team AS team) AS a", "(season, away_team AS team) AS b")
+    links = matches.selectExpr(
+        "(season, home_team AS team) AS a", "(season, away_team AS team) AS b"
+    )
     labels = connected_components(links).selectExpr("node.*", "component.team AS label")
     entries = lookup(team_names(matches, LEAGUE_SEASON), labels, ["season", "team"])
     pools = entries.groupBy("season", "label").agg(

@@ -29,7 +29,8 @@ def attack_defence_strengths(
     A larger one is fitted by joins.
     """
     goals = [F.greatest(column, F.lit(0)).alias(column) for column in ("home_goals", "away_goals")]
-    scores = matches.dropna(subset="away_goals").select(*LEAGUE_SEASON, "home_team", "away_team", *goals)
+    scored = matches.dropna(subset="away_goals")
+    scores = scored.select(*LEAGUE_SEASON, "home_team", "away_team", *goals)
     ordinary, oversized = split_by_size(scores, LEAGUE_SEASON, max_rows)
 
     def fit(season: pa.Table) -> pa.Table:
@@ -42,7 +43,8 @@ def attack_defence_strengths(
 def _fit_in_task(season: pa.Table, passes: int) -> pa.Table:
     """Fit one league season. Arrays list all home sides, then the away sides in the same order."""
     count = season.num_rows
-    names = pa.concat_arrays(season["home_team"].chunks + season["away_team"].chunks).dictionary_encode()
+    sides = pa.concat_arrays(season["home_team"].chunks + season["away_team"].chunks)
+    names = sides.dictionary_encode()
     team = names.indices.to_numpy()
     goals = np.array([season["home_goals"].to_numpy(), season["away_goals"].to_numpy()], float)
     opponent, base = np.roll(team, count), np.repeat(goals.mean(axis=1), count)

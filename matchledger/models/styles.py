@@ -91,7 +91,7 @@ def _cluster_sample(
 
 
 def _refine(rows: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's passes over all rows: the centres that last assigned them, and their groups' means."""
+    """Lloyd's passes over all rows: the centres that last assigned them, and the groups' means."""
     for _ in range(_MAX_PASSES):
         groups = rows.groupBy(_nearest(centres)).agg(
             F.count("*"), F.sum(F.array_min(_squared_distances(centres))), *map(F.avg, MEASURES)

@@ -92,14 +92,14 @@ class BlockGraph:
 
         A node's columns travel on a loop of its own, so ``state`` is computed only once.
         """
-        carried = state.drop("node").columns
+        carried = (
+            F.expr(f"max({name}) FILTER (WHERE node = target) AS {name}")
+            for name in state.drop("node").columns
+        )
         return (
             lookup(self._outer, state.withColumn("sent", value), ["node"])
             .groupBy(F.col("target").alias("node"))
-            .agg(
-                *(F.expr(f"max({name}) FILTER (WHERE node = target) AS {name}") for name in carried),
-                F.expr("sum(weight * sent) AS received"),
-            )
+            .agg(*carried, F.expr("sum(weight * sent) AS received"))
         )
 
 

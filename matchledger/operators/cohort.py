@@ -18,7 +18,13 @@ from matchledger.operators.skew import lookup
 from matchledger.schemas import LEAGUE_SEASON, TEAM_SEASON
 
 COHORT_SIZE = 4
-LEADERBOARD_METRICS = ("points", "goals_scored", "avg_possession", "shots_on_target", "shot_accuracy")
+LEADERBOARD_METRICS = (
+    "points",
+    "goals_scored",
+    "avg_possession",
+    "shots_on_target",
+    "shot_accuracy",
+)
 
 
 def filter_teams(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -59,7 +59,8 @@ def pairwise_correlations(
     return (
         points.groupBy(*by, "a", "b")
         .agg(F.round(r, places).alias("r"), F.count("x").alias("n"))
-        .select(*by, F.get(names, "a").alias("metric_a"), F.get(names, "b").alias("metric_b"), "r", "n")
+        .withColumns({"metric_a": F.get(names, "a"), "metric_b": F.get(names, "b")})
+        .select(*by, "metric_a", "metric_b", "r", "n")
     )
 
 

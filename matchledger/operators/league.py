@@ -88,7 +88,7 @@ def standings_by_round(matches: DataFrame) -> DataFrame:
 
 
 def season_over_season(matches: DataFrame) -> DataFrame:
-    """Which teams stayed in, entered or left a competition, and how their points per match moved."""
+    """Which teams stayed in, entered or left a competition, and how their points rate moved."""
     paired = beside_previous_season(team_records(match_sides(matches)), seasons_from=matches)
     now, before = F.col("is_current"), ~F.col("is_current")
 
@@ -97,7 +97,9 @@ def season_over_season(matches: DataFrame) -> DataFrame:
 
     points, played = value("points", now), value("matches_played", now)
     old_points, old_played = value("points", before), value("matches_played", before)
-    status = F.when(old_played.isNull(), "entered").when(played.isNull(), "left").otherwise("stayed")
+    status = (
+        F.when(old_played.isNull(), "entered").when(played.isNull(), "left").otherwise("stayed")
+    )
     gain = points.cast("decimal(19,0)") * old_played - old_points.cast("decimal(19,0)") * played
     return paired.groupBy(*TEAM_SEASON, "previous_season").agg(
         status.alias("status"),

@@ -87,7 +87,8 @@ def _cut_into_cells(
     levels = []
     while True:
         cells = points.groupBy("cell").agg(F.count("*").alias("size"), widest)
-        large, found = checkpoint_with_totals(cells.where(F.col("size") > cell_size), n=F.count("*"))
+        large = cells.where(F.col("size") > cell_size)
+        large, found = checkpoint_with_totals(large, n=F.count("*"))
         if not found["n"]:
             return points, levels
         sliced = lookup(points, large, ["cell"]).groupBy("cell", "axis").agg(quantiles.alias("q"))
@@ -139,7 +140,9 @@ class _Cell:
         near = near[(np.linalg.norm(gaps.clip(0), axis=2) < reach).any(axis=1)]
         return np.concatenate([np.empty(0, int), *(self.leaves[leaf] for leaf in near)])
 
-    def nearest(self, ids: np.ndarray, origins: np.ndarray, among: np.ndarray, count: int) -> _Found:
+    def nearest(
+        self, ids: np.ndarray, origins: np.ndarray, among: np.ndarray, count: int
+    ) -> _Found:
         """The ids and distances of each origin's ``count`` nearest others ``among`` some points."""
         centre = origins.mean(axis=0)
         targets = self.vectors[among] - centre

@@ -41,7 +41,8 @@ def running_totals(
     """
 
     def totalled(part: DataFrame, group: Sequence[str]) -> DataFrame:
-        so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        in_order = Window.partitionBy(*group).orderBy(*order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
         return part.withColumns({name: F.sum(x).over(so_far) for name, x in amounts.items()})
 
     ordinary, oversized = split_by_size(rows, by, max_rows)

@@ -48,9 +48,8 @@ def player_season_totals(player_stats: DataFrame) -> DataFrame:
         .groupBy(*PLAYER_SEASON)
         .agg(*impact_totals(), F.sum("minutes_played").alias("minutes"))
     )
-    return totals.select(
-        *PLAYER_SEASON, "n_rows", "minutes", "goals", "assists", impact_score().alias("impact_score")
-    )
+    score = impact_score().alias("impact_score")
+    return totals.select(*PLAYER_SEASON, "n_rows", "minutes", "goals", "assists", score)
 
 
 def top_players_per_team(player_stats: DataFrame, teams: DataFrame, count: int = 3) -> DataFrame:
@@ -147,14 +146,14 @@ def player_win_rate(matches: DataFrame, player_stats: DataFrame) -> DataFrame:
         .agg(F.sum("played").alias("reported"), F.sum("won").alias("team_wins"))
     )
     appearances, wins = F.col("appearances"), F.col("wins")
-    missed = F.col("reported") - appearances
+    missed, missed_wins = F.col("reported") - appearances, F.col("team_wins") - wins
     return lookup(players, teams, TEAM_SEASON).select(
         *TEAM_SEASON,
         "player_name",
         appearances,
         missed.alias("missed"),
         percentage(wins, appearances).cast("decimal(5,2)").alias("win_rate_when_plays"),
-        percentage(F.col("team_wins") - wins, missed).cast("decimal(5,2)").alias("win_rate_without"),
+        percentage(missed_wins, missed).cast("decimal(5,2)").alias("win_rate_without"),
     )
 
 

@@ -27,7 +27,8 @@ def result_share(result: str) -> Column:
 def matches_by_date(matches: DataFrame) -> DataFrame:
     """All matches numbered by ``seq`` in one global order: by date, then as they were loaded."""
     listed = matches.select("raw_id", *MATCH_SUMMARY_COLUMNS)
-    return number_rows(listed, ["match_date", "raw_id"], "seq").select("seq", *MATCH_SUMMARY_COLUMNS)
+    numbered = number_rows(listed, ["match_date", "raw_id"], "seq")
+    return numbered.select("seq", *MATCH_SUMMARY_COLUMNS)
 
 
 def result_distribution(matches: DataFrame, by: Sequence[str] = LEAGUE_SEASON) -> DataFrame:

@@ -59,20 +59,21 @@ def approx_distinct_players(raw_player_stats: DataFrame) -> DataFrame:
 def approx_player_quantiles(player_stats: DataFrame) -> DataFrame:
     """Percentiles of per-match measures for each position, over the players who came on."""
     fractions = [pct / 100 for pct in BENCHMARK_PERCENTILES]
-    summaries = [
-        F.struct(
+
+    def summary(measure: str) -> Column:
+        values = F.col(measure).cast("double")
+        return F.struct(
             F.lit(measure).alias("measure"),
-            F.count(measure).alias("n"),
-            F.percentile_approx(F.col(measure).cast("double"), fractions, _RANK_ACCURACY).alias("at"),
+            F.count(values).alias("n"),
+            F.percentile_approx(values, fractions, _RANK_ACCURACY).alias("at"),
         )
-        for measure in BENCHMARK_MEASURES
-    ]
+
     by_percentile = F.map_from_arrays(F.lit(list(BENCHMARK_PERCENTILES)), "at")
     return (
         per_match(player_stats)
         .where("minutes_played > 0")
         .groupBy("position")
-        .agg(F.array(*summaries).alias("summaries"))
+        .agg(F.array(*map(summary, BENCHMARK_MEASURES)).alias("summaries"))
         .select("position", F.inline("summaries"))
         .select("position", "measure", "n", F.explode(by_percentile).alias("pct", "estimate"))
         .select("position", "measure", "pct", "n", "estimate")

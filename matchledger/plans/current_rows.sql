@@ -9,7 +9,9 @@ WITH results AS (
 ),
 matches AS (
     SELECT * FROM results
-    QUALIFY id = max(id) OVER (PARTITION BY competition_id, season, match_date, home_team, away_team)
+    QUALIFY id = max(id) OVER (
+        PARTITION BY competition_id, season, match_date, home_team, away_team
+    )
 ),
 known_teams AS (
     SELECT home_team AS team FROM raw_matches WHERE home_team IS NOT NULL
@@ -23,7 +25,8 @@ sides AS (
            CASE outcome WHEN 'WIN' THEN 3 WHEN 'DRAW' THEN 1 ELSE 0 END AS points,
            (outcome = 'WIN')::INTEGER AS win
     FROM (
-        SELECT *, true AS is_home, home_team AS team, away_team AS opponent, home_goals AS goals_for,
+        SELECT *, true AS is_home, home_team AS team, away_team AS opponent,
+               home_goals AS goals_for,
                away_goals AS goals_against, home_xg AS xg_for, away_xg AS xg_against
         FROM matches
         UNION ALL
@@ -40,7 +43,8 @@ records AS (
            sum(goals_against)::BIGINT AS goals_conceded,
            sum(margin)::BIGINT AS goal_diff,
            sum(points)::BIGINT AS points,
-           ((20000 * wins + matches_played) // (2 * matches_played) * 0.01)::DECIMAL(5, 2) AS win_rate
+           ((20000 * wins + matches_played) // (2 * matches_played) * 0.01)::DECIMAL(5, 2)
+               AS win_rate
     FROM sides
     GROUP BY competition_id, season, team
 ),

@@ -10,7 +10,8 @@ later AS (
 ),
 earlier AS (
     SELECT s.*, team, points AS old_points, matches_played AS old_played
-    FROM steps s JOIN records r ON r.competition_id = s.competition_id AND r.season = s.previous_season
+    FROM steps s
+    JOIN records r ON r.competition_id = s.competition_id AND r.season = s.previous_season
 )
 SELECT competition_id, season, team, previous_season,
        CASE WHEN played IS NULL THEN 'left' WHEN old_played IS NULL THEN 'entered'

@@ -4,5 +4,6 @@ FROM records
 UNION ALL
 SELECT 'win_factors', 2 * count(*), count(*) FILTER (result <> 'DRAW') FROM matches
 UNION ALL
-SELECT 'player_impact', count(DISTINCT (player_name, team, position)), coalesce(sum(goals), 0)::BIGINT
+SELECT 'player_impact', count(DISTINCT (player_name, team, position)),
+       coalesce(sum(goals), 0)::BIGINT
 FROM player_rows JOIN known_teams USING (team)

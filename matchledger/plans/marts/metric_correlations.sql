@@ -15,5 +15,6 @@ SELECT metric_name, correlation_with,
        CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END::DECIMAL(6, 4)
            AS correlation_value,
        count(y) AS sample_size
-FROM names LEFT JOIN (SELECT * FROM points WHERE y IS NOT NULL) USING (metric_name, correlation_with)
+FROM names
+LEFT JOIN (SELECT * FROM points WHERE y IS NOT NULL) USING (metric_name, correlation_with)
 GROUP BY metric_name, correlation_with

@@ -102,7 +102,7 @@ def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_changed_seasons(
     spark: SparkSession, data_dir: str, new_from: date = REFRESH_FROM
 ) -> DataFrame:
-    """Build league tables from the rows loaded before ``new_from``, then refresh what came since."""
+    """Build league tables from the rows loaded before ``new_from``, then refresh them."""
     raw = inputs.raw_matches(spark, data_dir)
     is_new = F.col("scraped_at") >= new_from
     table = Table(spark, scratch_dir(spark, "marts"), schemas.LEAGUE_TABLE)

@@ -1,10 +1,13 @@
 WITH earlier AS (
     SELECT * FROM results WHERE scraped_at < '2022-07-01'
-    QUALIFY id = max(id) OVER (PARTITION BY competition_id, season, match_date, home_team, away_team)
+    QUALIFY id = max(id) OVER (
+        PARTITION BY competition_id, season, match_date, home_team, away_team
+    )
 ),
 first_build AS (
     SELECT competition_id, season, team,
-           sum(CASE result WHEN winning THEN 3 WHEN 'DRAW' THEN 1 ELSE 0 END)::BIGINT AS points_before
+           sum(CASE result WHEN winning THEN 3 WHEN 'DRAW' THEN 1 ELSE 0 END)::BIGINT
+               AS points_before
     FROM (SELECT *, unnest([home_team, away_team]) AS team,
                  unnest(['HOME_WIN', 'AWAY_WIN']) AS winning FROM earlier)
     GROUP BY competition_id, season, team

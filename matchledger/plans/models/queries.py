@@ -59,7 +59,8 @@ def win_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def connected_team_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clubs that a season's matches link. Repeated rows link nothing new, so all are used."""
-    return networks.connected_team_pools(current.played_matches(inputs.raw_matches(spark, data_dir)))
+    results = current.played_matches(inputs.raw_matches(spark, data_dir))
+    return networks.connected_team_pools(results)
 
 
 def home_advantage_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +90,14 @@ def points_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def win_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each per-match statistic changes the odds of winning."""
-    return win_odds.win_factor_model(read_matches(spark, data_dir), read_team_stats(spark, data_dir))
+    matches, team_stats = read_matches(spark, data_dir), read_team_stats(spark, data_dir)
+    return win_odds.win_factor_model(matches, team_stats)
 
 
 def team_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team season's playing style, out of four."""
-    return styles.team_style_clusters(read_team_stats(spark, data_dir), scratch_dir(spark, "models"))
+    team_stats = read_team_stats(spark, data_dir)
+    return styles.team_style_clusters(team_stats, scratch_dir(spark, "models"))
 
 
 def estimate_missing_xg(
@@ -108,7 +111,8 @@ def estimate_missing_xg(
     stats = checkpoint(stats.select("raw_id", "team", "xg", "is_earlier", *expected_goals.INPUTS))
     expected_goals.train_xg_model(stats.where("is_earlier"), location)
     filled = expected_goals.fill_missing_xg(stats, location)
-    _report(expected_goals.xg_error(filled, F.col("is_earlier")), location, expected_goals.MODEL_NAME)
+    error = expected_goals.xg_error(filled, F.col("is_earlier"))
+    _report(error, location, expected_goals.MODEL_NAME)
     return filled.select("raw_id", "team", "xg", "is_estimated", "xg_estimate", "xg_filled")
 
 

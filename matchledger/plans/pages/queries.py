@@ -36,7 +36,7 @@ def ingest_team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def schedule_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every schedule page and return the quarantined rows, each with its score and reason."""
     _, quarantined = _load(spark, data_dir, raw_layer.MATCHES)
-    return quarantined.select("page_id", "row_pos", ingest.cell("score").alias("score"), "reason")
+    return quarantined.selectExpr("page_id", "row_pos", "cells['score'] AS score", "reason")
 
 
 def scrape_raw_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def scrape_raw_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_season_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the seasons that have pages into a copy of the raw match table, and return it whole."""
+    """Reload the seasons that have pages into a copy of the raw match table, and return it."""
     location = scratch_dir(spark, "raw")
     table = Table(spark, location, schemas.RAW_MATCHES)
     table.overwrite(inputs.raw_matches(spark, data_dir))
@@ -87,10 +87,12 @@ def page_table_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results that differ between successive saves of a schedule page."""
     checked = raw_layer.parse_schedule(ingest.schedule_rows(inputs.saved_pages(spark, data_dir)))
-    return pages.revision_diff(checkpoint(ingest.accepted(checked)))
+    return pages.revision_diff(ingest.accepted(checkpoint(checked)))
 
 
-def _load(spark: SparkSession, data_dir: str, load: raw_layer.PageLoad) -> tuple[DataFrame, DataFrame]:
+def _load(
+    spark: SparkSession, data_dir: str, load: raw_layer.PageLoad
+) -> tuple[DataFrame, DataFrame]:
     """Run one page load into an empty raw layer; return the stored and the quarantined rows."""
     location = scratch_dir(spark, "raw")
     raw_layer.write_raw(load, inputs.saved_pages(spark, data_dir), location)

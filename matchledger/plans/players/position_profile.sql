@@ -7,7 +7,8 @@ SELECT season, coalesce(nullif(split_part(position, ',', 1), ''), 'UNKNOWN') AS
        90 * sum(yellow_cards) / sum(minutes_played) FILTER (yellow_cards IS NOT NULL)
            AS yellow_cards_per_90,
        100 * sum(passes_completed) FILTER (passes_attempted IS NOT NULL)
-           / nullif(sum(passes_attempted) FILTER (passes_completed IS NOT NULL), 0) AS pass_completion
+           / nullif(sum(passes_attempted) FILTER (passes_completed IS NOT NULL), 0)
+           AS pass_completion
 FROM player_rows
 WHERE minutes_played > 0
 GROUP BY season, main_position

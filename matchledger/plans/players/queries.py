@@ -28,7 +28,8 @@ def position_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's win rate with and without each of its players."""
-    return players.player_win_rate(read_matches(spark, data_dir), read_player_stats(spark, data_dir))
+    matches, stats = read_matches(spark, data_dir), read_player_stats(spark, data_dir)
+    return players.player_win_rate(matches, stats)
 
 
 def squad_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,8 @@ def squad_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referee_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each referee's home win share and the cards shown to home and away players."""
-    return players.referee_profile(read_matches(spark, data_dir), read_player_stats(spark, data_dir))
+    matches, stats = read_matches(spark, data_dir), read_player_stats(spark, data_dir)
+    return players.referee_profile(matches, stats)
 
 
 def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:

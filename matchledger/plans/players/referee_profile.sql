@@ -1,5 +1,6 @@
 SELECT m.competition_id, referee, count(DISTINCT m.id) AS matches,
-       100 * count(DISTINCT m.id) FILTER (result = 'HOME_WIN') / count(DISTINCT m.id) AS home_win_pct,
+       100 * count(DISTINCT m.id) FILTER (result = 'HOME_WIN') / count(DISTINCT m.id)
+           AS home_win_pct,
        count(DISTINCT m.id) FILTER (p.id IS NOT NULL) AS reported_matches,
        coalesce(sum(yellow_cards) FILTER (team = home_team), 0)::BIGINT AS home_yellow,
        coalesce(sum(yellow_cards) FILTER (team = away_team), 0)::BIGINT AS away_yellow,

@@ -17,4 +17,5 @@ SELECT now.competition_id, now.season, now.team, previous_season,
 FROM squads now
 JOIN leagues USING (competition_id, season)
 JOIN squads old
-  ON old.competition_id = now.competition_id AND old.season = previous_season AND old.team = now.team
+  ON old.competition_id = now.competition_id AND old.season = previous_season
+     AND old.team = now.team

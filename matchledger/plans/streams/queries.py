@@ -1,4 +1,4 @@
-"""The streaming jobs, each run over the stored history in several batches until it has caught up."""
+"""The streaming jobs, each run over the stored history in several batches until it catches up."""
 
 from __future__ import annotations
 
@@ -25,8 +25,9 @@ def stream_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     location = scratch_dir(spark, "live")
     matches = replay(spark, data_dir, schemas.RAW_MATCHES)
     totals.start_standings(matches, location).awaitTermination()
-    record = ("matches_played", "wins", "draws", "losses", "points", "goals_scored", "goals_conceded")
-    return Table(spark, location, schemas.LIVE_STANDINGS).read().select(*schemas.TEAM_SEASON, *record)
+    record = ("matches_played", "wins", "draws", "losses", "points")
+    stored = Table(spark, location, schemas.LIVE_STANDINGS).read()
+    return stored.select(*schemas.TEAM_SEASON, *record, "goals_scored", "goals_conceded")
 
 
 def stream_new_teams(spark: SparkSession, data_dir: str) -> DataFrame:

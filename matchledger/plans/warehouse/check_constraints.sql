@@ -8,14 +8,16 @@ UNION ALL SELECT 'stored_teams', 'primary_key', count(*) - count(DISTINCT team_i
 UNION ALL SELECT 'stored_players', 'primary_key', count(*) - count(DISTINCT player_id)
           FROM stored_players
 UNION ALL SELECT 'raw_matches', 'unique',
-                 count(*) - count(DISTINCT (competition_id, season, match_date, home_team, away_team))
+                 count(*)
+                 - count(DISTINCT (competition_id, season, match_date, home_team, away_team))
           FROM raw_matches
 UNION ALL SELECT 'raw_player_stats', 'unique', count(*) - (SELECT count(*) FROM player_rows)
           FROM raw_player_stats
 UNION ALL SELECT 'raw_advanced_stats', 'unique', count(*) - (SELECT count(*) FROM team_rows)
           FROM raw_advanced_stats
 UNION ALL SELECT 'stored_teams', 'unique', count(*) - count(DISTINCT [team_name]) FROM stored_teams
-UNION ALL SELECT 'stored_players', 'unique', count(*) - count(DISTINCT (player_name, team_id, position))
+UNION ALL SELECT 'stored_players', 'unique',
+                 count(*) - count(DISTINCT (player_name, team_id, position))
           FROM stored_players
 UNION ALL SELECT 'raw_matches', 'not_null', count(*)
           FROM raw_matches WHERE home_team IS NULL OR away_team IS NULL

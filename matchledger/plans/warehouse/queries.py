@@ -53,8 +53,9 @@ def load_dim_players(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.load_teams(inputs.raw_matches(spark, data_dir))
     warehouse.load_players(inputs.raw_player_stats(spark, data_dir))
     players = _mark_new(warehouse.players, before)
-    return star_schema.name_team(players, warehouse.teams.read(), "left").selectExpr(
-        "player_name", "team AS team_name", "position", "kept_id", "player_id", "is_new", "nationality"
+    named = star_schema.name_team(players, warehouse.teams.read(), "left")
+    return named.withColumnRenamed("team", "team_name").select(
+        "player_name", "team_name", "position", "kept_id", "player_id", "is_new", "nationality"
     )
 
 

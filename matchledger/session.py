@@ -26,6 +26,8 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The JVM does not compile longer methods, so Spark must not generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load is many short queries. These cut the cost of building and compiling each of them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -46,7 +46,7 @@ class Table:
 
     @classmethod
     def discover(cls, spark: SparkSession, root: str, name: str) -> Table:
-        """The table that ``materialize`` stored as ``name``, with the columns that its files have."""
+        """The table that ``materialize`` stored as ``name``, with the columns of its files."""
         table = cls(spark, root, TableSpec(name, {}))
         if loads := table._live_loads():
             table.spec = TableSpec(name, dict(spark.read.parquet(table._path(max(loads))).dtypes))

@@ -153,7 +153,8 @@ class _Maker(random.Random):
             position = self.rarely(self.choice(["FW", "GK", ""]), ["x" * 20, "x" * 21])
             texts = {"player": self.choice(PLAYERS), "team": club(), "position": position}
             return {name: number() for name in PLAYER_CELLS.values()} | texts
-        links = ["", "<a name=r>R</a>", "<a href>R</a>", *(f"<a href={'x' * n}>" for n in (479, 480))]
+        links = ["", "<a name=r>R</a>", "<a href>R</a>"]
+        links += [f"<a href={'x' * n}>" for n in (479, 480)]
         return {
             "gameweek": self.rarely("1", ["", "x" * 50, "x" * 51]),
             "date": self.rarely(f"2023-04-1{self.randint(0, 1)}", DATES),

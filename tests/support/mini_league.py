@@ -48,7 +48,9 @@ def save_pages(folder: Path) -> str:
         "players.html": _table("stats_standard", _PLAYER_CELLS, _PLAYERS),
         "expected.html": _table("stats_squads_standard_for", "team possession", _STANDARD)
         + _table("stats_squads_misc_for", "team fouls offsides", _MISC),
-        "advanced.html": _table("stats_squads_shooting_for", "team shots shots_on_target", _SHOOTING),
+        "advanced.html": _table(
+            "stats_squads_shooting_for", "team shots shots_on_target", _SHOOTING
+        ),
         "possession.html": "<p>Please wait</p>",
     }
     season = folder / "24" / "2023"

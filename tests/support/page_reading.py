@@ -192,10 +192,10 @@ class Archive:
 
     def __init__(self, data_dir: str):
         pages = pq.read_table(Path(data_dir, "saved_pages.parquet")).sort_by("page_id").to_pylist()
-        self.pages = [
-            page | {"league": (page["competition_id"], page["season"]), "tables": tables_of(page["html"])}
-            for page in pages
-        ]
+        for page in pages:
+            page["league"] = page["competition_id"], page["season"]
+            page["tables"] = tables_of(page["html"])
+        self.pages = pages
         self.leagues = {page["league"] for page in self.pages}
         self.newest = {(page["league"], page["file_name"]): page for page in self.pages}
         self.matches, self.rejected_matches = self._load("matches.html", "schedule", _match_values)
@@ -211,17 +211,18 @@ class Archive:
 
     def _data_rows(self, page: dict | None, source: str) -> Iterator[tuple[int, Element]]:
         table = self.table(page, source)
+        name_cell = "player" if source == "players" else "team"
         for position, row in enumerate(table.body_rows if table else [], 1):
             if source == "schedule":
                 if "spacer" not in row.classes and row.n_cells >= 10 and row.get("score"):
                     yield position, row
-            elif "thead" not in row.classes and row.get("player" if source == "players" else "team"):
+            elif "thead" not in row.classes and row.get(name_cell):
                 yield position, row
 
     def _load(self, file_name: str, source: str, values) -> tuple[list[tuple], list[tuple]]:
         good, bad = [], []
-        for page in self.pages:
-            for position, row in self._data_rows(page, source) if page["file_name"] == file_name else ():
+        for page in (page for page in self.pages if page["file_name"] == file_name):
+            for position, row in self._data_rows(page, source):
                 origin = (page["page_id"], position, *page["league"])
                 try:
                     good.append((*origin, *values(row)))
@@ -238,7 +239,9 @@ class Archive:
                 for _, row in self._data_rows(self.newest.get((league, file_name)), source)
             }
             for team in {team for source, team in listed if source in ("standard", "shooting")}:
-                standard, misc, shooting, possession = (listed.get((s, team), {}) for s in TEAM_TABLES)
+                standard, misc, shooting, possession = (
+                    listed.get((s, team), {}) for s in TEAM_TABLES
+                )
                 try:
                     numbers = (
                         _decimal(standard.get("possession")),

@@ -15,7 +15,8 @@ def test_teams(spark, data_dir):
     result = queries.load_dim_teams(spark, data_dir)
     expected = ask(
         data_dir,
-        """SELECT coalesce(team_name, team), team_id, team_id IS NULL, team_short, city, state, stadium
+        """SELECT coalesce(team_name, team), team_id, team_id IS NULL,
+                  team_short, city, state, stadium
            FROM stored_teams FULL JOIN known_teams ON team = team_name""",
     )
     assert_same_rows(result.drop("team_id"), expected)
@@ -52,7 +53,9 @@ def test_player_facts_have_one_id_per_player(spark, data_dir):
 
 def test_streamed_teams(spark, data_dir):
     result = stream_new_teams(spark, data_dir)
-    expected = ask(data_dir, "SELECT team FROM known_teams EXCEPT SELECT team_name FROM stored_teams")
+    expected = ask(
+        data_dir, "SELECT team FROM known_teams EXCEPT SELECT team_name FROM stored_teams"
+    )
     assert_same_rows(result.select("team_name"), expected)
     stored = ask(data_dir, "SELECT team_id FROM stored_teams")
     assert_unique_ids([team_id for (team_id,) in rows_of(result.select("team_id")) + stored])
@@ -61,7 +64,8 @@ def test_streamed_teams(spark, data_dir):
 def test_a_player_stored_twice_does_not_double_the_facts(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.teams.overwrite(frame(spark, "stored_teams", [{"team_id": 5, "team_name": "A"}]))
-    warehouse.players.overwrite(frame(spark, "stored_players", [{"player_name": "P", "team_id": 5}] * 2))
+    inherited = frame(spark, "stored_players", [{"player_name": "P", "team_id": 5}] * 2)
+    warehouse.players.overwrite(inherited)
     raw = frame(spark, "raw_player_stats", [{"player_name": "P", "team": "A"}])
     assert (warehouse.load_players(raw), warehouse.load_player_facts(raw)) == (0, 1)
     assert warehouse.player_stats.read().first().player_id == 1

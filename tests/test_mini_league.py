@@ -16,7 +16,11 @@ def decimals(text):
 
 @pytest.fixture(scope="module")
 def command(spark):
-    return lambda *words: cli.run(spark, cli.build_parser().parse_args(words))
+    def run(*words):
+        options = cli.build_parser().parse_args(words)
+        return options.command(spark, options)
+
+    return run
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +48,10 @@ def test_raw_layer(results, sql):
         [(9, "score", "Boto"), (12, "xg", "Home")],
     )
     assert_same_rows(
-        sql("SELECT home_goals, attendance, referee, match_url FROM raw_matches WHERE row_pos IN (1, 7)"),
+        sql(
+            """SELECT home_goals, attendance, referee, match_url
+               FROM raw_matches WHERE row_pos IN (1, 7)"""
+        ),
         [(2, 12345, "", "https://stats.example/matches/1"), (None, None, "", None)],
     )
     minutes = sql("SELECT minutes_played FROM raw_player_stats")
@@ -62,7 +69,9 @@ def test_star_schema(results, sql):
     }
     sunday = (20230416, date(2023, 4, 16), 16, 4, 2023, 2, 0, "Sunday   ", True)
     assert_same_rows(sql("SELECT * FROM dim_date WHERE day_of_week = 0"), [sunday])
-    assert_same_rows(sql("SELECT shot_accuracy FROM fact_advanced_stats"), zip(decimals("14.38 - 40.00")))
+    assert_same_rows(
+        sql("SELECT shot_accuracy FROM fact_advanced_stats"), zip(decimals("14.38 - 40.00"))
+    )
 
 
 def test_marts(results, sql):
@@ -70,7 +79,8 @@ def test_marts(results, sql):
     assert_same_rows(results["marts"], totals)
     assert_same_rows(
         sql(
-            """SELECT team_name, points, goal_diff, win_rate, avg_xg_for, avg_xg_against, avg_possession
+            """SELECT team_name, points, goal_diff, win_rate,
+                      avg_xg_for, avg_xg_against, avg_possession
                FROM team_performance JOIN dim_teams USING (team_id)"""
         ),
         [
@@ -91,21 +101,29 @@ def test_views(sql):
     assert sql("SELECT * FROM team_season_stats").isEmpty(), "season totals belong to no match"
 
 
-def test_report(spark, root, results):
+def test_report(sql, results):
     third = 100 / 3
-    assert_same_rows(results["report"], [(24, "2023", 6, 4, 5, 13 / 6, third, third, third, "Águia", 7)])
-    matchdays = spark.read.parquet(f"{root}/reports/goals_per_round/load=1")
-    assert_same_rows(matchdays.select("round_no", "avg_goals"), [(1, 2.0), (2, 3.0), (10, 1.5)])
-    ranked = spark.read.parquet(f"{root}/reports/rank_correlations/load=1")
-    found = dict(rows_of(ranked.selectExpr("metric", "round(r, 4)")))
+    assert_same_rows(
+        results["report"], [(24, "2023", 6, 4, 5, 13 / 6, third, third, third, "Águia", 7)]
+    )
+    matchdays = sql("SELECT round_no, avg_goals FROM goals_per_round")
+    assert_same_rows(matchdays, [(1, 2.0), (2, 3.0), (10, 1.5)])
+    found = dict(rows_of(sql("SELECT metric, round(r, 4) FROM rank_correlations")))
     expected = {"goal_diff": 0.866, "avg_possession": 0.9998, "shot_accuracy": -1, "offsides": None}
     assert found.items() >= expected.items()
 
 
-def test_report_compares_the_teams_asked_for(spark, command, root, results):
+def test_report_compares_the_teams_asked_for(command, root, sql):
     command("report", root, "--compare", "Águia", "Boto")
-    rates = spark.read.parquet(f"{root}/reports/cohort_venue_win_rate/load=2")
+    rates = sql("SELECT * FROM cohort_venue_win_rate")
     assert_same_rows(rates, [(24, "2023", "Águia", 50.0, 100.0), (24, "2023", "Boto", 50.0, 0.0)])
+    assert ("headlines", f"{root}/reports/headlines/load=1") in rows_of(command("unused", root))
+
+
+def test_season_totals_give_no_match_correlations(command, root, sql):
+    command("correlate", root)
+    stored = sql("SELECT count(calculated_at), sum(sample_size) FROM metric_correlations")
+    assert_same_rows(stored, [(24, 0)])
 
 
 def test_ready_made_queries_read_a_raw_layer(spark, root, results, tmp_path):

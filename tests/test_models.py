@@ -32,7 +32,8 @@ def binomial_quantile(n, wins, probability):
 
 
 def test_intervals_are_binomial_quantiles(spark, data_dir):
-    counts = "SELECT competition_id, count(*), count_if(result = 'HOME_WIN') FROM matches GROUP BY 1"
+    counts = """SELECT competition_id, count(*), count_if(result = 'HOME_WIN')
+                FROM matches GROUP BY 1"""
     expected = [
         (competition, n, 100 * wins / n, *(binomial_quantile(n, wins, p) for p in (0.025, 0.975)))
         for competition, n, wins in ask(data_dir, counts)
@@ -70,7 +71,9 @@ def test_points_model_is_stored(spark, sample, tmp_path):
 
 
 def test_least_squares_with_collinear_and_constant_columns(spark):
-    rows = spark.range(10).selectExpr("id AS x", "id / 3 AS third", "0.1D AS flat", "2 * id + 1 AS y")
+    rows = spark.range(10).selectExpr(
+        "id AS x", "id / 3 AS third", "0.1D AS flat", "2 * id + 1 AS y"
+    )
     model, r_squared = linear.fit_least_squares(rows, ["x", "third", "flat"], "y")
     assert r_squared == pytest.approx(1)
     assert_same_rows(rows.select(model.score()), rows.select(F.col("y").cast("double")))
@@ -97,8 +100,12 @@ def test_win_odds_minimise_the_penalised_loss(spark, data_dir):
 
 
 def test_win_odds_are_null_when_nobody_won(spark):
-    measures = dict.fromkeys(("possession", "shots", "shots_on_target", "ppda", "corners", "fouls"), 3)
-    stats = frame(spark, "raw_advanced_stats", [{"team": t, "match_url": "m", **measures} for t in "AB"])
+    measures = dict.fromkeys(
+        ("possession", "shots", "shots_on_target", "ppda", "corners", "fouls"), 3
+    )
+    stats = frame(
+        spark, "raw_advanced_stats", [{"team": t, "match_url": "m", **measures} for t in "AB"]
+    )
     draw = matches(spark, [match("A", "1-1", "B", match_url="m")])
     result = win_factor_model(draw, current_team_stats(stats))
     assert {row[1:] for row in result.collect()} == {(None, 2)}
@@ -120,7 +127,8 @@ def test_forecast_beats_the_training_shares(spark, large_sample):
 
 def test_forecast_features_ignore_the_match_day_and_later(spark):
     def features(score):
-        games = [match("A", "2-0", "B"), *(match("A", score, t, d) for t, d in (("B", 7), ("C", 7), ("B", 9)))]
+        later = (match("A", score, team, day) for team, day in (("B", 7), ("C", 7), ("B", 9)))
+        games = [match("A", "2-0", "B"), *later]
         return forecast.match_features(matches(spark, games)).where("raw_id <= 3").drop("result")
 
     assert_same_rows(features("5-0"), features("0-5"))
@@ -167,8 +175,12 @@ def test_missing_xg_is_filled(spark, data_dir):
 
 
 def test_xg_estimates_beat_the_training_mean(spark, sample):
-    estimates = {r.raw_id: r.xg_estimate for r in queries.estimate_missing_xg(spark, sample).collect()}
-    known = [(i, float(xg), early) for i, _, xg, missing, early in ask(sample, SHOT_ROWS) if not missing]
+    estimates = {
+        r.raw_id: r.xg_estimate for r in queries.estimate_missing_xg(spark, sample).collect()
+    }
+    known = [
+        (i, float(xg), early) for i, _, xg, missing, early in ask(sample, SHOT_ROWS) if not missing
+    ]
     guess = np.mean([xg for _, xg, early in known if early])
     errors = [(xg - estimates[i], xg - guess) for i, xg, early in known if not early]
     error, baseline = np.sqrt(np.mean(np.square(errors), axis=0))
@@ -234,4 +246,6 @@ def test_style_centres_are_stored_in_their_own_units(spark, tmp_path):
     result = styles.team_style_clusters(current, str(tmp_path)).select("team", "style", "distance")
     assert_same_rows(result, [("A", 0, 0.0), ("B", 0, 0.0), ("C", 1, 0.0)])
     centres = spark.read.parquet(f"{tmp_path}/{styles.CENTRES_NAME}")
-    assert_same_rows(centres.select("style", "possession", "shots"), [(0, 30.0, 3.0), (1, 70.0, 3.0)])
+    assert_same_rows(
+        centres.select("style", "possession", "shots"), [(0, 30.0, 3.0), (1, 70.0, 3.0)]
+    )

@@ -8,7 +8,7 @@ import pytest
 
 from matchledger.operators.spelling import close_spellings
 from matchledger.plans.models.queries import resolve_player_identities
-from matchledger.plans.quality.queries import unmatched_team_names
+from matchledger.plans.quality.queries import club_name_variants, unmatched_team_names
 from tests.support.builders import match, write_inputs
 from tests.support.compare import ask, assert_same_rows
 
@@ -57,9 +57,22 @@ def test_unmatched_team_names(spark, data_dir):
     assert_same_rows(unmatched_team_names(spark, data_dir), expected)
 
 
+def test_club_name_variants(spark, data_dir):
+    commonest_first = """SELECT team, count(*) AS mentions
+                         FROM (SELECT unnest([home_team, away_team]) AS team FROM raw_matches)
+                         WHERE team IS NOT NULL GROUP BY team ORDER BY mentions DESC, team"""
+    spellings = defaultdict(list)
+    for team, mentions in ask(data_dir, commonest_first):
+        spellings[folded(team)].append((team, mentions))
+    expected = [(*stray, *usual) for usual, *strays in spellings.values() for stray in strays]
+    assert expected
+    assert_same_rows(club_name_variants(spark, data_dir), expected)
+
+
 def test_every_player_season_gets_one_person(spark, data_dir):
     rows = resolve_player_identities(spark, data_dir).collect()
-    seasons = "SELECT DISTINCT competition_id, season, team, player_name, position FROM raw_player_stats"
+    seasons = """SELECT DISTINCT competition_id, season, team, player_name, position
+                 FROM raw_player_stats"""
     assert_same_rows([row[:5] for row in rows], ask(data_dir, seasons))
     names = {(row.person_id, row.player_name) for row in rows}
     assert None not in dict(names) and len(dict(names)) == len(names)
@@ -109,6 +122,9 @@ def test_transfers_are_joined_and_namesakes_kept_apart(spark, tmp_path):
     )
     people = defaultdict(set)
     for row in resolve_player_identities(spark, folder).collect():
-        people[row.person_id].add((row.player_name, row.team, row[0], int(row.season), row.position))
+        people[row.person_id].add(
+            (row.player_name, row.team, row[0], int(row.season), row.position)
+        )
         assert row.stored_player_id == (77 if row.player_name == "Mover" else None)
-    assert [people[person] for person in sorted(people)] == [{row[:5] for row in c} for c in careers]
+    expected = [{row[:5] for row in career} for career in careers]
+    assert [people[person] for person in sorted(people)] == expected

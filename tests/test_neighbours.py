@@ -59,7 +59,9 @@ def test_similar_players_in_small_cells(spark, sample):
 def test_copies_ties_and_tiny_groups(spark, configure, cell_size):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
     random = np.random.default_rng(3)
-    vectors = np.r_[np.zeros((150, 2)), random.integers(-3, 3, (150, 2)), random.normal(size=(104, 2))]
+    vectors = np.r_[
+        np.zeros((150, 2)), random.integers(-3, 3, (150, 2)), random.normal(size=(104, 2))
+    ]
     groups = ["a"] * 400 + ["a/1"] * 3 + [""]
     ids = list(range(-10, len(groups) - 10))
     points = spark.createDataFrame(
@@ -67,4 +69,6 @@ def test_copies_ties_and_tiny_groups(spark, configure, cell_size):
         "id bigint, group string, x double, y double",
     )
     found = nearest_neighbours(points, ["x", "y"], 5, cell_size)
-    assert_exact(rows_of(found.select("id", "place", "neighbour_id", "distance")), ids, groups, vectors)
+    assert_exact(
+        rows_of(found.select("id", "place", "neighbour_id", "distance")), ids, groups, vectors
+    )

@@ -17,7 +17,8 @@ SCORES = """SELECT competition_id, season, home_team, away_team, home_goals, awa
 
 def played_one_by_one(data_dir):
     rating, peak, played = defaultdict(lambda: 1500.0), defaultdict(lambda: 1500.0), Counter()
-    in_order = "SELECT competition_id, home_team, away_team, result FROM matches ORDER BY match_date, id"
+    in_order = """SELECT competition_id, home_team, away_team, result
+                  FROM matches ORDER BY match_date, id"""
     for competition, home_team, away_team, result in ask(data_dir, in_order):
         home, away = (competition, home_team), (competition, away_team)
         expected = 1 / (1 + 10 ** ((rating[away] - rating[home] - 60) / 400))

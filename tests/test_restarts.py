@@ -1,6 +1,7 @@
 """Loads that are repeated, retried or restarted leave the same tables."""
 
 import os
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from matchledger.jobs import incremental, raw_layer
 from matchledger.jobs.end_to_end import run_all_layers
 from matchledger.jobs.mart_layer import run_mart_layer
 from matchledger.jobs.raw_layer import LoadCounts
-from matchledger.jobs.warehouse import ConstraintError, Warehouse, run_warehouse_layer
+from matchledger.jobs.warehouse import ConstraintError, RawTables, Warehouse, run_warehouse_layer
 from matchledger.sources.tables import Table
 from tests.support import mini_league
 from tests.support.builders import fixture_row, frame, html_table, match, schedule_page
@@ -35,7 +36,8 @@ def test_later_pages_and_rows_get_higher_ids(spark, tmp_path):
     for page_ids in ([9, 2**60, 3], [2**61]):
         pages = frame(spark, "saved_pages", [schedule_page(n, *rows) for n in page_ids])
         raw_layer.write_raw(raw_layer.MATCHES, pages, str(tmp_path))
-    stored = Table(spark, str(tmp_path), schemas.RAW_MATCHES).read().select("id", "page_id", "row_pos")
+    table = Table(spark, str(tmp_path), schemas.RAW_MATCHES)
+    stored = table.read().select("id", "page_id", "row_pos")
     origins = [row[1:] for row in sorted(rows_of(stored))]
     assert len(origins) == 8 and origins == sorted(origins)
 
@@ -90,7 +92,9 @@ def test_broken_keys_are_reported(spark, tmp_path):
         warehouse.require_constraints()
 
 
-def test_a_full_run_resumes_at_its_unfinished_layer_and_follows_new_pages(spark, tmp_path, monkeypatch):
+def test_a_full_run_resumes_at_its_unfinished_layer_and_follows_new_pages(
+    spark, tmp_path, monkeypatch
+):
     pages, root = mini_league.save_pages(tmp_path / "pages"), str(tmp_path / "layers")
 
     def points():
@@ -129,7 +133,8 @@ def test_merging_corrections(spark, tmp_path, monkeypatch):
         incremental.merge_match_results(table, frame(spark, "raw_matches", batch))
     assert rows_of(table.read().select("action")) == [("kept",)] * 4
 
-    merges = [incremental.merge_match_results(table, frame(spark, "raw_matches", batch)) for _ in "12"]
+    arriving = frame(spark, "raw_matches", batch)
+    merges = [incremental.merge_match_results(table, arriving) for _ in range(2)]
     assert merges == [4, 0]
     assert_same_rows(
         table.read().select("home_team", "raw_id", "attendance", "action"),
@@ -145,7 +150,8 @@ def test_merging_corrections(spark, tmp_path, monkeypatch):
 
 def test_refreshing_writes_only_touched_seasons_and_can_be_repeated(spark, tmp_path):
     table = Table(spark, str(tmp_path), schemas.LEAGUE_TABLE)
-    rows = [match("C", "1-1", "D", competition_id=2), match("A", "1-0", "B"), match("A", "0-1", "B")]
+    untouched = match("C", "1-1", "D", competition_id=2)
+    rows = [untouched, match("A", "1-0", "B"), match("A", "0-1", "B")]
     raw, is_new = frame(spark, "raw_matches", rows), F.col("id") == 3
     incremental.build_league_table(table, raw.where(~is_new))
     for _ in range(2):
@@ -154,3 +160,27 @@ def test_refreshing_writes_only_touched_seasons_and_can_be_repeated(spark, tmp_p
             table.read().select("team", "points", "points_before", "refreshed"),
             [("A", 0, 3, True), ("B", 3, 0, True), ("C", 1, 1, False), ("D", 1, 1, False)],
         )
+
+
+def test_a_warehouse_refresh_admits_statistics_that_waited_for_their_club(spark, tmp_path):
+    debut = match("A", "0-1", "New", competition_id=2, scraped_at=datetime(2024, 2, 1))
+    players = [
+        {"player_name": "Regular", "team": "A"},
+        {"player_name": "Waiting", "team": "New", "competition_id": 3},
+    ]
+    raw = RawTables(
+        frame(spark, "raw_matches", [match("A", "1-0", "B"), debut]),
+        frame(spark, "raw_player_stats", players),
+        frame(spark, "raw_advanced_stats", []),
+    )
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.load_all(raw._replace(matches=raw.matches.where("id = 1")))
+    (untouched,) = rows_of(warehouse.player_stats.read())
+
+    for _ in range(2):
+        rebuilt = incremental.refresh_warehouse(raw, str(tmp_path), since=date(2024, 1, 1))
+        assert_same_rows(rebuilt, [(2, "2023"), (3, "2023")])
+    facts = rows_of(warehouse.player_stats.read())
+    assert len(facts) == 2 and untouched in facts
+    assert warehouse.matches.read().count() == 2
+    warehouse.require_constraints()

@@ -42,6 +42,8 @@ for name in sys.argv[1:]:
         "unmatched_team_names",
         "elo_ratings",
         "attack_defence_strengths",
+        "schedule_adjusted_ratings",
+        "win_graph_rank",
         "similar_players",
     ]
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}

@@ -28,7 +28,9 @@ SMALL_CLUSTER = {
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_even_between_two_aggregates(spark, configure, capsys, how):
     configure(SMALL_CLUSTER)
-    rows = spark.range(120_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 999) AS key")
+    rows = spark.range(120_000, numPartitions=8).selectExpr(
+        "id", "if(id % 3 = 0, 0, id % 999) AS key"
+    )
     table = spark.range(1_000).selectExpr("id % 500 AS key").distinct()
     totals = lookup(rows, table, ["key"], how).groupBy("key").sum("id")
     totals.collect()

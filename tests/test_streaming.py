@@ -1,4 +1,4 @@
-"""Streams that are stopped and resumed, and get their rows out of order, end on the batch result."""
+"""Streams that are stopped, resumed and fed out of order still end on the batch result."""
 
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -64,12 +64,16 @@ def test_standings(interrupted, awkward):
 
 
 def test_player_totals(interrupted, awkward):
-    result = interrupted(totals.start_player_totals, schemas.RAW_PLAYER_STATS, schemas.LIVE_PLAYER_TOTALS)
+    result = interrupted(
+        totals.start_player_totals, schemas.RAW_PLAYER_STATS, schemas.LIVE_PLAYER_TOTALS
+    )
     assert_as_stated(result, awkward, "stream_player_totals")
 
 
 def test_activity(interrupted, awkward):
-    result = interrupted(activity.start_activity_monitor, schemas.RAW_MATCHES, schemas.LOAD_ACTIVITY)
+    result = interrupted(
+        activity.start_activity_monitor, schemas.RAW_MATCHES, schemas.LOAD_ACTIVITY
+    )
     assert_as_stated(result, awkward, "stream_scrape_activity")
 
 
@@ -84,7 +88,8 @@ def test_new_teams(interrupted, awkward):
 
 
 def test_pairs_wait_across_restarts_for_their_other_half(spark, awkward, tmp_path):
-    results, stats = (Landing(spark, tmp_path, s) for s in (schemas.RAW_MATCHES, schemas.RAW_ADVANCED_STATS))
+    results = Landing(spark, tmp_path, schemas.RAW_MATCHES)
+    stats = Landing(spark, tmp_path, schemas.RAW_ADVANCED_STATS)
     for result_thirds, stats_thirds in (((0, 1), (2,)), ((2,), (1, 0))):
         results.deliver_thirds(awkward, *result_thirds)
         stats.deliver_thirds(awkward, *stats_thirds)
@@ -93,12 +98,15 @@ def test_pairs_wait_across_restarts_for_their_other_half(spark, awkward, tmp_pat
 
 
 def test_a_lateness_limit_frees_join_state(spark, tmp_path):
-    results, stats = (Landing(spark, tmp_path, s) for s in (schemas.RAW_MATCHES, schemas.RAW_ADVANCED_STATS))
+    results = Landing(spark, tmp_path, schemas.RAW_MATCHES)
+    stats = Landing(spark, tmp_path, schemas.RAW_ADVANCED_STATS)
     for year in (2020, 2021):
         shared = {"id": year, "match_url": str(year), "scraped_at": datetime(year, 1, 1)}
         results.deliver(arrow_table("raw_matches", [match("A", "1-0", "B", **shared)]))
         stats.deliver(arrow_table("raw_advanced_stats", [{"team": "A", **shared}]))
-        job = pairing.start_pairing(results.stream, stats.stream, str(tmp_path), max_lateness="30 days")
+        job = pairing.start_pairing(
+            results.stream, stats.stream, str(tmp_path), max_lateness="30 days"
+        )
         job.awaitTermination()
     assert pairing.read_pairs(spark, str(tmp_path)).count() == 2
     assert job.lastProgress.stateOperators[0].numRowsTotal == 3
@@ -107,9 +115,10 @@ def test_a_lateness_limit_frees_join_state(spark, tmp_path):
 def test_a_week_is_168_hours_across_a_clock_change(spark, configure):
     configure({"spark.sql.session.timeZone": "Europe/Lisbon"})
     loaded = datetime(2023, 3, 22)
+    week_later = loaded + timedelta(hours=168)
     result = [match("A", "1-0", "B", match_url="m", scraped_at=loaded)]
     stats = [
-        {"team": "B", "match_url": "m", "scraped_at": loaded + timedelta(hours=168, microseconds=late)}
+        {"team": "B", "match_url": "m", "scraped_at": week_later + timedelta(microseconds=late)}
         for late in (0, 1)
     ]
     tables = [

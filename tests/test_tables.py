@@ -101,7 +101,8 @@ def test_many_upserts_are_folded_into_one_load(table, notes, monkeypatch):
     for version in range(3):
         table.upsert(notes((version, "2023", "A"), (10 + version, "2023", str(version))))
     assert sorted(row.id for row in table.read().collect()) == [2, 10, 11, 12]
-    assert [Path(folder).name for folder in table.unused_folders()] == ["load=1", "load=2", "load=3"]
+    unused = [Path(folder).name for folder in table.unused_folders()]
+    assert unused == ["load=1", "load=2", "load=3"]
 
 
 def test_many_appends_are_folded_into_one_load(table, notes, monkeypatch):
@@ -113,7 +114,8 @@ def test_many_appends_are_folded_into_one_load(table, notes, monkeypatch):
 
 
 def test_any_season_label_survives_partitioning(table, notes):
-    rows = [(n, label, "A") for n, label in enumerate(["", "03", "3", "21/22", " é%=", "null", ".."])]
+    labels = ["", "03", "3", "21/22", " é%=", "null", ".."]
+    rows = [(n, label, "A") for n, label in enumerate(labels)]
     table.overwrite(notes(*rows))
     assert_same_rows(content(table), rows)
 
