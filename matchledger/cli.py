@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchledger import schemas
 from matchledger.jobs import catalog, raw_layer
 from matchledger.jobs.end_to_end import run_all_layers
-from matchledger.jobs.incremental import refresh_warehouse
+from matchledger.jobs.incremental import refresh_warehouse, update_results
 from matchledger.jobs.layout import Layout
 from matchledger.jobs.mart_layer import run_mart_layer, store_metric_correlations
 from matchledger.jobs.report import run_season_report
@@ -63,6 +63,12 @@ def refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     return refresh_warehouse(raw, options.layout.warehouse, options.since)
 
 
+def results(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Merge recent raw matches into the match results and league tables alone."""
+    raw_matches = inputs.raw_matches(spark, _raw(options))
+    return update_results(raw_matches, options.layout.root, options.since)
+
+
 def marts(spark: SparkSession, options: Namespace) -> DataFrame:
     """Build the team performance, win factor and player impact marts from the star schema."""
     return run_mart_layer(spark, options.layout.warehouse, options.layout.marts)
@@ -108,12 +114,13 @@ def unused(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def build_parser() -> ArgumentParser:
     """The commands and their arguments."""
-    pages, root, raw = (ArgumentParser(add_help=False) for _ in range(3))
+    pages, root, raw, since = (ArgumentParser(add_help=False) for _ in range(4))
     pages.add_argument(
         "pages", help="folder with saved_pages.parquet, or with <competition>/<season>/<file>.html"
     )
     root.add_argument("layout", type=Layout, metavar="root", help="folder that holds all layers")
     raw.add_argument("--raw", help="take the raw tables from this folder instead")
+    since.add_argument("since", type=date.fromisoformat, help="first load day that is recent")
 
     parser = ArgumentParser(prog="matchledger", description=__doc__)
     commands = parser.add_subparsers(metavar="command", required=True)
@@ -130,9 +137,8 @@ def build_parser() -> ArgumentParser:
     for page_load in (run, ingest, reload):
         add(page_load, pages, root)
     add(transform, root, raw)
-    add(refresh, root, raw).add_argument(
-        "since", type=date.fromisoformat, help="the first day of loading that counts as recent"
-    )
+    add(refresh, root, raw, since)
+    add(results, root, raw, since)
     add(marts, root)
     add(correlate, root, raw)
     add(report, root, raw).add_argument(

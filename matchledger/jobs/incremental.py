@@ -7,11 +7,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchledger.jobs.layout import Layout
 from matchledger.jobs.warehouse import RawTables, Warehouse
 from matchledger.operators.changes import changed_league_seasons, in_seasons_of, touched_by
 from matchledger.operators.current import current_matches
 from matchledger.operators.sides import match_sides, team_records
-from matchledger.schemas import LEAGUE_SEASON, MATCH_KEY, MATCH_MEASURES, TEAM_SEASON
+from matchledger.schemas import (
+    LEAGUE_SEASON,
+    LEAGUE_TABLE,
+    MATCH_KEY,
+    MATCH_MEASURES,
+    MATCH_RESULTS,
+    TEAM_SEASON,
+)
 from matchledger.session import checkpoint
 from matchledger.sources.tables import Table
 
@@ -75,3 +83,21 @@ def refresh_league_table(table: Table, raw_matches: DataFrame, new_rows: DataFra
     return table.upsert(
         records.join(before, list(TEAM_SEASON), "left").withColumn("refreshed", F.lit(True))
     )
+
+
+def update_results(raw_matches: DataFrame, root: str, since: date) -> DataFrame:
+    """Bring the match results and league tables under ``root`` up to date, and return the latter.
+
+    The first run builds them whole. Later ones take in only the rows loaded from ``since`` on.
+    """
+    spark, layout = raw_matches.sparkSession, Layout(root)
+    results = Table(spark, layout.warehouse, MATCH_RESULTS)
+    league_table = Table(spark, layout.marts, LEAGUE_TABLE)
+    if results.exists() and league_table.exists():
+        new_rows = raw_matches.where(F.col("scraped_at") >= since)
+        merge_match_results(results, new_rows)
+        refresh_league_table(league_table, raw_matches, new_rows)
+    else:
+        build_match_results(results, raw_matches)
+        build_league_table(league_table, raw_matches)
+    return league_table.read()

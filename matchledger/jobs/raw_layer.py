@@ -53,7 +53,7 @@ class PageLoad:
 
 @dataclass(frozen=True)
 class LoadCounts:
-    """Rows found in the pages' tables, parsed as fit to store, rejected, and newly saved."""
+    """Rows found in the pages read, parsed as fit to store, rejected, and newly saved."""
 
     found: int
     parsed: int
@@ -122,6 +122,10 @@ def write_raw(load: PageLoad, pages: DataFrame, raw_location: str) -> LoadCounts
     Rows of later pages get higher ids, which is how the warehouse knows that they are newer.
     """
     table = Table(pages.sparkSession, raw_location, load.table)
+    if len(load.sources) == 1:
+        # A page's rows are stored all at once. Unless they are combined with those of other pages,
+        # a page that has stored rows need not be parsed again.
+        pages = table.absent(pages, ["page_id"])
     return _load(load, pages, raw_location, partial(table.insert_if_absent, key=load.key))
 
 
@@ -136,7 +140,8 @@ def replace_seasons(pages: DataFrame, raw_location: str) -> LoadCounts:
     def replace(parsed: DataFrame) -> int:
         newest = page_tables.newest_page_ids(parsed, per=())
         if table.exists():
-            stored = table.read().groupBy(*LEAGUE_SEASON).agg(F.max("page_id").alias("stored_page"))
+            stored = page_tables.newest_page_ids(table.read_with_replaced(), per=())
+            stored = stored.withColumnRenamed("page_id", "stored_page")
             newest = newest.join(stored, list(LEAGUE_SEASON), "left").where(
                 "stored_page IS NULL OR page_id > stored_page"
             )

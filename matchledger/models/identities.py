@@ -1,12 +1,14 @@
 """One id per real player, across clubs and seasons.
 
 The sources know players by name only. A *spell* is a name and position at one club in one
-competition, and spells are joined into a person in two ways:
+competition, and spells are joined into a person in three ways:
 
 * A club's spells in several competitions are one player, unless the club is in so many at once
   that it must be fielding separate squads.
 * A spell that starts soon after another ends is a transfer. Spells that overlap are namesakes.
   A rare name may move anywhere; a common one is only followed within its competition.
+* A name that hardly any other competition has is one player throughout its competition, also over
+  loans and seasons away, unless it is seen in two positions or at two clubs at once.
 """
 
 from __future__ import annotations
@@ -29,6 +31,10 @@ from matchledger.session import checkpoint
 MAX_COMPETITIONS_PER_SQUAD = 2
 MAX_SPELLS_OF_RARE_NAME = 3
 MAX_DAYS_BETWEEN_CLUBS = 550
+MAX_SEASONS_AWAY = 2
+
+# A name is unusual if at most this share of the other competitions have it too.
+UNUSUAL_NAME_SHARE = 0.01
 
 _SPELL = ("player_name", "role", "competition_id", "club")
 
@@ -54,7 +60,8 @@ def resolve_player_identities(
             *(F.max(column).alias(column) for column in ("stayed_until", "closes")),
         )
     )
-    people = connected_components(_same_squad(spells, raw_matches).union(_transfers(spells)))
+    links = _same_squad(spells, raw_matches).union(_transfers(spells))
+    people = connected_components(links.union(_unusual_names(spells, entries)))
     person_ids = spells.join(people, "node", "left").select(
         *_SPELL, F.coalesce("component", "node").alias("person")
     )
@@ -152,3 +159,33 @@ def _transfers(spells: DataFrame) -> DataFrame:
         .where(F.datediff("opens", "before.closes") <= MAX_DAYS_BETWEEN_CLUBS)
         .select(F.col("node").alias("a"), F.col("before.node").alias("b"))
     )
+
+
+def _unusual_names(spells: DataFrame, entries: DataFrame) -> DataFrame:
+    """Links between all spells of an unusual name in a competition, if they fit one career."""
+    name = ("player_name", "competition_id")
+    bearers = spells.groupBy(*name).agg(F.count("*").alias("spells"), F.min("node").alias("b"))
+    competitions = spells.select(F.count_distinct("competition_id")).scalar()
+    usage = bearers.groupBy("player_name").count()
+    unusual = usage.where(F.col("count") - 1 <= competitions * UNUSUAL_NAME_SHARE)
+    movers = lookup(bearers.where("spells > 1"), unusual, ["player_name"], "left_semi")
+
+    seasons = (
+        lookup(entries, movers, name)
+        .groupBy(*name, "b", "season")
+        .agg(
+            F.expr("min(club) < max(club) AND max(arrived_by) <= min(stayed_until) AS at_once"),
+            F.min("role").alias("first_role"),
+            F.max("role").alias("last_role"),
+            F.min("opens").alias("opens"),
+            F.max("closes").alias("closes"),
+        )
+    )
+    seasons_away = F.datediff(F.max("closes"), F.min("opens")) / 365 - F.count("*")
+    fits = (
+        (F.count_if("at_once") == 0)
+        & F.min("first_role").eqNullSafe(F.max("last_role"))
+        & (seasons_away <= MAX_SEASONS_AWAY)
+    )
+    careers = seasons.groupBy(*name, "b").agg(fits.alias("fits")).where("fits")
+    return lookup(spells, careers, name).select(F.col("node").alias("a"), "b")

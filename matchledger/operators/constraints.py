@@ -1,16 +1,15 @@
 """Counting the rows that break key rules, which Parquet does not enforce.
 
-Every rule limits how many rows may use a key value. It states that as a tally: rows of key columns,
-the ``uses`` that they add and the number ``allowed``. Tallies are summed before they are shuffled,
-so a hot value costs nothing extra, and rules whose keys have the same type share one aggregation.
+Every rule limits how many rows may use a key value. Uses are summed before they are shuffled, so a
+hot value costs nothing extra, and rules whose keys have the same type share scans and a shuffle.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,127 +17,106 @@ from pyspark.sql import functions as F
 from matchledger import schemas
 from matchledger.operators.star_schema import DIM_PLAYER_KEY
 
-Tables = Mapping[str, DataFrame]
+_UNLIMITED = str(2**63 - 1)
 
-_UNLIMITED = 2**63 - 1
 
-
-@dataclass(frozen=True)
-class PrimaryKey:
-    """``column`` is never null and never repeats."""
+class Tally(NamedTuple):
+    """What each row of ``table`` says about its ``key``, in SQL: its uses, and those it allows."""
 
     table: str
-    column: str
-    name: str = "primary_key"
+    key: Sequence[str]
+    uses: str
+    allowed: str
 
-    def tally(self, tables: Tables) -> DataFrame:
-        """One row may use a value, and none may use null."""
-        allowed = f"bigint({self.column} IS NOT NULL) AS allowed"
-        return tables[self.table].selectExpr(self.column, "1 AS uses", allowed)
 
-
-@dataclass(frozen=True)
-class Unique:
-    """No two rows agree on all of ``columns``. Nulls equal nulls."""
+class Rule(NamedTuple):
+    """A named rule of ``table``. It is broken by each use of a key value beyond those allowed."""
 
     table: str
-    columns: Sequence[str]
-    name: str = "unique"
-
-    def tally(self, tables: Tables) -> DataFrame:
-        """One row may use each combination of values."""
-        return tables[self.table].selectExpr(*self.columns, "1 AS uses", "1L AS allowed")
-
+    name: str
+    tallies: Sequence[Tally]
 
-@dataclass(frozen=True)
-class NotNull:
-    """Every row has all of ``columns``."""
 
-    table: str
-    columns: Sequence[str]
-    name: str = "not_null"
+def primary_key(table: str, column: str) -> Rule:
+    """``column`` is never null and never repeats."""
+    tally = Tally(table, [column], uses="1", allowed=f"{column} IS NOT NULL")
+    return Rule(table, "primary_key", [tally])
 
-    def tally(self, tables: Tables) -> DataFrame:
-        """The rows that lack a value, of which none is allowed."""
-        lacking = " OR ".join(f"{column} IS NULL" for column in self.columns)
-        return tables[self.table].where(lacking).selectExpr("1 AS uses", "0L AS allowed")
 
+def unique(table: str, columns: Sequence[str]) -> Rule:
+    """No two rows agree on all of ``columns``. Nulls equal nulls."""
+    return Rule(table, "unique", [Tally(table, columns, uses="1", allowed="1")])
 
-@dataclass(frozen=True)
-class ForeignKey:
-    """``column`` is null, or found in one of ``parent_columns`` of ``parent``."""
 
-    table: str
-    column: str
-    parent: str
-    parent_columns: Sequence[str]
-    name: str
+def not_null(table: str, columns: Sequence[str]) -> Rule:
+    """Every row has all of ``columns``."""
+    lacking = " OR ".join(f"{column} IS NULL" for column in columns)
+    return Rule(table, "not_null", [Tally(table, [], uses=lacking, allowed="0")])
 
-    def tally(self, tables: Tables) -> DataFrame:
-        """Any number of rows may use a value of the parent, and none may use another."""
-        uses = tables[self.table].selectExpr(self.column, "1 AS uses", "0L AS allowed")
-        offered = f"explode(array({', '.join(self.parent_columns)}))"
-        keys = tables[self.parent].selectExpr(offered, "0 AS uses", f"{_UNLIMITED} AS allowed")
-        return uses.union(keys).where(f"{self.column} IS NOT NULL")
 
+def foreign_key(table: str, column: str, parent: str, keys: Sequence[str], name: str) -> Rule:
+    """``column`` is null, or found in one of the columns ``keys`` of ``parent``."""
+    reference = Tally(table, [column], uses=f"{column} IS NOT NULL", allowed="0")
+    offers = (Tally(parent, [key], uses="0", allowed=_UNLIMITED) for key in keys)
+    return Rule(table, name, [reference, *offers])
 
-Rule = PrimaryKey | Unique | NotNull | ForeignKey
 
 _TEAMS = ("home_team", "away_team")
 
 # What the raw tables and exported dimensions would break if they were loaded as they are.
 INPUT_RULES: tuple[Rule, ...] = (
-    PrimaryKey("raw_matches", "id"),
-    Unique("raw_matches", schemas.MATCH_KEY),
-    NotNull("raw_matches", _TEAMS),
-    PrimaryKey("raw_player_stats", "id"),
-    Unique("raw_player_stats", schemas.PLAYER_STATS_KEY),
-    ForeignKey("raw_player_stats", "team", "raw_matches", _TEAMS, "team_reference"),
-    ForeignKey("raw_player_stats", "match_url", "raw_matches", ["match_url"], "match_reference"),
-    PrimaryKey("raw_advanced_stats", "id"),
-    Unique("raw_advanced_stats", schemas.TEAM_STATS_KEY),
-    ForeignKey("raw_advanced_stats", "team", "raw_matches", _TEAMS, "team_reference"),
-    ForeignKey("raw_advanced_stats", "match_url", "raw_matches", ["match_url"], "match_reference"),
-    PrimaryKey("stored_teams", "team_id"),
-    Unique("stored_teams", ["team_name"]),
-    PrimaryKey("stored_players", "player_id"),
-    Unique("stored_players", DIM_PLAYER_KEY),
-    ForeignKey("stored_players", "team_id", "stored_teams", ["team_id"], "team_reference"),
+    primary_key("raw_matches", "id"),
+    unique("raw_matches", schemas.MATCH_KEY),
+    not_null("raw_matches", _TEAMS),
+    primary_key("raw_player_stats", "id"),
+    unique("raw_player_stats", schemas.PLAYER_STATS_KEY),
+    foreign_key("raw_player_stats", "team", "raw_matches", _TEAMS, "team_reference"),
+    foreign_key("raw_player_stats", "match_url", "raw_matches", ["match_url"], "match_reference"),
+    primary_key("raw_advanced_stats", "id"),
+    unique("raw_advanced_stats", schemas.TEAM_STATS_KEY),
+    foreign_key("raw_advanced_stats", "team", "raw_matches", _TEAMS, "team_reference"),
+    foreign_key("raw_advanced_stats", "match_url", "raw_matches", ["match_url"], "match_reference"),
+    primary_key("stored_teams", "team_id"),
+    unique("stored_teams", ["team_name"]),
+    primary_key("stored_players", "player_id"),
+    unique("stored_players", DIM_PLAYER_KEY),
+    foreign_key("stored_players", "team_id", "stored_teams", ["team_id"], "team_reference"),
 )
 
 _FIXTURE_IDS = ("date_id", "home_team_id", "away_team_id")
 
 # What must hold after every warehouse load. Inherited player rows may repeat, and stay.
 WAREHOUSE_RULES: tuple[Rule, ...] = (
-    PrimaryKey("dim_teams", "team_id"),
-    Unique("dim_teams", ["team_name"]),
-    PrimaryKey("dim_date", "date_id"),
-    Unique("dim_date", ["full_date"]),
-    PrimaryKey("dim_players", "player_id"),
-    ForeignKey("dim_players", "team_id", "dim_teams", ["team_id"], "team_reference"),
-    PrimaryKey("fact_matches", "match_id"),
-    NotNull("fact_matches", _FIXTURE_IDS),
-    ForeignKey("fact_matches", "date_id", "dim_date", ["date_id"], "date_reference"),
-    ForeignKey("fact_matches", "home_team_id", "dim_teams", ["team_id"], "home_team_reference"),
-    ForeignKey("fact_matches", "away_team_id", "dim_teams", ["team_id"], "away_team_reference"),
-    PrimaryKey("fact_player_stats", "stat_id"),
-    NotNull("fact_player_stats", ("player_id", "team_id")),
-    ForeignKey("fact_player_stats", "player_id", "dim_players", ["player_id"], "player_reference"),
-    ForeignKey("fact_player_stats", "team_id", "dim_teams", ["team_id"], "team_reference"),
-    PrimaryKey("fact_advanced_stats", "stat_id"),
-    NotNull("fact_advanced_stats", ["team_id"]),
-    ForeignKey("fact_advanced_stats", "team_id", "dim_teams", ["team_id"], "team_reference"),
-    ForeignKey("fact_advanced_stats", "match_id", "fact_matches", ["match_id"], "match_reference"),
+    primary_key("dim_teams", "team_id"),
+    unique("dim_teams", ["team_name"]),
+    primary_key("dim_date", "date_id"),
+    unique("dim_date", ["full_date"]),
+    primary_key("dim_players", "player_id"),
+    foreign_key("dim_players", "team_id", "dim_teams", ["team_id"], "team_reference"),
+    primary_key("fact_matches", "match_id"),
+    not_null("fact_matches", _FIXTURE_IDS),
+    foreign_key("fact_matches", "date_id", "dim_date", ["date_id"], "date_reference"),
+    foreign_key("fact_matches", "home_team_id", "dim_teams", ["team_id"], "home_team_reference"),
+    foreign_key("fact_matches", "away_team_id", "dim_teams", ["team_id"], "away_team_reference"),
+    primary_key("fact_player_stats", "stat_id"),
+    not_null("fact_player_stats", ("player_id", "team_id")),
+    foreign_key("fact_player_stats", "player_id", "dim_players", ["player_id"], "player_reference"),
+    foreign_key("fact_player_stats", "team_id", "dim_teams", ["team_id"], "team_reference"),
+    primary_key("fact_advanced_stats", "stat_id"),
+    not_null("fact_advanced_stats", ["team_id"]),
+    foreign_key("fact_advanced_stats", "team_id", "dim_teams", ["team_id"], "team_reference"),
+    foreign_key("fact_advanced_stats", "match_id", "fact_matches", ["match_id"], "match_reference"),
 )
 
 
-def check_constraints(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
+def check_constraints(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """One row per rule: ``table_name``, ``rule`` and the number of ``violations``, 0 if none."""
-    by_key_type = defaultdict(list)
+    by_key_type = defaultdict(lambda: defaultdict(list))
     for number, rule in enumerate(rules):
-        tally = rule.tally(tables).selectExpr(f"{number} AS rule", "*")
-        by_key_type[tuple(kind for _, kind in tally.dtypes)].append(tally)
-    surpluses = (_surplus(reduce(DataFrame.union, tallies)) for tallies in by_key_type.values())
+        for tally in rule.tallies:
+            key_type = tuple(tables[tally.table].schema[column].dataType for column in tally.key)
+            by_key_type[key_type][tally.table].append(_as_struct(number, tally))
+    surpluses = (_surplus(tables, structs) for structs in by_key_type.values())
 
     spark = next(iter(tables.values())).sparkSession
     zeros = spark.range(len(rules), numPartitions=1).selectExpr("int(id) AS rule", "0L AS surplus")
@@ -150,8 +128,19 @@ def check_constraints(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def _surplus(tallies: DataFrame) -> DataFrame:
-    """For each rule and key value, how many more rows use it than may."""
-    values = tallies.groupBy(*tallies.drop("uses", "allowed").columns)
+def _as_struct(rule_number: int, tally: Tally) -> str:
+    key = (f"{column} AS key_{position}" for position, column in enumerate(tally.key))
+    counts = f"bigint({tally.uses}) AS uses, bigint({tally.allowed}) AS allowed"
+    return f"struct({rule_number} AS rule, {', '.join([*key, counts])})"
+
+
+def _surplus(tables: Mapping[str, DataFrame], structs: Mapping[str, list[str]]) -> DataFrame:
+    """For each rule and key value, how many more rows use it than may. Scans each table once."""
+    scans = (
+        tables[table].selectExpr(f"inline(array({', '.join(tallies)}))")
+        for table, tallies in structs.items()
+    )
+    tallied = reduce(DataFrame.union, scans)
+    values = tallied.groupBy(*tallied.drop("uses", "allowed").columns)
     surplus = (F.sum("uses") - F.max("allowed")).alias("surplus")
     return values.agg(surplus).where("surplus > 0").select("rule", "surplus")

@@ -27,17 +27,17 @@ def match_sides(matches: DataFrame, team: str = "team") -> DataFrame:
         matches: One row per match.
         team: What identifies a team: ``team`` for names, or ``team_id`` in the star schema.
     """
-
-    def side(own: str, other: str) -> str:
-        return f"""struct(
-            {own == "home"} AS is_home, {own}_{team} AS {team}, {other}_{team} AS opponent,
-            {own}_goals AS goals_for, {other}_goals AS goals_against,
-            {own}_xg AS xg_for, {other}_xg AS xg_against
-        )"""
-
-    both_sides = F.expr(f"inline(array({side('home', 'away')}, {side('away', 'home')}))")
     shared = [c for c in matches.columns if not c.startswith(("home_", "away_", "xg_diff"))]
-    sides = matches.select(*shared, both_sides)
+    sides = matches.selectExpr("*", "explode(array(true, false)) AS is_home").selectExpr(
+        *shared,
+        "is_home",
+        f"if(is_home, home_{team}, away_{team}) AS {team}",
+        f"if(is_home, away_{team}, home_{team}) AS opponent",
+        "if(is_home, home_goals, away_goals) AS goals_for",
+        "if(is_home, away_goals, home_goals) AS goals_against",
+        "if(is_home, home_xg, away_xg) AS xg_for",
+        "if(is_home, away_xg, home_xg) AS xg_against",
+    )
     return with_side_outcome(sides.withColumnRenamed("result", "match_result"))
 
 

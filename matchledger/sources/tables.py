@@ -59,15 +59,17 @@ class Table:
     def read(self) -> DataFrame:
         """The current rows; none before the first load."""
         loads = self._live_loads()
-        if not loads:
-            return self.spec.project(self.spark.range(0).limit(0).drop("id"))
         rows = self._scan(list(loads))
         upserts = [number for number, mode in list(loads.items())[1:] if mode == "upsert"]
         if upserts:
             key = self.spec.upsert_key
             replaced = self._scan(upserts).groupBy(*key).agg(F.max("load").alias("replaced_by"))
             rows = lookup(rows, replaced, key, "left").where("load >= coalesce(replaced_by, 0)")
-        return rows.select(*self.spec.columns)
+        return rows.selectExpr(*(f"`{column}`" for column in self.spec.columns))
+
+    def read_with_replaced(self) -> DataFrame:
+        """The current rows and perhaps some that upserts have replaced. This needs no join."""
+        return self._scan(list(self._live_loads()))
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table."""
@@ -85,7 +87,9 @@ class Table:
 
     def absent(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose ``key`` no stored row has. Nulls equal nulls."""
-        return lookup(rows, self.read().select(*key), key, "left_anti") if self.exists() else rows
+        if not self.exists():
+            return rows
+        return lookup(rows, self.read().select(*key).distinct(), key, "left_anti")
 
     def insert_if_absent(self, rows: DataFrame, key: Sequence[str], ids_above: int = 0) -> int:
         """Add the rows whose ``key`` is new, under new ids above ``ids_above``. Stored rows win."""
@@ -93,7 +97,9 @@ class Table:
 
     def highest(self, column: str) -> int:
         """The highest stored value of an id column; 0 if there is none."""
-        return (self.read().agg(F.max(column)).first()[0] or 0) if self.exists() else 0
+        if not self.exists():
+            return 0
+        return self.read_with_replaced().agg(F.max(column)).first()[0] or 0
 
     def compact(self) -> int:
         """Rewrite the table as one load with the same rows."""
@@ -120,6 +126,8 @@ class Table:
         return {number: mode for number, mode in loads if number >= start}
 
     def _scan(self, numbers: Sequence[int]) -> DataFrame:
+        if not numbers:
+            return self.spec.project(self.spark.sql("SELECT 1 WHERE false"))
         reader = self.spark.read.schema(f"{self.spec.ddl}, load int")
         rows = reader.option("basePath", self._folder.path).parquet(*map(self._path, numbers))
         # A season is never null, but Spark reads the folder of an empty label back as null.

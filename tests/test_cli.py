@@ -1,5 +1,7 @@
 """The commands that keep tables current. The mini league covers those that build them."""
 
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -35,6 +37,17 @@ def test_refresh_lists_the_league_seasons_that_it_rebuilt(spark, tmp_path):
     assert_same_rows(spark.read.parquet(rebuilt), [(1, "2023")])
 
 
+def test_results_are_built_whole_and_then_corrected(spark, tmp_path):
+    root = str(tmp_path / "layers")
+    versions = [match("A", "1-0", "B"), match("A", "1-2", "B", scraped_at=datetime(2024, 2, 1))]
+    for loaded in (1, 2):
+        raw = write_inputs(tmp_path / str(loaded), raw_matches=versions[:loaded])
+        cli.main(["results", root, "2024-01-01", "--raw", raw])
+    question = """SELECT action, points_before, points
+                  FROM match_results JOIN league_table ON team = home_team"""
+    assert_same_rows(query_warehouse(spark, root, question), [("updated", 3, 0)])
+
+
 @pytest.mark.parametrize("words", [[], ["query", "nonsense", "data"], ["refresh", "root", "soon"]])
 def test_bad_arguments_are_refused(words, capsys):
     with pytest.raises(SystemExit):

@@ -95,6 +95,11 @@ def test_transfers_are_joined_and_namesakes_kept_apart(spark, tmp_path):
         [("Twin", "Boto", 1, 2020, "GK", 0)],
         [("Junior", "Boto", 1, 2016, "DF", None)],
         [("Junior", "Cervo", 1, 2022, "DF", None)],
+        [("Loanee", club, 1, year, "FW", None) for year, club in
+         [(2019, "Boto"), (2020, "Cervo"), (2021, "Boto")]],
+        [("Returner", "Boto", 1, 2018, "DF", None), ("Returner", "Cervo", 1, 2021, None, None)],
+        [("Double", "Boto", 1, 2020, "MF", 0), ("Double", "Boto", 1, 2020, "MF", 120)],
+        [("Double", "Cervo", 1, 2020, "MF", 60)],
         [("Cup", "Boto", 1, 2020, "MF", None), ("Cup", "Boto", 2, 2020, "MF", None)],
         [("Sloppy", club, 1, 2020, position, 0) for club, position in
          [("Cervo", "DF"), ("CERVO.", "DF"), (None, "DF"), ("Cervo", None), ("Cervo", "")]],

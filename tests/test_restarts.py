@@ -24,13 +24,20 @@ def finished_loads(folder):
     return sorted(Path(folder).rglob("_load-*"))
 
 
-def test_loading_pages_again_adds_no_rows(spark, tmp_path):
+def test_a_stored_page_is_not_parsed_again(spark, tmp_path):
     pages = frame(spark, "saved_pages", [schedule_page(1, *mini_league.SCHEDULE)])
     counts = [raw_layer.write_raw(raw_layer.MATCHES, pages, str(tmp_path)) for _ in range(2)]
-    assert counts == [LoadCounts(12, 7, 2, saved=7), LoadCounts(12, 7, 2, saved=0)]
+    assert counts == [LoadCounts(12, 7, 2, saved=7), LoadCounts(0, 0, 0, saved=0)]
     assert len(finished_loads(tmp_path)) == 2
 
 
+def test_loading_all_pages_again_adds_no_rows(spark, awkward, tmp_path):
+    counts = rows_of(raw_layer.run_raw_layer(spark, awkward, str(tmp_path)))
+    loads = finished_loads(tmp_path)
+    assert_same_rows(raw_layer.run_raw_layer(spark, awkward, str(tmp_path)), counts)
+    assert finished_loads(tmp_path) == loads
+
+
 def test_later_pages_and_rows_get_higher_ids(spark, tmp_path):
     rows = [fixture_row("A", "1–0", "B"), fixture_row("B", "1–0", "A")]
     for page_ids in ([9, 2**60, 3], [2**61]):
