@@ -14,32 +14,39 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-SESSION_DEFAULTS = {
+# These must be set before Spark starts. A load is many short queries, and the last three cut the
+# cost of building and compiling each of them.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# These give way to whatever the cluster or spark-submit sets.
+QUERY_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.ui.explainMode": "simple",
+    # The JVM does not compile longer methods, so Spark must not generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The pairing stream keeps its state for good by default, which only fits on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # The JVM does not compile longer methods, so Spark must not generate them.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    # A load is many short queries. These cut the cost of building and compiling each of them.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.ui.explainMode": "simple",
 }
 
-# On one machine files are small, and throughput matters more than short pauses.
-LOCAL_DEFAULTS = {
+# On one machine files are small, renames are atomic, and throughput matters more than short pauses.
+LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xmn2g",
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
     "spark.ui.showConsoleProgress": "false",
 }
 
@@ -49,13 +56,16 @@ _checkpoint_dir_lock = threading.Lock()
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults, on whichever master spark-submit names."""
     builder = SparkSession.builder.appName("matchledger")
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, default in QUERY_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, default))
+    return spark
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session sized for ``cores`` cores of this machine."""
     sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
-    return build_session({**LOCAL_DEFAULTS, **sized, **(settings or {})})
+    return build_session({**LOCAL_SETTINGS, **sized, **(settings or {})})
 
 
 def shared_dir(spark: SparkSession) -> str:

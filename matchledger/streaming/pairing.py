@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,7 +23,7 @@ MATCH_STATS_PAIRS = TableSpec(
 )
 
 MAX_HOURS_APART = 168
-_MICROSECONDS_PER_HOUR = 3_600_000_000
+_MAX_MICROSECONDS_APART = MAX_HOURS_APART * 3_600_000_000
 
 
 def pair_results_with_stats(
@@ -31,8 +31,9 @@ def pair_results_with_stats(
 ) -> DataFrame:
     """Each match row with each statistics row of one of its teams that was loaded within a week.
 
-    A match becomes one row per team first, so the streams meet in an equi-join whose state is
-    spread by match and team.
+    A match becomes one row per team first, so the streams meet in an equi-join. Its key includes
+    the fortnight of loading, and a statistics row waits in both fortnights that its partners can
+    be in. A match that is loaded over and over is thus spread, and only close loads are compared.
 
     Args:
         max_lateness: How late rows may arrive, such as ``"90 days"``. Spark then drops older state
@@ -42,6 +43,11 @@ def pair_results_with_stats(
     loaded = F.expr(
         "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', scraped_at))"
     )
+
+    def fortnight(weeks_later: int) -> Column:
+        instant = F.unix_micros(loaded) + weeks_later * _MAX_MICROSECONDS_APART
+        return instant - F.pmod(instant, F.lit(2 * _MAX_MICROSECONDS_APART))
+
     is_home = F.col("team").eqNullSafe(F.col("home_team"))
     sides = raw_matches.withColumn(
         "team", F.explode(F.array_distinct(F.array("home_team", "away_team")))
@@ -51,6 +57,7 @@ def pair_results_with_stats(
         is_home.alias("is_home"),
         F.when(is_home, F.col("home_goals")).otherwise(F.col("away_goals")).alias("goals"),
         loaded.alias("match_loaded"),
+        fortnight(0).alias("fortnight"),
     )
     stats = raw_advanced_stats.select(
         *TEAM_STATS_KEY,
@@ -58,6 +65,7 @@ def pair_results_with_stats(
         "possession",
         "shots",
         loaded.alias("stats_loaded"),
+        F.explode(F.array(fortnight(-1), fortnight(1))).alias("fortnight"),
     )
     if max_lateness:
         sides = sides.withWatermark("match_loaded", max_lateness)
@@ -67,9 +75,9 @@ def pair_results_with_stats(
     span = f"INTERVAL {MAX_HOURS_APART + 24} HOURS"
     apart = F.abs(F.unix_micros("stats_loaded") - F.unix_micros("match_loaded"))
     pairs = (
-        sides.join(stats, list(TEAM_STATS_KEY))
+        sides.join(stats, [*TEAM_STATS_KEY, "fortnight"])
         .where(f"stats_loaded >= match_loaded - {span} AND stats_loaded <= match_loaded + {span}")
-        .where(apart <= MAX_HOURS_APART * _MICROSECONDS_PER_HOUR)
+        .where(apart <= _MAX_MICROSECONDS_APART)
     )
     return pairs.select(*MATCH_STATS_PAIRS.columns)
 

@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 import matchledger
-from matchledger.session import CHECKPOINT_SETTING, scratch_dir, shared_dir
+from matchledger.session import CHECKPOINT_SETTING, build_session, scratch_dir, shared_dir
 
 
 def test_scratch_folders_are_new_and_inside_the_configured_folder(spark):
@@ -18,6 +18,13 @@ def test_scratch_folders_are_new_and_inside_the_configured_folder(spark):
     assert first.startswith(spark.conf.get(CHECKPOINT_SETTING))
 
 
+def test_defaults_give_way_to_settings_that_are_already_made(configure):
+    configure({"spark.sql.session.timeZone": "Europe/Lisbon"})
+    settings = build_session().conf
+    assert settings.get("spark.sql.session.timeZone") == "Europe/Lisbon"
+    assert settings.get("spark.sql.codegen.hugeMethodLimit") == "8000"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

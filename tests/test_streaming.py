@@ -109,7 +109,8 @@ def test_a_lateness_limit_frees_join_state(spark, tmp_path):
         )
         job.awaitTermination()
     assert pairing.read_pairs(spark, str(tmp_path)).count() == 2
-    assert job.lastProgress.stateOperators[0].numRowsTotal == 3
+    # Only the last year's rows remain: two sides, and one statistics row in two fortnights.
+    assert job.lastProgress.stateOperators[0].numRowsTotal == 4
 
 
 def test_a_week_is_168_hours_across_a_clock_change(spark, configure):
