@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchledger import schemas
-from matchledger.jobs import catalog, raw_layer
+from matchledger.jobs import catalog, raw_layer, training
 from matchledger.jobs.end_to_end import run_all_layers
 from matchledger.jobs.incremental import refresh_warehouse, update_results
 from matchledger.jobs.layout import Layout
@@ -36,6 +36,12 @@ STREAMS = {
     "pairs": (pairing.start_pairing, "live", [schemas.RAW_MATCHES, schemas.RAW_ADVANCED_STATS]),
 }
 
+# Each training job with the table that it learns from.
+MODELS = {
+    "results": (training.forecast_results, schemas.RAW_MATCHES),
+    "xg": (training.estimate_xg, schemas.RAW_ADVANCED_STATS),
+}
+
 
 def run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load all layers, from saved pages to league tables."""
@@ -87,6 +93,13 @@ def report(spark: SparkSession, options: Namespace) -> DataFrame:
     return run_season_report(spark, *layers, options.compare)["headlines"]
 
 
+def train(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Train and store a model on the rows before a date, and grade it on the recent ones."""
+    job, source = MODELS[options.model]
+    rows = inputs.read_input(spark, _raw(options), source)
+    return job(rows, options.layout.models, options.since)
+
+
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from the Parquet files that land in a folder."""
     start, layer, followed = STREAMS[options.job]
@@ -120,7 +133,7 @@ def build_parser() -> ArgumentParser:
     )
     root.add_argument("layout", type=Layout, metavar="root", help="folder that holds all layers")
     raw.add_argument("--raw", help="take the raw tables from this folder instead")
-    since.add_argument("since", type=date.fromisoformat, help="first load day that is recent")
+    since.add_argument("since", type=date.fromisoformat, help="the first day that is recent")
 
     parser = ArgumentParser(prog="matchledger", description=__doc__)
     commands = parser.add_subparsers(metavar="command", required=True)
@@ -144,6 +157,7 @@ def build_parser() -> ArgumentParser:
     add(report, root, raw).add_argument(
         "--compare", nargs="+", default=(), metavar="TEAM", help="default: each season's top four"
     )
+    add(train, root, raw, since).add_argument("model", choices=MODELS)
 
     streaming = add(stream, root)
     streaming.add_argument("job", choices=STREAMS)
@@ -153,7 +167,8 @@ def build_parser() -> ArgumentParser:
 
     add(sql, root).add_argument("question", help="Spark SQL text")
     named = add(query)
-    named.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    named.formatter_class, named.epilog = RawDescriptionHelpFormatter, _query_list()
+    named.add_argument("name", choices=all_queries(), metavar="name", help="one of those below")
     named.add_argument("data", help="folder with the input tables, such as a raw layer")
     add(unused, root)
     return parser
@@ -178,5 +193,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     execute(local_session(options.cores) if options.cores else build_session(), options)
 
 
+def _query_list() -> str:
+    summaries = {name: found.__doc__.splitlines()[0] for name, found in all_queries().items()}
+    return "\n".join(f"{name}: {summary}" for name, summary in summaries.items())
+
+
 def _raw(options: Namespace) -> str:
     return options.raw or options.layout.raw

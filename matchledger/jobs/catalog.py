@@ -12,7 +12,7 @@ from matchledger.sources.tables import Table
 
 
 def stored_tables(spark: SparkSession, root: str) -> dict[str, Table]:
-    """Every table of the layers under ``root``, loaded or not, and the reports that are there.
+    """Every table of the layers under ``root``, loaded or not, and the reports and models.
 
     Raises:
         FileNotFoundError: if the folder is missing or empty, as a mistyped location would be.
@@ -27,8 +27,8 @@ def stored_tables(spark: SparkSession, root: str) -> dict[str, Table]:
         layout.live: schemas.LIVE_LAYER,
     }
     tables = [Table(spark, folder, spec) for folder, specs in layers.items() for spec in specs]
-    for name in Folder(spark, layout.reports).names():
-        tables.append(Table.discover(spark, layout.reports, name))
+    for folder in (layout.reports, layout.models):
+        tables += [Table.discover(spark, folder, name) for name in Folder(spark, folder).names()]
     return {table.spec.name: table for table in tables}
 
 

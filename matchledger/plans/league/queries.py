@@ -12,60 +12,100 @@ _OUTCOMES = ("wins", "draws", "losses")
 
 
 def standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of every league season."""
+    """The table of every league season.
+
+    One row per team that has played. Ties on points go by wins, goal difference, goals scored and
+    name, so no place is shared.
+    """
     return league.standings(read_records(spark, data_dir)).select(
         *TEAM_SEASON, "place", "matches_played", *_OUTCOMES, "goals_scored", "goal_diff", "points"
     )
 
 
 def team_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's season record beside its shooting, possession and discipline totals."""
+    """Each team's season record beside its shooting, possession and discipline totals.
+
+    Teams without season statistics are left out. This is the table that the correlations and
+    comparisons start from.
+    """
     return read_profile(spark, data_dir)
 
 
 def top_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five profiled teams of every league season."""
+    """The first five profiled teams of every league season.
+
+    Only teams with season statistics are ranked, as in the rest of the season report; ``standings``
+    has all teams.
+    """
     best = league.top_teams(read_profile(spark, data_dir))
     return best.select(*LEAGUE_SEASON, "place", "team", "points", *_OUTCOMES)
 
 
 def all_time_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One ranked table of every club over all competitions and seasons."""
+    """One ranked table of every club over all competitions and seasons.
+
+    A club is its name. ``league_seasons`` shows how much of a high place is owed to playing often.
+    """
     return league.all_time_table(read_records(spark, data_dir), read_team_stats(spark, data_dir))
 
 
 def standings_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table after every matchday, with each team's movement."""
+    """The table after every matchday, with each team's movement.
+
+    One row per team and numbered matchday, to chart a title race or a slide.
+    """
     return league.standings_by_round(read_matches(spark, data_dir))
 
 
 def season_over_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The teams that stayed, entered or left, and how their points per match changed."""
+    """The teams that stayed, entered or left, and how their points per match changed.
+
+    Each season of a competition is compared with the one before. Points are per match, so
+    unfinished seasons compare fairly.
+    """
     return league.season_over_season(read_matches(spark, data_dir))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eleven season metrics against each other, within every league season."""
+    """The eleven season metrics against each other, within every league season.
+
+    One row per ordered pair of metrics, with Pearson's r over the teams that have both, ready for a
+    heat map.
+    """
     return correlation.correlation_matrix(read_profile(spark, data_dir))
 
 
 def rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The season metrics ranked by their correlation with points, within every league season."""
+    """The season metrics ranked by their correlation with points, within every league season.
+
+    This answers what good teams do differently. A correlation of 0.5 or more either way is flagged
+    as strong.
+    """
     return correlation.rank_correlations(read_profile(spark, data_dir))
 
 
 def cohort_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every match of each season's top four, from their side."""
+    """Every match of each season's top four, from their side.
+
+    Each row has the venue, the outcome and the team's season statistics, for comparing the title
+    rivals.
+    """
     return cohort.cohort_matches(read_matches(spark, data_dir), _top_four(spark, data_dir))
 
 
 def cohort_venue_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The home and away win percentages of each season's top four."""
+    """The home and away win percentages of each season's top four.
+
+    It shows where the best teams win their points. A team without a match at one venue has 0 there.
+    """
     return cohort.cohort_venue_win_rate(cohort_matches(spark, data_dir))
 
 
 def cohort_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each season's top four ranked by points, goals, possession and shooting."""
+    """Each season's top four ranked by points, goals, possession and shooting.
+
+    One row per team and metric, to see whether the leader on points also leads in play.
+    """
     return cohort.cohort_leaderboards(_top_four(spark, data_dir))
 
 

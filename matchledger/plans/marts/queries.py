@@ -36,7 +36,11 @@ QUARTERLY_OVERVIEW = """
 
 
 def load_team_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the team performance mart from a stored star schema, and return it with team names."""
+    """Load the team performance mart from a stored star schema, and return it with team names.
+
+    One row per team and league season: its record, goals, points, mean xG, and its season's
+    possession and PPDA if known.
+    """
     _, warehouse, marts = _empty_layers(spark)
     warehouse.load_team_star(RawTables.open(spark, data_dir))
     marts.load_team_performance()
@@ -46,7 +50,10 @@ def load_team_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_win_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the win factor mart from a stored star schema, and return it with team names."""
+    """Load the win factor mart from a stored star schema, and return it with team names.
+
+    Two rows per match, one for each side, which put the outcome beside what might explain it.
+    """
     _, warehouse, marts = _empty_layers(spark)
     warehouse.load_team_star(RawTables.open(spark, data_dir))
     marts.load_win_factors()
@@ -56,7 +63,11 @@ def load_win_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_player_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the player impact mart from a stored star schema, and return it with player names."""
+    """Load the player impact mart from a stored star schema, and return it with player names.
+
+    One row per player over all seasons. The score weighs goals, assists and passing into one figure
+    to rank by.
+    """
     _, warehouse, marts = _empty_layers(spark)
     warehouse.load_player_star(RawTables.open(spark, data_dir))
     marts.load_player_impact()
@@ -66,19 +77,29 @@ def load_player_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all three marts from a stored star schema, and report their control totals."""
+    """Write all three marts from a stored star schema, and report their control totals.
+
+    The totals of points, winning sides and goals come from the stored marts, so they can be
+    reconciled with the source.
+    """
     layout, warehouse, _ = _empty_layers(spark)
     warehouse.load_all(RawTables.open(spark, data_dir))
     return run_mart_layer(spark, layout.warehouse, layout.marts)
 
 
 def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``match_summary`` view: each match with its date, team names and xG difference."""
+    """The ``match_summary`` view: each match with its date, team names and xG difference.
+
+    It spares SQL users the three dimension joins.
+    """
     return query_warehouse(spark, data_dir, "SELECT * EXCEPT (match_id) FROM match_summary")
 
 
 def team_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``team_season_stats`` view: means of per-match statistics beside the outcomes."""
+    """The ``team_season_stats`` view: means of per-match statistics beside the outcomes.
+
+    One row per team and league season. Only statistics that are linked to a played match count.
+    """
     layout, warehouse, marts = _empty_layers(spark)
     warehouse.load_team_star(RawTables.open(spark, data_dir))
     marts.load_win_factors()
@@ -86,14 +107,20 @@ def team_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_warehouse(spark: SparkSession, data_dir: str, sql: str = QUARTERLY_OVERVIEW) -> DataFrame:
-    """Store the match facts with their dimensions, and answer ``sql`` from that folder alone."""
+    """Store the match facts with their dimensions, and answer ``sql`` from that folder alone.
+
+    The default question gives matches, teams, home wins, goals and match days per calendar quarter.
+    """
     layout, warehouse, _ = _empty_layers(spark)
     warehouse.load_match_star(inputs.raw_matches(spark, data_dir))
     return catalog.query_warehouse(spark, layout.root, sql)
 
 
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return how each per-match team metric goes with winning, goals and xG."""
+    """Store and return how each per-match team metric goes with winning, goals and xG.
+
+    Pearson's r for eight metrics and three targets, pooled over every side that has statistics.
+    """
     matches, team_stats = read_matches(spark, data_dir), read_team_stats(spark, data_dir)
     stored = store_metric_correlations(matches, team_stats, scratch_dir(spark, "marts"))
     return stored.drop("calculated_at")
@@ -102,7 +129,11 @@ def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_changed_seasons(
     spark: SparkSession, data_dir: str, new_from: date = REFRESH_FROM
 ) -> DataFrame:
-    """Build league tables from the rows loaded before ``new_from``, then refresh them."""
+    """Build league tables from the rows loaded before ``new_from``, then refresh them.
+
+    Only league seasons with a later row are rebuilt. ``points_before`` and ``refreshed`` show what
+    the refresh moved.
+    """
     raw = inputs.raw_matches(spark, data_dir)
     is_new = F.col("scraped_at") >= new_from
     table = Table(spark, scratch_dir(spark, "marts"), schemas.LEAGUE_TABLE)
@@ -114,7 +145,11 @@ def refresh_changed_seasons(
 
 
 def season_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the whole season report, and return each league season's headline figures."""
+    """Write the whole season report, and return each league season's headline figures.
+
+    The report holds result shares, goals per matchday, home advantage, correlations and the top
+    teams, as tables to chart from.
+    """
     layout, warehouse, marts = _empty_layers(spark)
     warehouse.load_team_star(RawTables.open(spark, data_dir))
     marts.load_team_performance()

@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import logging
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from matchledger.jobs import training
 from matchledger.models import (
     elo,
-    expected_goals,
-    forecast,
     home_advantage,
     identities,
     networks,
@@ -28,110 +23,129 @@ from matchledger.plans.current_rows import (
     read_profile,
     read_team_stats,
 )
-from matchledger.session import checkpoint, scratch_dir
+from matchledger.session import scratch_dir
 from matchledger.sources import inputs
-from matchledger.sources.tables import materialize
-
-log = logging.getLogger(__name__)
-
-HOLD_OUT_FROM = date(2022, 1, 1)
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every team's final and peak Elo rating in each competition."""
+    """Every team's final and peak Elo rating in each competition.
+
+    Ratings start at 1500 and move after every match, so they show current strength and carry across
+    seasons.
+    """
     return elo.elo_ratings(read_matches(spark, data_dir))
 
 
 def schedule_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All clubs of a season on one scale, allowing for their opponents and home advantage."""
+    """All clubs of a season on one scale, allowing for their opponents and home advantage.
+
+    A point of rating is a goal of margin. Unlike league points, it compares clubs that played
+    different schedules.
+    """
     return networks.schedule_adjusted_ratings(read_matches(spark, data_dir))
 
 
 def attack_defence_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's attacking and defensive strength in each league season."""
+    """Each team's attacking and defensive strength in each league season.
+
+    Both are factors around 1 on the goals expected, so they tell whether a team wins by scoring or
+    by not conceding.
+    """
     return strengths.attack_defence_strengths(read_matches(spark, data_dir))
 
 
 def win_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All clubs scored by whom they beat."""
+    """All clubs scored by whom they beat.
+
+    A win over a club with a high score counts for more. Scores average 1.
+    """
     return networks.win_graph_rank(read_matches(spark, data_dir))
 
 
 def connected_team_pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clubs that a season's matches link. Repeated rows link nothing new, so all are used."""
+    """The clubs that a season's matches link. Repeated rows link nothing new, so all are used.
+
+    One row per season label and club. Ratings mean nothing between clubs of different pools.
+    """
     results = current.played_matches(inputs.raw_matches(spark, data_dir))
     return networks.connected_team_pools(results)
 
 
 def home_advantage_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each competition's home win percentage with a 95% bootstrap interval."""
+    """Each competition's home win percentage with a 95% bootstrap interval.
+
+    The interval tells a real difference between competitions from the noise of few matches.
+    """
     return home_advantage.home_advantage_intervals(read_matches(spark, data_dir))
 
 
-def predict_match_result(
-    spark: SparkSession, data_dir: str, hold_out_from: date = HOLD_OUT_FROM
-) -> DataFrame:
-    """Train on the matches before ``hold_out_from``, and forecast and grade the later ones."""
-    location = scratch_dir(spark, "models")
-    is_earlier = F.col("match_date") < hold_out_from
-    fixtures = checkpoint(forecast.match_features(read_matches(spark, data_dir)))
-    forecast.train_result_model(fixtures.where(is_earlier), location)
-    predictions = forecast.predict_results(fixtures, location)
-    _report(forecast.forecast_quality(predictions, is_earlier), location, forecast.MODEL_NAME)
-    return predictions.where(~is_earlier).select(
-        "raw_id", "result", *forecast.OUTCOMES.values(), "predicted"
-    )
+def predict_match_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home win, draw and away win probabilities for each match from 2022 on.
+
+    The model learns from earlier matches, and sees only how both teams had done before the day of
+    the match.
+    """
+    raw_matches = inputs.raw_matches(spark, data_dir)
+    return training.forecast_results(raw_matches, scratch_dir(spark, "models"))
 
 
 def points_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's points per match beside what its season statistics suggest."""
+    """Each team's points per match beside what its season statistics suggest.
+
+    One linear fit covers all league seasons, so it weighs possession, shooting and discipline
+    against each other.
+    """
     return points.points_regression(read_profile(spark, data_dir), scratch_dir(spark, "models"))
 
 
 def win_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each per-match statistic changes the odds of winning."""
+    """How much each per-match statistic changes the odds of winning.
+
+    One row per statistic. Unlike a correlation, each odds ratio holds the other statistics and the
+    venue fixed.
+    """
     matches, team_stats = read_matches(spark, data_dir), read_team_stats(spark, data_dir)
     return win_odds.win_factor_model(matches, team_stats)
 
 
 def team_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team season's playing style, out of four."""
+    """Each team season's playing style, out of four.
+
+    Styles group teams by possession, shots, carries, fouls and offsides. A large ``distance`` marks
+    a team that fits none well.
+    """
     team_stats = read_team_stats(spark, data_dir)
     return styles.team_style_clusters(team_stats, scratch_dir(spark, "models"))
 
 
-def estimate_missing_xg(
-    spark: SparkSession, data_dir: str, hold_out_from: date = HOLD_OUT_FROM
-) -> DataFrame:
-    """Learn xG from the statistics loaded before ``hold_out_from``, and fill it in everywhere."""
-    location = scratch_dir(spark, "models")
-    raw = inputs.raw_advanced_stats(spark, data_dir)
-    raw = raw.withColumn("is_earlier", F.col("scraped_at") < hold_out_from)
-    stats = current.per_match(current.current_team_stats(raw))
-    stats = checkpoint(stats.select("raw_id", "team", "xg", "is_earlier", *expected_goals.INPUTS))
-    expected_goals.train_xg_model(stats.where("is_earlier"), location)
-    filled = expected_goals.fill_missing_xg(stats, location)
-    error = expected_goals.xg_error(filled, F.col("is_earlier"))
-    _report(error, location, expected_goals.MODEL_NAME)
-    return filled.select("raw_id", "team", "xg", "is_estimated", "xg_estimate", "xg_filled")
+def estimate_missing_xg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each side's xG, estimated from its shots where the source reports none.
+
+    The model learns from the statistics loaded before 2022. It lets xG analyses cover the seasons
+    that lack the measure.
+    """
+    raw_advanced_stats = inputs.raw_advanced_stats(spark, data_dir)
+    return training.estimate_xg(raw_advanced_stats, scratch_dir(spark, "models"))
 
 
 def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most similar player seasons in the same position, across all competitions."""
+    """The five most similar player seasons in the same position, across all competitions.
+
+    For scouting a replacement: seasons of at least 450 minutes are compared on their attacking
+    rates per 90.
+    """
     return scouting.similar_players(read_player_stats(spark, data_dir))
 
 
 def resolve_player_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One id per real player across clubs and seasons, telling transfers from namesakes."""
+    """One id per real player across clubs and seasons, telling transfers from namesakes.
+
+    One row per player, team, position and league season. Grouping by ``person_id`` gives whole
+    careers.
+    """
     return identities.resolve_player_identities(
         inputs.raw_player_stats(spark, data_dir),
         inputs.raw_matches(spark, data_dir),
         inputs.stored_players(spark, data_dir),
         inputs.stored_teams(spark, data_dir),
     )
-
-
-def _report(quality: DataFrame, location: str, model_name: str) -> None:
-    """Store a model's one-row evaluation beside it, and log it."""
-    stored = materialize(quality, location, f"{model_name}_quality")
-    log.info("%s on held-out rows: %s", model_name, stored.first().asDict())

@@ -16,36 +16,60 @@ from matchledger.sources.tables import Table
 
 
 def ingest_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every schedule page into a raw match table and return its rows."""
+    """Load every schedule page into a raw match table and return its rows.
+
+    One row per result on a page, repeats included. A wrong score would corrupt a league table, so a
+    row with any unreadable field goes to the quarantine.
+    """
     stored, _ = _load(spark, data_dir, raw_layer.MATCHES)
     return stored.drop("id", "scraped_at")
 
 
 def ingest_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every player page into a raw player table and return its rows."""
+    """Load every player page into a raw player table and return its rows.
+
+    One row per player on a page. A malformed number becomes null, because the player's other
+    figures are still of use.
+    """
     stored, _ = _load(spark, data_dir, raw_layer.PLAYER_STATS)
     return stored.drop("id", "match_url", "scraped_at")
 
 
 def ingest_team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the newest team pages into a raw statistics table and return its rows."""
+    """Load the newest team pages into a raw statistics table and return its rows.
+
+    The site spreads a team's season over four tables on three pages; this gives one row per team
+    and league season.
+    """
     stored, _ = _load(spark, data_dir, raw_layer.ADVANCED_STATS)
     return stored.select(*schemas.TEAM_SEASON, *ingest.TEAM_CELLS)
 
 
 def schedule_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every schedule page and return the quarantined rows, each with its score and reason."""
+    """Load every schedule page and return the quarantined rows, each with its score and reason.
+
+    The reason is the first check that failed. It tells whether a page must be saved again or the
+    site has changed its format.
+    """
     _, quarantined = _load(spark, data_dir, raw_layer.MATCHES)
     return quarantined.selectExpr("page_id", "row_pos", "cells['score'] AS score", "reason")
 
 
 def scrape_raw_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill an empty raw layer and count each league season's saved and rejected rows."""
+    """Fill an empty raw layer and count each league season's saved and rejected rows.
+
+    Every league season that has a page gets a row for each of the three tables, so a load that
+    delivered nothing shows as zeros.
+    """
     return raw_layer.run_raw_layer(spark, data_dir, scratch_dir(spark, "raw"))
 
 
 def replace_season_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the seasons that have pages into a copy of the raw match table, and return it."""
+    """Reload the seasons that have pages into a copy of the raw match table, and return it.
+
+    A league season's newest usable page replaces all its rows at once, which also removes withdrawn
+    results. Untouched rows keep their id as ``raw_id``.
+    """
     location = scratch_dir(spark, "raw")
     table = Table(spark, location, schemas.RAW_MATCHES)
     table.overwrite(inputs.raw_matches(spark, data_dir))
@@ -55,12 +79,20 @@ def replace_season_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_to_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all three layers on the saved pages and return each season's league table."""
+    """Run all three layers on the saved pages and return each season's league table.
+
+    Only the newest save of each page counts. Possession and the players' goals come along, so the
+    result draws on every kind of page.
+    """
     return run_all_layers(spark, data_dir, scratch_dir(spark, "layers"))
 
 
 def read_page_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the pages as files, read the tree back and list each file's size and checksum."""
+    """Export the pages as files, read the tree back and list each file's size and checksum.
+
+    One row per file that is not empty. The checksums prove that an archive holds exactly the pages
+    that were saved.
+    """
     folder = scratch_dir(spark, "pages")
     path = F.format_string("%d/%d.html", "competition_id", "page_id")
     write_page_files(inputs.saved_pages(spark, data_dir), folder, path)
@@ -75,17 +107,28 @@ def read_page_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every named cell of the pages' schedule and statistics tables."""
+    """Every named cell of the pages' schedule and statistics tables.
+
+    Nothing is typed or skipped, so this shows what a page really says, including the cells that no
+    load reads yet.
+    """
     return pages.table_cells(inputs.saved_pages(spark, data_dir))
 
 
 def page_table_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which needed tables each league season's newest pages deliver, and which to save again."""
+    """Which needed tables each league season's newest pages deliver, and which to save again.
+
+    Six rows per league season, with the status ``ok``, ``no_page``, ``no_table`` or ``no_body``.
+    """
     return pages.table_coverage(inputs.saved_pages(spark, data_dir))
 
 
 def page_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The results that differ between successive saves of a schedule page."""
+    """The results that differ between successive saves of a schedule page.
+
+    One row per fixture that was added or removed, or whose date or score moved. This explains why a
+    table changed after a reload.
+    """
     checked = raw_layer.parse_schedule(ingest.schedule_rows(inputs.saved_pages(spark, data_dir)))
     return pages.revision_diff(ingest.accepted(checkpoint(checked)))
 

@@ -10,49 +10,84 @@ from matchledger.sources import inputs
 
 
 def player_impact_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impact scores with statistics matched on the name alone, to show what namesakes do."""
+    """Impact scores with statistics matched on the name alone, to show what namesakes do.
+
+    Every player gets the totals of all who share the name. Do not rank by this; compare it with the
+    player impact mart.
+    """
     stats, teams = read_player_stats(spark, data_dir), read_team_names(spark, data_dir)
     return players.player_impact_by_name(stats, teams)
 
 
 def top_players_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three players with the highest impact score at each club."""
+    """The three players with the highest impact score at each club.
+
+    Seasons and competitions are pooled. A player whose goals or assists were never reported has no
+    score.
+    """
     stats, teams = read_player_stats(spark, data_dir), read_team_names(spark, data_dir)
     return players.top_players_per_team(stats, teams)
 
 
 def position_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Output per 90 minutes and pass completion of each position, season by season."""
+    """Output per 90 minutes and pass completion of each position, season by season.
+
+    Players count under their first-listed position. These are the norms to judge one player's rates
+    by.
+    """
     return players.position_profile(read_player_stats(spark, data_dir))
 
 
 def player_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's win rate with and without each of its players."""
+    """Each team's win rate with and without each of its players.
+
+    One row per player, team and league season. Only matches with a reported line-up count, so a
+    missing report is not taken for an absence.
+    """
     matches, stats = read_matches(spark, data_dir), read_player_stats(spark, data_dir)
     return players.player_win_rate(matches, stats)
 
 
 def squad_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The players that each club kept, gained and lost from one season to the next."""
+    """The players that each club kept, gained and lost from one season to the next.
+
+    One row per club that has a squad in both seasons, also counting the arrivals from rivals in the
+    same competition.
+    """
     return players.squad_turnover(inputs.raw_player_stats(spark, data_dir))
 
 
 def referee_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each referee's home win share and the cards shown to home and away players."""
+    """Each referee's home win share and the cards shown to home and away players.
+
+    One row per referee and competition. ``reported_matches`` is the number of matches that the card
+    totals cover.
+    """
     matches, stats = read_matches(spark, data_dir), read_player_stats(spark, data_dir)
     return players.referee_profile(matches, stats)
 
 
 def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated numbers of names, clubs and players, per season and overall."""
+    """Estimated numbers of names, clubs and players, per season and overall.
+
+    The estimates are within a few percent and take one scan, which is enough to size the player
+    dimension.
+    """
     return sketches.approx_distinct_players(inputs.raw_player_stats(spark, data_dir))
 
 
 def approx_player_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentile benchmarks of per-match measures for each position."""
+    """Percentile benchmarks of per-match measures for each position.
+
+    One row per position, measure and percentile, to tell whether a performance was unusual for the
+    role.
+    """
     return sketches.approx_player_quantiles(read_player_stats(spark, data_dir))
 
 
 def frequent_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The player and club names that would dominate a lookup by name."""
+    """The player and club names that would dominate a lookup by name.
+
+    These are the names on at least one row in 500, which a join on names must treat as hot keys.
+    """
     return sketches.frequent_names(inputs.raw_player_stats(spark, data_dir))

@@ -20,7 +20,10 @@ _MEASURED_TABLES = (
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of each raw table, beside what remains of them without repeats and corrections."""
+    """The rows of each raw table, beside what remains of them without repeats and corrections.
+
+    A growing gap between the two means that the same pages are being loaded again and again.
+    """
     return quality.table_counts(
         {
             **{spec.name: inputs.read_input(spark, data_dir, spec) for spec, _ in _MEASURED_TABLES},
@@ -33,7 +36,10 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which measures each raw table really delivers in each league season, and their ranges."""
+    """Which measures each raw table really delivers in each league season, and their ranges.
+
+    The source omits some measures for whole seasons. Check here before comparing seasons on one.
+    """
     profiles = (
         quality.measure_coverage(inputs.read_input(spark, data_dir, spec), measures).select(
             F.lit(spec.name).alias("table_name"), "*"
@@ -44,12 +50,19 @@ def measure_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schedule_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fixtures of each home-and-away season that have no result or more than one."""
+    """The fixtures of each home-and-away season that have no result or more than one.
+
+    A league table is final only once none of its fixtures is listed here.
+    """
     return quality.schedule_completeness(inputs.raw_matches(spark, data_dir))
 
 
 def goals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each side's goals and shots against the totals of its players."""
+    """Each side's goals and shots against the totals of its players.
+
+    Own goals have no scorer, so players may have ``fewer`` goals than their side. ``more`` is
+    always a fault.
+    """
     return quality.goals_reconciliation(
         current_rows.read_matches(spark, data_dir),
         current_rows.read_player_stats(spark, data_dir),
@@ -58,7 +71,11 @@ def goals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The team names whose statistics the warehouse loses, with the likely intended club."""
+    """The team names whose statistics the warehouse loses, with the likely intended club.
+
+    One row per name and league season, with the rows at stake. The suggestion is at most two edits
+    away.
+    """
     return club_names.unmatched_team_names(
         inputs.raw_matches(spark, data_dir),
         inputs.raw_player_stats(spark, data_dir),
@@ -67,22 +84,37 @@ def unmatched_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def club_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stray spellings in schedules that make a second club, with the club's usual name."""
+    """The stray spellings in schedules that make a second club, with the club's usual name.
+
+    Each one splits a club's points over two lines of a league table.
+    """
     return club_names.club_name_variants(inputs.raw_matches(spark, data_dir))
 
 
 def match_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each later load of a match changed in its goals, xG or attendance."""
+    """What each later load of a match changed in its goals, xG or attendance.
+
+    One row per correction, with the result before and after, to audit how often and how far the
+    source revises itself.
+    """
     return plausibility.match_corrections(inputs.raw_matches(spark, data_dir))
 
 
 def season_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's season totals against the sums of its match rows."""
+    """Each team's season totals against the sums of its match rows.
+
+    One row per team, league season and counted measure. A gap means that matches are missing or the
+    total is stale.
+    """
     return plausibility.season_totals_reconciliation(current_rows.read_team_stats(spark, data_dir))
 
 
 def implausible_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current player and team rows whose figures cannot be true, with each fault."""
+    """The current player and team rows whose figures cannot be true, with each fault.
+
+    Loads keep such rows as they were published, so this is the list to review before trusting an
+    outlier.
+    """
     checks = (
         (schemas.RAW_PLAYER_STATS, current_rows.read_player_stats, plausibility.PLAYER_FAULTS),
         (schemas.RAW_ADVANCED_STATS, current_rows.read_team_stats, plausibility.TEAM_FAULTS),

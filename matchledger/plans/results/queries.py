@@ -12,7 +12,10 @@ from matchledger.sources.tables import materialize
 
 
 def match_sides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each match from each team's point of view, with its outcome and points."""
+    """Each match from each team's point of view, with its outcome and points.
+
+    Two rows per match. Most team questions are a plain grouping of these rows.
+    """
     return sides.match_sides(read_matches(spark, data_dir)).select(
         "raw_id",
         "is_home",
@@ -32,41 +35,67 @@ def match_sides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matches_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All matches, numbered in one global date order."""
+    """All matches, numbered in one global date order.
+
+    ``seq`` has no gaps, so a range of it is a page of the listing.
+    """
     return results.matches_by_date(read_matches(spark, data_dir))
 
 
 def result_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Home wins, draws and away wins per league season, most frequent first."""
+    """Home wins, draws and away wins per league season, most frequent first.
+
+    The gap between the shares of home and away wins is the plainest measure of home advantage.
+    """
     return results.result_distribution(read_matches(spark, data_dir))
 
 
 def goals_per_round(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean goals on each matchday, beside the season's mean."""
+    """Mean goals on each matchday, beside the season's mean.
+
+    Matchdays keep their text labels; ``round_no`` sorts the numeric ones properly.
+    """
     return results.goals_per_round(read_matches(spark, data_dir))
 
 
 def season_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Goals per match and the share of each result, per league season."""
+    """Goals per match and the share of each result, per league season.
+
+    These are the season report's headline rates, straight from the raw matches.
+    """
     return results.season_kpis(read_matches(spark, data_dir))
 
 
 def home_away_goals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean home goals against mean away goals, per league season."""
+    """Mean home goals against mean away goals, per league season.
+
+    The difference is home advantage in goals. Each mean skips only its own missing values.
+    """
     return results.home_away_goals(read_matches(spark, data_dir))
 
 
 def home_away_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's win percentage at home and away, per league season."""
+    """Each team's win percentage at home and away, per league season.
+
+    Teams are placed from the weakest at home. One that has not played at both venues is left out.
+    """
     return results.home_away_win_rates(read_matches(spark, data_dir))
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return dashboard figures by competition, season and weekend, with subtotals."""
+    """Store and return dashboard figures by competition, season and weekend, with subtotals.
+
+    Distinct teams cannot be added up from finer rows, so every subtotal is precomputed.
+    ``rollup_level`` tells which columns a row leaves out.
+    """
     cube = results.dashboard_cube(read_matches(spark, data_dir))
     return materialize(cube, scratch_dir(spark, "reports"), "dashboard_cube")
 
 
 def attendance_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crowds per venue, with the median, the record and the weekend effect."""
+    """Crowds per venue, with the median, the record and the weekend effect.
+
+    Matches without a reported crowd are skipped, so games behind closed doors do not drag the
+    figures down.
+    """
     return results.attendance_by_venue(read_matches(spark, data_dir))

@@ -13,7 +13,10 @@ from matchledger.streaming.arrivals import replay
 
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw match table after every schedule page has replaced its league season in turn."""
+    """The raw match table after every schedule page has replaced its league season in turn.
+
+    Pages may arrive in any order: a late older page, or one without usable rows, replaces nothing.
+    """
     location = scratch_dir(spark, "raw")
     pages = replay(spark, data_dir, schemas.SAVED_PAGES)
     loads.start_schedule_load(pages, location).awaitTermination()
@@ -21,7 +24,10 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live league tables after all results, repeats and corrections have arrived."""
+    """The live league tables after all results, repeats and corrections have arrived.
+
+    A correction takes back the points of the result that it replaces, however long ago that came.
+    """
     location = scratch_dir(spark, "live")
     matches = replay(spark, data_dir, schemas.RAW_MATCHES)
     totals.start_standings(matches, location).awaitTermination()
@@ -31,7 +37,10 @@ def stream_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_new_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clubs that arriving schedule rows added to the stored team dimension."""
+    """The clubs that arriving schedule rows added to the stored team dimension.
+
+    Each gets its id once, so that facts can refer to it as soon as it appears.
+    """
     location = scratch_dir(spark, "warehouse")
     teams = Table(spark, location, schemas.DIM_TEAMS)
     teams.overwrite(inputs.stored_teams(spark, data_dir))
@@ -42,7 +51,10 @@ def stream_new_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's live season totals after all statistics and corrections have arrived."""
+    """Each player's live season totals after all statistics and corrections have arrived.
+
+    One row per player, team and league season, with minutes, goals, assists and the impact score.
+    """
     location = scratch_dir(spark, "live")
     player_stats = replay(spark, data_dir, schemas.RAW_PLAYER_STATS)
     totals.start_player_totals(player_stats, location).awaitTermination()
@@ -50,7 +62,11 @@ def stream_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_match_stats_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of a result and team statistics for its match that were loaded within a week."""
+    """Every pair of a result and team statistics for its match that were loaded within a week.
+
+    The two come from separate loads in either order, so each waits in the stream's state for the
+    other.
+    """
     location = scratch_dir(spark, "live")
     matches = replay(spark, data_dir, schemas.RAW_MATCHES)
     team_stats = replay(spark, data_dir, schemas.RAW_ADVANCED_STATS)
@@ -59,7 +75,10 @@ def stream_match_stats_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_scrape_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily load figures after all schedule rows have arrived."""
+    """The daily load figures after all schedule rows have arrived.
+
+    Rows, unusable rows and late results per day of loading, to notice a stalled or broken feed.
+    """
     location = scratch_dir(spark, "live")
     matches = replay(spark, data_dir, schemas.RAW_MATCHES)
     activity.start_activity_monitor(matches, location).awaitTermination()

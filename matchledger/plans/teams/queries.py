@@ -9,25 +9,41 @@ from matchledger.plans.current_rows import read_matches, read_team_stats
 
 
 def team_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each side's form over its five previous matches, and its days of rest."""
+    """Each side's form over its five previous matches, and its days of rest.
+
+    Two rows per match. They use only what was known before kick-off, and run on across a
+    competition's seasons.
+    """
     return teams.team_form(read_matches(spark, data_dir))
 
 
 def team_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's longest winning, unbeaten and losing runs in a competition."""
+    """Each team's longest winning, unbeaten and losing runs in a competition.
+
+    One row per kind of run that the team has had, with its dates and whether it is still going.
+    """
     return teams.team_streaks(read_matches(spark, data_dir))
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The all-time record of every pair of clubs that has met."""
+    """The all-time record of every pair of clubs that has met.
+
+    One row per pair whoever was at home, with the wins, goals and last winner for a match preview.
+    """
     return teams.head_to_head(read_matches(spark, data_dir))
 
 
 def xg_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's goals and points beside what its expected goals would earn."""
+    """Each team's goals and points beside what its expected goals would earn.
+
+    A team far above its expected points has been clinical or lucky.
+    """
     return teams.xg_performance(read_matches(spark, data_dir))
 
 
 def win_factor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean per-match statistics of winning, drawing and losing sides, at home and away."""
+    """Mean per-match statistics of winning, drawing and losing sides, at home and away.
+
+    One row per season label, venue and outcome, with all competitions pooled.
+    """
     return teams.win_factor_summary(read_matches(spark, data_dir), read_team_stats(spark, data_dir))

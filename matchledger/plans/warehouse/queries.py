@@ -23,7 +23,10 @@ REFRESH_FROM = date(2024, 1, 1)
 
 
 def load_dim_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the schedule's team names into the stored team dimension, marking the new ones."""
+    """Merge the schedule's team names into the stored team dimension, marking the new ones.
+
+    Stored rows keep their ids and descriptions, since facts already refer to them.
+    """
     warehouse = _empty_warehouse(spark)
     warehouse.teams.overwrite(inputs.stored_teams(spark, data_dir))
     before = warehouse.teams.read()
@@ -34,7 +37,11 @@ def load_dim_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the date dimension and return it."""
+    """Load the date dimension and return it.
+
+    One row per date that has a schedule row, so that reports can group by quarter, weekday or
+    weekend.
+    """
     warehouse = _empty_warehouse(spark)
     warehouse.load_dates(inputs.raw_matches(spark, data_dir))
     dates = warehouse.dates.read()
@@ -42,7 +49,11 @@ def load_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_dim_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge new teams, then new players, into the stored dimensions, marking the new players."""
+    """Merge new teams, then new players, into the stored dimensions, marking the new players.
+
+    A player is a name, a team and a position. One whose team is unknown is kept without a team
+    rather than lost.
+    """
     warehouse = _empty_warehouse(spark)
     side_by_side(
         spark,
@@ -60,7 +71,11 @@ def load_dim_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_fact_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the match facts with their dimensions, and return them with dates and team names."""
+    """Load the match facts with their dimensions, and return them with dates and team names.
+
+    One row per played match, in its newest version. Rows that lack a team or have one team twice
+    are set aside.
+    """
     warehouse = _empty_warehouse(spark)
     warehouse.load_match_star(inputs.raw_matches(spark, data_dir))
     facts, dates, teams = warehouse.matches.read(), warehouse.dates.read(), warehouse.teams.read()
@@ -82,7 +97,11 @@ def load_fact_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_fact_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the player facts with their dimensions, and return them with the players' names."""
+    """Load the player facts with their dimensions, and return them with the players' names.
+
+    One row per current statistics row of a known team. Each belongs to exactly one player, so
+    namesakes double nothing.
+    """
     warehouse = _empty_warehouse(spark)
     warehouse.load_player_star(RawTables.open(spark, data_dir))
     return warehouse.with_player_names(warehouse.player_stats.read()).select(
@@ -91,7 +110,11 @@ def load_fact_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_fact_advanced_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the team statistics facts, and return them with team names and their match's raw id."""
+    """Load the team statistics facts, and return them with team names and their match's raw id.
+
+    One row per current statistics row of a known team, with its xG difference and shot accuracy.
+    Season totals have no match.
+    """
     warehouse = _empty_warehouse(spark)
     warehouse.load_team_star(RawTables.open(spark, data_dir))
     matches = warehouse.matches.read().select("match_id", F.col("raw_id").alias("match_raw_id"))
@@ -117,12 +140,20 @@ def load_fact_advanced_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transform_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and check a whole warehouse, and count the rows of its six tables."""
+    """Build and check a whole warehouse, and count the rows of its six tables.
+
+    The run fails if a key repeats or an id does not resolve, so marts are never built on a broken
+    star schema.
+    """
     return run_warehouse_layer(spark, data_dir, scratch_dir(spark, "warehouse"))
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str, since: date = REFRESH_FROM) -> DataFrame:
-    """Build a warehouse as of ``since``, refresh it, and count each league season's facts."""
+    """Build a warehouse as of ``since``, refresh it, and count each league season's facts.
+
+    The counts equal those of a full rebuild, though only the changed league seasons are written
+    again.
+    """
     location = scratch_dir(spark, "warehouse")
     warehouse, raw = Warehouse(spark, location), RawTables.open(spark, data_dir)
     warehouse.load_all(RawTables(*(rows.where(F.col("scraped_at") < since) for rows in raw)))
@@ -143,7 +174,10 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, since: date = REFRESH_
 def merge_match_corrections(
     spark: SparkSession, data_dir: str, batch_from: date = CORRECTIONS_FROM
 ) -> DataFrame:
-    """Store the results loaded before ``batch_from``, merge the rest in and show what changed."""
+    """Store the results loaded before ``batch_from``, merge the rest in and show what changed.
+
+    One row per match, whose ``action`` is ``kept``, ``inserted``, ``updated`` or ``unchanged``.
+    """
     raw = inputs.raw_matches(spark, data_dir)
     is_later = F.col("scraped_at") >= batch_from
     table = Table(spark, scratch_dir(spark, "warehouse"), schemas.MATCH_RESULTS)
@@ -153,7 +187,11 @@ def merge_match_corrections(
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the input rows that break the warehouse's key rules."""
+    """Count the input rows that break the warehouse's key rules.
+
+    One row per table and rule. It measures how many repeats and dangling references the loads have
+    to absorb.
+    """
     tables = {
         "raw_matches": inputs.raw_matches(spark, data_dir),
         "raw_player_stats": inputs.raw_player_stats(spark, data_dir),

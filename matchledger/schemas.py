@@ -60,6 +60,7 @@ PLAYER_SEASON = (*TEAM_SEASON, "player_name", "position")
 
 LEAGUE_SEASON_COLUMNS = {"competition_id": "bigint", "season": "string"}
 
+# xG is expected goals: the goals that a side's chances would bring on average.
 MATCH_MEASURES = {
     "home_goals": "int",
     "away_goals": "int",
@@ -83,6 +84,8 @@ PLAYER_MEASURES = {
     "red_cards": "int",
 }
 
+# ``possession`` is a percentage, ``deep_completions`` are carries into the final third, and
+# ``ppda`` is the passes that a team allows per defensive action.
 TEAM_MEASURES = {
     "possession": "decimal(5,2)",
     "xg": "decimal(5,2)",

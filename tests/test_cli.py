@@ -48,6 +48,12 @@ def test_results_are_built_whole_and_then_corrected(spark, tmp_path):
     assert_same_rows(query_warehouse(spark, root, question), [("updated", 3, 0)])
 
 
+def test_a_trained_model_is_kept_with_its_grade(spark, sample, tmp_path):
+    cli.main(["train", str(tmp_path), "2021-01-01", "xg", "--raw", sample])
+    grade = query_warehouse(spark, str(tmp_path), "SELECT * FROM xg_model_quality").first()
+    assert grade.rmse < grade.baseline_rmse
+
+
 @pytest.mark.parametrize("words", [[], ["query", "nonsense", "data"], ["refresh", "root", "soon"]])
 def test_bad_arguments_are_refused(words, capsys):
     with pytest.raises(SystemExit):
