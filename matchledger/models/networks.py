@@ -67,8 +67,9 @@ def schedule_adjusted_ratings(matches: DataFrame, max_edges: int = MAX_GROUP_ROW
     edges = pairings.selectExpr(
         "(season, team) AS source", "(season, opponent AS team) AS target", "meetings AS weight"
     )
-    graph = BlockGraph(nodes, edges, ["season"], "competition_id", max_edges)
-    return graph.nodes.join(_solve_strengths(graph), "node").select(
+    with BlockGraph(nodes, edges, ["season"], "competition_id", max_edges) as graph:
+        strengths = _solve_strengths(graph)
+    return graph.nodes.join(strengths, "node").select(
         "season",
         "team",
         F.col("meetings").alias("matches"),
@@ -157,9 +158,9 @@ def win_graph_rank(matches: DataFrame, max_edges: int = MAX_GROUP_ROWS) -> DataF
     edges = pairings.where("losses > 0").selectExpr(
         "team AS source", "opponent AS target", "losses AS weight"
     )
-    graph = BlockGraph(nodes, edges, [], "competition_id", max_edges)
-    scores = graph.nodes.join(_solve_scores(graph), "node")
-    return scores.select(F.col("key").alias("team"), "wins", "score")
+    with BlockGraph(nodes, edges, [], "competition_id", max_edges) as graph:
+        scores = _solve_scores(graph)
+    return graph.nodes.join(scores, "node").select(F.col("key").alias("team"), "wins", "score")
 
 
 def _solve_scores(graph: BlockGraph) -> DataFrame:

@@ -2,11 +2,12 @@
 
 Clubs mostly meet clubs of their own competition. So each task can settle a whole block of
 neighbours at once, and only the edges between blocks need Spark to pass values along. That takes
-far fewer passes than moving every value one edge at a time.
+fewer passes than moving every value one edge at a time.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchledger.operators.skew import MAX_GROUP_ROWS, lookup
+from matchledger.operators.skew import MAX_GROUP_ROWS, lookup, spread
 from matchledger.session import checkpoint, checkpoint_with_totals
 
 
@@ -36,13 +37,14 @@ class Block:
 
 
 class BlockGraph:
-    """A graph whose nodes are assigned to blocks of about ``max_edges`` edges at most.
+    """A graph whose nodes are assigned to blocks, none with over three times ``max_edges`` edges.
 
     An iteration keeps a *state*: the columns ``node`` and ``block`` of ``nodes``, and doubles of
-    its own. It alternates ``settle`` and ``send``.
+    its own. It alternates ``settle`` and ``send`` inside a ``with`` statement, during which the
+    blocks' edges stay cached where they are needed.
 
     Args:
-        nodes: One row per ``key``, with ``degree``, an upper bound on its outgoing edges.
+        nodes: One row per ``key``, with ``degree``, its number of neighbours.
         edges: ``source`` and ``target`` keys that differ, with a ``weight``.
         apart: Node columns whose values no edge crosses.
         near: A node column that most neighbours agree on.
@@ -72,9 +74,17 @@ class BlockGraph:
             )
         )
         loops = self.nodes.selectExpr("node", "node AS target", "0D AS weight")
-        self._inner = placed.where("block IS NOT NULL")
+        inner = placed.where("block IS NOT NULL")
+        self._inner = spread(inner, ["block"]).sortWithinPartitions("block")
         self._outer = placed.where("block IS NULL").drop("block").union(loops)
 
+    def __enter__(self) -> BlockGraph:
+        self._inner.persist()
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._inner.unpersist()
+
     def settle(
         self, state: DataFrame, solve: Callable[[Block], Mapping[str, np.ndarray]]
     ) -> DataFrame:
@@ -104,9 +114,14 @@ class BlockGraph:
 
 
 def _split_large_blocks(nodes: DataFrame, levels: Sequence[str], max_edges: int) -> DataFrame:
-    """Hash each block that is too large into half-full ones, by one level after the other."""
+    """Hash each block that is too large into half-full ones, by one level after the other.
+
+    A hub's edges mostly leave its block, so it counts only as much as a node of the largest clique
+    that would fit. Otherwise it would break up its neighbourhood for nothing.
+    """
+    counted = F.least("degree", F.lit(math.isqrt(max_edges)))
     for level in levels:
-        sizes = nodes.groupBy("block").agg(F.sum("degree").alias("edges"))
+        sizes = nodes.groupBy("block").agg(F.sum(counted).alias("edges"))
         too_large, found = checkpoint_with_totals(
             sizes.where(F.col("edges") > max_edges), blocks=F.count("*")
         )

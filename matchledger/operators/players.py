@@ -133,17 +133,19 @@ def player_win_rate(matches: DataFrame, player_stats: DataFrame) -> DataFrame:
         .groupBy(*TEAM_STATS_KEY)
         .agg(F.count("*").alias("played"), F.sum("win").alias("won"))
     )
+    # Every line-up also lists a nameless player, whose totals are then those of the team.
     on_pitch = per_match(player_stats).where("minutes_played > 0")
-    line_ups = lookup(
-        on_pitch.select(*TEAM_STATS_KEY, "player_name").distinct(), outcomes, TEAM_STATS_KEY
+    line_ups = on_pitch.select(
+        *TEAM_STATS_KEY, F.explode(F.array("player_name", F.lit(None))).alias("player_name")
     )
-    players = line_ups.groupBy(*TEAM_SEASON, "player_name").agg(
-        F.sum("played").alias("appearances"), F.sum("won").alias("wins")
+    totals = checkpoint(
+        lookup(line_ups.distinct(), outcomes, TEAM_STATS_KEY)
+        .groupBy(*TEAM_SEASON, "player_name")
+        .agg(F.sum("played").alias("appearances"), F.sum("won").alias("wins"))
     )
-    teams = (
-        outcomes.join(on_pitch.select(*TEAM_STATS_KEY).distinct(), list(TEAM_STATS_KEY))
-        .groupBy(*TEAM_SEASON)
-        .agg(F.sum("played").alias("reported"), F.sum("won").alias("team_wins"))
+    players = totals.where("player_name IS NOT NULL")
+    teams = totals.where("player_name IS NULL").selectExpr(
+        *TEAM_SEASON, "appearances AS reported", "wins AS team_wins"
     )
     appearances, wins = F.col("appearances"), F.col("wins")
     missed, missed_wins = F.col("reported") - appearances, F.col("team_wins") - wins

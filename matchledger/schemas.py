@@ -17,6 +17,7 @@ class TableSpec:
         columns: Column names and their Spark SQL types, in order.
         stamp: The audit column that defaults to the time of the load.
         by_season: Whether the files are partitioned by ``season``.
+        rebalanced: Whether such a table's loads are shuffled into few files per season.
         upsert_key: The columns on which an upsert replaces stored rows.
         max_lengths: The longest text that page loads accept in a column, in characters.
     """
@@ -25,6 +26,7 @@ class TableSpec:
     columns: Mapping[str, str]
     stamp: str | None = None
     by_season: bool = False
+    rebalanced: bool = True
     upsert_key: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
 

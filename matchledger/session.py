@@ -29,6 +29,8 @@ QUERY_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.ui.explainMode": "simple",
+    # Facts need no sorting for a join if every part of the dimension proves to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM does not compile longer methods, so Spark must not generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The pairing stream keeps its state for good by default, which only fits on disk.

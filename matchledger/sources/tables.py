@@ -65,7 +65,7 @@ class Table:
             key = self.spec.upsert_key
             replaced = self._scan(upserts).groupBy(*key).agg(F.max("load").alias("replaced_by"))
             rows = lookup(rows, replaced, key, "left").where("load >= coalesce(replaced_by, 0)")
-        return rows.selectExpr(*(f"`{column}`" for column in self.spec.columns))
+        return rows.selectExpr(*(f"`{name}`" for name in self.spec.columns)) if loads else rows
 
     def read_with_replaced(self) -> DataFrame:
         """The current rows and perhaps some that upserts have replaced. This needs no join."""
@@ -127,7 +127,8 @@ class Table:
 
     def _scan(self, numbers: Sequence[int]) -> DataFrame:
         if not numbers:
-            return self.spec.project(self.spark.sql("SELECT 1 WHERE false"))
+            nulls = (f"NULL::{kind} AS `{name}`" for name, kind in self.spec.columns.items())
+            return self.spark.sql(f"SELECT {', '.join(nulls) or 'NULL'} WHERE false")
         reader = self.spark.read.schema(f"{self.spec.ddl}, load int")
         rows = reader.option("basePath", self._folder.path).parquet(*map(self._path, numbers))
         # A season is never null, but Spark reads the folder of an empty label back as null.
@@ -140,7 +141,7 @@ class Table:
         if number_by:
             after = max(self.highest(self.spec.id_column), ids_above)
             rows = with_surrogate_key(rows, self.spec.id_column, number_by, after)
-        if self.spec.by_season and "season" not in number_by[:1]:
+        if self.spec.by_season and self.spec.rebalanced and "season" not in number_by[:1]:
             # Otherwise every task writes a small file for every season. Unlike a repartition, a
             # rebalance splits a large season over as many tasks as it needs.
             rows = rows.hint("rebalance", "season")

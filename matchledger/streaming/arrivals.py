@@ -14,6 +14,9 @@ from matchledger.sources import inputs
 
 REPLAY_BATCHES = 3
 
+# Small row groups let many tasks share a batch of few files.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 def watch_folder(
     spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int
@@ -36,7 +39,8 @@ def replay(
     if folder is None or len(rows.inputFiles()) < batches:
         folder = scratch_dir(spark, "landing")
         rows_per_file = max(1, math.ceil(rows.count() / batches))
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
         rows = spark.read.schema(spec.ddl).parquet(folder)
     return watch_folder(spark, folder, spec, max(1, round(len(rows.inputFiles()) / batches)))
 

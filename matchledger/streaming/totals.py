@@ -19,6 +19,7 @@ from matchledger.operators.current import current_matches, current_player_stats,
 from matchledger.operators.players import player_season_totals
 from matchledger.operators.sides import match_sides, team_records
 from matchledger.schemas import TableSpec
+from matchledger.session import checkpoint
 from matchledger.sources.tables import Table
 from matchledger.streaming.arrivals import for_each_batch, start
 
@@ -58,12 +59,15 @@ def _follow(
     interval: str | None,
 ) -> StreamingQuery:
     arriving = stream.select("id", *columns)
-    log_spec = TableSpec(f"{totals.name}_log", dict(arriving.dtypes), by_season=True)
+    # A batch spans few seasons, so it is logged as it is read, without a shuffle.
+    log_name = f"{totals.name}_log"
+    log_spec = TableSpec(log_name, dict(arriving.dtypes), by_season=True, rebalanced=False)
 
     def load(batch: DataFrame) -> None:
         log = Table(batch.sparkSession, location, log_spec)
         if log.append(batch):
-            versions = touched_by(log.read(), batch, totals.upsert_key)
+            touched = checkpoint(batch.select(*totals.upsert_key).distinct())
+            versions = touched_by(log.read(), touched, totals.upsert_key)
             Table(batch.sparkSession, location, totals).upsert(summarise(versions))
 
     return start(for_each_batch(arriving, load), location, totals.name, interval)
