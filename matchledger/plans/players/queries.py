@@ -32,8 +32,7 @@ def top_players_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
 def position_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Output per 90 minutes and pass completion of each position, season by season.
 
-    Players count under their first-listed position. These are the norms to judge one player's rates
-    by.
+    Players count under their first-listed position. These are the norms for each role.
     """
     return players.position_profile(read_player_stats(spark, data_dir))
 

@@ -149,7 +149,6 @@ class Table:
         number = max(self._load_numbers(), default=0) + 1
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.parquet(self._path(number), partitionBy="season" if self.spec.by_season else None)
         count = written.get["rows"]
         if count or mode == "overwrite":

@@ -52,7 +52,7 @@ def sample():
 
 @pytest.fixture(scope="session")
 def large_sample():
-    """Enough competitions to judge a model on held-out rows."""
+    """Enough competitions to grade a model on held-out rows."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 
