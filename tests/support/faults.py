@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import SparkSession
 
 from matchledger.sources.folders import Folder
 
@@ -22,3 +23,12 @@ def stop_writes(monkeypatch: pytest.MonkeyPatch, table: str, times: int, after:
         mark(folder, name)
 
     monkeypatch.setattr(Folder, "mark", mark_or_stop)
+
+
+def lose_executor(spark: SparkSession) -> None:
+    """Forget the shuffle output and cached rows that a local session's only executor holds."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in context.getPersistentRDDs().keySet():
+        environment.blockManager().master().removeRdd(rdd_id, True)

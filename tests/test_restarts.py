@@ -13,11 +13,13 @@ from matchledger.jobs.end_to_end import run_all_layers
 from matchledger.jobs.mart_layer import run_mart_layer
 from matchledger.jobs.raw_layer import LoadCounts
 from matchledger.jobs.warehouse import ConstraintError, RawTables, Warehouse, run_warehouse_layer
+from matchledger.operators.keys import with_surrogate_key
+from matchledger.plans.registry import all_queries
 from matchledger.sources.tables import Table
 from tests.support import mini_league
 from tests.support.builders import fixture_row, frame, html_table, match, schedule_page
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.faults import Stopped, stop_writes
+from tests.support.faults import Stopped, lose_executor, stop_writes
 
 
 def finished_loads(folder):
@@ -191,3 +193,20 @@ def test_a_warehouse_refresh_admits_statistics_that_waited_for_their_club(spark,
     assert len(facts) == 2 and untouched in facts
     assert warehouse.matches.read().count() == 2
     warehouse.require_constraints()
+
+
+@pytest.mark.parametrize("name", ["matches_by_date", "win_graph_rank", "connected_team_pools"])
+def test_a_result_outlives_its_executor(spark, awkward, name):
+    result = all_queries()[name](spark, awkward)
+    before = rows_of(result)
+    lose_executor(spark)
+    assert_same_rows(result, before)
+
+
+def test_recomputed_tasks_hand_out_the_same_ids(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    names = spark.range(5_000).selectExpr("string(hash(id)) AS name").distinct()
+    numbered = with_surrogate_key(names, "id", ["name"])
+    before = rows_of(numbered)
+    lose_executor(spark)
+    assert_same_rows(numbered, before)
