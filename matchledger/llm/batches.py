@@ -5,12 +5,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 CHUNK_BYTES = 1 << 21
 
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
+
 
 def valid_text(column: Column | str = "text") -> Column:
     """The text as valid UTF-8, and empty where it is null."""
@@ -53,7 +55,13 @@ def map_texts(
 
 
 def evaluated_once(function: Callable, result_type: pa.DataType) -> Callable[..., Column]:
-    """An Arrow UDF that the optimiser does not copy into the filters that use its result."""
+    """An Arrow UDF that the optimiser does not copy into the filters that use its result.
+
+    Unless the session has its own limit, this also keeps Spark from sending Python 64 MB of text at
+    once, of which both sides would hold several copies outside the executor's heap.
+    """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, _BATCH_SIZE))
     return F.arrow_udf(function, from_arrow_type(result_type)).asNondeterministic()
 
 
