@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchledger.operators.components import connected_components
 from matchledger.operators.skew import lookup
+from matchledger.session import checkpoint_as_table, checkpoint_with_totals
+
+_PASSES_PER_TABLE = 8
 
 
 def with_tile_pairs(rows: DataFrame, key: str, n_tiles: Column) -> DataFrame:
@@ -39,12 +43,43 @@ class Forest:
                 self.roots = above
 
 
+def component_roots(links: DataFrame) -> DataFrame:
+    """Each ``node`` in the two columns of ``links``, with the smallest node of its ``component``.
+
+    A node's smallest neighbour is its parent. Every pass points each node at its grandparent and
+    moves all other links up to the parents of their ends, until only stars are left (after Liu and
+    Tarjan, 2019). Tasks deliver stars to begin with, so a few passes usually do. The links of a hub
+    meet only in a join that Spark can split, and repeated links collapse before they are shuffled.
+    """
+    edges = links.toDF("a", "b").withColumn("moved", F.lit(True))
+    for number in count(1):
+        ordered = edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS lower", "moved")
+        distinct = ordered.where("node != lower").groupBy("node", "lower").agg(F.max("moved"))
+        state, totals = checkpoint_with_totals(
+            distinct.toDF("node", "lower", "moved").withColumn(
+                "parent", F.min("lower").over(Window.partitionBy("node"))
+            ),
+            moved=F.count_if("moved"),
+        )
+        if not totals["moved"]:
+            roots = state.select("parent", "lower").distinct()
+            return state.select("node", "parent").union(roots).toDF("node", "component")
+        if number % _PASSES_PER_TABLE == 0:
+            state = checkpoint_as_table(state)
+        parents = state.where("lower = parent").selectExpr("node AS lower", "parent AS above")
+        edges = lookup(state, parents, ["lower"], "left").selectExpr(
+            "if(lower = parent, node, parent) AS a",
+            "coalesce(above, lower) AS b",
+            "lower != parent OR above IS NOT NULL AS moved",
+        )
+
+
 def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``nodes`` with ``first`` replaced by the smallest ``first`` that ``links`` lead to.
 
     ``links`` has two columns, whose values are those of the column ``node``.
     """
-    labels = connected_components(links.toDF("a", "b"))
+    labels = component_roots(links)
     smallest = nodes.join(labels, "node").groupBy("component").agg(F.min("first").alias("reached"))
     reached = lookup(labels, smallest, ["component"]).drop("component")
     joined = nodes.join(reached, "node", "left")

@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from matchledger.llm import simhash
-from matchledger.llm.links import Forest
+from matchledger.llm.links import Forest, component_roots
 from tests.llm.corpus import (
     AWKWARD_TEXTS,
     assert_extras_intact,
@@ -84,6 +84,13 @@ def test_a_forest_finds_the_first_row_of_each_component(batches):
     assert dict(enumerate(forest.roots)) == smallest_reachable(range(20), sum(batches, []))
 
 
+def test_components_of_a_chain_and_of_a_hub(spark):
+    chain = random.Random(3).sample(range(60), 60)
+    links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 400)), (71, 70), (70, 71)]
+    roots = component_roots(spark.createDataFrame(links, "a long, b long"))
+    assert_same_rows(roots, smallest_reachable(set().union(*links), links).items())
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(5, "a b c"), (5, "a b c"), (7, "A  b C"), (None, "a b c"), (5, "same id, other text")]
     rows += [(None, "no id at all"), (None, "no id at all"), (9, None), (8, "")]
