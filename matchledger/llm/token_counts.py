@@ -3,7 +3,8 @@
 import json
 import unicodedata
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -14,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from matchledger.llm.batches import group_values, map_texts, valid_text
+from matchledger.llm.batches import group_values, map_texts, text_chunks, valid_text
 from matchledger.llm.bpe import SEGMENT_CHARS, SPLIT_PATTERN, safe_segments, ship_vocabulary
 from matchledger.llm.frames import lowest_within, settle
+from matchledger.llm.words import as_bytes
 from matchledger.operators.skew import lookup
 
 COMMON_PRETOKENS = 400_000
@@ -32,7 +34,7 @@ def count_tokens(
     ``tokenizer_file`` is a byte-level BPE in the JSON format of the tokenizers library. Nothing is
     added, cut or padded, and the string of a special token in a text counts as that one token.
 
-    The piece counts of at most ``common_pretokens`` of the most widespread pre-tokens (and 16 MB)
+    The piece counts of at most ``common_pretokens`` of the most frequent pre-tokens (and 16 MB)
     are broadcast, which takes every hot key out of the join. Only the rare rest is shuffled, and
     the result is the same for any setting.
 
@@ -42,15 +44,15 @@ def count_tokens(
     definition = ship_vocabulary(docs.sparkSession, tokenizer_file)
     _require_byte_level(json.loads(definition.value))
     frequencies = _pretoken_frequencies(docs, definition)
-    vocabulary = settle(_piece_counts(frequencies, definition))
-    rarity, size = 1 / F.col("n_docs"), F.octet_length("pretoken")
+    vocabulary = settle(_piece_counts(docs, definition))
+    rarity, size = 1 / F.col("uses"), F.octet_length("pretoken")
     is_common = lowest_within(vocabulary, rarity, size, common_pretokens, _COMMON_BYTES)
-    common = vocabulary.where(is_common(rarity)).drop("n_docs")
+    common = vocabulary.where(is_common(rarity)).drop("uses")
 
     document = ["doc_id", "text_hash"]
     tokens = F.col("frequency") * F.col("pieces")
     is_header = F.col("pretoken").isNull()
-    partial = (
+    subtotals = (
         frequencies.join(F.broadcast(common), "pretoken", "left")
         .groupBy(*document, F.when(F.col("pieces").isNull(), F.col("pretoken")).alias("rare"))
         .agg(
@@ -60,7 +62,7 @@ def count_tokens(
         )
     )
     # What is already counted has no key to look up, so its document spreads it over the tasks.
-    keyed = partial.withColumn("salt", F.when(F.col("rare").isNull(), F.col("text_hash")))
+    keyed = subtotals.withColumn("salt", F.when(F.col("rare").isNull(), F.col("text_hash")))
     rare = vocabulary.selectExpr("pretoken AS rare", "CAST(NULL AS bigint) AS salt", "pieces")
     return (
         lookup(keyed, rare, ["rare", "salt"], "left")
@@ -94,24 +96,25 @@ def _load_tokenizer(definition: Broadcast) -> Tokenizer:
     return tokenizer
 
 
-def _pretoken_counter(tokenizer: Tokenizer) -> Callable[[str], Counter]:
-    """A function that counts a text's pre-tokens exactly as ``tokenizer`` would cut them."""
+def _pretoken_counter(tokenizer: Tokenizer) -> Callable[[Iterable[str]], Counter]:
+    """A function that counts the pre-tokens of texts exactly as ``tokenizer`` would cut them."""
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     added_pattern = regex.compile(r"(\L<added>)", added=added) if added else regex.compile("((?!))")
     pattern = regex.compile(SPLIT_PATTERN)
 
     def split(segment: str) -> list[str]:
-        # The two engines follow different Unicode versions, and disagree on the newest characters.
+        # The two matchers follow different Unicode versions, and disagree on the newest characters.
         if segment.isascii() or "Cn" not in map(unicodedata.category, set(segment)):
             return pattern.findall(segment, concurrent=False)
         return [segment[a:b] for _, (a, b) in tokenizer.pre_tokenizer.pre_tokenize_str(segment)]
 
-    def count(text: str) -> Counter:
-        parts = added_pattern.split(text)
-        counts = Counter(parts[1::2])
-        for part in parts[::2]:
-            for segment in safe_segments(part, SEGMENT_CHARS):
-                counts.update(split(segment))
+    def count(texts: Iterable[str]) -> Counter:
+        counts = Counter()
+        for parts in map(added_pattern.split, texts):
+            counts.update(parts[1::2])
+            for part in parts[::2]:
+                for segment in safe_segments(part, SEGMENT_CHARS):
+                    counts.update(split(segment))
         return counts
 
     return count
@@ -125,7 +128,7 @@ def _pretoken_frequencies(docs: DataFrame, definition: Broadcast) -> DataFrame:
 
         def frequencies(texts: pa.Array) -> pa.Array:
             pretokens, counts, lengths = [], [], []
-            for found in map(count, texts.to_pylist()):
+            for found in (count([text]) for text in texts.to_pylist()):
                 pretokens += [None, *found]
                 counts += [0, *found.values()]
                 lengths.append(1 + len(found))
@@ -144,16 +147,25 @@ def _pretoken_frequencies(docs: DataFrame, definition: Broadcast) -> DataFrame:
     ).select("doc_id", "text_hash", "n_bytes", F.inline("frequencies"))
 
 
-def _piece_counts(frequencies: DataFrame, definition: Broadcast) -> DataFrame:
-    """Each distinct ``pretoken`` with its number of ``pieces`` and of documents, ``n_docs``."""
+def _piece_counts(docs: DataFrame, definition: Broadcast) -> DataFrame:
+    """Each distinct ``pretoken`` with its number of ``pieces``, and its ``uses`` in the corpus."""
+
+    def uses_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = _pretoken_counter(_load_tokenizer(definition))
+        for (texts,) in (batch.columns for batch in batches):
+            for found in (count(texts[rows].to_pylist()) for rows in text_chunks(texts)):
+                columns = [pa.array(list(found), pa.string()), pa.array(found.values(), pa.int64())]
+                yield pa.record_batch(columns, ["text", "uses"])
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
-        encode = _load_tokenizer(definition).encode
-        return lambda texts: pa.array(
-            (len(encode(text, add_special_tokens=False)) for text in texts.to_pylist()), pa.int64()
-        )
+        encode = partial(_load_tokenizer(definition).encode, add_special_tokens=False)
+        return lambda texts: pa.array([len(encode(text.decode())) for text in as_bytes(texts)])
 
-    distinct = frequencies.where("pretoken IS NOT NULL").groupBy("pretoken").count()
-    return distinct.toDF("text", "n_docs").select(
-        F.col("text").alias("pretoken"), map_texts(prepare, pa.int64()).alias("pieces"), "n_docs"
+    return (
+        docs.select(valid_text())
+        .mapInArrow(uses_by_chunk, "text string, uses long")
+        .groupBy("text")
+        .agg(F.sum("uses").alias("uses"))
+        .select("text", map_texts(prepare, pa.int64()), "uses")
+        .toDF("pretoken", "pieces", "uses")
     )

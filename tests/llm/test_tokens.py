@@ -2,6 +2,7 @@
 
 import base64
 import random
+from collections import Counter
 
 import pytest
 import regex
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from matchledger.llm import bpe
 from matchledger.llm.queries import RANK_FILE, TOKENIZER_FILE, vocabulary_file
-from matchledger.llm.token_counts import count_tokens
+from matchledger.llm.token_counts import _pretoken_counter, count_tokens
 from tests.llm.corpus import (
     AWKWARD_TEXTS,
     assert_extras_intact,
@@ -76,6 +77,15 @@ def test_encoding_passes_other_columns_through(spark, ranks):
     assert_extras_intact(bpe.decode(bpe.encode(docs, ranks), ranks), ["token_ids", "decoded"])
 
 
+def test_pretokens_are_cut_as_the_library_cuts_them():
+    library = Tokenizer.from_file(str(vocabulary_file(TOKENIZER_FILE)))
+    count = _pretoken_counter(library)
+    for point in [*range(0x3400), *range(0x3400, 0xD800, 7), *range(0xE000, 0x34000, 7)]:
+        text = "a{0}1{0}!{0} {0}{0}'ll_ \n".format(chr(point))
+        cut = library.pre_tokenizer.pre_tokenize_str(text)
+        assert count([text]) == Counter(text[a:b] for _, (a, b) in cut)
+
+
 @pytest.mark.parametrize("common_pretokens", [0, 30, 100_000])
 def test_counts_are_those_of_the_library_however_much_is_broadcast(spark, common_pretokens):
     path = vocabulary_file(TOKENIZER_FILE)
