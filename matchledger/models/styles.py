@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +19,7 @@ CENTRES_NAME = "style_centres"
 MEASURES = ("possession", "shots", "deep_completions", "fouls", "offsides")
 MIN_MATCHES = 5
 
-_SEED_ROWS = 1_000
-_SEED_ATTEMPTS = 40
-_MAX_PASSES = 30
+_RESTARTS = 32
 
 # Passes stop once moving the centres takes less than this share off the squared distances.
 _MIN_GAIN = 1e-3
@@ -28,7 +29,7 @@ def team_style_clusters(team_stats: DataFrame, model_location: str, styles: int
     """Give each team season a ``style`` and its ``distance`` from that style's centre.
 
     The centres are stored in the measures' own units. A single k-means run can settle badly, so
-    many starts are tried on a sample of fixed size, and the best is then refined on all rows.
+    many runs go over all rows side by side, in one aggregation per pass, and the best is kept.
     """
     seasons = (
         per_match(team_stats)
@@ -38,82 +39,77 @@ def team_style_clusters(team_stats: DataFrame, model_location: str, styles: int
         .where(F.col("matches") >= MIN_MATCHES)
     )
     scaled = standardise(seasons, MEASURES)
-    assigned_by, centres = _refine(scaled.rows, _starting_centres(scaled.rows, styles))
-    labelled = scaled.rows.withColumn("style", _nearest(assigned_by))
+    assigned_by = centres = np.zeros((1, len(MEASURES)))
+    if scaled.count:
+        assigned_by, centres = _best_run(scaled.rows, _starting_centres(scaled.rows, styles))
+    by_possession = F.lit(np.argsort(np.argsort(centres[:, 0])).tolist())
+    squares = F.get(_squared_distances(len(centres)), "nearest")
+    labelled = (
+        _assign(scaled.rows, {0: assigned_by})
+        .withColumn("centres", F.lit(centres.tolist()))
+        .withColumns({"style": F.get(by_possession, "nearest"), "distance": F.sqrt(squares)})
+    )
 
     in_own_units = ((F.avg(m) * scaled.deviations[m] + scaled.means[m]).alias(m) for m in MEASURES)
     summary = labelled.groupBy("style").agg(F.count("*").alias("team_seasons"), *in_own_units)
     materialize(summary, model_location, CENTRES_NAME)
-    distance = F.sqrt(F.get(_squared_distances(centres), "style"))
-    return labelled.select(*TEAM_SEASON, "matches", "style", distance.alias("distance"))
+    return labelled.select(*TEAM_SEASON, "matches", "style", "distance")
 
 
-def _starting_centres(rows: DataFrame, styles: int) -> np.ndarray:
-    """The best centres for a weighted sample that favours outlying rows.
+def _starting_centres(rows: DataFrame, styles: int) -> dict[int, np.ndarray]:
+    """The k-means++ centres of each run; fewer than ``styles`` only if so few rows differ.
 
-    This is a lightweight coreset (Bachem et al., KDD 2018), drawn by priority on a hash of the key.
+    Each row draws an exponential waiting time whose rate is its squared distance from the centres
+    so far. The earliest is the next centre, which picks rows in proportion to that distance.
     """
-    importance = 1 + sum(F.col(m) * F.col(m) for m in MEASURES) / len(MEASURES)
-    draw = (F.pmod(F.xxhash64(*TEAM_SEASON), F.lit(2**53)) + 1) / 2**53
-    ranked = rows.select((importance / draw).alias("priority"), importance, *MEASURES)
-    sample = np.array(ranked.orderBy(F.desc("priority")).take(_SEED_ROWS))
-    if not len(sample):
-        return np.zeros((1, len(MEASURES)))
-    threshold = sample[-1, 0] if len(sample) == _SEED_ROWS else 0
-    weights, points = np.maximum(1, threshold / sample[:, 1]), sample[:, 2:]
-    random = np.random.default_rng(0)
-    attempts = [_cluster_sample(points, weights, styles, random) for _ in range(_SEED_ATTEMPTS)]
-    _, centres = min(attempts, key=lambda attempt: attempt[0])
-    return centres[np.argsort(centres[:, 0])]
-
-
-def _cluster_sample(
-    points: np.ndarray, weights: np.ndarray, styles: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one weighted k-means++ run."""
-
-    def squared(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    chosen, pull = [], weights
-    while len(chosen) < styles and pull.sum() > 0:
-        chosen.append(random.choice(len(points), p=pull / pull.sum()))
-        pull = weights * squared(points[chosen]).min(axis=1)
-    centres, cost = points[chosen], np.inf
-    while True:
-        distances = squared(centres)
-        cost, previous = weights @ distances.min(axis=1), cost
-        if cost >= previous * (1 - _MIN_GAIN):
-            return cost, centres
-        members = (distances.argmin(axis=1) == np.arange(len(centres))[:, None]) * weights
-        filled = members.any(axis=1)
-        centres[filled] = members[filled] @ points / members[filled].sum(axis=1, keepdims=True)
-
-
-def _refine(rows: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's passes over all rows: the centres that last assigned them, and the groups' means."""
-    for _ in range(_MAX_PASSES):
-        groups = rows.groupBy(_nearest(centres)).agg(
-            F.count("*"), F.sum(F.array_min(_squared_distances(centres))), *map(F.avg, MEASURES)
-        )
-        assigned_by, centres, cost, gain = centres, centres.copy(), 0.0, 0.0
-        for style, size, squares, *middle in groups.collect():
-            centres[style] = middle
-            cost += squares
-            gain += size * ((centres[style] - assigned_by[style]) ** 2).sum()
-        if gain <= _MIN_GAIN * cost or np.allclose(centres, assigned_by):
-            break
-    return assigned_by, centres
-
-
-def _squared_distances(centres: np.ndarray) -> Column:
-    sums = (
-        " + ".join(f"pow({m} - ({value!r}D), 2)" for m, value in zip(MEASURES, centre))
-        for centre in centres.tolist()
+    centres = {run: np.empty((0, len(MEASURES))) for run in range(_RESTARTS)}
+    for step in range(styles):
+        draw = (F.pmod(F.xxhash64(*TEAM_SEASON, "run", F.lit(step)), F.lit(2**53)) + 1) / 2**53
+        candidates = _assign(rows, centres).fillna({"cost": 1.0}).where("cost > 0")
+        waiting = candidates.withColumn("wait", -F.log(draw) / F.col("cost")).groupBy("run")
+        for run, *picked in waiting.agg(*(F.min_by(m, "wait") for m in MEASURES)).collect():
+            centres[run] = np.vstack([centres[run], picked])
+    return centres
+
+
+def _best_run(rows: DataFrame, running: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Make Lloyd's passes until every run has settled.
+
+    Returns the centres that last assigned the rows in the cheapest run, and its groups' means.
+    """
+    settled = []
+    while running:
+        means = {run: centres.copy() for run, centres in running.items()}
+        costs, gains = np.zeros((2, _RESTARTS))
+        groups = _assign(rows, running).groupBy("run", "nearest")
+        totals = groups.agg(F.count("*"), F.sum("cost"), *map(F.avg, MEASURES))
+        for run, style, size, squares, *middle in totals.collect():
+            means[run][style] = middle
+            costs[run] += squares
+            gains[run] += size * ((means[run][style] - running[run][style]) ** 2).sum()
+        for run, centres in running.items():
+            if gains[run] <= _MIN_GAIN * costs[run] or np.allclose(means[run], centres):
+                settled.append((round(costs[run] - gains[run], 9), run, centres, means.pop(run)))
+        running = means
+    return min(settled)[2:]
+
+
+def _assign(rows: DataFrame, centres: Mapping[int, np.ndarray]) -> DataFrame:
+    """Each row once for each ``run``, with its ``nearest`` centre and its squared ``cost``."""
+    runs = json.dumps([{"run": run, "centres": own.tolist()} for run, own in centres.items()])
+    constant = F.from_json(F.lit(runs), "array<struct<run: int, centres: array<array<double>>>>")
+    squares = _squared_distances(min(map(len, centres.values())))
+    return (
+        rows.select("*", F.inline(constant))
+        .withColumn("squares", squares)
+        .withColumn("cost", F.array_min("squares"))
+        .withColumn("nearest", F.expr("int(array_position(squares, cost)) - 1"))
     )
-    return F.expr(f"array({', '.join(sums)})")
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    distances = _squared_distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _squared_distances(n_centres: int) -> Column:
+    sums = (
+        " + ".join(f"pow({m} - centres[{centre}][{n}], 2)" for n, m in enumerate(MEASURES))
+        for centre in range(n_centres)
+    )
+    return F.expr(f"array({', '.join(sums)})").cast("array<double>")

@@ -235,6 +235,20 @@ def test_styles_are_close_to_the_best_of_many_restarts(spark, data_dir):
     assert (distances**2).sum() <= 1.03 * best
 
 
+def test_a_rare_style_is_found_among_many_rows(spark, tmp_path):
+    kind = "if(id DIV 5 < 3, 3, id DIV 5 % 3)"
+    stats = spark.range(5 * 60_003).selectExpr(
+        "1L AS competition_id",
+        "'2023' AS season",
+        "string(id DIV 5) AS team",
+        "string(id % 5) AS match_url",
+        *(f"array(10, 50, 90, 51)[int({kind})] AS {measure}" for measure in styles.MEASURES),
+    )
+    groups = styles.team_style_clusters(stats, str(tmp_path)).groupBy("style")
+    expected = [(0, 20_000, 0.0), (1, 20_000, 0.0), (2, 3, 0.0), (3, 20_000, 0.0)]
+    assert_same_rows(groups.agg(F.count("*"), F.max("distance")), expected)
+
+
 def test_style_centres_are_stored_in_their_own_units(spark, tmp_path):
     fixed = dict.fromkeys(styles.MEASURES, 3)
     stats = [
