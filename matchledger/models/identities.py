@@ -6,16 +6,19 @@ competition, and spells are joined into a person in three ways:
 * A club's spells in several competitions are one player, unless the club is in so many at once
   that it must be fielding separate squads.
 * A spell that starts soon after another ends is a transfer. Spells that overlap are namesakes.
-  A rare name may move anywhere; a common one is only followed within its competition.
-* A name that hardly any other competition has is one player throughout its competition, also over
-  loans and seasons away, unless it is seen in two positions or at two clubs at once.
+  A move to another competition is followed unless a namesake in the same position leaves or
+  arrives in the same years, and so might have been the one who moved.
+* A name is one player throughout a competition, also over loans and seasons away, unless it is seen
+  there in two positions, or at two clubs at once or in more than one season.
+
+Each link rests on its own evidence, so it stands however many other players the archive gains.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.functions.text import empty_to_null
@@ -29,13 +32,9 @@ from matchledger.schemas import LEAGUE_SEASON, PLAYER, PLAYER_SEASON, TEAM_SEASO
 from matchledger.session import checkpoint
 
 MAX_COMPETITIONS_PER_SQUAD = 2
-MAX_SPELLS_OF_RARE_NAME = 3
 MAX_DAYS_BETWEEN_CLUBS = 550
 MAX_SEASONS_AWAY = 2
 
-# A name is unusual if at most this share of the other competitions have it too.
-UNUSUAL_NAME_SHARE = 0.01
-
 _SPELL = ("player_name", "role", "competition_id", "club")
 
 
@@ -60,8 +59,9 @@ def resolve_player_identities(
             *(F.max(column).alias(column) for column in ("stayed_until", "closes")),
         )
     )
-    links = _same_squad(spells, raw_matches).union(_transfers(spells))
-    people = connected_components(links.union(_unusual_names(spells, entries)))
+    squads, transfers = checkpoint(_same_squad(spells, raw_matches)), checkpoint(_transfers(spells))
+    links = squads.union(transfers).union(_moves_abroad(spells, squads, transfers))
+    people = connected_components(links.union(_whole_careers(spells, entries)))
     person_ids = spells.join(people, "node", "left").select(
         *_SPELL, F.coalesce("component", "node").alias("person")
     )
@@ -144,37 +144,75 @@ def _same_squad(spells: DataFrame, raw_matches: DataFrame) -> DataFrame:
     return lookup(shared, firsts, member).select(F.col("node").alias("a"), "b")
 
 
+def _follows_on() -> Column:
+    """Whether the spell ``before`` ended shortly before the row's own began."""
+    soon = F.datediff("opens", "before.closes") <= MAX_DAYS_BETWEEN_CLUBS
+    return soon & (F.col("before.stayed_until") < F.col("arrived_by"))
+
+
 def _transfers(spells: DataFrame) -> DataFrame:
-    """Links from each spell to the one before it, if that one ended shortly before it began."""
+    """Links from each spell ``a`` to the spell ``b`` in its competition that it follows on."""
     placed = spells.dropna(subset=["club", "opens"])
-    common = spells.groupBy("player_name").count().where(F.col("count") > MAX_SPELLS_OF_RARE_NAME)
-    scope = F.when(F.col("count").isNotNull(), F.col("competition_id"))
-    careers = checkpoint(lookup(placed, common, ["player_name"], "left").withColumn("scope", scope))
-    career, in_order = ("player_name", "role", "scope"), ("opens", "closes", "node")
+    career, in_order = ("player_name", "role", "competition_id"), ("opens", "closes", "node")
     spell = F.struct("node", "stayed_until", "closes")
     return (
-        with_previous_values(careers, career, in_order, spell, count=1)
+        with_previous_values(placed, career, in_order, spell, count=1)
         .withColumn("before", F.get("previous", 0))
-        .where(F.col("before.stayed_until") < F.col("arrived_by"))
-        .where(F.datediff("opens", "before.closes") <= MAX_DAYS_BETWEEN_CLUBS)
+        .where(_follows_on())
         .select(F.col("node").alias("a"), F.col("before.node").alias("b"))
     )
 
 
-def _unusual_names(spells: DataFrame, entries: DataFrame) -> DataFrame:
-    """Links between all spells of an unusual name in a competition, if they fit one career."""
+def _moves_abroad(spells: DataFrame, squads: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Links from an arrival to a departure, where each is the other's only candidate.
+
+    Only stays that no transfer explains take part. The candidates of an arrival left in its year or
+    the year before. They are counted and never listed, so a common name makes no pairs.
+    """
+    player = ("player_name", "role")
+    stays = checkpoint(
+        spells.dropna(subset=["club", "opens"])
+        .join(squads.toDF("node", "squad"), "node", "left")
+        .join(transfers.toDF("node", "came_from"), "node", "left")
+        .join(transfers.toDF("went_to", "node"), "node", "left")
+        .groupBy(*player, F.coalesce("squad", "node").alias("node"))
+        .agg(
+            *(F.min(column).alias(column) for column in ("opens", "arrived_by", "came_from")),
+            *(F.max(column).alias(column) for column in ("stayed_until", "closes", "went_to")),
+        )
+    )
+    stay = F.struct("node", "stayed_until", "closes")
+    departures = (
+        stays.where("went_to IS NULL")
+        .withColumn("year", F.explode(F.array(F.year("closes"), F.year("closes") + 1)))
+        .groupBy(*player, "year")
+        .agg(F.count("*").alias("leavers"), F.min(stay).alias("one"), F.max(stay).alias("other"))
+    )
+    arrivals = stays.where("came_from IS NULL").withColumn("year", F.year("opens"))
+    return (
+        lookup(arrivals, departures, (*player, "year"))
+        .where("leavers - int(node IN (one.node, other.node)) = 1")
+        .withColumn("before", F.expr("if(one.node = node, other, one)"))
+        .where(_follows_on() & (F.col("before.closes") < F.col("opens")))
+        .groupBy(F.col("before.node").alias("b"))
+        .agg(F.min("node").alias("a"), F.count("*").alias("claims"))
+        .where("claims = 1")
+        .select("a", "b")
+    )
+
+
+def _whole_careers(spells: DataFrame, entries: DataFrame) -> DataFrame:
+    """Links between all spells of a name in a competition, if they fit one career."""
     name = ("player_name", "competition_id")
     bearers = spells.groupBy(*name).agg(F.count("*").alias("spells"), F.min("node").alias("b"))
-    competitions = spells.select(F.count_distinct("competition_id")).scalar()
-    usage = bearers.groupBy("player_name").count()
-    unusual = usage.where(F.col("count") - 1 <= competitions * UNUSUAL_NAME_SHARE)
-    movers = lookup(bearers.where("spells > 1"), unusual, ["player_name"], "left_semi")
+    movers = bearers.where("spells > 1")
 
     seasons = (
         lookup(entries, movers, name)
         .groupBy(*name, "b", "season")
         .agg(
-            F.expr("min(club) < max(club) AND max(arrived_by) <= min(stayed_until) AS at_once"),
+            F.expr("min(club) < max(club) AS two_clubs"),
+            F.expr("max(arrived_by) <= min(stayed_until) AS at_once"),
             F.min("role").alias("first_role"),
             F.max("role").alias("last_role"),
             F.min("opens").alias("opens"),
@@ -183,7 +221,7 @@ def _unusual_names(spells: DataFrame, entries: DataFrame) -> DataFrame:
     )
     seasons_away = F.datediff(F.max("closes"), F.min("opens")) / 365 - F.count("*")
     fits = (
-        (F.count_if("at_once") == 0)
+        F.expr("count_if(two_clubs AND at_once) = 0 AND count_if(two_clubs) <= 1")
         & F.min("first_role").eqNullSafe(F.max("last_role"))
         & (seasons_away <= MAX_SEASONS_AWAY)
     )

@@ -61,7 +61,8 @@ def suggest_clubs(names: DataFrame, raw_matches: DataFrame) -> DataFrame:
     """
     unmatched = lookup(names, current.team_names(raw_matches), ["team"], "left_anti")
     unmatched = checkpoint(unmatched.withColumn("text", fold_name(F.col("team"))))
-    clubs = current.team_names(raw_matches, LEAGUE_SEASON).select(
+    their_matches = lookup(raw_matches, unmatched, LEAGUE_SEASON, "left_semi")
+    clubs = current.team_names(their_matches, LEAGUE_SEASON).select(
         *LEAGUE_SEASON, F.col("team").alias("suggestion"), fold_name(F.col("team")).alias("text")
     )
     closest = (

@@ -1,6 +1,7 @@
 """Misspelt team names and player identities."""
 
 import itertools
+import random
 import unicodedata
 from collections import defaultdict
 
@@ -9,6 +10,7 @@ import pytest
 from matchledger.operators.spelling import close_spellings
 from matchledger.plans.models.queries import resolve_player_identities
 from matchledger.plans.quality.queries import club_name_variants, unmatched_team_names
+from matchledger.schemas import PLAYER_SEASON
 from tests.support.builders import match, write_inputs
 from tests.support.compare import ask, assert_same_rows
 
@@ -89,6 +91,8 @@ def test_transfers_are_joined_and_namesakes_kept_apart(spark, tmp_path):
     # Each line is one person's rows: name, club, competition, year, position and match day.
     careers = [
         [("Mover", "Boto", 1, 2020, "FW", None), ("Mover", "Zebra", 3, 2021, "FW", None)],
+        [("Mover", "Ema", 2, 2016, "GK", None)],
+        [("Mover", "Cervo", 1, 2016, "GK", None)],
         [("Midway", "Boto", 1, 2020, "FW", 0), ("Midway", "Cervo", 1, 2020, "FW", 120)],
         [("Twin", "Boto", 1, 2020, "FW", 0), ("Twin", "Boto", 1, 2020, "FW", 120)],
         [("Twin", "Cervo", 1, 2020, "FW", 60)],
@@ -104,7 +108,7 @@ def test_transfers_are_joined_and_namesakes_kept_apart(spark, tmp_path):
         [("Sloppy", club, 1, 2020, position, 0) for club, position in
          [("Cervo", "DF"), ("CERVO.", "DF"), (None, "DF"), ("Cervo", None), ("Cervo", "")]],
         [("Nick", "Giant", 1, 2020, "MF", None), ("Nick", "Cervo", 1, 2021, "MF", None)],
-        [("Nick", "Giant", 2, 2020, "MF", None)],
+        [("Nick", "Giant", 2, 2020, "MF", None), ("Nick", "Giant", 2, 2021, "MF", None)],
         [("Nick", "Zebra", 3, 2022, "MF", None)],
     ]
     stats = [
@@ -130,6 +134,54 @@ def test_transfers_are_joined_and_namesakes_kept_apart(spark, tmp_path):
         people[row.person_id].add(
             (row.player_name, row.team, row[0], int(row.season), row.position)
         )
-        assert row.stored_player_id == (77 if row.player_name == "Mover" else None)
+        assert row.stored_player_id == (77 if row[3:5] == ("Mover", "FW") else None)
     expected = [{row[:5] for row in career} for career in careers]
     assert [people[person] for person in sorted(people)] == expected
+
+
+def invented_careers(region):
+    """The season rows of 150 made-up people in five competitions, and the person behind each.
+
+    Names recur within a region, and in other regions under positions that only those use.
+    """
+    rng, people = random.Random(region), {}
+    for person in range(150):
+        name, position = f"Player {rng.randrange(200)}", f"{rng.choice('GDMF')}{region}"
+        competition, first_year = rng.randrange(5), rng.randrange(2010, 2020)
+        clubs = rng.sample(range(8), 8)
+        for year in range(first_year, first_year + rng.randint(1, 5)):
+            league = 5 * region + competition
+            club = f"Club {league} {clubs[-1]}"
+            people[league, str(year), club, name, position] = (region, person)
+            if rng.random() < 0.4:
+                clubs.pop()
+                competition = rng.choice([competition, rng.randrange(5)])
+    return people
+
+
+def linked_pairs(person_of):
+    careers = defaultdict(list)
+    for row, person in sorted(person_of.items()):
+        careers[person].append(row)
+    pairs = (pair for rows in careers.values() for pair in itertools.combinations(rows, 2))
+    return {(one, other) for one, other in pairs if one[2] != other[2]}
+
+
+def test_careers_are_followed_equally_well_in_a_larger_archive(spark, tmp_path):
+    found_before = set()
+    for regions in (1, 8):
+        truth = {row: who for n in range(regions) for row, who in invented_careers(n).items()}
+        schedule = [
+            match(club, "0-0", "Guests", 365 * (int(season) - 2023) + day)
+            | {"competition_id": competition, "season": season}
+            for competition, season, club, *_ in truth
+            for day in (0, 180)
+        ]
+        stats = [dict(zip(PLAYER_SEASON, row)) for row in truth]
+        folder = write_inputs(tmp_path / str(regions), raw_matches=schedule, raw_player_stats=stats)
+        resolved = resolve_player_identities(spark, folder).collect()
+        found, true = linked_pairs({r[:5]: r.person_id for r in resolved}), linked_pairs(truth)
+        assert len(found & true) / len(found) > 0.9 and len(found & true) / len(true) > 0.9
+        first_region = {pair for pair in found if pair[0][0] < 5}
+        assert first_region == (found_before or first_region)
+        found_before = first_region
