@@ -27,6 +27,7 @@ DAMPING = 0.85
 SCORE_TOLERANCE = 2e-6
 
 _MAX_PASSES = 2_000
+_PASSES_REMEMBERED = 4
 
 # A task works on its block until this share of the error is left, or for this many steps.
 _BLOCK_TOLERANCE = 1e-10
@@ -164,20 +165,43 @@ def win_graph_rank(matches: DataFrame, max_edges: int = MAX_GROUP_ROWS) -> DataF
 
 
 def _solve_scores(graph: BlockGraph) -> DataFrame:
-    """Settle each block on its ``inflow`` from the other blocks, until that no longer changes."""
+    """Settle each block on its ``inflow`` from the other blocks, until that no longer changes.
+
+    The next inflow is the mix of the last few passes whose errors cancel best (Anderson, 1965).
+    """
+    ages = range(_PASSES_REMEMBERED)
+    outcomes = ["received", *(f"received_{age}" for age in ages)]
+    errors = ["(received - inflow)", *(f"error_{age}" for age in ages)]
+    older = dict([*zip(outcomes[1:], outcomes), *zip(errors[1:], errors)])
+    products = ", ".join(f"sum({one} * {other} / score)" for one in errors for other in errors)
     state = graph.nodes.selectExpr(
-        "node", "block", "1 / greatest(losses, 1) AS per_loss", "1D AS score", "0D AS inflow"
+        "node",
+        "block",
+        "1 / greatest(losses, 1) AS per_loss",
+        "1D AS score",
+        *(f"0D AS {name}" for name in ("inflow", *older)),
     )
     score = F.col("score")
-    for _ in range(_MAX_PASSES):
+    for passes in range(1, _MAX_PASSES + 1):
         state, totals = checkpoint_with_totals(
             graph.send(graph.settle(state, _settle_scores), score * F.col("per_loss")),
             change=F.max(F.abs(F.col("received") - F.col("inflow")) / score),
             mean=F.avg(score),
+            products=F.expr(f"array({products})"),
         )
         if (totals["change"] or 0) <= SCORE_TOLERANCE:
             return state.select("node", (score / (totals["mean"] or 1.0)).alias("score"))
-        state = state.drop("inflow").withColumnRenamed("received", "inflow")
+        gram = np.reshape(totals["products"], (len(errors), -1))[:passes, :passes]
+        mix = np.linalg.solve(gram * (1 + 1e-9 * np.eye(len(gram))), np.ones(len(gram)))
+        terms = (f"{weight:.17e} * {name}" for weight, name in zip(mix / mix.sum(), outcomes))
+        state = state.selectExpr(
+            "node",
+            "block",
+            "per_loss",
+            "score",
+            f"greatest({' + '.join(terms)}, 0) AS inflow",
+            *(f"{value} AS {name}" for name, value in older.items()),
+        )
     raise NotConverged(f"scores still move after {_MAX_PASSES} passes")
 
 

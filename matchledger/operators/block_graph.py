@@ -37,7 +37,10 @@ class Block:
 
 
 class BlockGraph:
-    """A graph whose nodes are assigned to blocks, none with over three times ``max_edges`` edges.
+    """A graph whose nodes are dealt out to one block for each shuffle partition, by ``near``.
+
+    A block that skew makes too large is cut further, so that none has over three times
+    ``max_edges`` edges.
 
     An iteration keeps a *state*: the columns ``node`` and ``block`` of ``nodes``, and doubles of
     its own. It alternates ``settle`` and ``send`` inside a ``with`` statement, during which the
@@ -58,10 +61,11 @@ class BlockGraph:
         near: str,
         max_edges: int = MAX_GROUP_ROWS,
     ):
+        n_blocks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         numbered = nodes.sortWithinPartitions("key").withColumns(
-            {"node": F.monotonically_increasing_id(), "block": F.xxhash64(F.lit(0), *apart)}
+            {"node": F.monotonically_increasing_id(), "block": F.pmod(F.xxhash64(near), n_blocks)}
         )
-        self.nodes = _split_large_blocks(checkpoint(numbered), (near, "key"), max_edges)
+        self.nodes = _split_large_blocks(checkpoint(numbered), (near, *apart, "key"), max_edges)
         places = self.nodes.select("key", "node", "block")
         placed = lookup(edges, places.toDF("source", "node", "block"), ["source"])
         placed = lookup(placed, places.toDF("target", "target_node", "target_block"), ["target"])

@@ -4,12 +4,15 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from matchledger.models import elo, networks, strengths
+from matchledger.operators.block_graph import BlockGraph
 from matchledger.plans.current_rows import read_matches
 from matchledger.plans.models import queries
 from tests.support.builders import match, matches
 from tests.support.compare import ask, assert_same_rows
+from tests.support.faults import Stopped
 
 SCORES = """SELECT competition_id, season, home_team, away_team, home_goals, away_goals
             FROM matches WHERE away_goals IS NOT NULL"""
@@ -70,8 +73,8 @@ def test_attack_and_defence(spark, data_dir):
 
 
 def test_attack_and_defence_fits_large_leagues_by_joins(spark, sample):
-    fitted = strengths.attack_defence_strengths(read_matches(spark, sample), passes=3, max_rows=100)
-    assert_same_rows(fitted, alternating_fit(sample, passes=3))
+    fitted = strengths.attack_defence_strengths(read_matches(spark, sample), max_rows=100)
+    assert_same_rows(fitted, alternating_fit(sample, passes=10))
 
 
 def ridge_ratings(data_dir):
@@ -131,6 +134,21 @@ def test_win_graph_rank_with_a_chain_a_closed_pair_and_a_hub_in_many_blocks(spar
     assert_same_rows(networks.win_graph_rank(games, max_edges=4), expected, tolerance=1.5e-5)
 
 
+@pytest.mark.parametrize("query", [queries.win_graph_rank, queries.schedule_adjusted_ratings])
+def test_even_a_small_graph_is_solved_by_several_tasks(spark, sample, monkeypatch, query):
+    settle, shares = BlockGraph.settle, []
+
+    def first_pass_only(graph, state, solve):
+        by_task = settle(graph, state, solve).groupBy(F.spark_partition_id()).count()
+        shares.extend(count for _, count in by_task.collect())
+        raise Stopped
+
+    monkeypatch.setattr(BlockGraph, "settle", first_pass_only)
+    with pytest.raises(Stopped):
+        query(spark, sample)
+    assert len(shares) >= 4 and max(shares) < sum(shares) / 2
+
+
 def test_pools(spark, data_dir):
     games = ask(data_dir, "SELECT season, home_team, away_team, competition_id FROM matches")
     pools = {(season, team): {team} for season, *teams, _ in games for team in teams}
