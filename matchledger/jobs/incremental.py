@@ -33,7 +33,7 @@ def refresh_warehouse(raw: RawTables, warehouse_location: str, since: date) -> D
         The league seasons that were rebuilt.
     """
     changed = checkpoint(changed_league_seasons(*raw, is_new=F.col("scraped_at") >= since))
-    warehouse = Warehouse(changed.sparkSession, warehouse_location, incremental=True)
+    warehouse = Warehouse(changed.sparkSession, warehouse_location, changed)
     warehouse.load_all(RawTables(*(touched_by(rows, changed, LEAGUE_SEASON) for rows in raw)))
     return changed
 
@@ -49,7 +49,7 @@ def merge_match_results(table: Table, raw_batch: DataFrame) -> int:
     Only the matches that change are written, so applying a batch again writes nothing.
     """
     values = F.struct("raw_id", *MATCH_MEASURES)
-    stored = in_seasons_of(table.read(), raw_batch).select(
+    stored = in_seasons_of(table.read(seasons_of=raw_batch), raw_batch).select(
         *MATCH_KEY, values.alias("old"), F.col("action").alias("old_action")
     )
     arriving = current_matches(raw_batch).select(*MATCH_KEY, values.alias("new"))
@@ -80,9 +80,8 @@ def refresh_league_table(table: Table, raw_matches: DataFrame, new_rows: DataFra
     changed = touched_by(raw_matches, new_rows, LEAGUE_SEASON)
     before = table.read().select(*TEAM_SEASON, "points_before")
     records = team_records(match_sides(current_matches(changed)))
-    return table.upsert(
-        records.join(before, list(TEAM_SEASON), "left").withColumn("refreshed", F.lit(True))
-    )
+    refreshed = records.join(before, list(TEAM_SEASON), "left").withColumn("refreshed", F.lit(True))
+    return table.upsert(refreshed, replacing=new_rows)
 
 
 def update_results(raw_matches: DataFrame, root: str, since: date) -> DataFrame:

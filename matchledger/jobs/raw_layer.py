@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchledger import schemas
 from matchledger.jobs.steps import with_retry
 from matchledger.operators import ingest
 from matchledger.operators import pages as page_tables
+from matchledger.operators.changes import touched_by
 from matchledger.operators.skew import lookup
 from matchledger.schemas import LEAGUE_SEASON, TableSpec
-from matchledger.session import checkpoint_with_totals
+from matchledger.session import checkpoint, checkpoint_as_table, checkpoint_with_totals
 from matchledger.sources import inputs
 from matchledger.sources.tables import Table
 
@@ -90,7 +91,7 @@ ADVANCED_STATS = PageLoad(
     schemas.RAW_ADVANCED_STATS,
     schemas.REJECTED_ADVANCED_STATS,
     sources=page_tables.TEAM_SOURCES,
-    find=ingest.team_rows,
+    find=ingest.team_page_rows,
     parse=ingest.ingest_team_stats,
     row_key="team",
 )
@@ -117,16 +118,19 @@ def load_all(pages: DataFrame, raw_location: str) -> dict[str, LoadCounts]:
 
 
 def write_raw(load: PageLoad, pages: DataFrame, raw_location: str) -> LoadCounts:
-    """Add the rows of ``pages`` to a raw table, beside those of earlier pages.
+    """Take the pages that no earlier load has seen into a raw table, and then register them.
 
-    Rows of later pages get higher ids, which is how the warehouse knows that they are newer.
+    The current rows do not depend on how pages are split into loads, or on the order of the loads.
     """
-    table = Table(pages.sparkSession, raw_location, load.table)
-    if len(load.sources) == 1:
-        # A page's rows are stored all at once. Unless they are combined with those of other pages,
-        # a page that has stored rows need not be parsed again.
-        pages = table.absent(pages, ["page_id"])
-    return _load(load, pages, raw_location, partial(table.insert_if_absent, key=load.key))
+    register = Table(pages.sparkSession, raw_location, schemas.LOADED_PAGES)
+    unseen = register.absent(page_tables.pages_of(pages, load.sources), ["page_id"])
+    if unseen.isEmpty():
+        return LoadCounts(0, 0, 0, 0)
+    take_in = _add_pages if len(load.sources) == 1 else _combine_pages
+    counts = take_in(load, unseen, raw_location)
+    register.append(unseen.withColumn("batch", F.lit(register.highest("batch") + 1)))
+    log.info("%s: %s", load.name, counts)
+    return counts
 
 
 def replace_seasons(pages: DataFrame, raw_location: str) -> LoadCounts:
@@ -136,19 +140,15 @@ def replace_seasons(pages: DataFrame, raw_location: str) -> LoadCounts:
     or a newer page. All seasons of one call are replaced at the same moment.
     """
     table = Table(pages.sparkSession, raw_location, MATCHES.table)
-
-    def replace(parsed: DataFrame) -> int:
+    parsed, counts = _parse_and_quarantine(MATCHES, pages, raw_location)
+    if counts.parsed:
         newest = page_tables.newest_page_ids(parsed, per=())
         if table.exists():
-            stored = page_tables.newest_page_ids(table.read_with_replaced(), per=())
-            stored = stored.withColumnRenamed("page_id", "stored_page")
-            newest = newest.join(stored, list(LEAGUE_SEASON), "left").where(
-                "stored_page IS NULL OR page_id > stored_page"
-            )
+            newest = _with_stored_page(newest, table).where("(page_id <= stored_page) IS NOT TRUE")
         rows = lookup(parsed, newest, (*LEAGUE_SEASON, "page_id"), "left_semi")
-        return table.upsert(rows, number_by=MATCHES.key)
-
-    return _load(MATCHES, pages, raw_location, replace)
+        counts = replace(counts, saved=table.upsert(rows, number_by=MATCHES.key))
+    log.info("%s: %s", MATCHES.name, counts)
+    return counts
 
 
 def stored_counts(pages: DataFrame, raw_location: str) -> DataFrame:
@@ -170,25 +170,104 @@ def stored_counts(pages: DataFrame, raw_location: str) -> DataFrame:
     )
 
 
-def rows_of_newest_pages(load: PageLoad, pages: DataFrame, raw_location: str) -> DataFrame:
-    """The stored rows of each league season's newest page; none if that page is broken."""
-    stored = Table(pages.sparkSession, raw_location, load.table).read()
-    return page_tables.from_newest_pages(stored, page_tables.pages_of(pages, load.sources), per=())
+def rows_of_newest_pages(load: PageLoad, stored: DataFrame, raw_location: str) -> DataFrame:
+    """The ``stored`` rows of each league season's newest loaded page; none if that is broken."""
+    loaded = _loaded_pages(stored.sparkSession, raw_location, load)
+    return lookup(stored, page_tables.newest_page_ids(loaded, per=()), ["page_id"], "left_semi")
 
 
-def _load(
-    load: PageLoad, pages: DataFrame, raw_location: str, store: Callable[[DataFrame], int]
-) -> LoadCounts:
-    """Parse the pages once, quarantine the rejected rows and hand the others to ``store``."""
-    seen = Observation()
-    found = load.find(pages).observe(seen, F.count("*").alias("rows"))
-    checked, totals = checkpoint_with_totals(
-        load.parse(found), parsed=F.count_if(F.col("reason").isNull()), rejected=F.count("reason")
+def _loaded_pages(spark: SparkSession, raw_location: str, load: PageLoad) -> DataFrame:
+    register = Table(spark, raw_location, schemas.LOADED_PAGES)
+    return register.read().where(page_tables.holds_any(load.sources)).drop("batch")
+
+
+def _add_pages(load: PageLoad, pages: DataFrame, raw_location: str) -> LoadCounts:
+    """Store the rows of ``pages`` beside those of earlier pages.
+
+    Rows of later pages have higher ids, which is how the warehouse knows that they are newer. A
+    league season that gets a page older than a stored one is therefore numbered again.
+    """
+    table = Table(pages.sparkSession, raw_location, load.table)
+    parsed, counts = _parse_and_quarantine(load, pages, raw_location)
+    new, n_late = table.absent(parsed, ["page_id"]), 0
+    if counts.parsed and table.exists():
+        oldest = new.groupBy(*LEAGUE_SEASON).agg(F.min("page_id").alias("page_id"))
+        behind = checkpoint(_with_stored_page(oldest, table).where("page_id < stored_page"))
+        late, new = (lookup(new, behind, LEAGUE_SEASON, how) for how in ("left_semi", "left_anti"))
+        if n_late := late.count():
+            _renumber(load, table, behind, late, kept="true")
+    in_order = table.append(new, number_by=load.key) if counts.parsed > n_late else 0
+    return replace(counts, saved=n_late + in_order)
+
+
+def _combine_pages(load: PageLoad, pages: DataFrame, raw_location: str) -> LoadCounts:
+    """Rebuild the team rows of each league season that ``pages`` bring a newest page of a file.
+
+    Only those pages are parsed. The other files' texts come from the loads that brought them.
+    """
+    spark = pages.sparkSession
+    table, quarantine, texts = (
+        Table(spark, raw_location, spec)
+        for spec in (load.table, load.quarantine, schemas.TEAM_PAGE_ROWS)
+    )
+    known = _loaded_pages(spark, raw_location, load).withColumn("arrived", F.lit(False))
+    newest = checkpoint_as_table(
+        known.unionByName(pages.drop("html").withColumn("arrived", F.lit(True)))
+        .groupBy(*LEAGUE_SEASON, "file_name")
+        .agg(F.max("page_id").alias("page_id"), F.max_by("arrived", "page_id").alias("arrived"))
+        .withColumn("changed", F.max("arrived").over(Window.partitionBy(*LEAGUE_SEASON)))
+        .where("changed")
     )
-    if totals["rejected"]:
+    if newest.isEmpty():
+        return LoadCounts(0, 0, 0, 0)
+    to_parse = lookup(pages, newest, ["page_id"], "left_semi")
+    texts.append(load.find(texts.absent(to_parse, ["page_id"])))
+
+    checked, counts = _parse(load, ingest.team_rows(texts.read(seasons_of=newest), newest))
+    if counts.rejected or quarantine.exists():
+        quarantine.upsert(ingest.rejected(checked).hint("rebalance"), replacing=newest)
+    if counts.parsed or table.exists():
+        _renumber(load, table, newest, ingest.accepted(checked), kept="page_id IS NULL")
+    return replace(counts, saved=counts.parsed)
+
+
+def _renumber(load: PageLoad, table: Table, seasons: DataFrame, new: DataFrame, kept: str) -> int:
+    """Replace these league ``seasons`` by ``new`` and their ``kept`` rows, numbered in page order.
+
+    A row that came from no page stays behind the pages that were stored before it.
+    """
+    if not table.exists():
+        return table.append(new, number_by=load.key)
+    stored = touched_by(table.read(seasons_of=seasons), seasons, LEAGUE_SEASON)
+    so_far = Window.partitionBy(*LEAGUE_SEASON).orderBy("id")
+    stored = stored.withColumn("turn", F.coalesce("page_id", F.max("page_id").over(so_far)))
+    rows = stored.where(kept).union(table.spec.project(new).withColumn("turn", F.col("page_id")))
+    order = ("season", "competition_id", "turn", "id", load.row_key)
+    return table.upsert(rows, number_by=order, replacing=seasons)
+
+
+def _with_stored_page(seasons: DataFrame, table: Table) -> DataFrame:
+    """Add ``stored_page``: the newest page of which the league season has rows in ``table``."""
+    stored = page_tables.newest_page_ids(table.read_with_replaced(), per=())
+    return seasons.join(stored.toDF(*LEAGUE_SEASON, "stored_page"), list(LEAGUE_SEASON), "left")
+
+
+def _parse_and_quarantine(
+    load: PageLoad, pages: DataFrame, raw_location: str
+) -> tuple[DataFrame, LoadCounts]:
+    """Parse the pages once, quarantine the rejected rows and return the others."""
+    checked, counts = _parse(load, load.find(pages))
+    if counts.rejected:
         quarantine = Table(pages.sparkSession, raw_location, load.quarantine)
         quarantine.append(quarantine.absent(ingest.rejected(checked), load.key).hint("rebalance"))
-    saved = store(ingest.accepted(checked)) if totals["parsed"] else 0
-    counts = LoadCounts(found=seen.get["rows"], saved=saved, **totals)
-    log.info("%s: %s", load.name, counts)
-    return counts
+    return ingest.accepted(checked), counts
+
+
+def _parse(load: PageLoad, found: DataFrame) -> tuple[DataFrame, LoadCounts]:
+    seen = Observation()
+    checked, totals = checkpoint_with_totals(
+        load.parse(found.observe(seen, F.count("*").alias("rows"))),
+        parsed=F.count_if(F.col("reason").isNull()),
+        rejected=F.count("reason"),
+    )
+    return checked, LoadCounts(found=seen.get["rows"], saved=0, **totals)

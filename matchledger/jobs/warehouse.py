@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from matchledger import schemas
 from matchledger.jobs.steps import side_by_side, with_retry
 from matchledger.operators import marts, star_schema
+from matchledger.operators.changes import touched_by
 from matchledger.operators.constraints import WAREHOUSE_RULES, check_constraints
 from matchledger.operators.quality import table_counts
+from matchledger.schemas import LEAGUE_SEASON
 from matchledger.sources import inputs
 from matchledger.sources.tables import Table
 
@@ -44,13 +46,13 @@ class ConstraintError(RuntimeError):
 class Warehouse:
     """The star schema stored in one folder.
 
-    A fact load replaces its whole table. If ``incremental`` is set, it replaces only the league
-    seasons that it is given raw rows for, and must be given all the rows of those.
+    A fact load replaces its whole table. If ``changed`` lists league seasons, it replaces just
+    those, and must be given all their raw rows. One that has no facts left is emptied.
     """
 
-    def __init__(self, spark: SparkSession, location: str, incremental: bool = False):
+    def __init__(self, spark: SparkSession, location: str, changed: DataFrame | None = None):
         self.spark = spark
-        self._replace = Table.upsert if incremental else Table.overwrite
+        self.changed = changed
         self.teams = Table(spark, location, schemas.DIM_TEAMS)
         self.dates = Table(spark, location, schemas.DIM_DATE)
         self.players = Table(spark, location, schemas.DIM_PLAYERS)
@@ -65,6 +67,17 @@ class Warehouse:
         facts = (self.matches, self.player_stats, self.team_stats)
         return {table.spec.name: table.read() for table in (*dimensions, *facts)}
 
+    def in_scope(self, table: Table) -> DataFrame:
+        """The rows of ``table`` in the league seasons that loads replace."""
+        rows = table.read(seasons_of=self.changed)
+        return rows if self.changed is None else touched_by(rows, self.changed, LEAGUE_SEASON)
+
+    def replace(self, table: Table, rows: DataFrame) -> int:
+        """Store ``rows`` in place of those that are ``in_scope``."""
+        if self.changed is None:
+            return table.overwrite(rows)
+        return table.upsert(rows, replacing=self.changed)
+
     def load_all(self, raw: RawTables) -> None:
         """Load teams and dates, then players, then the facts."""
         self._load_match_dimensions(raw.matches)
@@ -115,24 +128,24 @@ class Warehouse:
     def set_aside_invalid_fixtures(self, raw_matches: DataFrame) -> int:
         """Store the schedule rows that lack a team or have one team twice."""
         invalid = star_schema.invalid_fixtures(raw_matches)
-        return self._replace(self.invalid_fixtures, invalid.hint("rebalance"))
+        return self.replace(self.invalid_fixtures, invalid.hint("rebalance"))
 
     def load_match_facts(self, raw_matches: DataFrame) -> int:
         """Rebuild the match facts. Needs the teams and dates."""
         facts = star_schema.fact_matches(raw_matches, self.dates.read(), self.teams.read())
-        return self._replace(self.matches, facts)
+        return self.replace(self.matches, facts)
 
     def load_player_facts(self, raw_player_stats: DataFrame) -> int:
         """Rebuild the player facts. Needs the teams and players."""
         players, teams = self.players.read(), self.teams.read()
         facts = star_schema.fact_player_stats(raw_player_stats, players, teams)
-        return self._replace(self.player_stats, facts)
+        return self.replace(self.player_stats, facts)
 
     def load_team_facts(self, raw_advanced_stats: DataFrame) -> int:
         """Rebuild the team statistics facts. Needs the teams and match facts."""
         teams, matches = self.teams.read(), self.matches.read()
         facts = star_schema.fact_advanced_stats(raw_advanced_stats, teams, matches)
-        return self._replace(self.team_stats, facts)
+        return self.replace(self.team_stats, facts)
 
     def match_summary(self) -> DataFrame:
         """The stored matches with their dates and team names."""

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from matchledger import schemas
 from matchledger.jobs import raw_layer
-from matchledger.jobs.end_to_end import run_all_layers
+from matchledger.jobs.end_to_end import run_all_layers, take_delivery
+from matchledger.jobs.layout import Layout
+from matchledger.jobs.warehouse import Warehouse
 from matchledger.operators import ingest, pages
 from matchledger.session import checkpoint, scratch_dir
 from matchledger.sources import inputs
@@ -87,6 +89,38 @@ def pages_to_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_all_layers(spark, data_dir, scratch_dir(spark, "layers"))
 
 
+def refresh_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The league tables after each of two deliveries: the pages saved before noon, then the rest.
+
+    The deliveries are incomplete and out of order, as real ones are. ``refreshed`` marks the league
+    seasons to which a delivery brought the newest save so far of some page.
+    """
+    layout, saved = Layout(scratch_dir(spark, "layers")), inputs.saved_pages(spark, data_dir)
+    register = Table(spark, layout.raw, schemas.LOADED_PAGES)
+    warehouse = Warehouse(spark, layout.warehouse)
+
+    def deliver(number: int, delivery: DataFrame) -> DataFrame:
+        earlier_batches = register.highest("batch")
+        tables = take_delivery(delivery, layout.root)
+        refreshed = (
+            register.read()
+            .groupBy(*schemas.LEAGUE_SEASON, "file_name")
+            .agg(F.max_by("batch", "page_id").alias("batch"))
+            .groupBy(*schemas.LEAGUE_SEASON)
+            .agg((F.max("batch") > earlier_batches).alias("refreshed"))
+        )
+        figures = ("shots", "deep_completions")
+        team, stats = list(schemas.TEAM_SEASON), warehouse.team_stats.read()
+        return (
+            tables.join(warehouse.with_team_names(stats).select(*team, *figures), team, "left")
+            .join(refreshed, list(schemas.LEAGUE_SEASON))
+            .select(F.lit(number).alias("delivery"), *tables.columns, *figures, "refreshed")
+        )
+
+    before_noon = F.hour("saved_at") < 12
+    return deliver(1, saved.where(before_noon)).union(deliver(2, saved.where(~before_noon)))
+
+
 def read_page_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the pages as files, read the tree back and list each file's size and checksum.
 

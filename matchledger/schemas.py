@@ -17,7 +17,7 @@ class TableSpec:
         columns: Column names and their Spark SQL types, in order.
         stamp: The audit column that defaults to the time of the load.
         by_season: Whether the files are partitioned by ``season``.
-        rebalanced: Whether such a table's loads are shuffled into few files per season.
+        sharded: Whether a stream keeps the table, and replaces it a few league seasons at a time.
         upsert_key: The columns on which an upsert replaces stored rows.
         max_lengths: The longest text that page loads accept in a column, in characters.
     """
@@ -26,7 +26,7 @@ class TableSpec:
     columns: Mapping[str, str]
     stamp: str | None = None
     by_season: bool = False
-    rebalanced: bool = True
+    sharded: bool = False
     upsert_key: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
 
@@ -126,6 +126,31 @@ SAVED_PAGES = TableSpec(
     },
 )
 
+# Every page that a load has taken in, broken ones included. Later loads have a higher ``batch``.
+LOADED_PAGES = TableSpec(
+    "loaded_pages",
+    {"page_id": "bigint", **LEAGUE_SEASON_COLUMNS, "file_name": "string", "batch": "bigint"},
+)
+
+# The texts in the four team tables, kept so that a page saved later can be combined with them.
+TEAM_PAGE_ROWS = TableSpec(
+    "team_page_rows",
+    {
+        "page_id": "bigint",
+        "source": "string",
+        "row_pos": "int",
+        **LEAGUE_SEASON_COLUMNS,
+        "cell_team": "string",
+        "cell_possession": "string",
+        "cell_shots": "string",
+        "cell_shots_on_target": "string",
+        "cell_carries_into_final_third": "string",
+        "cell_fouls": "string",
+        "cell_offsides": "string",
+    },
+    by_season=True,
+)
+
 RAW_MATCHES = TableSpec(
     "raw_matches",
     {
@@ -176,6 +201,7 @@ RAW_PLAYER_STATS = TableSpec(
     },
     stamp="scraped_at",
     by_season=True,
+    upsert_key=LEAGUE_SEASON,
     max_lengths={"team": 100, "player_name": 150, "position": 20},
 )
 
@@ -193,6 +219,7 @@ RAW_ADVANCED_STATS = TableSpec(
     },
     stamp="scraped_at",
     by_season=True,
+    upsert_key=LEAGUE_SEASON,
     max_lengths={"team": 100},
 )
 
@@ -210,6 +237,7 @@ def _quarantine(name: str, row_identity: Mapping[str, str]) -> TableSpec:
             "rejected_at": "timestamp_ntz",
         },
         stamp="rejected_at",
+        upsert_key=LEAGUE_SEASON,
     )
 
 
@@ -340,6 +368,7 @@ TEAM_PERFORMANCE = TableSpec(
         "updated_at": "timestamp_ntz",
     },
     stamp="updated_at",
+    upsert_key=LEAGUE_SEASON,
 )
 
 WIN_FACTORS = TableSpec(
@@ -360,6 +389,7 @@ WIN_FACTORS = TableSpec(
         "created_at": "timestamp_ntz",
     },
     stamp="created_at",
+    upsert_key=LEAGUE_SEASON,
 )
 
 PLAYER_IMPACT = TableSpec(
@@ -378,6 +408,7 @@ PLAYER_IMPACT = TableSpec(
         "updated_at": "timestamp_ntz",
     },
     stamp="updated_at",
+    upsert_key=("player_id",),
 )
 
 METRIC_CORRELATIONS = TableSpec(
@@ -406,6 +437,7 @@ STANDINGS = TableSpec(
         "avg_possession": "decimal(5,2)",
         "player_goals": "bigint",
     },
+    upsert_key=LEAGUE_SEASON,
 )
 
 # Tables that later batches are merged into.
@@ -444,7 +476,7 @@ LEAGUE_TABLE = TableSpec(
 LIVE_STANDINGS = TableSpec(
     "live_standings",
     {**LEAGUE_SEASON_COLUMNS, "team": "string", **TEAM_RECORD},
-    upsert_key=LEAGUE_SEASON,
+    sharded=True,
 )
 
 LIVE_PLAYER_TOTALS = TableSpec(
@@ -460,7 +492,7 @@ LIVE_PLAYER_TOTALS = TableSpec(
         "assists": "bigint",
         "impact_score": "decimal(18,2)",
     },
-    upsert_key=TEAM_SEASON,
+    sharded=True,
 )
 
 LOAD_ACTIVITY = TableSpec(
@@ -478,6 +510,8 @@ LOAD_ACTIVITY = TableSpec(
 # The tables in each layer's folder.
 
 RAW_LAYER = (
+    LOADED_PAGES,
+    TEAM_PAGE_ROWS,
     RAW_MATCHES,
     RAW_PLAYER_STATS,
     RAW_ADVANCED_STATS,

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -10,7 +13,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -21,9 +25,28 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names directly inside the folder; none if it does not exist."""
-        if not self._files.exists(self._root):
+        entries = self._files.exists(self._root) and self._files.listStatus(self._root)
+        if not entries:
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._root)]
+        # Asking the JVM for one name after another would take seconds in a folder of many loads.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        in_braces = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        parent = paths[0].toString().rpartition("/")[0]
+        return f",{in_braces[1:-1]}".split(f",{parent}/")[1:]
+
+    def numbers(self, pattern: re.Pattern[str]) -> list[int]:
+        """In rising order, the number that ``pattern`` captures in each name that it matches."""
+        return sorted(int(match[1]) for match in map(pattern.fullmatch, self.names()) if match)
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._hadoop_path(self._root, name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file. Fails if it exists."""
+        with closing(self._files.create(self._hadoop_path(self._root, name), False)) as stream:
+            stream.write(text.encode())
 
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""

@@ -3,7 +3,7 @@
 Plain Parquet has no transactions, and overwriting a folder in place loses data if the job stops
 half way. So every load is written to a folder of its own, and counts only once its marker exists::
 
-    fact_matches/load=1/season=2023/part-….parquet
+    fact_matches/load=1/season_key=s2023/part-….parquet
     fact_matches/_load-1.overwrite
 
 A stopped load leaves an unmarked folder that no reader sees. Nothing is changed or deleted, so a
@@ -16,16 +16,17 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from matchledger.operators.changes import MAX_LISTED_VALUES
 from matchledger.operators.keys import with_surrogate_key
 from matchledger.operators.skew import lookup
 from matchledger.schemas import TableSpec
 from matchledger.sources.folders import Folder
 
-_LOAD_FOLDER = re.compile(r"load=(\d+)")
-_LOAD_MARKER = re.compile(r"_load-(\d+)\.(overwrite|append|upsert)")
+LOAD_FOLDER = re.compile(r"load=(\d+)")
+_LOAD_MARKER = re.compile(r"_load-(\d+)\.(overwrite|append|upsert|replace)")
 
 # Readers list every load and resolve upserts with a join. At either limit the table is compacted.
 MAX_PENDING_UPSERTS = 64
@@ -56,14 +57,23 @@ class Table:
         """Whether any load has finished."""
         return bool(self._live_loads())
 
-    def read(self) -> DataFrame:
-        """The current rows; none before the first load."""
+    def read(self, seasons_of: DataFrame | None = None) -> DataFrame:
+        """The current rows; none before the first load.
+
+        With ``seasons_of``, the folders that hold none of the seasons of those rows stay shut.
+        """
         loads = self._live_loads()
         rows = self._scan(list(loads))
-        upserts = [number for number, mode in list(loads.items())[1:] if mode == "upsert"]
-        if upserts:
+        if loads and self.spec.by_season and seasons_of is not None:
+            keys = seasons_of.select(_season_key()).distinct().take(MAX_LISTED_VALUES + 1)
+            if len(keys) <= MAX_LISTED_VALUES:
+                rows = rows.where(F.col("season_key").isin([key for (key,) in keys]))
+        if upserts := [number for number in list(loads)[1:] if loads[number] != "append"]:
             key = self.spec.upsert_key
-            replaced = self._scan(upserts).groupBy(*key).agg(F.max("load").alias("replaced_by"))
+            replaced = rows.where(F.col("load").isin(upserts)).select(*key, "load")
+            if listed := [self._path(n, "keys-") for n in upserts if loads[n] == "replace"]:
+                replaced = replaced.union(self.spark.read.schema(replaced.schema).parquet(*listed))
+            replaced = replaced.groupBy(*key).agg(F.max("load").alias("replaced_by"))
             rows = lookup(rows, replaced, key, "left").where("load >= coalesce(replaced_by, 0)")
         return rows.selectExpr(*(f"`{name}`" for name in self.spec.columns)) if loads else rows
 
@@ -79,11 +89,17 @@ class Table:
         """Add ``rows`` to the stored ones."""
         return self._write(rows, "append", number_by)
 
-    def upsert(self, rows: DataFrame, number_by: Sequence[str] = ()) -> int:
-        """Add ``rows`` in place of all stored rows that share an upsert key with one of them."""
+    def upsert(
+        self, rows: DataFrame, number_by: Sequence[str] = (), replacing: DataFrame | None = None
+    ) -> int:
+        """Add ``rows`` in place of all stored rows that share an upsert key with one of them.
+
+        The stored rows with a key in ``replacing`` go as well, also if no new row has that key.
+        """
         if not self.spec.upsert_key:
             raise ValueError(f"{self.spec.name} has no upsert key")
-        return self._write(rows, "upsert", number_by)
+        mode = "replace" if replacing is not None and self.exists() else "upsert"
+        return self._write(rows, mode, number_by, replacing=replacing)
 
     def absent(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose ``key`` no stored row has. Nulls equal nulls."""
@@ -111,12 +127,11 @@ class Table:
         finished = max(live, default=0)
         return [self._path(n) for n in self._load_numbers() if n < finished and n not in live]
 
-    def _path(self, number: int) -> str:
-        return f"{self._folder.path}/load={number}"
+    def _path(self, number: int, kind: str = "load=") -> str:
+        return f"{self._folder.path}/{kind}{number}"
 
     def _load_numbers(self) -> list[int]:
-        found = map(_LOAD_FOLDER.fullmatch, self._folder.names())
-        return sorted(int(match[1]) for match in found if match)
+        return self._folder.numbers(LOAD_FOLDER)
 
     def _live_loads(self) -> dict[int, str]:
         """The mode of each finished load since the last overwrite, oldest first."""
@@ -129,33 +144,43 @@ class Table:
         if not numbers:
             nulls = (f"NULL::{kind} AS `{name}`" for name, kind in self.spec.columns.items())
             return self.spark.sql(f"SELECT {', '.join(nulls) or 'NULL'} WHERE false")
-        reader = self.spark.read.schema(f"{self.spec.ddl}, load int")
-        rows = reader.option("basePath", self._folder.path).parquet(*map(self._path, numbers))
-        # A season is never null, but Spark reads the folder of an empty label back as null.
-        return rows.fillna({"season": ""}) if self.spec.by_season else rows
+        reader = self.spark.read.schema(f"{self.spec.ddl}, load int, season_key string")
+        return reader.option("basePath", self._folder.path).parquet(*map(self._path, numbers))
 
     def _write(
-        self, rows: DataFrame, mode: str, number_by: Sequence[str] = (), ids_above: int = 0
+        self,
+        rows: DataFrame,
+        mode: str,
+        number_by: Sequence[str] = (),
+        ids_above: int = 0,
+        replacing: DataFrame | None = None,
     ) -> int:
-        rows = self.spec.project(rows)
         if number_by:
             after = max(self.highest(self.spec.id_column), ids_above)
             rows = with_surrogate_key(rows, self.spec.id_column, number_by, after)
-        if self.spec.by_season and self.spec.rebalanced and "season" not in number_by[:1]:
+        rows = self.spec.project(rows)
+        if self.spec.by_season:
+            rows = rows.withColumn("season_key", _season_key())
+        if self.spec.by_season and "season" not in number_by[:1]:
             # Otherwise every task writes a small file for every season. Unlike a repartition, a
             # rebalance splits a large season over as many tasks as it needs.
-            rows = rows.hint("rebalance", "season")
+            rows = rows.hint("rebalance", "season_key")
 
         number = max(self._load_numbers(), default=0) + 1
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
-        writer.parquet(self._path(number), partitionBy="season" if self.spec.by_season else None)
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(
+            self._path(number), partitionBy="season_key" if self.spec.by_season else None
+        )
         count = written.get["rows"]
-        if count or mode == "overwrite":
+        if mode == "replace":
+            keys = replacing.select(*self.spec.upsert_key, F.lit(number).alias("load"))
+            keys.distinct().write.parquet(self._path(number, "keys-"))
+        if count or mode in ("overwrite", "replace"):
             self._folder.mark(f"_load-{number}.{mode}")
 
         modes = list(self._live_loads().values())
-        if modes.count("upsert") >= MAX_PENDING_UPSERTS or len(modes) >= MAX_LIVE_LOADS:
+        pending = modes.count("upsert") + modes.count("replace")
+        if pending >= MAX_PENDING_UPSERTS or len(modes) >= MAX_LIVE_LOADS:
             self.compact()
         return count
 
@@ -165,3 +190,8 @@ def materialize(rows: DataFrame, root: str, name: str) -> DataFrame:
     table = Table(rows.sparkSession, root, TableSpec(name, dict(rows.dtypes)))
     table.overwrite(rows)
     return table.read()
+
+
+def _season_key() -> Column:
+    """A short folder name for any season label. Unusual labels may share one."""
+    return F.expr("'s' || regexp_replace(left(season, 32), '[^0-9a-z-]', '_')")

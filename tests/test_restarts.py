@@ -30,7 +30,8 @@ def test_a_stored_page_is_not_parsed_again(spark, tmp_path):
     pages = frame(spark, "saved_pages", [schedule_page(1, *mini_league.SCHEDULE)])
     counts = [raw_layer.write_raw(raw_layer.MATCHES, pages, str(tmp_path)) for _ in range(2)]
     assert counts == [LoadCounts(12, 7, 2, saved=7), LoadCounts(0, 0, 0, saved=0)]
-    assert len(finished_loads(tmp_path)) == 2
+    tables = [load.parent.name for load in finished_loads(tmp_path)]
+    assert tables == ["loaded_pages", "raw_matches", "rejected_matches"]
 
 
 def test_loading_all_pages_again_adds_no_rows(spark, awkward, tmp_path):
@@ -42,19 +43,20 @@ def test_loading_all_pages_again_adds_no_rows(spark, awkward, tmp_path):
 
 def test_later_pages_and_rows_get_higher_ids(spark, tmp_path):
     rows = [fixture_row("A", "1–0", "B"), fixture_row("B", "1–0", "A")]
-    for page_ids in ([9, 2**60, 3], [2**61]):
+    for page_ids in ([9, 2**60, 3], [2**61], [5]):
         pages = frame(spark, "saved_pages", [schedule_page(n, *rows) for n in page_ids])
         raw_layer.write_raw(raw_layer.MATCHES, pages, str(tmp_path))
     table = Table(spark, str(tmp_path), schemas.RAW_MATCHES)
     stored = table.read().select("id", "page_id", "row_pos")
     origins = [row[1:] for row in sorted(rows_of(stored))]
-    assert len(origins) == 8 and origins == sorted(origins)
+    assert len(origins) == 10 and origins == sorted(origins)
 
 
-def test_an_empty_batch_writes_nothing(spark, tmp_path):
+def test_an_empty_batch_writes_nothing_and_an_empty_page_is_only_registered(spark, tmp_path):
     pages = frame(spark, "saved_pages", [schedule_page(1)])
-    assert set(raw_layer.load_all(pages, str(tmp_path)).values()) == {LoadCounts(0, 0, 0, 0)}
-    assert not list(tmp_path.iterdir())
+    for batch, written in ((pages.limit(0), []), (pages, ["loaded_pages"])):
+        assert set(raw_layer.load_all(batch, str(tmp_path)).values()) == {LoadCounts(0, 0, 0, 0)}
+        assert [folder.name for folder in tmp_path.iterdir()] == written
 
 
 def test_a_season_is_only_replaced_by_a_newer_page_that_has_rows(spark, tmp_path):
@@ -195,6 +197,22 @@ def test_a_warehouse_refresh_admits_statistics_that_waited_for_their_club(spark,
     warehouse.require_constraints()
 
 
+def test_a_refresh_empties_a_league_season_whose_last_result_is_withdrawn(spark, tmp_path):
+    elsewhere = match("C", "2-0", "D", competition_id=2)
+    withdrawn = match("A", None, "B", id=4, scraped_at=datetime(2024, 2, 1))
+    before = [elsewhere, match("A", "1-0", "B"), match("A", "1-0", "A")]
+    statistics = (frame(spark, name, []) for name in ("raw_player_stats", "raw_advanced_stats"))
+    reloaded = RawTables(frame(spark, "raw_matches", [elsewhere, withdrawn]), *statistics)
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.load_match_star(frame(spark, "raw_matches", before))
+
+    incremental.refresh_warehouse(reloaded, str(tmp_path), since=date(2024, 1, 1))
+    refreshed = rows_of(warehouse.matches.read().drop("created_at"))
+    assert len(refreshed) == 1 and warehouse.invalid_fixtures.read().isEmpty()
+    warehouse.load_match_facts(reloaded.matches)
+    assert_same_rows(warehouse.matches.read().drop("created_at"), refreshed)
+
+
 @pytest.mark.parametrize("name", ["matches_by_date", "win_graph_rank", "connected_team_pools"])
 def test_a_result_outlives_its_executor(spark, awkward, name):
     result = all_queries()[name](spark, awkward)

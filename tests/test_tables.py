@@ -56,6 +56,13 @@ def test_upsert_replaces_all_earlier_rows_of_its_keys_only(table, notes):
     assert sorted(row.id for row in table.read().collect()) == [3, 5, 7, 9]
 
 
+def test_upsert_removes_listed_keys_that_have_no_new_rows(table, notes):
+    table.overwrite(notes((1, "2023", "A"), (2, "2023", None), (3, "2024", "A"), (4, "2024", "B")))
+    table.upsert(notes((5, "2024", "B")), replacing=notes((0, "2023", None)))
+    table.upsert(notes(), replacing=notes((0, "2024", "A")))
+    assert_same_rows(content(table), [(1, "2023", "A"), (5, "2024", "B")])
+
+
 def test_an_empty_batch_changes_nothing_unless_it_overwrites(table, notes):
     table.overwrite(notes((1, "2023", "A")))
     assert (table.append(notes()), table.upsert(notes())) == (0, 0)
@@ -114,7 +121,7 @@ def test_many_appends_are_folded_into_one_load(table, notes, monkeypatch):
 
 
 def test_any_season_label_survives_partitioning(table, notes):
-    labels = ["", "03", "3", "21/22", " é%=", "null", ".."]
+    labels = ["", "03", "3", "21/22", " é%=", "null", "..", "é" * 300, "é" * 301]
     rows = [(n, label, "A") for n, label in enumerate(labels)]
     table.overwrite(notes(*rows))
     assert_same_rows(content(table), rows)
