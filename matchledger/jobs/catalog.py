@@ -8,10 +8,11 @@ from matchledger import schemas
 from matchledger.jobs.layout import Layout
 from matchledger.operators import marts
 from matchledger.sources.folders import Folder
+from matchledger.sources.shards import ShardedTable, open_table
 from matchledger.sources.tables import Table
 
 
-def stored_tables(spark: SparkSession, root: str) -> dict[str, Table]:
+def stored_tables(spark: SparkSession, root: str) -> dict[str, Table | ShardedTable]:
     """Every table of the layers under ``root``, loaded or not, and the reports and models.
 
     Raises:
@@ -26,7 +27,7 @@ def stored_tables(spark: SparkSession, root: str) -> dict[str, Table]:
         layout.marts: schemas.MART_LAYER,
         layout.live: schemas.LIVE_LAYER,
     }
-    tables = [Table(spark, folder, spec) for folder, specs in layers.items() for spec in specs]
+    tables = [open_table(spark, folder, spec) for folder, specs in layers.items() for spec in specs]
     for folder in (layout.reports, layout.models):
         tables += [Table.discover(spark, folder, name) for name in Folder(spark, folder).names()]
     return {table.spec.name: table for table in tables}

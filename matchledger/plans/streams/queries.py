@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchledger import schemas
 from matchledger.session import scratch_dir
 from matchledger.sources import inputs
+from matchledger.sources.shards import ShardedTable
 from matchledger.sources.tables import Table
 from matchledger.streaming import activity, loads, pairing, totals
 from matchledger.streaming.arrivals import replay
@@ -32,7 +33,7 @@ def stream_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = replay(spark, data_dir, schemas.RAW_MATCHES)
     totals.start_standings(matches, location).awaitTermination()
     record = ("matches_played", "wins", "draws", "losses", "points")
-    stored = Table(spark, location, schemas.LIVE_STANDINGS).read()
+    stored = ShardedTable(spark, location, schemas.LIVE_STANDINGS).read()
     return stored.select(*schemas.TEAM_SEASON, *record, "goals_scored", "goals_conceded")
 
 
@@ -58,14 +59,13 @@ def stream_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     location = scratch_dir(spark, "live")
     player_stats = replay(spark, data_dir, schemas.RAW_PLAYER_STATS)
     totals.start_player_totals(player_stats, location).awaitTermination()
-    return Table(spark, location, schemas.LIVE_PLAYER_TOTALS).read()
+    return ShardedTable(spark, location, schemas.LIVE_PLAYER_TOTALS).read()
 
 
 def stream_match_stats_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a result and team statistics for its match that were loaded within a week.
 
-    The two come from separate loads in either order, so each waits in the stream's state for the
-    other.
+    The two come from separate loads in either order, so each waits in a table for the other.
     """
     location = scratch_dir(spark, "live")
     matches = replay(spark, data_dir, schemas.RAW_MATCHES)

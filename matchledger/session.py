@@ -33,7 +33,7 @@ QUERY_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM does not compile longer methods, so Spark must not generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # The pairing stream keeps its state for good by default, which only fits on disk.
+    # Streams that accept rows however late keep their state for good, so it belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

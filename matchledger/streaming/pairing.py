@@ -1,4 +1,8 @@
-"""Pairing arriving results with the team statistics loaded for the same match."""
+"""Pairing arriving results with the team statistics loaded for the same match.
+
+A partner may come years late, so no watermark could bound a stream-stream join's state. Both kinds
+of row wait in one sharded table instead, and each batch is joined to the shards that it touches.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchledger.schemas import TEAM_STATS_KEY, TableSpec
-from matchledger.streaming.arrivals import start
+from matchledger.operators.changes import in_seasons_of
+from matchledger.operators.skew import lookup
+from matchledger.schemas import LEAGUE_SEASON, LEAGUE_SEASON_COLUMNS, TEAM_STATS_KEY, TableSpec
+from matchledger.sources.shards import ShardedTable, shards_of
+from matchledger.sources.tables import Table
+from matchledger.streaming.arrivals import for_each_batch, start
 
 MATCH_STATS_PAIRS = TableSpec(
     "match_stats_pairs",
@@ -19,27 +27,24 @@ MATCH_STATS_PAIRS = TableSpec(
         "goals": "int",
         "possession": "decimal(5,2)",
         "shots": "int",
+        **LEAGUE_SEASON_COLUMNS,
     },
+    by_season=True,
 )
 
 MAX_HOURS_APART = 168
 _MAX_MICROSECONDS_APART = MAX_HOURS_APART * 3_600_000_000
+_ADDRESS = (*LEAGUE_SEASON, "match_url")
 
 
-def pair_results_with_stats(
-    raw_matches: DataFrame, raw_advanced_stats: DataFrame, max_lateness: str | None = None
-) -> DataFrame:
+def pair_results_with_stats(raw_matches: DataFrame, raw_advanced_stats: DataFrame) -> DataFrame:
     """Each match row with each statistics row of one of its teams that was loaded within a week.
 
-    A match becomes one row per team first, so the streams meet in an equi-join. Its key includes
+    A match becomes one row per team first, so the two meet in an equi-join. Its key includes
     the fortnight of loading, and a statistics row waits in both fortnights that its partners can
     be in. A match that is loaded over and over is thus spread, and only close loads are compared.
-
-    Args:
-        max_lateness: How late rows may arrive, such as ``"90 days"``. Spark then drops older state
-            and later rows. By default all state is kept and no pair is ever lost.
     """
-    # Watermarks need an instant. Counting from the epoch makes one without any time zone's shifts.
+    # Counting from the epoch gives an instant that no time zone's clock changes shift.
     loaded = F.expr(
         "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', scraped_at))"
     )
@@ -67,19 +72,9 @@ def pair_results_with_stats(
         loaded.alias("stats_loaded"),
         F.explode(F.array(fortnight(-1), fortnight(1))).alias("fortnight"),
     )
-    if max_lateness:
-        sides = sides.withWatermark("match_loaded", max_lateness)
-        stats = stats.withWatermark("stats_loaded", max_lateness)
-    # Spark expires state by the interval test. Intervals stretch with daylight saving time, so
-    # that test has a day to spare and the exact one counts microseconds.
-    span = f"INTERVAL {MAX_HOURS_APART + 24} HOURS"
     apart = F.abs(F.unix_micros("stats_loaded") - F.unix_micros("match_loaded"))
-    pairs = (
-        sides.join(stats, [*TEAM_STATS_KEY, "fortnight"])
-        .where(f"stats_loaded >= match_loaded - {span} AND stats_loaded <= match_loaded + {span}")
-        .where(apart <= _MAX_MICROSECONDS_APART)
-    )
-    return pairs.select(*MATCH_STATS_PAIRS.columns)
+    pairs = sides.join(stats, [*TEAM_STATS_KEY, "fortnight"])
+    return pairs.where(apart <= _MAX_MICROSECONDS_APART).select(*MATCH_STATS_PAIRS.columns)
 
 
 def start_pairing(
@@ -87,18 +82,28 @@ def start_pairing(
     raw_advanced_stats: DataFrame,
     location: str,
     interval: str | None = None,
-    max_lateness: str | None = None,
 ) -> StreamingQuery:
-    """Append each pair exactly once to the Parquet folder ``match_stats_pairs`` in ``location``."""
-    pairs = pair_results_with_stats(raw_matches, raw_advanced_stats, max_lateness)
-    writer = pairs.writeStream.format("parquet").option("path", _folder(location))
-    return start(writer, location, MATCH_STATS_PAIRS.name, interval)
+    """Append each pair exactly once to the table ``match_stats_pairs`` in ``location``."""
+    shared = ("id", *_ADDRESS, "scraped_at")
+    results = raw_matches.select(*shared, "home_team", "away_team", "home_goals", "away_goals")
+    stats = raw_advanced_stats.select(*shared, "team", "possession", "shots")
+    arriving = results.unionByName(stats, allowMissingColumns=True).dropna(subset="match_url")
+    waiting_spec = TableSpec("match_stats_waiting", dict(arriving.dtypes), sharded=True)
+
+    def load(batch: DataFrame) -> None:
+        waiting = ShardedTable(batch.sparkSession, location, waiting_spec)
+        pairs = Table(batch.sparkSession, location, MATCH_STATS_PAIRS)
+        if shards := shards_of(batch):
+            waiting.replace_shards(batch.union(waiting.read(shards)).distinct())
+            addresses = batch.select(*_ADDRESS).distinct()
+            rows = lookup(waiting.read(shards), addresses, _ADDRESS, "left_semi")
+            found = pair_results_with_stats(rows.where("team IS NULL"), rows.dropna(subset="team"))
+            stored = in_seasons_of(pairs.read(seasons_of=batch), batch)
+            pairs.append(lookup(found, stored, ["match_raw_id", "stats_raw_id"], "left_anti"))
+
+    return start(for_each_batch(arriving, load), location, MATCH_STATS_PAIRS.name, interval)
 
 
 def read_pairs(spark: SparkSession, location: str) -> DataFrame:
-    """The pairs that ``start_pairing`` has committed."""
-    return spark.read.schema(MATCH_STATS_PAIRS.ddl).parquet(_folder(location))
-
-
-def _folder(location: str) -> str:
-    return f"{location}/{MATCH_STATS_PAIRS.name}"
+    """The pairs that ``start_pairing`` has stored."""
+    return Table(spark, location, MATCH_STATS_PAIRS).read().drop(*LEAGUE_SEASON)

@@ -1,9 +1,9 @@
 """League tables and player totals that follow results, repeats and corrections.
 
 A correction must take back the figures that it replaces, however old they are, so no watermark
-could bound a state store. Instead the arriving rows go to a log, partitioned by season, and each
-batch recomputes only the totals that it touches. As in the raw tables the highest id counts, so a
-batch that is logged twice after a stop changes no total.
+could bound a state store. Instead the newest version of every row is kept in a sharded table, and a
+batch rewrites only the shards of versions and of totals that it touches. As in the raw tables the
+highest id counts, so a batch that is delivered twice after a stop changes no total.
 """
 
 from __future__ import annotations
@@ -14,13 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from matchledger import schemas
-from matchledger.operators.changes import touched_by
-from matchledger.operators.current import current_matches, current_player_stats, played_matches
+from matchledger.operators.current import latest_rows, played_matches, with_match_result
 from matchledger.operators.players import player_season_totals
 from matchledger.operators.sides import match_sides, team_records
 from matchledger.schemas import TableSpec
-from matchledger.session import checkpoint
-from matchledger.sources.tables import Table
+from matchledger.sources.shards import ShardedTable, shards_of
 from matchledger.streaming.arrivals import for_each_batch, start
 
 
@@ -30,44 +28,38 @@ def start_standings(
     """Keep the ``LIVE_STANDINGS`` table in ``location`` current."""
 
     def summarise(versions: DataFrame) -> DataFrame:
-        return team_records(match_sides(current_matches(versions)))
+        return team_records(match_sides(with_match_result(versions)))
 
-    columns = (*schemas.MATCH_KEY, "home_goals", "away_goals", "home_xg", "away_xg")
-    results = played_matches(raw_matches)
-    return _follow(results, columns, summarise, schemas.LIVE_STANDINGS, location, interval)
+    key, figures = schemas.MATCH_KEY, ("home_goals", "away_goals", "home_xg", "away_xg")
+    results = played_matches(raw_matches).select("id", *key, *figures)
+    return _follow(results, key, summarise, schemas.LIVE_STANDINGS, location, interval)
 
 
 def start_player_totals(
     raw_player_stats: DataFrame, location: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the ``LIVE_PLAYER_TOTALS`` table in ``location`` current."""
-
-    def summarise(versions: DataFrame) -> DataFrame:
-        return player_season_totals(current_player_stats(versions))
-
-    columns = (*schemas.PLAYER_STATS_KEY, "minutes_played", "goals", "assists", "pass_accuracy")
-    rows = raw_player_stats.dropna(subset="team")
-    return _follow(rows, columns, summarise, schemas.LIVE_PLAYER_TOTALS, location, interval)
+    key, figures = schemas.PLAYER_STATS_KEY, ("minutes_played", "goals", "assists", "pass_accuracy")
+    rows = raw_player_stats.dropna(subset="team").select("id", *key, *figures)
+    return _follow(rows, key, player_season_totals, schemas.LIVE_PLAYER_TOTALS, location, interval)
 
 
 def _follow(
-    stream: DataFrame,
-    columns: Sequence[str],
+    arriving: DataFrame,
+    key: Sequence[str],
     summarise: Callable[[DataFrame], DataFrame],
     totals: TableSpec,
     location: str,
     interval: str | None,
 ) -> StreamingQuery:
-    arriving = stream.select("id", *columns)
-    # A batch spans few seasons, so it is logged as it is read, without a shuffle.
-    log_name = f"{totals.name}_log"
-    log_spec = TableSpec(log_name, dict(arriving.dtypes), by_season=True, rebalanced=False)
+    versions_spec = TableSpec(f"{totals.name}_versions", dict(arriving.dtypes), sharded=True)
 
     def load(batch: DataFrame) -> None:
-        log = Table(batch.sparkSession, location, log_spec)
-        if log.append(batch):
-            touched = checkpoint(batch.select(*totals.upsert_key).distinct())
-            versions = touched_by(log.read(), touched, totals.upsert_key)
-            Table(batch.sparkSession, location, totals).upsert(summarise(versions))
+        versions = ShardedTable(batch.sparkSession, location, versions_spec)
+        if shards := shards_of(batch):
+            newest = latest_rows(batch.union(versions.read(shards)), key)
+            versions.replace_shards(newest.withColumnRenamed("raw_id", "id"))
+            summary = summarise(versions.read(shards))
+            ShardedTable(batch.sparkSession, location, totals).replace_shards(summary)
 
     return start(for_each_batch(arriving, load), location, totals.name, interval)

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from matchledger import schemas
 from matchledger.plans.plain_sql import statements
 from matchledger.sources import inputs
+from matchledger.sources.shards import ShardedTable, open_table
 from matchledger.sources.tables import Table
 from matchledger.streaming import activity, loads, pairing, totals
 from matchledger.streaming.arrivals import replay, watch_folder
@@ -48,7 +49,7 @@ def interrupted(spark, awkward, tmp_path, monkeypatch):
             start(landing.stream, location).awaitTermination()
         landing.deliver_thirds(awkward, 1)
         start(landing.stream, location).awaitTermination()
-        return Table(spark, location, target).read()
+        return open_table(spark, location, target).read()
 
     return run
 
@@ -70,6 +71,33 @@ def test_player_totals(interrupted, awkward):
     assert_as_stated(result, awkward, "stream_player_totals")
 
 
+def test_a_large_batch_reads_and_rewrites_only_its_own_shards(spark, tmp_path, monkeypatch):
+    landing, location = Landing(spark, tmp_path, schemas.RAW_MATCHES), str(tmp_path / "tables")
+    table = ShardedTable(spark, location, schemas.LIVE_STANDINGS)
+
+    def deliver(score, competitions, first_id):
+        rows = (match("A", score, "B", competition_id=n, id=first_id + n) for n in competitions)
+        landing.deliver(arrow_table("raw_matches", rows))
+        totals.start_standings(landing.stream, location).awaitTermination()
+
+    deliver("1-0", [0, 5_000], first_id=0)
+    (untouched,) = table.read().where("competition_id = 5000").select("_metadata.file_path").first()
+    read, opened = ShardedTable.read, []
+
+    def recording_read(self, shards=None):
+        rows = read(self, shards)
+        opened.extend(Path(file).parent.name for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(ShardedTable, "read", recording_read)
+    deliver("0-1", range(1_200), first_id=10_000)
+    assert opened and Path(untouched).parent.name not in opened
+    assert Path(untouched).name in {Path(file).name for file in table.read().inputFiles()}
+    winners = table.read().where("points = 3").groupBy("team").count()
+    assert_same_rows(winners, [("A", 1), ("B", 1_200)])
+    assert table.unused_folders() == []
+
+
 def test_activity(interrupted, awkward):
     result = interrupted(
         activity.start_activity_monitor, schemas.RAW_MATCHES, schemas.LOAD_ACTIVITY
@@ -97,20 +125,25 @@ def test_pairs_wait_across_restarts_for_their_other_half(spark, awkward, tmp_pat
     assert_as_stated(pairing.read_pairs(spark, str(tmp_path)), awkward, "stream_match_stats_join")
 
 
-def test_a_lateness_limit_frees_join_state(spark, tmp_path):
+def test_a_partner_years_late_pairs_once_without_stream_state(spark, tmp_path, monkeypatch):
     results = Landing(spark, tmp_path, schemas.RAW_MATCHES)
     stats = Landing(spark, tmp_path, schemas.RAW_ADVANCED_STATS)
-    for year in (2020, 2021):
-        shared = {"id": year, "match_url": str(year), "scraped_at": datetime(year, 1, 1)}
-        results.deliver(arrow_table("raw_matches", [match("A", "1-0", "B", **shared)]))
-        stats.deliver(arrow_table("raw_advanced_stats", [{"team": "A", **shared}]))
-        job = pairing.start_pairing(
-            results.stream, stats.stream, str(tmp_path), max_lateness="30 days"
-        )
+    loads = [{"id": y, "match_url": str(y), "scraped_at": datetime(y, 1, 1)} for y in (2016, 2024)]
+
+    def catch_up():
+        job = pairing.start_pairing(results.stream, stats.stream, str(tmp_path))
         job.awaitTermination()
-    assert pairing.read_pairs(spark, str(tmp_path)).count() == 2
-    # Only the last year's rows remain: two sides, and one statistics row in two fortnights.
-    assert job.lastProgress.stateOperators[0].numRowsTotal == 4
+        return job
+
+    results.deliver(arrow_table("raw_matches", [match("A", "1-0", "B", **load) for load in loads]))
+    for load in (loads[1], loads[0], loads[0]):
+        stats.deliver(arrow_table("raw_advanced_stats", [{"team": "A", **load}]))
+    stop_writes(monkeypatch, "match_stats_pairs", times=1, after=1)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        catch_up()
+    assert catch_up().lastProgress.stateOperators == []
+    pairs = pairing.read_pairs(spark, str(tmp_path)).select("match_raw_id", "stats_raw_id")
+    assert_same_rows(pairs, [(2016, 2016), (2024, 2024)])
 
 
 def test_a_week_is_168_hours_across_a_clock_change(spark, configure):
@@ -126,7 +159,8 @@ def test_a_week_is_168_hours_across_a_clock_change(spark, configure):
         spark.createDataFrame(arrow_table(spec.name, rows), spec.ddl)
         for spec, rows in ((schemas.RAW_MATCHES, result), (schemas.RAW_ADVANCED_STATS, stats))
     ]
-    assert_same_rows(pairing.pair_results_with_stats(*tables), [(1, 1, "B", False, 0, None, None)])
+    pair = (1, 1, "B", False, 0, None, None, 1, "2023")
+    assert_same_rows(pairing.pair_results_with_stats(*tables), [pair])
 
 
 def test_history_is_replayed_in_several_batches(spark, sample, tmp_path):
