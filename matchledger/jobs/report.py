@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchledger.functions.football import AWAY_LABEL, HOME_LABEL
 from matchledger.jobs.mart_layer import Marts
 from matchledger.jobs.steps import side_by_side
 from matchledger.jobs.warehouse import Warehouse
 from matchledger.operators import cohort, correlation, league, results
+from matchledger.operators.sides import match_sides, team_records
+from matchledger.operators.skew import lookup
 from matchledger.schemas import LEAGUE_SEASON
 from matchledger.session import checkpoint
 from matchledger.sources import inputs
@@ -52,14 +55,44 @@ def run_season_report(
         "correlation_matrix": correlation.correlation_matrix(profile),
         "rank_correlations": correlation.rank_correlations(profile),
         "top_teams": league.top_teams(profile),
-        "cohort_leaderboards": cohort.cohort_leaderboards(compared),
-        "cohort_venue_win_rate": cohort.cohort_venue_win_rate(
-            cohort.cohort_matches(matches, compared)
-        ),
+        **_comparison(matches, compared),
         "headlines": headlines(matches, performance, profile, player_rows),
     }
-    writes = (partial(materialize, rows, report_location, name) for name, rows in tables.items())
-    return dict(zip(tables, side_by_side(spark, *writes)))
+    return _store(spark, tables, report_location)
+
+
+def run_team_comparison(
+    names: DataFrame, matches: DataFrame, team_stats: DataFrame, report_location: str
+) -> DataFrame:
+    """Store the match list, win rates and leaderboards of the clubs in the column ``team``.
+
+    A run replaces the last one. It returns what was stored about each club, playing or not, and the
+    length of the whole match list as ``cohort_rows``.
+    """
+    names, matches = names.select("team").distinct(), checkpoint(matches)
+    profile = league.team_profile(team_records(match_sides(matches)), team_stats)
+    compared = checkpoint(lookup(profile, names, ["team"], "left_semi"))
+    stored = _store(names.sparkSession, _comparison(matches, compared), report_location)
+
+    def wins(venue: str) -> Column:
+        return F.count_if((F.col("win") == 1) & (F.col("mando") == venue))
+
+    sides, rates, boards = (rows.groupBy("team") for rows in stored.values())
+    accounts = (
+        rates.agg(F.count("*").alias("league_seasons")),
+        sides.agg(
+            F.count("*").alias("match_rows"),
+            wins(HOME_LABEL).alias("home_wins"),
+            wins(AWAY_LABEL).alias("away_wins"),
+            *(F.sum(goals).alias(goals) for goals in ("goals_scored", "goals_conceded")),
+        ),
+        boards.agg(F.count_if(F.col("place") == 1).alias("first_places")),
+    )
+    for account in accounts:
+        names = names.join(account, "team", "left")
+    counts = ["league_seasons", "match_rows", "home_wins", "away_wins", "first_places"]
+    cohort_rows = F.lit(stored["cohort_matches"].count()).cast("bigint")
+    return names.fillna(0, counts).withColumn("cohort_rows", cohort_rows)
 
 
 def headlines(
@@ -88,3 +121,17 @@ def headlines(
         "leader",
         "leader_points",
     )
+
+
+def _comparison(matches: DataFrame, compared: DataFrame) -> dict[str, DataFrame]:
+    sides = cohort.cohort_matches(matches, compared)
+    return {
+        "cohort_matches": sides,
+        "cohort_venue_win_rate": cohort.cohort_venue_win_rate(sides),
+        "cohort_leaderboards": cohort.cohort_leaderboards(compared),
+    }
+
+
+def _store(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    writes = (partial(materialize, rows, folder, name) for name, rows in tables.items())
+    return dict(zip(tables, side_by_side(spark, *writes)))

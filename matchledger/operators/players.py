@@ -191,20 +191,14 @@ def referee_profile(matches: DataFrame, player_stats: DataFrame) -> DataFrame:
             F.zeroifnull(F.sum("red_cards")).alias("red"),
         )
     )
-    refereed = matches.where("referee != ''")
-    for side in ("home", "away"):
-        shown = cards.withColumnsRenamed({c: f"{side}_{c}" for c in ("team", "yellow", "red")})
-        refereed = lookup(refereed, shown, (*LEAGUE_SEASON, "match_url", f"{side}_team"), "left")
-
-    def total(column: str) -> Column:
-        return F.zeroifnull(F.sum(column))
-
-    home_wins = F.count_if(F.col("result") == football.HOME_WIN)
-    return refereed.groupBy("competition_id", "referee").agg(
-        F.count("*").alias("matches"),
-        share(home_wins, F.count("*")).alias("home_win_pct"),
-        F.count(F.coalesce("home_yellow", "away_yellow")).alias("reported_matches"),
-        total("home_yellow").alias("home_yellow"),
-        total("away_yellow").alias("away_yellow"),
-        (total("home_red") + total("away_red")).alias("red_cards"),
+    sides = lookup(match_sides(matches.where("referee != ''")), cards, TEAM_STATS_KEY, "left")
+    home, yellow = F.col("is_home"), F.col("yellow")
+    home_wins = F.count_if(home & (F.col("result") == football.WIN))
+    return sides.groupBy("competition_id", "referee").agg(
+        F.count_if(home).alias("matches"),
+        share(home_wins, F.count_if(home)).alias("home_win_pct"),
+        F.count_distinct(F.when(yellow.isNotNull(), F.col("raw_id"))).alias("reported_matches"),
+        F.zeroifnull(F.sum(F.when(home, yellow))).alias("home_yellow"),
+        F.zeroifnull(F.sum(F.when(~home, yellow))).alias("away_yellow"),
+        F.zeroifnull(F.sum("red")).alias("red_cards"),
     )

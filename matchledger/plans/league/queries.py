@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchledger.operators import cohort, correlation, league
+from matchledger.operators.sides import match_sides, team_records
 from matchledger.plans.current_rows import read_matches, read_profile, read_records, read_team_stats
 from matchledger.schemas import LEAGUE_SEASON, TEAM_SEASON
+from matchledger.session import checkpoint
 
 _OUTCOMES = ("wins", "draws", "losses")
+_MATCH_TEXTS = ("round", "venue", "referee", "match_url")
 
 
 def standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +93,10 @@ def cohort_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     Each row has the venue, the outcome and the team's season statistics, for comparing the title
     rivals.
     """
-    return cohort.cohort_matches(read_matches(spark, data_dir), _top_four(spark, data_dir))
+    matches = checkpoint(read_matches(spark, data_dir).drop(*_MATCH_TEXTS))
+    records = team_records(match_sides(matches))
+    profile = league.team_profile(records, read_team_stats(spark, data_dir))
+    return cohort.cohort_matches(matches, _top_four(profile))
 
 
 def cohort_venue_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +112,8 @@ def cohort_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per team and metric, to see whether the leader on points also leads in play.
     """
-    return cohort.cohort_leaderboards(_top_four(spark, data_dir))
+    return cohort.cohort_leaderboards(_top_four(read_profile(spark, data_dir)))
 
 
-def _top_four(spark: SparkSession, data_dir: str) -> DataFrame:
-    return league.top_teams(read_profile(spark, data_dir), cohort.COHORT_SIZE)
+def _top_four(profile: DataFrame) -> DataFrame:
+    return league.top_teams(profile, cohort.COHORT_SIZE)

@@ -11,7 +11,7 @@ from matchledger import schemas
 from matchledger.jobs import catalog, incremental
 from matchledger.jobs.layout import Layout
 from matchledger.jobs.mart_layer import Marts, run_mart_layer, store_metric_correlations
-from matchledger.jobs.report import run_season_report
+from matchledger.jobs.report import run_season_report, run_team_comparison
 from matchledger.jobs.warehouse import RawTables, Warehouse
 from matchledger.plans.current_rows import read_matches, read_team_stats
 from matchledger.session import scratch_dir
@@ -19,6 +19,7 @@ from matchledger.sources import inputs
 from matchledger.sources.tables import Table
 
 REFRESH_FROM = date(2022, 7, 1)
+FEATURED_CLUB = "Sporting Quelvoréu"
 
 QUARTERLY_OVERVIEW = """
     SELECT d.year,
@@ -157,6 +158,18 @@ def season_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report["headlines"]
 
 
+def team_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a comparison of the featured club and all clubs with a known stadium, and total it.
+
+    The report holds their matches, home and away win rates and leaderboards in every league season.
+    One row per club accounts for what was stored about it.
+    """
+    with_stadium = inputs.stored_teams(spark, data_dir).dropna(subset="stadium").select("team_name")
+    names = with_stadium.union(spark.range(1).select(F.lit(FEATURED_CLUB))).toDF("team")
+    matches, team_stats = read_matches(spark, data_dir), read_team_stats(spark, data_dir)
+    return run_team_comparison(names, matches, team_stats, scratch_dir(spark, "reports"))
+
+
 def _empty_layers(spark: SparkSession) -> tuple[Layout, Warehouse, Marts]:
     layout = Layout(scratch_dir(spark, "layers"))
     warehouse = Warehouse(spark, layout.warehouse)

@@ -46,6 +46,11 @@ def test_standings_read_only_what_they_need_and_total_before_shuffling(spark, aw
     assert "Join" not in plan and "SortAggregate" not in plan
 
 
+@pytest.mark.parametrize(("name", "scans"), [("referee_profile", 2), ("cohort_matches", 1)])
+def test_no_table_is_scanned_twice(spark, awkward, plan_of, name, scans):
+    assert plan_of(QUERIES[name](spark, awkward)).count("FileScan") == scans
+
+
 def test_pages_are_filtered_in_the_scan_and_parsed_once(spark, awkward, plan_of):
     plan = plan_of(ingest.ingest_matches(ingest.schedule_rows(inputs.saved_pages(spark, awkward))))
     assert "EqualTo(file_name,matches.html)" in plan
@@ -56,6 +61,7 @@ def test_a_batch_opens_only_the_files_of_its_league_seasons(spark, tmp_path, pla
     rows = frame(spark, "raw_matches", [match("A", "1-0", "B", season=s) for s in ("2022", "2023")])
     table = Table(spark, str(tmp_path), RAW_MATCHES)
     table.overwrite(rows)
-    plan = plan_of(touched_by(table.read(), rows.where("season = '2023'"), LEAGUE_SEASON))
+    batch = rows.where("season = '2023'")
+    plan = plan_of(touched_by(table.read(seasons_of=batch), batch, LEAGUE_SEASON))
     assert re.search(r"PartitionFilters: \[[^\]]*2023", plan)
     assert "EqualTo(competition_id,1)" in plan
