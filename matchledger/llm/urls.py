@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchledger.llm.frames import attach
+from matchledger.llm.frames import unused_name
 from matchledger.operators.skew import lookup
 from matchledger.session import checkpoint_as_table
 
@@ -93,8 +93,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         .groupBy("address")
         .agg(F.max(F.struct(*precedence, "rule", "kind", "verdict")).alias("winner"))
     )
-    # Stored winners share no partitioning with the join, which lets Spark split a hot address.
-    judged, winner = attach(pages, address, checkpoint_as_table(winners))
+    key, winner = unused_name(pages, "address"), unused_name(pages, "winner")
+    judged = lookup(pages.withColumn(key, address), winners.toDF(key, winner), [key], "left")
     results = {
         "host": url_host("url"),
         "path": url_path("url"),
@@ -102,7 +102,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         "rule_kind": F.col(winner)["kind"],
         "verdict": F.coalesce(F.col(winner)["verdict"], F.lit(default)),
     }
-    return judged.withColumns(results).drop(winner)
+    return judged.withColumns(results).drop(key, winner)
 
 
 def _rules(
