@@ -11,6 +11,7 @@ from matchledger.session import checkpoint_as_table
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LEVELS_PER_DOUBLING = 16
+_ROWS_PER_TASK = 1_000_000
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -59,6 +60,15 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def sized_for(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Compute about ``n_rows`` narrow rows in as many tasks as they need, at least one a core.
+
+    The session's partitions are sized for texts, which are far larger than their fingerprints.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, n_rows // _ROWS_PER_TASK, 2))
+
+
 def lowest_within(
     rows: DataFrame, by: Column, size: Column, max_rows: int, max_bytes: int
 ) -> Callable[[Column], Column]:

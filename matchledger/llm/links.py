@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchledger.llm.frames import sized_for
 from matchledger.operators.skew import lookup
 from matchledger.session import checkpoint_as_table, checkpoint_with_totals
 
@@ -43,8 +44,8 @@ class Forest:
                 self.roots = above
 
 
-def component_roots(links: DataFrame) -> DataFrame:
-    """Each ``node`` in the two columns of ``links``, with the smallest node of its ``component``.
+def component_roots(links: DataFrame, n_nodes: int) -> DataFrame:
+    """Each linked ``node`` of about ``n_nodes``, with the smallest node of its ``component``.
 
     A node's smallest neighbour is its parent. Every pass points each node at its grandparent and
     moves all other links up to the parents of their ends, until only stars are left (after Liu and
@@ -53,17 +54,20 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     edges = links.toDF("a", "b").withColumn("moved", F.lit(True))
     for number in count(1):
-        ordered = edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS lower", "moved")
-        distinct = ordered.where("node != lower").groupBy("node", "lower").agg(F.max("moved"))
+        distinct = (
+            sized_for(edges.where("a != b"), n_nodes)
+            .groupBy(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("lower"))
+            .agg(F.max("moved").alias("moved"))
+        )
+        parent = F.min("lower").over(Window.partitionBy("node"))
         state, totals = checkpoint_with_totals(
-            distinct.toDF("node", "lower", "moved").withColumn(
-                "parent", F.min("lower").over(Window.partitionBy("node"))
-            ),
+            sized_for(sized_for(distinct, n_nodes).withColumn("parent", parent), n_nodes),
             moved=F.count_if("moved"),
         )
         if not totals["moved"]:
             roots = state.select("parent", "lower").distinct()
-            return state.select("node", "parent").union(roots).toDF("node", "component")
+            labels = state.select("node", "parent").union(sized_for(roots, n_nodes))
+            return checkpoint_as_table(labels.toDF("node", "component"))
         if number % _PASSES_PER_TABLE == 0:
             state = checkpoint_as_table(state)
         parents = state.where("lower = parent").selectExpr("node AS lower", "parent AS above")
@@ -79,8 +83,10 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     ``links`` has two columns, whose values are those of the column ``node``.
     """
-    labels = component_roots(links)
-    smallest = nodes.join(labels, "node").groupBy("component").agg(F.min("first").alias("reached"))
-    reached = lookup(labels, smallest, ["component"]).drop("component")
-    joined = nodes.join(reached, "node", "left")
+    n_nodes = nodes.count()
+    labels = component_roots(links, n_nodes)
+    members = sized_for(nodes.join(labels, "node"), n_nodes)
+    smallest = sized_for(members.groupBy("component").agg(F.min("first").alias("reached")), n_nodes)
+    reached = sized_for(lookup(labels, smallest, ["component"]).drop("component"), n_nodes)
+    joined = nodes.join(checkpoint_as_table(reached), "node", "left")
     return joined.withColumn("first", F.coalesce("reached", "first")).drop("reached")

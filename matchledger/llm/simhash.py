@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchledger.llm.batches import map_texts
-from matchledger.llm.frames import document_key, unused_name
+from matchledger.llm.frames import document_key, sized_for, unused_name
 from matchledger.llm.links import Forest, with_components, with_tile_pairs
 from matchledger.llm.words import as_bytes
 from matchledger.operators.skew import lookup, spread
@@ -121,7 +121,8 @@ def _with_leaders(
         docs.select(document_key().alias("key"), fingerprint(shingle_words).alias("node"))
     )
     nulls_last = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
-    distinct = checkpoint_as_table(printed.groupBy("node").agg(F.min(nulls_last).alias("first")))
+    firsts = printed.groupBy("node").agg(F.min(nulls_last).alias("first"))
+    distinct = checkpoint_as_table(sized_for(firsts, printed.count()))
     groups = with_components(distinct, fingerprint_links(distinct, max_distance, tile_rows))
     return lookup(printed, groups.selectExpr("node", "first.key AS leader"), ["node"])
 

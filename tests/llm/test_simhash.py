@@ -87,7 +87,7 @@ def test_a_forest_finds_the_first_row_of_each_component(batches):
 def test_components_of_a_chain_and_of_a_hub(spark):
     chain = random.Random(3).sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 400)), (71, 70), (70, 71)]
-    roots = component_roots(spark.createDataFrame(links, "a long, b long"))
+    roots = component_roots(spark.createDataFrame(links, "a long, b long"), 1000)
     assert_same_rows(roots, smallest_reachable(set().union(*links), links).items())
 
 
