@@ -1,17 +1,18 @@
 """Removing passages that an earlier document already holds, by Rabin-Karp hashes of word windows.
 
-Every window has two independent 64-bit rolling hashes. One chooses its shuffle partition and the
-other identifies it there. Two different windows are confused only if they agree in both, which for
-a partition of ten million windows happens to about one window in a trillion, at any corpus size.
+Every window has two independent 64-bit rolling hashes. One chooses its bucket and the other
+identifies it there. Two different windows are confused only if they agree in both. Buckets keep
+their size as the corpus grows, so that happens to about one window in ten trillion at any size.
 """
 
 from collections.abc import Iterator
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.llm.batches import evaluated_once, text_chunks, valid_text
@@ -19,6 +20,7 @@ from matchledger.llm.frames import attach, settle, with_fields
 from matchledger.llm.words import BY_WHITE_SPACE, Words, as_bytes, merge_windows, split_words
 
 WINDOW_WORDS = 13
+TEXT_BYTES_PER_BUCKET = 1 << 23
 
 _BASE = 0x9E3779B97F4A7C15
 _PACKED_WINDOWS = "bucket int, repeated boolean, doc_id array<long>, hash array<long>"
@@ -43,8 +45,6 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     A null text becomes empty. Repeats within one document stay, as do those between rows that share
     an id. A row without an id neither loses words nor takes any from another.
     """
-    repeats = repeated_windows(docs, window_words).groupBy("doc_id").agg(F.collect_list("hash"))
-    marked, hashes = attach(docs, F.col("doc_id"), settle(repeats.toDF("doc_id", "hashes")))
 
     def cleaned(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, repeated in batches:
@@ -52,33 +52,37 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
                 results = _clean(as_bytes(texts[rows]), repeated[rows], window_words)
                 yield pa.array(results, _CLEANED)
 
-    return with_fields(marked, evaluated_once(cleaned, _CLEANED)(valid_text(), hashes)).drop(hashes)
+    clean = evaluated_once(cleaned, _CLEANED)
+    marked, hashes = attach(docs, F.col("doc_id"), settle(repeated_windows(docs, window_words)))
+    return with_fields(marked, clean(valid_text(), hashes)).drop(hashes)
 
 
 def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """The ``doc_id`` and ``hash`` of each window that also starts in a document with a smaller id.
+    """The ``hashes`` of the windows of each ``doc_id`` that a document with a smaller id also has.
 
-    Windows cross the shuffle packed into arrays, at about nine bytes each. Of the windows in a
-    chunk of texts that share a hash, only the first goes to that hash's partition. The others are
-    known to be repeats and are spread by document, so no common passage overloads a task.
+    Windows cross the shuffle packed into arrays, at about nine bytes each, and are counted bucket
+    by bucket. Of the equal windows in a chunk of texts only the first goes to their bucket. The
+    others are known to be repeats and are spread by document, so no common passage fills a bucket.
     """
-    n_buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_bytes = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = n_tasks * (n_bytes // (n_tasks * TEXT_BYTES_PER_BUCKET) + 1)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_chunks(batch["text"]):
                 yield _pack_windows(batch[rows].sort_by("doc_id"), window_words, n_buckets)
 
-    same_words = Window.partitionBy("hash", "bucket")
     return (
         docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
         .where("doc_id IS NOT NULL")
         .mapInArrow(packed, _PACKED_WINDOWS)
-        .repartitionById(n_buckets, "bucket")
-        .select("bucket", "repeated", F.inline(F.arrays_zip("doc_id", "hash")))
-        .withColumn("n_earlier", F.rank().over(same_words.orderBy("doc_id")) - 1)
-        .where("repeated OR n_earlier > 0")
-        .select("doc_id", "hash")
+        .withColumn("task", F.col("bucket") % n_tasks)
+        .repartitionById(n_tasks, "task")
+        .groupBy("bucket", "task")
+        .applyInArrow(_count_bucket, "doc_id long, hashes array<long>")
+        .groupBy("doc_id")
+        .agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
     )
 
 
@@ -116,8 +120,7 @@ def _pack_windows(docs: pa.RecordBatch, width: int, n_buckets: int) -> pa.Record
     sent = np.delete(np.arange(len(starts)), later[doc_ids[later] == doc_ids[earlier]])
 
     sent = sent[np.argsort(slots[sent].astype(np.min_scalar_type(2 * n_buckets)), kind="stable")]
-    used, sizes = np.unique(slots[sent], return_counts=True)
-    offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    used, offsets = _runs(slots[sent])
     return pa.record_batch(
         {
             "bucket": (used // 2).astype(np.int32),
@@ -128,21 +131,41 @@ def _pack_windows(docs: pa.RecordBatch, width: int, n_buckets: int) -> pa.Record
     )
 
 
+def _count_bucket(bucket: pa.Table) -> pa.Table:
+    """The windows of one bucket that are not in the first document to have them, by document."""
+    doc_ids, hashes = (pc.list_flatten(bucket[name]).to_numpy() for name in ("doc_id", "hash"))
+    repeated = np.repeat(bucket["repeated"].to_numpy(), pc.list_value_length(bucket["hash"]))
+    order = np.argsort(hashes)
+    _, offsets = _runs(hashes[order])
+    counts, holders = np.diff(offsets), doc_ids[order]
+    first_holders = np.repeat(np.minimum.reduceat(holders, offsets[:-1]), counts)
+    repeated[order[holders > first_holders]] = True
+
+    repeats = np.flatnonzero(repeated)[np.argsort(doc_ids[repeated])]
+    docs, offsets = _runs(doc_ids[repeats])
+    return pa.table({"doc_id": docs, "hashes": pa.ListArray.from_arrays(offsets, hashes[repeats])})
+
+
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of a sorted array, and the offsets between which each one stands."""
+    starts = np.flatnonzero(np.diff(ordered, prepend=ordered[:1] - 1))
+    return ordered[starts], np.append(starts, len(ordered)).astype(np.int32)
+
+
 def _clean(texts: list[bytes], repeated: pa.Array, width: int) -> Iterator[tuple]:
     """The result fields for each text, given the hashes of its ``repeated`` windows or null."""
+    words = split_words(list(compress(texts, repeated.is_valid().tolist())), BY_WHITE_SPACE)
+    starts, hashes, _ = _rolling_hashes(words, width)
+    affected = zip(pairwise(words.bounds), pairwise(np.searchsorted(starts, words.bounds)))
+    origin = 0
     for text, unwanted in zip(texts, repeated):
-        if unwanted.is_valid:
-            yield _cut_windows(text, unwanted.values.to_numpy(), width)
-        else:
+        if not unwanted.is_valid:
             yield text, len(text.split()), 0, []
-
-
-def _cut_windows(text: bytes, unwanted: np.ndarray, width: int) -> tuple:
-    words = split_words([text], BY_WHITE_SPACE)
-    starts, hashes, _ = _rolling_hashes(words, width)
-    covered = pc.is_in(hashes, pa.array(unwanted)).to_numpy(zero_copy_only=False)
-    first, end = merge_windows(starts[covered], width)
-    offsets = np.append(words.starts, len(text))
-    kept = zip([0, *offsets[end]], [*offsets[first], len(text)])
-    rest = b"".join(text[a:b] for a, b in kept)
-    return rest, len(words.ids), (end - first).sum(), list(zip(first.tolist(), end.tolist()))
+            continue
+        own_words, own_windows = (slice(*bounds) for bounds in next(affected))
+        covered = np.flatnonzero(pc.is_in(hashes[own_windows], unwanted.values))
+        first, end = merge_windows(covered, width)
+        offsets = np.append(words.starts[own_words] - origin, len(text))
+        rest = b"".join(text[a:b] for a, b in zip([0, *offsets[end]], [*offsets[first], len(text)]))
+        yield rest, len(offsets) - 1, (end - first).sum(), list(zip(first.tolist(), end.tolist()))
+        origin += len(text) + 1
