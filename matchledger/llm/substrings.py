@@ -80,9 +80,9 @@ def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataF
         .withColumn("task", F.col("bucket") % n_tasks)
         .repartitionById(n_tasks, "task")
         .groupBy("bucket", "task")
-        .applyInArrow(_count_bucket, "doc_id long, hashes array<long>")
+        .applyInArrow(_count_bucket, "doc_id long, hash long")
         .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
+        .agg(F.collect_list("hash").alias("hashes"))
     )
 
 
@@ -132,7 +132,7 @@ def _pack_windows(docs: pa.RecordBatch, width: int, n_buckets: int) -> pa.Record
 
 
 def _count_bucket(bucket: pa.Table) -> pa.Table:
-    """The windows of one bucket that are not in the first document to have them, by document."""
+    """The windows of one bucket that are not in the first document to have them."""
     doc_ids, hashes = (pc.list_flatten(bucket[name]).to_numpy() for name in ("doc_id", "hash"))
     repeated = np.repeat(bucket["repeated"].to_numpy(), pc.list_value_length(bucket["hash"]))
     order = np.argsort(hashes)
@@ -140,10 +140,7 @@ def _count_bucket(bucket: pa.Table) -> pa.Table:
     counts, holders = np.diff(offsets), doc_ids[order]
     first_holders = np.repeat(np.minimum.reduceat(holders, offsets[:-1]), counts)
     repeated[order[holders > first_holders]] = True
-
-    repeats = np.flatnonzero(repeated)[np.argsort(doc_ids[repeated])]
-    docs, offsets = _runs(doc_ids[repeats])
-    return pa.table({"doc_id": docs, "hashes": pa.ListArray.from_arrays(offsets, hashes[repeats])})
+    return pa.table({"doc_id": doc_ids[repeated], "hash": hashes[repeated]})
 
 
 def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
