@@ -1,23 +1,21 @@
 """Exact token counts that tokenise each distinct pre-token of the corpus once."""
 
 import json
-import unicodedata
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from matchledger.llm.batches import group_values, map_texts, text_chunks, valid_text
-from matchledger.llm.bpe import SEGMENT_CHARS, SPLIT_PATTERN, safe_segments, ship_vocabulary
+from matchledger.llm.bpe import ship_vocabulary
 from matchledger.llm.frames import lowest_within, settle
+from matchledger.llm.pretokens import Splitter
 from matchledger.llm.words import as_bytes
 from matchledger.operators.skew import lookup
 
@@ -96,46 +94,19 @@ def _load_tokenizer(definition: Broadcast) -> Tokenizer:
     return tokenizer
 
 
-def _pretoken_counter(tokenizer: Tokenizer) -> Callable[[Iterable[str]], Counter]:
-    """A function that counts the pre-tokens of texts exactly as ``tokenizer`` would cut them."""
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    added_pattern = regex.compile(r"(\L<added>)", added=added) if added else regex.compile("((?!))")
-    pattern = regex.compile(SPLIT_PATTERN)
-
-    def split(segment: str) -> list[str]:
-        # The two matchers follow different Unicode versions, and disagree on the newest characters.
-        if segment.isascii() or "Cn" not in map(unicodedata.category, set(segment)):
-            return pattern.findall(segment, concurrent=False)
-        return [segment[a:b] for _, (a, b) in tokenizer.pre_tokenizer.pre_tokenize_str(segment)]
-
-    def count(texts: Iterable[str]) -> Counter:
-        counts = Counter()
-        for parts in map(added_pattern.split, texts):
-            counts.update(parts[1::2])
-            for part in parts[::2]:
-                for segment in safe_segments(part, SEGMENT_CHARS):
-                    counts.update(split(segment))
-        return counts
-
-    return count
-
-
 def _pretoken_frequencies(docs: DataFrame, definition: Broadcast) -> DataFrame:
     """A row for each distinct pre-token of each input row, and a header row without one."""
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
-        count = _pretoken_counter(_load_tokenizer(definition))
+        splitter = Splitter(_load_tokenizer(definition))
 
         def frequencies(texts: pa.Array) -> pa.Array:
-            pretokens, counts, lengths = [], [], []
-            for found in (count([text]) for text in texts.to_pylist()):
-                pretokens += [None, *found]
-                counts += [0, *found.values()]
-                lengths.append(1 + len(found))
-            entries = pa.StructArray.from_arrays(
-                [pa.array(pretokens, pa.string()), pa.array(counts, pa.int64())], type=_FREQUENCY
-            )
-            return group_values(np.repeat(np.arange(len(texts)), lengths), len(texts), entries)
+            found = splitter.split(texts)
+            cells, counts = np.unique(found.owners << 32 | found.ids, return_counts=True)
+            ids = cells & 0xFFFFFFFF
+            fields = [found.vocabulary.take(ids), counts * (ids > 0)]
+            entries = pa.StructArray.from_arrays(fields, type=_FREQUENCY)
+            return group_values(cells >> 32, len(texts), entries)
 
         return frequencies
 
@@ -151,11 +122,11 @@ def _piece_counts(docs: DataFrame, definition: Broadcast) -> DataFrame:
     """Each distinct ``pretoken`` with its number of ``pieces``, and its ``uses`` in the corpus."""
 
     def uses_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = _pretoken_counter(_load_tokenizer(definition))
+        splitter = Splitter(_load_tokenizer(definition))
         for (texts,) in (batch.columns for batch in batches):
-            for found in (count(texts[rows].to_pylist()) for rows in text_chunks(texts)):
-                columns = [pa.array(list(found), pa.string()), pa.array(found.values(), pa.int64())]
-                yield pa.record_batch(columns, ["text", "uses"])
+            for found in (splitter.split(texts[rows]) for rows in text_chunks(texts)):
+                uses = np.bincount(found.ids)
+                yield pa.record_batch({"text": found.vocabulary[1:], "uses": uses[1:]})
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
         encode = partial(_load_tokenizer(definition).encode, add_special_tokens=False)

@@ -1,19 +1,21 @@
 """Encoding, decoding and counting agree with the tokenizer libraries on whole texts."""
 
 import base64
+import itertools
 import random
-from collections import Counter
 
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from matchledger.llm import bpe
+from matchledger.llm.pretokens import Splitter
 from matchledger.llm.queries import RANK_FILE, TOKENIZER_FILE, vocabulary_file
-from matchledger.llm.token_counts import _pretoken_counter, count_tokens
+from matchledger.llm.token_counts import count_tokens
 from tests.llm.corpus import (
     AWKWARD_TEXTS,
     assert_extras_intact,
@@ -77,13 +79,30 @@ def test_encoding_passes_other_columns_through(spark, ranks):
     assert_extras_intact(bpe.decode(bpe.encode(docs, ranks), ranks), ["token_ids", "decoded"])
 
 
-def test_pretokens_are_cut_as_the_library_cuts_them():
+@pytest.fixture(scope="module")
+def assert_cut_alike():
     library = Tokenizer.from_file(str(vocabulary_file(TOKENIZER_FILE)))
-    count = _pretoken_counter(library)
-    for point in [*range(0x3400), *range(0x3400, 0xD800, 7), *range(0xE000, 0x34000, 7)]:
-        text = "a{0}1{0}!{0} {0}{0}'ll_ \n".format(chr(point))
-        cut = library.pre_tokenizer.pre_tokenize_str(text)
-        assert count([text]) == Counter(text[a:b] for _, (a, b) in cut)
+    splitter, cut = Splitter(library), library.pre_tokenizer.pre_tokenize_str
+
+    def compare(texts):
+        found = splitter.split(pa.array(texts))
+        pretokens = found.vocabulary.take(found.ids).to_pylist()
+        for text, first, end in zip(texts, found.bounds[:-1], found.bounds[1:], strict=True):
+            assert pretokens[first:end] == [None, *(text[a:b] for _, (a, b) in cut(text))]
+
+    return compare
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text("''  \nstrevml1!\u00a0\u3000é٣\U0001f9a6", max_size=12), min_size=1))
+def test_pretokens_are_cut_as_the_library_cuts_them(assert_cut_alike, texts):
+    assert_cut_alike(texts)
+
+
+def test_every_short_text_and_kind_of_character_is_cut_alike(assert_cut_alike):
+    points = [*range(0x3400), *range(0x3400, 0xD800, 23), *range(0xE000, 0x34000, 23)]
+    assert_cut_alike(["a{0}1{0}!{0} {0}{0}'ll_ \n".format(chr(point)) for point in points])
+    assert_cut_alike(list(map("".join, itertools.product("' \u3000sl1!", repeat=5))))
 
 
 @pytest.mark.parametrize("common_pretokens", [0, 30, 100_000])
