@@ -45,15 +45,23 @@ def configure(spark):
 
 
 @pytest.fixture(scope="session")
-def sample():
+def samples():
+    """The folder of sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(samples):
     """Twenty competitions with the usual faults."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_sample():
+def large_sample(samples):
     """Enough competitions to grade a model on held-out rows."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return str(samples / "sf0.1")
 
 
 @pytest.fixture(scope="session")
