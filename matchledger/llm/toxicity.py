@@ -20,7 +20,6 @@ from matchledger.llm.batches import group_values, map_texts
 from matchledger.llm.fitting import sample_keys, sample_texts, sigmoid
 from matchledger.llm.frames import settle, with_fields
 from matchledger.llm.words import BY_PUNCTUATION, as_bytes, split_words, text_starts
-from matchledger.operators.skew import spread
 
 THRESHOLD = 0.7
 SENTENCE_THRESHOLD = 0.5
@@ -73,7 +72,7 @@ def fit_toxicity_model(
     chosen = sample_keys(known, "doc_id", sample_rows).groupBy("doc_id").agg(F.max("toxic"))
     bounded = F.broadcast(chosen.toDF("doc_id", "toxic"))
     labelled = docs.select("doc_id", "text").join(bounded, "doc_id")
-    distinct = settle(spread(labelled, ["text"]).groupBy("text").agg(F.max("toxic").alias("toxic")))
+    distinct = settle(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
     examples = sample_texts(distinct, sample_rows, sample_bytes)
 
     evidence = _select_cues(examples, max_cues)
