@@ -10,10 +10,11 @@ tokenizer itself, so its version of Unicode decides.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from matchledger.llm.words import Words, as_bytes, text_starts
 
@@ -24,14 +25,13 @@ _HEADER = 0xFF
 
 
 class Splitter:
-    """The pre-tokeniser of one byte-level ``tokenizer``."""
+    """The pre-tokeniser of a byte-level tokenizer that keeps its ``added_tokens`` whole."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._cut = tokenizer.pre_tokenizer.pre_tokenize_str
+    def __init__(self, added_tokens: Iterable[str]):
+        self._cut = ByteLevel(add_prefix_space=False).pre_tokenize_str
         self._kinds = np.full(0x110000, _UNKNOWN, np.uint8)
         self._ascii_kinds = bytes([*map(self._kind, range(128)), *[_BARRIER] * 128])
-        added = (token.content.encode() for token in tokenizer.get_added_tokens_decoder().values())
-        longest_first = map(re.escape, sorted(added, key=len, reverse=True))
+        longest_first = map(re.escape, sorted(map(str.encode, added_tokens), key=len, reverse=True))
         self._added = re.compile(b"|".join(longest_first) or b"(?!)")
 
     def split(self, texts: pa.Array) -> Words:

@@ -22,6 +22,8 @@ from matchledger.operators.skew import lookup
 COMMON_PRETOKENS = 400_000
 _COMMON_BYTES = 16 << 20
 _FREQUENCY = pa.struct({"pretoken": pa.string(), "frequency": pa.int64()})
+# A text's frequencies take several times its own size.
+_FREQUENCY_CHUNK_BYTES = 1 << 19
 
 
 def count_tokens(
@@ -40,9 +42,9 @@ def count_tokens(
     null or rows are repeated.
     """
     definition = ship_vocabulary(docs.sparkSession, tokenizer_file)
-    _require_byte_level(json.loads(definition.value))
-    frequencies = _pretoken_frequencies(docs, definition)
-    vocabulary = settle(_piece_counts(docs, definition))
+    added_tokens = _added_tokens(json.loads(definition.value))
+    frequencies = _pretoken_frequencies(docs, added_tokens)
+    vocabulary = settle(_piece_counts(docs, added_tokens, definition))
     rarity, size = 1 / F.col("uses"), F.octet_length("pretoken")
     is_common = lowest_within(vocabulary, rarity, size, common_pretokens, _COMMON_BYTES)
     common = vocabulary.where(is_common(rarity)).drop("uses")
@@ -75,7 +77,8 @@ def count_tokens(
     )
 
 
-def _require_byte_level(definition: dict) -> None:
+def _added_tokens(definition: dict) -> list[str]:
+    """The strings that a plain byte-level tokenizer keeps whole. Any other kind is refused."""
     splitter = definition.get("pre_tokenizer") or {}
     if (
         definition.get("normalizer")
@@ -85,6 +88,7 @@ def _require_byte_level(definition: dict) -> None:
         or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in definition["added_tokens"])
     ):
         raise ValueError("need a byte-level tokenizer that splits the text without changing it")
+    return [token["content"] for token in definition["added_tokens"]]
 
 
 def _load_tokenizer(definition: Broadcast) -> Tokenizer:
@@ -94,11 +98,11 @@ def _load_tokenizer(definition: Broadcast) -> Tokenizer:
     return tokenizer
 
 
-def _pretoken_frequencies(docs: DataFrame, definition: Broadcast) -> DataFrame:
+def _pretoken_frequencies(docs: DataFrame, added_tokens: list[str]) -> DataFrame:
     """A row for each distinct pre-token of each input row, and a header row without one."""
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
-        splitter = Splitter(_load_tokenizer(definition))
+        splitter = Splitter(added_tokens)
 
         def frequencies(texts: pa.Array) -> pa.Array:
             found = splitter.split(texts)
@@ -114,15 +118,15 @@ def _pretoken_frequencies(docs: DataFrame, definition: Broadcast) -> DataFrame:
         "doc_id",
         F.xxhash64("text").alias("text_hash"),
         F.octet_length(valid_text()).cast("long").alias("n_bytes"),
-        map_texts(prepare, pa.list_(_FREQUENCY)).alias("frequencies"),
+        map_texts(prepare, pa.list_(_FREQUENCY), _FREQUENCY_CHUNK_BYTES).alias("frequencies"),
     ).select("doc_id", "text_hash", "n_bytes", F.inline("frequencies"))
 
 
-def _piece_counts(docs: DataFrame, definition: Broadcast) -> DataFrame:
+def _piece_counts(docs: DataFrame, added_tokens: list[str], definition: Broadcast) -> DataFrame:
     """Each distinct ``pretoken`` with its number of ``pieces``, and its ``uses`` in the corpus."""
 
     def uses_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = Splitter(_load_tokenizer(definition))
+        splitter = Splitter(added_tokens)
         for (texts,) in (batch.columns for batch in batches):
             for found in (splitter.split(texts[rows]) for rows in text_chunks(texts)):
                 uses = np.bincount(found.ids)

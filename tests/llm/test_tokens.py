@@ -82,7 +82,7 @@ def test_encoding_passes_other_columns_through(spark, ranks):
 @pytest.fixture(scope="module")
 def assert_cut_alike():
     library = Tokenizer.from_file(str(vocabulary_file(TOKENIZER_FILE)))
-    splitter, cut = Splitter(library), library.pre_tokenizer.pre_tokenize_str
+    splitter, cut = Splitter([]), library.pre_tokenizer.pre_tokenize_str
 
     def compare(texts):
         found = splitter.split(pa.array(texts))
