@@ -75,8 +75,10 @@ def drop_near_duplicates(
     """One row of each group of ``near_duplicate_groups``: one with the smallest ``doc_id``."""
     grouped = _with_leaders(docs, shingle_words, max_distance, TILE_ROWS)
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
-    leaders = grouped.where("key = leader").select(F.col("key").alias(key))
-    kept = docs.withColumn(key, document_key()).join(leaders, key, "left_semi")
+    leaders = grouped.where("key = leader").select(F.col("key").alias(key)).distinct()
+    # With keys of one type the window reuses the join's partitioning, and texts are shuffled once.
+    own_key = document_key().cast(leaders.schema[key].dataType)
+    kept = docs.withColumn(key, own_key).join(leaders, key)
     numbered = kept.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return numbered.where(F.col(place) == 1).drop(key, place)
 

@@ -101,5 +101,13 @@ def test_one_row_of_each_group_stays(spark):
     assert_extras_intact(kept)
 
 
+def test_dropping_shuffles_the_texts_once(spark, configure, capsys):
+    kept = simhash.drop_near_duplicates(documents(spark, ["a", "b"]))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept.explain()
+    after_the_join, join, _ = capsys.readouterr().out.partition("Join")
+    assert join and "Exchange" not in after_the_join
+
+
 def test_no_documents_give_no_groups(spark):
     assert rows_of(simhash.near_duplicate_groups(documents(spark, []))) == []
