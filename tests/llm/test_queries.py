@@ -1,9 +1,7 @@
 """The ready-made corpus queries and the pipeline, on the sample tables."""
 
 import hashlib
-import os
 import zlib
-from pathlib import Path
 
 import duckdb
 import pytest
@@ -26,8 +24,8 @@ STATED = {
 
 
 @pytest.fixture(scope="module")
-def small_sample():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def small_sample(samples):
+    return str(samples / "sf0.001")
 
 
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
