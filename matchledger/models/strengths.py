@@ -16,6 +16,13 @@ PASSES = 10
 _STRENGTHS = "competition_id bigint, season string, team string, attack double, defence double"
 
 
+def complete_scores(matches: DataFrame) -> DataFrame:
+    """The teams and goals of the matches that have both scores. Negative goals count as none."""
+    goals = [F.greatest(column, F.lit(0)).alias(column) for column in ("home_goals", "away_goals")]
+    scored = matches.dropna(subset="away_goals")
+    return scored.select(*LEAGUE_SEASON, "home_team", "away_team", *goals)
+
+
 def attack_defence_strengths(
     matches: DataFrame, passes: int = PASSES, max_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:
@@ -28,10 +35,7 @@ def attack_defence_strengths(
     A league season of at most ``max_rows`` matches is fitted within one task, after one shuffle.
     A larger one is fitted by joins.
     """
-    goals = [F.greatest(column, F.lit(0)).alias(column) for column in ("home_goals", "away_goals")]
-    scored = matches.dropna(subset="away_goals")
-    scores = scored.select(*LEAGUE_SEASON, "home_team", "away_team", *goals)
-    ordinary, oversized = split_by_size(scores, LEAGUE_SEASON, max_rows)
+    ordinary, oversized = split_by_size(complete_scores(matches), LEAGUE_SEASON, max_rows)
 
     def fit(season: pa.Table) -> pa.Table:
         return _fit_in_task(season, passes)
@@ -42,6 +46,8 @@ def attack_defence_strengths(
 
 def _fit_in_task(season: pa.Table, passes: int) -> pa.Table:
     """Fit one league season. Arrays list all home sides, then the away sides in the same order."""
+    # A fixed order makes the sums repeatable to the last bit.
+    season = season.sort_by([("home_team", "ascending"), ("away_team", "ascending")])
     count = season.num_rows
     sides = pa.concat_arrays(season["home_team"].chunks + season["away_team"].chunks)
     names = sides.dictionary_encode()

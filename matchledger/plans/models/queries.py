@@ -16,6 +16,7 @@ from matchledger.models import (
     styles,
     win_odds,
 )
+from matchledger.models import season_odds as odds
 from matchledger.operators import current
 from matchledger.plans.current_rows import (
     read_matches,
@@ -54,6 +55,15 @@ def attack_defence_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return strengths.attack_defence_strengths(read_matches(spark, data_dir))
 
 
+def season_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's expected final points and its chances of the title, the top four and last place.
+
+    The fixtures still open are played ten thousand times with the teams' present strengths. A
+    finished season has nothing left to chance but its ties.
+    """
+    return odds.season_odds(read_matches(spark, data_dir))
+
+
 def win_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """All clubs scored by whom they beat.
 
