@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.llm.batches import group_values, map_texts, text_chunks, valid_text
-from matchledger.llm.frames import unused_name
+from matchledger.llm.frames import attach, document_key, unused_name
 from matchledger.llm.suffix_array import SuffixArray
 from matchledger.llm.words import BY_PUNCTUATION, Words, as_bytes, merge_windows, split_words
 from matchledger.session import checkpoint_as_table
@@ -29,6 +29,9 @@ WINDOW_WORDS = 10
 SHARD_BYTES = 1 << 22
 BLOCK_BYTES = 1 << 22
 
+_LOTS_PER_BLOCK = 16
+_ITEM_OVERHEAD = 8
+
 
 class _Items(NamedTuple):
     ids: pa.Array
@@ -48,20 +51,21 @@ def mark_contamination(
     and ``item_id``. ``n_hit`` of the ``n_words`` words are covered, ``item_ids`` are the distinct
     items, and a document with any match is ``contaminated``.
 
-    The benchmark is broadcast in blocks of ``block_bytes`` at most (or one longer item), with one
-    pass over the corpus for each block.
+    The benchmark is broadcast in the blocks of ``split_benchmark``, with one pass over the corpus
+    for each block. Only matches are stored between passes, never texts.
 
     Texts without words match nothing, and neither does an empty benchmark. Repeated documents are
     each marked and repeated items count once. An item without an id matches but is not listed in
     ``item_ids``.
     """
     found, matches = unused_name(docs, "found"), unused_name(docs, "all_matches")
-    marked = docs
-    for number, block in enumerate(_benchmark_blocks(benchmark, block_bytes)):
-        earlier = [matches] if number else []
-        marked = checkpoint_as_table(marked.drop(found)) if number else marked
-        marked = marked.withColumn(found, _matches_with(block, window_words))
-        marked = marked.withColumn(matches, F.sort_array(F.concat(*earlier, f"{found}.matches")))
+    first, *others = split_benchmark(benchmark, block_bytes)
+    marked, stored = docs, []
+    if others:
+        marked, *stored = attach(docs, document_key(), _stored_matches(docs, others, window_words))
+    marked = marked.withColumn(found, _matches_with(_ship(first), window_words))
+    from_all_blocks = F.flatten(F.array_compact(F.array(f"{found}.matches", *stored)))
+    marked = marked.withColumn(matches, F.sort_array(from_all_blocks))
     results = {
         "n_words": F.col(found)["n_words"],
         "n_hit": _covered_words(F.col(matches)),
@@ -69,7 +73,7 @@ def mark_contamination(
         "matches": F.col(matches),
         "contaminated": F.size(matches) > 0,
     }
-    return marked.withColumns(results).drop(found, matches)
+    return marked.withColumns(results).drop(found, matches, *stored)
 
 
 def drop_contaminated(
@@ -102,11 +106,41 @@ def longest_matches(
 
         return texts.mapInArrow(by_shard, schema)
 
-    found = reduce(DataFrame.union, map(search, _benchmark_blocks(benchmark, block_bytes)))
+    blocks = map(_ship, split_benchmark(benchmark, block_bytes))
+    found = reduce(DataFrame.union, map(search, blocks))
     suffix, best = ["item_id", "item_start"], F.max(F.struct("length", "doc_id", "doc_start"))
     return found.groupBy(suffix).agg(best.alias("best")).select(*suffix, "best.*")
 
 
+def split_benchmark(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> list[DataFrame]:
+    """The distinct items, in blocks of ``block_bytes`` at most or of one longer item.
+
+    Every block costs a pass over the corpus, so blocks are filled well. Short items are hashed into
+    small lots, a long item is a lot of its own, and only the sizes of the lots are collected to
+    pack them. An empty benchmark gives one empty block.
+    """
+    items = benchmark.select("item_id", valid_text().alias("text")).distinct()
+    size, draw = F.octet_length("text") + _ITEM_OVERHEAD, F.xxhash64("item_id", "text")
+    n_lots = _LOTS_PER_BLOCK * (items.select(F.sum(size)).first()[0] or 0) // block_bytes + 1
+    if n_lots <= _LOTS_PER_BLOCK:
+        return [items]
+    while True:
+        lot = F.when(size > block_bytes / _LOTS_PER_BLOCK, draw).otherwise(F.pmod(draw, n_lots))
+        lots = sorted(items.groupBy(lot).agg(F.sum(size), F.count("*")).collect())
+        if all(n_bytes <= block_bytes or n_items == 1 for _, n_bytes, n_items in lots):
+            break
+        n_lots *= 2
+
+    blocks, room = [], 0
+    for number, n_bytes, _ in lots:
+        if n_bytes > room:
+            blocks.append([])
+            room = block_bytes
+        blocks[-1].append(number)
+        room -= n_bytes
+    return [items.where(lot.isin(numbers)) for numbers in blocks]
+
+
 class _Shard:
     """Some documents' suffix array, with the longest match in it of every suffix of ``items``."""
 
@@ -173,18 +207,23 @@ def _split(texts: pa.Array) -> Words:
     return split_words(as_bytes(texts), BY_PUNCTUATION)
 
 
-def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
-    """The distinct items in broadcasts whose size was checked before they were collected."""
-    items = benchmark.select("item_id", valid_text().alias("text")).distinct()
-    draw, n_blocks = F.xxhash64("item_id", "text"), 1
-    too_large = (F.sum(F.octet_length("text") + 8) > block_bytes) & (F.count("*") > 1)
-    while items.groupBy(F.pmod(draw, n_blocks)).agg(too_large.alias("over")).where("over").count():
-        n_blocks *= 2
-    for number in range(n_blocks):
-        block = items.where(F.pmod(draw, n_blocks) == number).toArrow()
-        ids, texts = (column.combine_chunks() for column in block.columns)
-        if len(ids) or not number:
-            yield benchmark.sparkSession.sparkContext.broadcast(_Items(ids, _split(texts)))
+def _ship(block: DataFrame) -> Broadcast:
+    """Send a block of ``split_benchmark``, whose size has been checked, to the executors."""
+    ids, texts = (column.combine_chunks() for column in block.toArrow().columns)
+    return block.sparkSession.sparkContext.broadcast(_Items(ids, _split(texts)))
+
+
+def _stored_matches(docs: DataFrame, blocks: list[DataFrame], window_words: int) -> DataFrame:
+    """The key and the matches of each document that has any with these ``blocks``."""
+
+    def search(block: DataFrame) -> DataFrame:
+        shipped = _ship(block)
+        found = docs.select(document_key(), _matches_with(shipped, window_words)).toDF("key", "own")
+        stored = checkpoint_as_table(found.selectExpr("key", "explode(own.matches) AS run"))
+        shipped.unpersist()
+        return stored
+
+    return reduce(DataFrame.union, map(search, blocks)).groupBy("key").agg(F.collect_set("run"))
 
 
 def _matches_with(block: Broadcast, window_words: int) -> Column:

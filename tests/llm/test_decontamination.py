@@ -9,7 +9,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from matchledger.llm.decontamination import drop_contaminated, longest_matches, mark_contamination
+from matchledger.llm.decontamination import (
+    drop_contaminated,
+    longest_matches,
+    mark_contamination,
+    split_benchmark,
+)
 from matchledger.llm.suffix_array import SuffixArray
 from tests.llm.corpus import (
     AWKWARD_TEXTS,
@@ -95,6 +100,23 @@ def test_the_longest_match_of_each_suffix_is_found_across_shards(spark):
     assert_same_rows(found, [(7, *row) for row in expected])
 
 
+def test_a_very_long_item_costs_few_more_passes(spark):
+    rng = random.Random(9)
+    items = list(enumerate([prose(rng, 9000), *(prose(rng, 12) for _ in range(500))]))
+    blocks = [rows_of(block) for block in split_benchmark(benchmark(spark, items * 2), 16_000)]
+    assert_same_rows(sum(blocks, []), items)
+    assert all(len(block) == 1 or sum(len(text) for _, text in block) <= 16_000 for block in blocks)
+    assert len(blocks) <= 5
+
+
+def test_odd_rows_are_marked_alike_by_one_block_and_by_several(spark):
+    tests = benchmark(spark, [(1, "a b c"), (2, "c d"), (None, "x y")])
+    texts, ids = ["a b c d", "a b c d", "x y", "c d x y", None, "q"], [1, 1, 1, None, 2, 3]
+    docs = with_clashing_columns(documents(spark, texts, ids))
+    in_blocks = mark_contamination(docs, tests, block_bytes=16)
+    assert_same_rows(in_blocks, mark_contamination(docs, tests))
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, ["a", None]), benchmark(spark, [])).count() == 2
     assert rows_of(mark_contamination(documents(spark, []), benchmark(spark, [(1, "a")]))) == []
