@@ -16,7 +16,7 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.llm.batches import map_texts
@@ -72,15 +72,21 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row of each group of ``near_duplicate_groups``: one with the smallest ``doc_id``."""
+    """One row of each group of ``near_duplicate_groups``: one with the smallest ``doc_id``.
+
+    Texts pass through one join, which Spark can split. Where several rows share the kept id and
+    text, each task reduces its own to one before they meet, however often that row is repeated.
+    """
     grouped = _with_leaders(docs, shingle_words, max_distance, TILE_ROWS)
-    key, place = unused_name(docs, "key"), unused_name(docs, "place")
-    leaders = grouped.where("key = leader").select(F.col("key").alias(key)).distinct()
-    # With keys of one type the window reuses the join's partitioning, and texts are shuffled once.
-    own_key = document_key().cast(leaders.schema[key].dataType)
-    kept = docs.withColumn(key, own_key).join(leaders, key)
-    numbered = kept.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(place) == 1).drop(key, place)
+    key = unused_name(docs, "key")
+    leaders = checkpoint_as_table(
+        grouped.where("key = leader").groupBy(F.col("key").alias(key)).count()
+    )
+    keyed, repeated = docs.withColumn(key, document_key()), leaders.where("count > 1")
+    kept = lookup(keyed, leaders.where("count = 1"), [key], "left_semi")
+    if not repeated.isEmpty():
+        kept = kept.union(lookup(keyed, repeated, [key], "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def fingerprint_links(

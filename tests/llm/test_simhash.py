@@ -109,5 +109,14 @@ def test_dropping_shuffles_the_texts_once(spark, configure, capsys):
     assert join and "Exchange" not in after_the_join
 
 
+def test_a_much_repeated_row_collapses_before_it_meets_in_one_task(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = simhash.drop_near_duplicates(documents(spark, ["a"] * 900 + ["b"], [1] * 900 + [2]))
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "partial_first" in plan and "Window" not in plan
+    assert_same_rows(kept, [(1, "a"), (2, "b")])
+
+
 def test_no_documents_give_no_groups(spark):
     assert rows_of(simhash.near_duplicate_groups(documents(spark, []))) == []
