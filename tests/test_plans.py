@@ -57,6 +57,12 @@ def test_pages_are_filtered_in_the_scan_and_parsed_once(spark, awkward, plan_of)
     assert plan.count("MapInArrow") == 1
 
 
+def test_superseded_pages_are_not_parsed_for_coverage(spark, awkward, plan_of):
+    plan = plan_of(QUERIES["page_table_coverage"](spark, awkward))
+    _, _, before_parsing = plan.partition("MapInArrow")
+    assert "LeftSemi" in before_parsing
+
+
 def test_a_batch_opens_only_the_files_of_its_league_seasons(spark, tmp_path, plan_of):
     rows = frame(spark, "raw_matches", [match("A", "1-0", "B", season=s) for s in ("2022", "2023")])
     table = Table(spark, str(tmp_path), RAW_MATCHES)
