@@ -5,6 +5,7 @@ import random
 import unicodedata
 from collections import defaultdict
 
+import duckdb
 import pytest
 
 from matchledger.operators.spelling import close_spellings
@@ -185,3 +186,29 @@ def test_careers_are_followed_equally_well_in_a_larger_archive(spark, tmp_path):
         first_region = {pair for pair in found if pair[0][0] < 5}
         assert first_region == (found_before or first_region)
         found_before = first_region
+
+
+def test_people_agree_with_the_birth_dates_that_the_model_never_sees(spark, large_sample):
+    graded_pairs = f"""
+        WITH listed AS (
+            SELECT competition_id, season, team, player_name, position,
+                   max_by((birth_date, birthplace), id) AS born
+            FROM '{large_sample}/player_registrations.parquet'
+            WHERE birth_date IS NOT NULL AND birthplace IS NOT NULL
+            GROUP BY ALL HAVING count(DISTINCT birthplace) = 1
+        ),
+        known AS MATERIALIZED (
+            SELECT *, row_number() OVER () AS n FROM resolved NATURAL JOIN listed
+        ),
+        pairs AS (
+            SELECT a.team != b.team AS moved, a.person_id = b.person_id AS linked,
+                   a.born = b.born AS same
+            FROM known a JOIN known b ON a.player_name = b.player_name AND a.n < b.n
+        )
+        SELECT avg(same::INTEGER) FILTER (linked), avg(linked::INTEGER) FILTER (same)
+        FROM pairs GROUP BY moved ORDER BY moved"""
+    with duckdb.connect() as connection:
+        connection.register("resolved", resolve_player_identities(spark, large_sample).toArrow())
+        within_a_club, (precision, recall) = connection.execute(graded_pairs).fetchall()
+    assert min(within_a_club) > 0.98
+    assert precision > 0.85 and recall > 0.95
