@@ -14,7 +14,7 @@ from matchledger.functions.football import DRAW, HOME_WIN
 from matchledger.operators.ordering import in_blocks
 from matchledger.operators.skew import MAX_GROUP_ROWS, lookup, split_by_size
 from matchledger.operators.teams import MATCH_ORDER
-from matchledger.session import checkpoint_as_table, scratch_dir
+from matchledger.session import checkpoint, checkpoint_as_table, scratch_dir
 
 START_RATING = 1500.0
 HOME_ADVANTAGE = 60
@@ -36,7 +36,7 @@ def elo_ratings(matches: DataFrame, max_rows: int = MAX_GROUP_ROWS) -> DataFrame
     result = F.col("result")
     score = F.when(result == HOME_WIN, 1.0).when(result == DRAW, 0.5).otherwise(0.0).alias("score")
     games = matches.select("competition_id", *MATCH_ORDER, "home_team", "away_team", score)
-    ordinary, oversized = split_by_size(games, ["competition_id"], max_rows)
+    ordinary, oversized = split_by_size(checkpoint(games), ["competition_id"], max_rows)
     fresh = F.lit(START_RATING)
     ratings = _play(ordinary.withColumns({"home_start": fresh, "away_start": fresh}))
     return ratings if oversized is None else ratings.union(_play_in_blocks(oversized, max_rows))

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchledger.models.strengths import attack_defence_strengths, complete_scores
+from matchledger.models.strengths import complete_scores, fit_strengths
 from matchledger.operators.skew import lookup, spread
 from matchledger.schemas import LEAGUE_SEASON, TEAM_SEASON
 from matchledger.session import checkpoint
@@ -68,7 +68,7 @@ def _teams_so_far(scores: DataFrame) -> DataFrame:
         F.expr("sum(if(is_home, scored, 0)) AS home_goals"),
         F.expr("sum(if(is_home, conceded, 0)) AS away_goals"),
     )
-    return records.join(attack_defence_strengths(scores), list(TEAM_SEASON))
+    return records.join(fit_strengths(scores), list(TEAM_SEASON))
 
 
 def _leagues(teams: DataFrame, runs: int, games_per_batch: int) -> DataFrame:

@@ -31,11 +31,19 @@ def attack_defence_strengths(
     A side is expected to score the league's mean home or away goals, times its attack, times the
     opponent's defence. Each pass sets all attacks, then all defences, to (1 + goals) over (1 + the
     goals that a team of strength 1 would have in the same matches).
+    """
+    return fit_strengths(checkpoint(complete_scores(matches)), passes, max_rows)
+
+
+def fit_strengths(
+    scores: DataFrame, passes: int = PASSES, max_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
+    """``attack_defence_strengths`` from stored ``complete_scores``, which are read twice.
 
     A league season of at most ``max_rows`` matches is fitted within one task, after one shuffle.
     A larger one is fitted by joins.
     """
-    ordinary, oversized = split_by_size(complete_scores(matches), LEAGUE_SEASON, max_rows)
+    ordinary, oversized = split_by_size(scores, LEAGUE_SEASON, max_rows)
 
     def fit(season: pa.Table) -> pa.Table:
         return _fit_in_task(season, passes)

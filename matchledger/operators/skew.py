@@ -39,7 +39,8 @@ def split_by_size(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Separate the groups that one task can take from those with more than ``max_rows`` rows.
 
-    This runs one counting job. The second result is None if no group is too large.
+    This runs one counting job, so checkpoint ``rows`` first if they are costly to compute. The
+    second result is None if no group is too large.
     """
     sizes = rows.groupBy(*by).count()
     oversized, found = checkpoint_with_totals(

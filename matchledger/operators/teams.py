@@ -12,6 +12,7 @@ from matchledger.operators.ordering import running_totals, with_previous_values
 from matchledger.operators.sides import attach_match_stats, match_sides
 from matchledger.operators.skew import MAX_GROUP_ROWS
 from matchledger.schemas import TEAM_SEASON
+from matchledger.session import checkpoint
 
 # A team's history runs through all seasons of one competition, in this order.
 HISTORY = ("competition_id", "team")
@@ -33,7 +34,7 @@ def team_form(
         (football.xg_margin() * 100).cast("int").alias("xg_hundredths"),
     )
     match = F.struct("match_date", "letter", "points", "xg_hundredths")
-    history = with_previous_values(sides, HISTORY, MATCH_ORDER, match, length, max_rows)
+    history = with_previous_values(checkpoint(sides), HISTORY, MATCH_ORDER, match, length, max_rows)
 
     def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0), lambda so_far, value: so_far + value)
@@ -57,7 +58,7 @@ def team_streaks(matches: DataFrame, max_rows: int = MAX_GROUP_ROWS) -> DataFram
 
     The matches of a run are those that follow the same number of run-ending results.
     """
-    sides = match_sides(matches).select(*HISTORY, *MATCH_ORDER, "result")
+    sides = checkpoint(match_sides(matches).select(*HISTORY, *MATCH_ORDER, "result"))
     won, lost = F.col("result") == football.WIN, F.col("result") == football.LOSS
     kinds = {"winning": won, "unbeaten": ~lost, "losing": lost}
     endings = {kind: (~continues).cast("int") for kind, continues in kinds.items()}

@@ -28,8 +28,8 @@ def outcome_chances(home_mean, away_mean):
         [math.exp(-mean) * mean**goals / math.factorial(goals) for goals in range(40)]
         for mean in (home_mean, away_mean)
     )
-    joint = np.outer(home, away)
-    return {(3, 0): np.tril(joint, -1).sum(), (1, 1): joint.trace(), (0, 3): np.triu(joint, 1).sum()}
+    both = np.outer(home, away)
+    return {(3, 0): np.tril(both, -1).sum(), (1, 1): both.trace(), (0, 3): np.triu(both, 1).sum()}
 
 
 def exact_odds(points, strengths):
