@@ -2,7 +2,7 @@
 
 Each task cuts its documents into shards, builds a suffix array over each shard's words, and
 binary-searches every suffix of every benchmark item in it. Words are compared themselves, not by
-hash, and the corpus is never shuffled. A word is a run of a-z, 0-9 and characters beyond ASCII,
+hash, and the search needs no shuffle. A word is a run of a-z, 0-9 and characters beyond ASCII,
 after A-Z are lower-cased. Positions count words from 0.
 """
 
