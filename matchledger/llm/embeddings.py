@@ -4,15 +4,20 @@ A unit vector is written as ``scale * codes + error`` with int8 codes. If the er
 have the lengths ``e`` and ``f``, their cosine is within ``e + f + e * f`` of the product of their
 quantised forms, by the Cauchy-Schwarz inequality. Only the pairs that this bound cannot rule out
 are computed in double precision, so the links are exactly those of a brute-force search.
+
+Every tile of vectors must meet every other, but only as codes, at one byte a number. A full vector
+travels just to those pairs of tiles in which the bound leaves it a possible partner.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +27,10 @@ from matchledger.operators.skew import lookup
 from matchledger.session import checkpoint_as_table
 
 THRESHOLD = 0.9
-TILE_VALUES = 1 << 20
+TILE_VALUES = 1 << 22
 
 _MAX_CODE = 127
+_PAIRS_PER_TASK = 32
 _BLOCK_ROWS = 512
 _VALUES_AT_ONCE = 1 << 18
 # More than all the rounding in the few float32 steps that evaluate the bound.
@@ -36,6 +42,18 @@ _USABLE = """
 """
 
 
+class Quantised(NamedTuple):
+    """Unit vectors as int8 ``codes``, with a scale and a margin for each.
+
+    The cosine of two vectors differs from their scaled product of codes by less than their two
+    margins together.
+    """
+
+    codes: np.ndarray
+    scales: np.ndarray
+    margins: np.ndarray
+
+
 def near_duplicate_vectors(
     vectors: DataFrame, threshold: float = THRESHOLD, tile_values: int = TILE_VALUES
 ) -> DataFrame:
@@ -73,51 +91,101 @@ def near_duplicate_vectors(
     )
 
 
-def quantise(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The int8 codes, the scale and the margin of each unit vector.
-
-    The cosine of two vectors differs from their scaled product of codes by less than their two
-    margins together.
-    """
+def quantise(units: np.ndarray) -> Quantised:
+    """Round each unit vector to the int8 codes of its own scale."""
     scales = np.abs(units).max(axis=1) / _MAX_CODE
     codes = np.rint(units / scales[:, None]).astype(np.int8)
     errors = np.linalg.norm(units - codes * scales[:, None], axis=1)
     margins = errors + errors**2 / 2 + _ROUNDING
-    return codes, scales.astype(np.float32), margins.astype(np.float32)
+    return Quantised(codes, scales.astype(np.float32), margins.astype(np.float32))
+
+
+def shortlist(nodes: DataFrame, threshold: float, n_tiles: int) -> DataFrame:
+    """Each ``node`` with its ``tile``, once for every ``pair`` of tiles where it may have a link.
+
+    The ``embedding`` of each node must be finite and not zero. It is quantised once, and only its
+    codes are shuffled.
+    """
+    coded = nodes.select("node", "embedding", F.size("embedding").alias("width")).mapInArrow(
+        _encode, "node long, width int, codes binary, scale float, margin float"
+    )
+    return _map_tile_pairs(
+        with_tile_pairs(coded, "node", F.lit(n_tiles)),
+        n_tiles,
+        lambda tiles, first, second: _screen(tiles, first, second, threshold),
+        "node long, tile long, pair long",
+    )
 
 
 def _compare_all(distinct: DataFrame, threshold: float, tile_values: int) -> DataFrame:
     """For each pair of tiles, each linked ``node`` with its ``n_links`` and its ``root`` there."""
-    spark = distinct.sparkSession
-    n_values = distinct.select(F.sum(F.size("embedding"))).first()[0] or 0
-    for_all_cores = math.isqrt(2 * spark.sparkContext.defaultParallelism) + 1
+    nodes = distinct.select("node", "copies", "embedding", F.size("embedding").alias("width"))
+    n_values = nodes.select(F.sum("width")).first()[0] or 0
+    for_all_cores = math.isqrt(2 * distinct.sparkSession.sparkContext.defaultParallelism) + 1
     n_tiles = max(math.ceil(n_values / tile_values), for_all_cores)
-    n_tasks = max(n_tiles, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sized = distinct.select("node", "copies", "embedding", F.size("embedding").alias("width"))
+    return _map_tile_pairs(
+        lookup(settle(shortlist(nodes, threshold, n_tiles)), nodes, ["node"]),
+        n_tiles,
+        lambda tiles, first, second: _verify(tiles, first, second, threshold),
+        "node long, root long, n_links long",
+    )
+
+
+def _map_tile_pairs(
+    rows: DataFrame,
+    n_tiles: int,
+    compare: Callable[[pa.Table, range, range], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call ``compare`` with the rows of each ``pair`` and ``width``, and the range of each tile.
+
+    Pairs are dealt out in turn, so all tasks get about as many, and none gets more as tiles grow.
+    """
+
+    def compare_pair(tiles: pa.Table) -> pa.Table:
+        tiles = tiles.sort_by([("tile", "ascending"), ("node", "ascending")])
+        tile, pair = tiles["tile"].to_numpy(), divmod(tiles["pair"][0].as_py(), n_tiles)
+        return compare(tiles, *(range(*np.searchsorted(tile, [own, own + 1])) for own in pair))
+
+    n_pairs = math.comb(n_tiles + 1, 2)
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(min(n_pairs, n_partitions), math.ceil(n_pairs / _PAIRS_PER_TASK))
+    low, high = f"(pair DIV {n_tiles})", f"(pair % {n_tiles})"
     return (
-        with_tile_pairs(sized, "node", F.lit(n_tiles))
-        .withColumn("task", (F.col("pair") % n_tasks).cast("int"))
+        rows.withColumn("task", F.expr(f"int(({high} * ({high} + 1) DIV 2 + {low}) % {n_tasks})"))
         .repartitionById(n_tasks, "task")
         .groupBy("pair", "width", "task")
-        .applyInArrow(
-            lambda tiles: _compare_tiles(tiles, n_tiles, threshold),
-            "node long, root long, n_links long",
-        )
+        .applyInArrow(compare_pair, schema)
     )
 
 
-def _compare_tiles(tiles: pa.Table, n_tiles: int, threshold: float) -> pa.Table:
-    tiles = tiles.sort_by([("tile", "ascending"), ("node", "ascending")])
-    tile, nodes, copies = (tiles[name].to_numpy() for name in ("tile", "node", "copies"))
-    values = tiles["embedding"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
-    # Scaling by a power of two changes no cosine, and keeps squares within the range of a double.
-    values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1))[1][:, None], dtype=np.float64)
-    norms = np.sqrt(np.einsum("ij,ij->i", values, values))
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for width in pc.unique(batch["width"]):
+            rows = batch.filter(pc.equal(batch["width"], width))
+            codes, scales, margins = _quantise_rows(*_values_and_norms(rows["embedding"]))
+            packed = pa.array(map(bytes, codes), pa.binary())
+            columns = {"codes": packed, "scale": scales, "margin": margins}
+            yield pa.record_batch({"node": rows["node"], "width": rows["width"], **columns})
+
+
+def _screen(tiles: pa.Table, first: range, second: range, threshold: float) -> pa.Table:
+    """The rows of two coded tiles that the bound leaves a possible partner."""
+    codes = np.frombuffer(b"".join(tiles["codes"].to_numpy()), np.int8).reshape(len(tiles), -1)
+    coded = Quantised(codes, tiles["scale"].to_numpy(), tiles["margin"].to_numpy())
+    listed = np.zeros(len(tiles), bool)
+    for rows, columns, possible in _possible_pairs(coded, first, second, threshold):
+        listed[rows] |= possible.any(axis=1)
+        listed[columns] |= possible.any(axis=0)
+    return tiles.select(["node", "tile", "pair"]).filter(listed)
 
+
+def _verify(tiles: pa.Table, first: range, second: range, threshold: float) -> pa.Table:
+    """The links between two tiles of full vectors, as a count and a root for each linked row."""
+    nodes, copies = tiles["node"].to_numpy(), tiles["copies"].to_numpy()
+    values, norms = _values_and_norms(tiles["embedding"].combine_chunks())
     forest, n_links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
-    pair = divmod(tiles["pair"][0].as_py(), n_tiles)
-    first, second = (range(*np.searchsorted(tile, [number, number + 1])) for number in pair)
-    for one, other in _candidates(values / norms[:, None], first, second, threshold):
+    for one, other in _candidates(_quantise_rows(values, norms), first, second, threshold):
         cosines = np.einsum("ij,ij->i", values[one], values[other]) / (norms[one] * norms[other])
         one, other = one[cosines >= threshold], other[cosines >= threshold]
         np.add.at(n_links, one, copies[other])
@@ -127,14 +195,28 @@ def _compare_tiles(tiles: pa.Table, n_tiles: int, threshold: float) -> pa.Table:
     return found.filter(n_links > 0)
 
 
-def _candidates(
-    units: np.ndarray, first: range, second: range, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of a row in ``first`` and a later one in ``second`` that may be close enough."""
-    (codes, scales, margins), width = quantise(units), units.shape[1]
+def _values_and_norms(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of one width as rows of doubles, and their lengths."""
+    values = embeddings.flatten().to_numpy().reshape(len(embeddings), -1)
+    # Scaling by a power of two changes no cosine, and keeps squares within the range of a double.
+    values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1))[1][:, None], dtype=np.float64)
+    return values, np.sqrt(np.einsum("ij,ij->i", values, values))
+
+
+def _quantise_rows(values: np.ndarray, norms: np.ndarray) -> Quantised:
+    """Quantise a few rows at a time, so that no further copy of all ``values`` is needed."""
+    blocks = (slice(top, top + _BLOCK_ROWS) for top in range(0, len(values), _BLOCK_ROWS))
+    parts = (quantise(values[rows] / norms[rows, None]) for rows in blocks)
+    return Quantised(*map(np.concatenate, zip(*parts)))
+
+
+def _possible_pairs(
+    coded: Quantised, first: range, second: range, threshold: float
+) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """Blocks of rows in ``first`` and later ones in ``second``, with the pairs that may link."""
+    codes, scales, margins = coded
     # NumPy multiplies matrices quickly only as floats. These types hold every integer sum exactly.
-    codes = codes.astype(np.float32 if width * _MAX_CODE**2 < 1 << 24 else np.float64)
-    pairs_at_once = max(1, _VALUES_AT_ONCE // width)
+    codes = codes.astype(np.float32 if codes.shape[1] * _MAX_CODE**2 < 1 << 24 else np.float64)
     for top in first[::_BLOCK_ROWS]:
         rows = slice(top, min(top + _BLOCK_ROWS, first.stop))
         for left in range(max(top, second.start), second.stop, _BLOCK_ROWS):
@@ -143,8 +225,20 @@ def _candidates(
             bounds *= scales[rows, None]
             bounds *= scales[columns]
             bounds += margins[columns]
-            possible = np.flatnonzero(bounds >= threshold - margins[rows, None])
-            one, other = top + possible // bounds.shape[1], left + possible % bounds.shape[1]
-            one, other = one[one < other], other[one < other]
-            for start in range(0, len(one), pairs_at_once):
-                yield one[start : start + pairs_at_once], other[start : start + pairs_at_once]
+            possible = bounds >= threshold - margins[rows, None]
+            if left == top:
+                possible = np.triu(possible, 1)
+            if possible.any():
+                yield rows, columns, possible
+
+
+def _candidates(
+    coded: Quantised, first: range, second: range, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The two rows of each possible pair, for as many pairs at a time as are cheap to hold."""
+    pairs_at_once = max(1, _VALUES_AT_ONCE // coded.codes.shape[1])
+    for rows, columns, possible in _possible_pairs(coded, first, second, threshold):
+        cells = np.flatnonzero(possible)
+        for start in range(0, len(cells), pairs_at_once):
+            one, other = np.divmod(cells[start : start + pairs_at_once], possible.shape[1])
+            yield rows.start + one, columns.start + other

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from matchledger.llm.embeddings import near_duplicate_vectors, quantise
+from matchledger.llm.embeddings import near_duplicate_vectors, quantise, shortlist
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -44,6 +44,15 @@ def test_links_are_those_of_all_pairs(spark, tile_values):
     assert_same_rows(near_duplicate_vectors(rows, tile_values=tile_values), expected)
 
 
+def test_only_vectors_with_a_possible_partner_are_needed_in_full(spark):
+    rng = np.random.default_rng(4)
+    lone = rng.normal(size=(2000, 64))
+    vectors = np.vstack([lone, lone[:30] + rng.normal(scale=0.1, size=(30, 64))])
+    nodes = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+    listed = shortlist(nodes.toDF("node", "embedding"), threshold=0.9, n_tiles=25)
+    assert_same_rows(listed.select("node"), [(n,) for n in [*range(30), *range(2000, 2030)]])
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = list(enumerate(unusable, 100))
