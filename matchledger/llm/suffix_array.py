@@ -23,6 +23,7 @@ class SuffixArray:
     def __init__(self, symbols: np.ndarray):
         self.symbols = symbols
         self.positions = _sort_suffixes(symbols)
+        self._first_ranks = np.append(0, np.cumsum(np.bincount(symbols)))
 
     def search(
         self, query: np.ndarray, starts: np.ndarray, lengths: np.ndarray, past_equal: bool = False
@@ -31,10 +32,13 @@ class SuffixArray:
 
         Its rank is that of the first suffix that begins with it or sorts after it. With
         ``past_equal`` it is that of the first suffix after all that begin with it. No sequence may
-        hold the shard's last symbol. A comparison skips the symbols that both ends of the remaining
-        range are known to share with the sequence (Manber and Myers, 1993).
+        be empty or hold the shard's last symbol. A search starts among the suffixes with the same
+        first symbol, and a comparison skips the symbols that both ends of the remaining range are
+        known to share with the sequence (Manber and Myers, 1993).
         """
-        low, high = np.full(len(starts), -1), np.full(len(starts), len(self.symbols))
+        opening = query[starts].astype(np.int64)
+        low = self._first_ranks.take(opening, mode="clip") - 1
+        high = self._first_ranks.take(opening + 1, mode="clip")
         low_shared, high_shared = np.zeros((2, len(starts)), np.int64)
         while len(rows := np.flatnonzero(high - low > 1)):
             middle = (low[rows] + high[rows]) // 2
