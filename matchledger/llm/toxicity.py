@@ -1,8 +1,8 @@
 """Toxicity by multiple-instance learning: trained on document labels, it points at sentences.
 
-A sentence is toxic with a logistic probability, from the cues in it: whole words, and the first and
-last letters of words, which carry over to forms that training never saw. A document is toxic unless
-none of its sentences is, which is their noisy-or (Viola, Platt and Zhang, 2005).
+A sentence offends with a logistic probability, from the cues in it: whole words, and their stems
+and first and last letters, which carry over to forms that training never saw. A document is toxic
+unless no sentence makes it so, which is their noisy-or (Viola, Platt and Zhang, 2005).
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ SENTENCE_THRESHOLD = 0.5
 SAMPLE_ROWS = 30_000
 SAMPLE_BYTES = 96 << 20
 MAX_CUES = 2048
+RELIABILITY = 0.8
 
 # The likelihood-ratio statistic that a cue must reach, which chance does one time in a thousand.
 _MIN_EVIDENCE = 10.8
@@ -39,6 +40,7 @@ _SENTENCE_ENDS = list(b".!?\n")
 # Common punctuation beyond ASCII, by the ASCII that it is read as.
 _WIDE_PUNCTUATION = {".": "。！？…", " ": "\u00a0¡¿«»‘’‚“”„–—、，"}
 _AFFIX_LETTERS = (3, 4, 5)
+_ENDING_LETTERS = (1, 2, 3)
 _CUE_USE = pa.struct({"sentence": pa.int32(), "cue": pa.int32()})
 _BAG = pa.struct({"n_sentences": pa.int64(), "uses": pa.list_(_CUE_USE)})
 _OFFENCE = pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
@@ -46,10 +48,15 @@ _SCORED = pa.struct({"score": pa.float64(), "offending": pa.list_(_OFFENCE)})
 
 
 class ToxicityModel(NamedTuple):
-    """The log-odds that each cue adds to a sentence's ``bias``. ``<`` and ``>`` mark word ends."""
+    """The log-odds that each cue adds to a sentence's ``bias``.
+
+    In a cue, ``<`` and ``>`` mark the ends of a word and ``_`` stands for any letter.
+    ``reliability`` is the chance that one offending sentence makes its document toxic.
+    """
 
     weights: dict[str, float]
     bias: float
+    reliability: float = 1.0
 
 
 def fit_toxicity_model(
@@ -58,6 +65,7 @@ def fit_toxicity_model(
     sample_rows: int = SAMPLE_ROWS,
     sample_bytes: int = SAMPLE_BYTES,
     max_cues: int = MAX_CUES,
+    reliability: float = RELIABILITY,
 ) -> ToxicityModel:
     """Learn sentence scores from ``labels`` (``doc_id``, ``toxic`` 0 or 1) on whole ``docs``.
 
@@ -65,9 +73,14 @@ def fit_toxicity_model(
     Spark picks from it the ``max_cues`` cues that go most clearly with the label, and reduces each
     document to the sentences that use them. Only that is collected.
 
+    As ``reliability`` is below 1, one known insult does not fully explain a toxic document, so the
+    rarer insults beside it are learnt as well.
+
     Null labels, and labels without a text, are ignored. Equal texts are one example, which is toxic
     if any of their labels is. Without both kinds of example the model finds nothing toxic.
     """
+    if not 0 < reliability < 1:
+        raise ValueError("reliability must be above 0 and below 1")
     known = labels.where(F.col("toxic").isin(0, 1))
     chosen = sample_keys(known, "doc_id", sample_rows).groupBy("doc_id").agg(F.max("toxic"))
     bounded = F.broadcast(chosen.toDF("doc_id", "toxic"))
@@ -82,8 +95,10 @@ def fit_toxicity_model(
     bag = map_texts(lambda: lambda texts: _Sentences(texts).bags(cues), _BAG)
     bags = examples.select(F.xxhash64("text").alias("order"), "toxic", bag.alias("bag")).toArrow()
     _, toxic, bags = (column.combine_chunks() for column in bags.sort_by("order").columns)
-    weights, bias = _fit_noisy_or(bags, toxic.to_numpy() == 1, np.array(list(evidence.values())))
-    return ToxicityModel({cue: w for cue, w in zip(evidence, weights.tolist()) if w > 0}, bias)
+    strengths = np.array(list(evidence.values()))
+    weights, bias = _fit_noisy_or(bags, toxic.to_numpy() == 1, strengths, reliability)
+    used = {cue: weight for cue, weight in zip(evidence, weights.tolist()) if weight > 0}
+    return ToxicityModel(used, bias, reliability)
 
 
 def score_toxicity(
@@ -108,7 +123,8 @@ def score_toxicity(
         sentence, cue = sentences.uses(cues)
         cued, places = np.unique(sentence, return_inverse=True)
         logits = model.bias + np.bincount(places, weights[cue])
-        hazards = np.bincount(sentences.owners[cued], np.logaddexp(0, logits), len(texts))
+        by_sentence = _hazard(logits, model.reliability)
+        hazards = np.bincount(sentences.owners[cued], by_sentence, len(texts))
         offends = sigmoid(logits) >= sentence_threshold
         fields = [*sentences.spans(cued[offends]), sigmoid(logits[offends])]
         offences = pa.StructArray.from_arrays(fields, type=_OFFENCE)
@@ -149,8 +165,9 @@ class _Sentences:
 
     def all_cues(self) -> pa.Array:
         """The distinct cues of each text."""
-        cues = pa.concat_arrays(self._word_cues()).dictionary_encode()
-        by_word = cues.indices.to_numpy().reshape(1 + 2 * len(_AFFIX_LETTERS), -1)
+        kinds = list(self._word_cues())
+        cues = pa.concat_arrays(kinds).dictionary_encode()
+        by_word = cues.indices.to_numpy().reshape(len(kinds), -1)
         text, word = _distinct_pairs(self.owners[self.words.owners], self.words.ids)
         text, cue = _distinct_pairs(text, by_word[:, word])
         return group_values(text, len(self.counts), cues.dictionary.take(cue))
@@ -180,6 +197,9 @@ class _Sentences:
         for letters in _AFFIX_LETTERS:
             yield pc.utf8_slice_codeunits(marked, 0, letters + 1)
             yield pc.utf8_slice_codeunits(marked, -letters - 1)
+        for letters in _ENDING_LETTERS:
+            stems = pc.utf8_slice_codeunits(marked, 0, -letters - 1)
+            yield pc.binary_join_element_wise(stems, "_" * letters + ">", "")
 
 
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -211,8 +231,18 @@ def _select_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
     return dict(selected.orderBy(F.desc("evidence"), "cue").limit(max_cues).collect())
 
 
+def _hazard(logits: np.ndarray, reliability: float) -> np.ndarray:
+    """Minus the logarithm of the chance that a sentence leaves its document clean."""
+    return -np.log(1 - reliability + reliability * sigmoid(-logits))
+
+
+def _hazard_slope(logits: np.ndarray, reliability: float) -> np.ndarray:
+    harmless = reliability * sigmoid(-logits)
+    return sigmoid(logits) * harmless / (1 - reliability + harmless)
+
+
 def _fit_noisy_or(
-    bags: pa.StructArray, toxic: np.ndarray, evidence: np.ndarray
+    bags: pa.StructArray, toxic: np.ndarray, evidence: np.ndarray, reliability: float
 ) -> tuple[np.ndarray, float]:
     """The non-negative cue weights and the bias that make the documents' labels most likely.
 
@@ -229,12 +259,13 @@ def _fit_noisy_or(
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
         logits = bias + np.bincount(sentence, weights[cue])
-        hazards = np.bincount(doc, np.logaddexp(0, logits), len(toxic))
-        hazards += n_without_cue * np.logaddexp(0, bias) + _LEAK
+        hazards = np.bincount(doc, _hazard(logits, reliability), len(toxic))
+        hazards += n_without_cue * _hazard(bias, reliability) + _LEAK
         by_hazard = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1)
-        by_logit = by_hazard[doc] * sigmoid(logits)
+        by_logit = by_hazard[doc] * _hazard_slope(logits, reliability)
         by_weight = np.bincount(cue, by_logit[sentence], len(weights)) + penalty
-        return np.append(by_weight, by_logit.sum() + by_hazard @ n_without_cue * sigmoid(bias))
+        by_bias = by_logit.sum() + by_hazard @ n_without_cue * _hazard_slope(bias, reliability)
+        return np.append(by_weight, by_bias)
 
     point = np.append(np.zeros(len(evidence)), _START_BIAS)
     squares = np.zeros_like(point)

@@ -119,6 +119,13 @@ def test_a_document_is_the_noisy_or_of_its_sentences(spark):
     assert [(found.start, found.end) for found in second.offending] == [(0, 3), (10, 13)]
 
 
+def test_a_stem_fits_any_ending_of_its_length_and_offences_add_up(spark):
+    model = toxicity.ToxicityModel({"<zork__>": 80.0}, bias=-40.0, reliability=0.8)
+    docs = documents(spark, ["Zorked.", "Zorkée! You zorker.", "Zork zorky zorking."])
+    scored = toxicity.score_toxicity(docs, model).orderBy("doc_id").collect()
+    assert [row.score for row in scored] == pytest.approx([0.8, 0.96, 0])
+
+
 def test_neither_length_nor_odd_text_is_toxic(spark, toxicity_model):
     long_text = prose(random.Random(3), 100_000)
     texts = [*AWKWARD_TEXTS, long_text, long_text, f"{long_text} You zorko."]
