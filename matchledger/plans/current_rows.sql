@@ -80,4 +80,24 @@ profile_metrics AS (
                    avg_possession, shots, shots_on_target, shot_accuracy, fouls,
                    offsides]) AS value
     FROM profile
+),
+listed AS (
+    SELECT competition_id, season, team, player_name, position,
+           arg_max(birth_date, id) AS birth_date, birthplace
+    FROM player_registrations GROUP BY ALL
+),
+squad_lines AS (
+    SELECT DISTINCT competition_id, season, team, player_name, position,
+           coalesce(birth_date, if(fitting = 1, their_date, NULL)) AS birth_date,
+           coalesce(birthplace, if(fitting = 1, their_place, NULL)) AS birthplace
+    FROM (
+        SELECT own.*, min(other.birth_date) AS their_date, min(other.birthplace) AS their_place,
+               count(DISTINCT other.birth_date || other.birthplace) AS fitting
+        FROM listed own
+        LEFT JOIN (FROM listed WHERE birth_date IS NOT NULL AND birthplace IS NOT NULL) other
+          ON other.player_name = own.player_name
+             AND coalesce(other.birth_date = own.birth_date, other.birthplace = own.birthplace,
+                          other.competition_id = own.competition_id AND other.team = own.team)
+        GROUP BY ALL
+    )
 )

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchledger.operators import players, sketches
+from matchledger.operators import players, sketches, squads
+from matchledger.operators.current import played_matches
 from matchledger.plans.current_rows import read_matches, read_player_stats, read_team_names
 from matchledger.sources import inputs
 
@@ -56,6 +57,33 @@ def squad_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.squad_turnover(inputs.raw_player_stats(spark, data_dir))
 
 
+def squad_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every club's registered players for each season, with their dates and places of birth.
+
+    Repeated and corrected lines count once. A missing date or place is taken from the player's
+    other registrations, unless a namesake fits as well.
+    """
+    return squads.squad_lists(inputs.player_registrations(spark, data_dir))
+
+
+def registered_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each registered person's first and last season, and their numbers of seasons and clubs.
+
+    A person is a name with a date and place of birth, so transfers join up and namesakes do not. A
+    wrong date that was never corrected makes a second person.
+    """
+    return squads.registered_careers(squad_lists(spark, data_dir))
+
+
+def squad_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each registered squad's size, mean age, and numbers of young and old players.
+
+    Ages are completed years at the league season's first match, and unknown until it is played.
+    """
+    matches = played_matches(inputs.raw_matches(spark, data_dir))
+    return squads.squad_age_profile(squad_lists(spark, data_dir), matches)
+
+
 def referee_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each referee's home win share and the cards shown to home and away players.
 

@@ -245,6 +245,23 @@ REJECTED_MATCHES = _quarantine("rejected_matches", {"row_pos": "int"})
 REJECTED_PLAYER_STATS = _quarantine("rejected_player_stats", {"row_pos": "int"})
 REJECTED_ADVANCED_STATS = _quarantine("rejected_advanced_stats", {"team": "string"})
 
+# Squad lists, which are loaded elsewhere. No column identifies a person.
+
+PLAYER_REGISTRATIONS = TableSpec(
+    "player_registrations",
+    {
+        "id": "bigint",
+        **LEAGUE_SEASON_COLUMNS,
+        "team": "string",
+        "player_name": "string",
+        "position": "string",
+        "birth_date": "date",
+        "birthplace": "string",
+        "scraped_at": "timestamp_ntz",
+    },
+    stamp="scraped_at",
+)
+
 # Warehouse layer. A fact's ``raw_id`` is the raw row that its values come from.
 
 DIM_TEAMS = TableSpec(

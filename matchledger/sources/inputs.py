@@ -45,6 +45,11 @@ def raw_advanced_stats(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, schemas.RAW_ADVANCED_STATS)
 
 
+def player_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every loaded line of the clubs' squad lists, with repeats and corrections."""
+    return read_input(spark, folder, schemas.PLAYER_REGISTRATIONS)
+
+
 def stored_teams(spark: SparkSession, folder: str) -> DataFrame:
     """An export of the team dimension as earlier loads left it."""
     return spark.read.schema(schemas.DIM_TEAMS.ddl).parquet(f"{folder}/stored_teams.parquet")

@@ -32,7 +32,7 @@ DATES = ["", "2023-02-30", "2023-4-5", "0000-01-01", "2023-04-15x", "2024-02-29"
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """Rows for all six input tables."""
+    """Rows for all input tables."""
     maker = _Maker(seed)
     return {
         "raw_matches": maker.loaded(maker.match, 900),
@@ -53,6 +53,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             }
             for _ in range(60)
         ],
+        "player_registrations": maker.loaded(maker.squad_line, 400),
     }
 
 
@@ -107,6 +108,16 @@ class _Maker(random.Random):
             "position": self.choice(POSITIONS),
         }
 
+    def squad_line(self) -> dict:
+        born = date(self.randint(1988, 2003), 12, self.randint(24, 26))
+        return {
+            "team": self.choice([None, *CLUBS[:4]]),
+            "player_name": self.rarely(self.choice(PLAYERS), [f"Sub {self.randint(1, 30)}"], 0.4),
+            "position": self.choice(POSITIONS),
+            "birth_date": self.rarely(born, [None, None, None, date(2000, 2, 29)], 0.5),
+            "birthplace": self.choice([None, None, "", "Porto", "porto"]),
+        }
+
     def team_row(self) -> dict:
         return {
             **self.measures(schemas.TEAM_MEASURES),

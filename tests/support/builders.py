@@ -22,6 +22,7 @@ SPECS = {
     "raw_advanced_stats": schemas.RAW_ADVANCED_STATS,
     "stored_teams": schemas.DIM_TEAMS,
     "stored_players": schemas.DIM_PLAYERS,
+    "player_registrations": schemas.PLAYER_REGISTRATIONS,
 }
 
 KICK_OFF = date(2023, 4, 1)
@@ -59,7 +60,7 @@ def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
 
 
 def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """Write all six input tables into ``folder``; those that are not given are empty."""
+    """Write all input tables into ``folder``; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in SPECS:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")

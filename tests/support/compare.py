@@ -18,6 +18,7 @@ INPUT_TABLES = (
     "raw_advanced_stats",
     "stored_teams",
     "stored_players",
+    "player_registrations",
 )
 
 
