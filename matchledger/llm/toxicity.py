@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from matchledger.llm.batches import group_values, map_texts
 from matchledger.llm.fitting import sample_keys, sample_texts, sigmoid
 from matchledger.llm.frames import settle, with_fields
+from matchledger.llm.simhash import near_duplicate_groups
 from matchledger.llm.words import BY_PUNCTUATION, as_bytes, split_words, text_starts
 
 THRESHOLD = 0.7
 SENTENCE_THRESHOLD = 0.5
 SAMPLE_ROWS = 30_000
 SAMPLE_BYTES = 96 << 20
-MAX_CUES = 2048
 RELIABILITY = 0.8
 
 # The likelihood-ratio statistic that a cue must reach, which chance does one time in a thousand.
@@ -36,6 +36,11 @@ _START_BIAS = -6.0
 _STEPS = 300
 _STEP_SIZE = 0.3
 
+# SimHash bits in which near copies may differ. Unrelated texts are this close once in 10^11 pairs.
+_COPY_DISTANCE = 6
+# Shares are multiples of this, so that their sums are exact in any order.
+_SHARE_UNIT = 2.0**-30
+
 _SENTENCE_ENDS = list(b".!?\n")
 # Common punctuation beyond ASCII, by the ASCII that it is read as.
 _WIDE_PUNCTUATION = {".": "。！？…", " ": "\u00a0¡¿«»‘’‚“”„–—、，"}
@@ -64,14 +69,16 @@ def fit_toxicity_model(
     labels: DataFrame,
     sample_rows: int = SAMPLE_ROWS,
     sample_bytes: int = SAMPLE_BYTES,
-    max_cues: int = MAX_CUES,
     reliability: float = RELIABILITY,
 ) -> ToxicityModel:
     """Learn sentence scores from ``labels`` (``doc_id``, ``toxic`` 0 or 1) on whole ``docs``.
 
     The fit uses a sample of at most ``sample_rows`` labelled documents and ``sample_bytes`` bytes.
-    Spark picks from it the ``max_cues`` cues that go most clearly with the label, and reduces each
-    document to the sentences that use them. Only that is collected.
+    Spark picks from it every cue that goes clearly with the label, and reduces each document to
+    the sentences that use them. Only that is collected.
+
+    Near copies with the same label are all read, but together count as one example. Otherwise the
+    ordinary words of a much copied toxic text would pass for insults.
 
     As ``reliability`` is below 1, one known insult does not fully explain a toxic document, so the
     rarer insults beside it are learnt as well.
@@ -86,17 +93,19 @@ def fit_toxicity_model(
     bounded = F.broadcast(chosen.toDF("doc_id", "toxic"))
     labelled = docs.select("doc_id", "text").join(bounded, "doc_id")
     distinct = settle(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
-    examples = sample_texts(distinct, sample_rows, sample_bytes)
+    examples = _with_shares(sample_texts(distinct, sample_rows, sample_bytes))
 
-    evidence = _select_cues(examples, max_cues)
+    evidence = _select_cues(examples)
     if not evidence:
         return ToxicityModel({}, _START_BIAS)
     cues = pa.array(list(evidence), pa.string())
     bag = map_texts(lambda: lambda texts: _Sentences(texts).bags(cues), _BAG)
-    bags = examples.select(F.xxhash64("text").alias("order"), "toxic", bag.alias("bag")).toArrow()
-    _, toxic, bags = (column.combine_chunks() for column in bags.sort_by("order").columns)
+    bags = examples.select("doc_id", "toxic", "share", bag.alias("bag")).toArrow()
+    _, toxic, shares, bags = (column.combine_chunks() for column in bags.sort_by("doc_id").columns)
     strengths = np.array(list(evidence.values()))
-    weights, bias = _fit_noisy_or(bags, toxic.to_numpy() == 1, strengths, reliability)
+    weights, bias = _fit_noisy_or(
+        bags, toxic.to_numpy() == 1, shares.to_numpy(), strengths, reliability
+    )
     used = {cue: weight for cue, weight in zip(evidence, weights.tolist()) if weight > 0}
     return ToxicityModel(used, bias, reliability)
 
@@ -207,9 +216,24 @@ def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray,
     return np.divmod(packed[np.diff(packed, prepend=-1) > 0], 1 << 32)
 
 
-def _select_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
+def _with_shares(examples: DataFrame) -> DataFrame:
+    """Distinct texts with their hash as ``doc_id``, and their ``share`` of one example.
+
+    Near copies share only with those of the same label, as what sets them apart may be the insult.
+    """
+    named = examples.withColumn("doc_id", F.xxhash64("text"))
+    groups = near_duplicate_groups(named, max_distance=_COPY_DISTANCE).drop("fingerprint")
+    members = named.select("doc_id", "toxic").join(F.broadcast(groups), "doc_id")
+    share = F.round(1 / F.count("*") / _SHARE_UNIT) * _SHARE_UNIT
+    by_group = members.groupBy("component_id", "toxic").agg(share.alias("share"))
+    shares = members.join(F.broadcast(by_group), ["component_id", "toxic"])
+    return named.join(F.broadcast(settle(shares.select("doc_id", "share"))), "doc_id")
+
+
+def _select_cues(examples: DataFrame) -> dict[str, float]:
     """The cues that mostly toxic documents have, with their likelihood-ratio statistics."""
-    n_all, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+    counts = F.sum("share").alias("total"), F.sum(F.col("share") * F.col("toxic")).alias("toxic")
+    n_all, n_toxic = (n or 0 for n in examples.agg(*counts).first())
 
     def log_likelihood(toxic: Column, total: Column) -> Column:
         terms = (F.when(n > 0, n * F.log(n / total)).otherwise(0) for n in (toxic, total - toxic))
@@ -220,15 +244,15 @@ def _select_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
     evidence = 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_all)))
     cues = map_texts(lambda: lambda texts: _Sentences(texts).all_cues(), pa.list_(pa.string()))
     selected = (
-        examples.select("toxic", cues.alias("cues"))
-        .select("toxic", F.explode("cues").alias("cue"))
+        examples.select("toxic", "share", cues.alias("cues"))
+        .select("toxic", "share", F.explode("cues").alias("cue"))
         .groupBy("cue")
-        .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("total"))
+        .agg(*counts)
         .where(toxic / total > (1 + n_toxic / max(n_all, 1)) / 2)
         .select("cue", evidence.alias("evidence"))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
     )
-    return dict(selected.orderBy(F.desc("evidence"), "cue").limit(max_cues).collect())
+    return dict(sorted(selected.collect()))
 
 
 def _hazard(logits: np.ndarray, reliability: float) -> np.ndarray:
@@ -242,7 +266,11 @@ def _hazard_slope(logits: np.ndarray, reliability: float) -> np.ndarray:
 
 
 def _fit_noisy_or(
-    bags: pa.StructArray, toxic: np.ndarray, evidence: np.ndarray, reliability: float
+    bags: pa.StructArray,
+    toxic: np.ndarray,
+    shares: np.ndarray,
+    evidence: np.ndarray,
+    reliability: float,
 ) -> tuple[np.ndarray, float]:
     """The non-negative cue weights and the bias that make the documents' labels most likely.
 
@@ -261,7 +289,7 @@ def _fit_noisy_or(
         logits = bias + np.bincount(sentence, weights[cue])
         hazards = np.bincount(doc, _hazard(logits, reliability), len(toxic))
         hazards += n_without_cue * _hazard(bias, reliability) + _LEAK
-        by_hazard = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1)
+        by_hazard = shares * np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1)
         by_logit = by_hazard[doc] * _hazard_slope(logits, reliability)
         by_weight = np.bincount(cue, by_logit[sentence], len(weights)) + penalty
         by_bias = by_logit.sum() + by_hazard @ n_without_cue * _hazard_slope(bias, reliability)

@@ -1,6 +1,7 @@
 """The two classifiers on held-out rows. The junk and the insults here are made up for the test."""
 
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -110,6 +111,44 @@ def test_unseen_forms_of_an_insult_are_found_and_located(spark, toxicity_model):
         assert located == ([insult] if insult else [])
 
 
+def fit_on(spark, examples):
+    texts, toxic = zip(*examples)
+    known = spark.createDataFrame(list(enumerate(map(int, toxic))), "doc_id long, toxic int")
+    return toxicity.fit_toxicity_model(documents(spark, texts), known)
+
+
+def rare_words(rng, n_words):
+    """Random letters, made up for the test."""
+    return ["".join(rng.choices(ascii_lowercase, k=9)) for _ in range(n_words)]
+
+
+def test_every_insult_is_learnt_however_many_there_are(spark):
+    rng = random.Random(6)
+    insults = rare_words(rng, 400)
+    examples = [(f"{prose(rng, 12)} {insult}.", True) for insult in insults * 5]
+    model = fit_on(spark, examples + [(prose(rng, 12), False) for _ in range(6000)])
+    scored = toxicity.score_toxicity(documents(spark, insults), model)
+    assert scored.where("predicted = 1").count() == len(insults)
+
+
+def test_near_copies_of_a_toxic_text_neither_hide_insults_nor_add_any(spark):
+    rng = random.Random(7)
+    ordinary = rare_words(rng, 1400)
+    copies = [
+        " ".join([*ordinary[:at], changed, *ordinary[at + 1 :]]) + ". Zorko."
+        for at, changed in zip(range(0, 1400, 14), rare_words(rng, 100))
+    ]
+    texts, insults = zip(*insulting(1, 600, ["o", "ish", "ers"]))
+    texts = [text.replace("Zork", "Grumph") if n % 2 else text for n, text in enumerate(texts)]
+    examples = [(text, insult is not None) for text, insult in zip(texts, insults)]
+    model = fit_on(spark, examples[:400] + [(copy, True) for copy in copies])
+
+    quoted = [(" ".join(ordinary[at : at + 100]), False) for at in range(0, 1400, 100)]
+    held_out, toxic = zip(*examples[400:], *quoted)
+    scored = toxicity.score_toxicity(documents(spark, held_out), model).orderBy("doc_id")
+    assert tuple(row.predicted == 1 for row in scored.collect()) == toxic
+
+
 def test_a_document_is_the_noisy_or_of_its_sentences(spark):
     model = toxicity.ToxicityModel({"<meh>": 4.0}, bias=-4.0)
     docs = documents(spark, ["Fine. Meh, meh!", "MEH\nfine? Meh"])
