@@ -19,21 +19,23 @@ def boilerplate_lines(
     """The ``host``, ``line_hash``, ``n_pages`` and ``ratio`` of each line that is boilerplate.
 
     ``ratio`` is the share of the host's pages that have the line, and must exceed ``max_ratio``.
-    The line must also be on ``min_pages`` pages, or a small host would lose all its text. Lines
-    compare without the blanks around them, by a 64-bit hash, and blank lines never count.
+    So that a small host does not lose all its text, the line must also be on ``min_pages`` pages,
+    or on two or more that are over half of the host's. Lines compare without the blanks around
+    them, by a 64-bit hash, and blank lines never count.
     """
     hashes = F.array_distinct(F.array_compact(_line_hashes()))
     counts = (
         docs.select(host.alias("host"), F.explode(hashes).alias("line_hash"))
         .groupBy("host", "line_hash")
         .agg(F.count("*").alias("n_pages"))
-        .where(F.col("n_pages") >= min_pages)
+        .where(F.col("n_pages") >= min(min_pages, 2))
     )
     totals = docs.groupBy(host.alias("host")).agg(F.count("*").alias("host_pages"))
     return (
         lookup(counts, totals, ["host"])
         .selectExpr("host", "line_hash", "n_pages", "n_pages / host_pages AS ratio")
         .where(F.col("ratio") > max_ratio)
+        .where((F.col("n_pages") >= min_pages) | (F.col("ratio") > 0.5))
     )
 
 

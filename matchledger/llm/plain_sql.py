@@ -120,7 +120,8 @@ WITH split AS (
     FROM placed
 ), judged AS (
     SELECT doc_id, line, place,
-           trim(line, e' \t\r') <> '' AND n_pages >= 5 AND n_pages / host_pages > 0.02 AS removed
+           trim(line, e' \t\r') <> '' AND n_pages / host_pages > 0.02
+           AND (n_pages >= 5 OR (n_pages >= 2 AND n_pages / host_pages > 0.5)) AS removed
     FROM counted
 )
 SELECT doc_id, source,

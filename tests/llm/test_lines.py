@@ -31,6 +31,18 @@ def test_a_line_goes_only_where_its_share_exceeds_the_ratio(spark):
     assert_extras_intact(result, ["n_lines"])
 
 
+def test_a_small_host_loses_a_line_that_most_of_its_pages_repeat(spark):
+    goes = {(2, 2): True, (2, 3): True, (3, 3): True, (4, 4): True, (4, 7): True, (5, 20): True}
+    goes |= {(1, 1): False, (1, 2): False, (2, 4): False, (4, 8): False}
+    rows, expected = [], []
+    for (with_footer, n_pages), removed in goes.items():
+        for page in range(n_pages):
+            text = f"own {page}\nfooter" if page < with_footer else f"own {page}"
+            expected.append((len(rows), f"own {page}" if removed else text))
+            rows.append((len(rows), f"{with_footer} of {n_pages}", text))
+    assert_same_rows(clean(spark, rows).select("doc_id", "text"), expected)
+
+
 def test_nulls_and_repeated_rows_are_pages(spark):
     rows = [(1, None, "nav\na"), (1, None, "b\nnav"), (None, None, "nav"), (2, None, None)]
     rows += [(3, "a", "nav\nc")] * 2 + [(3, "a", "nav\nd"), (4, "a", ""), (1, "b", "nav\na")]
