@@ -76,3 +76,7 @@ def test_a_refresh_scatters_no_statistics_rows(hash_keys):
     assert not having(keys, "match_url", "team")
     # Both runs rebalance the match facts and the team facts, and neither the player facts.
     assert len(having(keys, "season_key")) <= 4
+
+
+def test_an_analysis_run_scatters_no_statistics_rows(hash_keys):
+    assert not having(hash_keys("analysis_run"), "match_url", "team")
