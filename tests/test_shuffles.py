@@ -80,3 +80,8 @@ def test_a_refresh_scatters_no_statistics_rows(hash_keys):
 
 def test_an_analysis_run_scatters_no_statistics_rows(hash_keys):
     assert not having(hash_keys("analysis_run"), "match_url", "team")
+
+
+def test_a_transform_run_scatters_no_raw_rows(hash_keys):
+    keys = hash_keys("transform_run")
+    assert not having(keys, "match_url", "team") and not having(keys, "home_team", "away_team")
