@@ -85,3 +85,15 @@ def test_an_analysis_run_scatters_no_statistics_rows(hash_keys):
 def test_a_transform_run_scatters_no_raw_rows(hash_keys):
     keys = hash_keys("transform_run")
     assert not having(keys, "match_url", "team") and not having(keys, "home_team", "away_team")
+
+
+def test_player_facts_are_written_from_their_ranges(hash_keys):
+    keys = hash_keys("load_fact_player_stats")
+    assert not having(keys, "match_url") and not having(keys, "season_key")
+
+
+def test_squads_too_large_for_a_task_give_the_same_facts(spark, awkward, monkeypatch):
+    load = QUERIES["load_fact_player_stats"]
+    gathered = load(spark, awkward).drop("player_id")
+    monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 1)
+    assert_same_rows(load(spark, awkward).drop("player_id"), gathered)
