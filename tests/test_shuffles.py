@@ -97,3 +97,8 @@ def test_squads_too_large_for_a_task_give_the_same_facts(spark, awkward, monkeyp
     gathered = load(spark, awkward).drop("player_id")
     monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 1)
     assert_same_rows(load(spark, awkward).drop("player_id"), gathered)
+
+
+def test_player_impact_scatters_only_totals(hash_keys):
+    keys = hash_keys("load_player_impact")
+    assert not having(keys, "match_url") and not having(keys, "season_key")
