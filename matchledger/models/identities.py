@@ -24,18 +24,19 @@ from pyspark.sql import functions as F
 from matchledger.functions.text import empty_to_null
 from matchledger.operators.club_names import suggest_clubs
 from matchledger.operators.components import connected_components
-from matchledger.operators.current import per_match, team_names
+from matchledger.operators.current import per_match, squad_ranges, team_names
 from matchledger.operators.ordering import with_previous_values
-from matchledger.operators.skew import lookup
+from matchledger.operators.skew import Ranges, lookup
 from matchledger.operators.star_schema import name_team
-from matchledger.schemas import LEAGUE_SEASON, PLAYER, PLAYER_SEASON, TEAM_SEASON
-from matchledger.session import checkpoint
+from matchledger.schemas import LEAGUE_SEASON, PLAYER_SEASON, TEAM_SEASON, TEAM_STATS_KEY
+from matchledger.session import checkpoint, checkpoint_as_table
 
 MAX_COMPETITIONS_PER_SQUAD = 2
 MAX_DAYS_BETWEEN_CLUBS = 550
 MAX_SEASONS_AWAY = 2
 
-_SPELL = ("player_name", "role", "competition_id", "club")
+_SPELL = ("club", "player_name", "role", "competition_id")
+_STORED_PLAYER = ("team", "player_name", "position")
 
 
 def resolve_player_identities(
@@ -59,15 +60,13 @@ def resolve_player_identities(
             *(F.max(column).alias(column) for column in ("stayed_until", "closes")),
         )
     )
-    squads, transfers = checkpoint(_same_squad(spells, raw_matches)), checkpoint(_transfers(spells))
-    links = squads.union(transfers).union(_moves_abroad(spells, squads, transfers))
-    people = connected_components(links.union(_whole_careers(spells, entries)))
+    people = connected_components(_links(spells, entries, raw_matches))
     person_ids = spells.join(people, "node", "left").select(
         *_SPELL, F.coalesce("component", "node").alias("person")
     )
-    known = name_team(players, teams, "inner")
-    stored = known.groupBy(*PLAYER).agg(F.min("player_id").alias("stored"))
-    labelled = checkpoint(lookup(lookup(entries, person_ids, _SPELL), stored, PLAYER, "left"))
+    stored = name_team(players, teams, "inner").selectExpr(*_STORED_PLAYER, "player_id AS stored")
+    known = Ranges.of(entries, _STORED_PLAYER).gather_with(entries, stored, _STORED_PLAYER)
+    labelled = checkpoint(Ranges.of(entries, _SPELL).gather_with(known, person_ids, _SPELL))
     persons = labelled.groupBy("person").agg(
         F.min("first_id").alias("person_id"), F.min("stored").alias("stored_player_id")
     )
@@ -89,13 +88,15 @@ def _season_entries(raw_player_stats: DataFrame, raw_matches: DataFrame) -> Data
     seasons = dated.groupBy(*LEAGUE_SEASON).agg(
         F.min("match_date").alias("season_start"), F.max("match_date").alias("season_end")
     )
+    line_ups = per_match(raw_player_stats).select(*TEAM_STATS_KEY).distinct()
     entries = (
-        lookup(raw_player_stats, match_days, address, "left")
+        squad_ranges(raw_player_stats)
+        .gather_with(raw_player_stats, lookup(line_ups, match_days, address), TEAM_STATS_KEY)
         .groupBy(*PLAYER_SEASON)
         .agg(F.min("id").alias("first_id"), F.min("day").alias("first"), F.max("day").alias("last"))
     )
     return checkpoint(
-        lookup(entries, seasons, LEAGUE_SEASON, "left").select(
+        lookup(entries, checkpoint_as_table(seasons), LEAGUE_SEASON, "left").select(
             *PLAYER_SEASON,
             "first_id",
             F.coalesce("first", "season_start").alias("opens"),
@@ -109,7 +110,7 @@ def _season_entries(raw_player_stats: DataFrame, raw_matches: DataFrame) -> Data
 def _repair(entries: DataFrame, raw_matches: DataFrame) -> DataFrame:
     """Add ``club`` and ``role``: team and position with misspellings mended and blanks filled."""
     spellings = suggest_clubs(entries.select(*TEAM_SEASON).dropna().distinct(), raw_matches)
-    named = lookup(entries, spellings, TEAM_SEASON, "left").withColumns(
+    named = lookup(entries, checkpoint_as_table(spellings), TEAM_SEASON, "left").withColumns(
         {"club": F.coalesce("suggestion", "team"), "role": empty_to_null(F.col("position"))}
     )
     named = checkpoint(named.drop("suggestion", "distance"))
@@ -122,11 +123,24 @@ def _repair(entries: DataFrame, raw_matches: DataFrame) -> DataFrame:
 def _fill_if_unambiguous(
     rows: DataFrame, seen: DataFrame, column: str, by: Sequence[str]
 ) -> DataFrame:
-    """Fill nulls in ``column`` where the rows of ``seen`` with the same ``by`` have one value."""
+    """Fill nulls in ``column`` where the rows of ``seen`` with the same ``by`` have one value.
+
+    Only the groups with a null are examined, and the rows that have a value stay where they are.
+    """
+    blank = checkpoint_as_table(rows.where(F.isnull(column)).drop(column))
     only_value = F.when(F.min(column) == F.max(column), F.min(column))
-    only = seen.groupBy(*by).agg(only_value.alias("only"))
-    filled = lookup(rows, only, by, "left").withColumn(column, F.coalesce(column, "only"))
-    return filled.drop("only")
+    only = lookup(seen, blank.select(*by), by, "left_semi").groupBy(*by)
+    filled = lookup(blank, only.agg(only_value.alias(column)), by, "left")
+    return rows.dropna(subset=column).unionByName(filled)
+
+
+def _links(spells: DataFrame, entries: DataFrame, raw_matches: DataFrame) -> DataFrame:
+    """All links between spells of one person. A name with a single spell can have none."""
+    repeated = spells.groupBy("player_name").count().where("count > 1")
+    spells = checkpoint(lookup(spells, repeated, ["player_name"], "left_semi"))
+    squads, transfers = checkpoint(_same_squad(spells, raw_matches)), checkpoint(_transfers(spells))
+    links = squads.union(transfers).union(_moves_abroad(spells, squads, transfers))
+    return links.union(_whole_careers(spells, entries))
 
 
 def _same_squad(spells: DataFrame, raw_matches: DataFrame) -> DataFrame:
@@ -139,9 +153,10 @@ def _same_squad(spells: DataFrame, raw_matches: DataFrame) -> DataFrame:
         .where(F.col("count") > MAX_COMPETITIONS_PER_SQUAD)
     )
     member = ("player_name", "role", "club")
-    shared = lookup(spells.dropna(subset="club"), fielding_several, ["club"], "left_anti")
-    firsts = shared.groupBy(*member).agg(F.min("node").alias("b"))
-    return lookup(shared, firsts, member).select(F.col("node").alias("a"), "b")
+    members = spells.dropna(subset="club").groupBy(*member)
+    firsts = members.agg(F.count("*").alias("spells"), F.min("node").alias("b")).where("spells > 1")
+    shared = lookup(firsts, fielding_several, ["club"], "left_anti")
+    return lookup(spells, shared, member).select(F.col("node").alias("a"), "b")
 
 
 def _follows_on() -> Column:

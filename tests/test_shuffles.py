@@ -102,3 +102,8 @@ def test_squads_too_large_for_a_task_give_the_same_facts(spark, awkward, monkeyp
 def test_player_impact_scatters_only_totals(hash_keys):
     keys = hash_keys("load_player_impact")
     assert not having(keys, "match_url") and not having(keys, "season_key")
+
+
+def test_player_seasons_are_dated_within_their_ranges(hash_keys):
+    keys = hash_keys("resolve_player_identities")
+    assert not having(keys, "team", "player_name", "position")
