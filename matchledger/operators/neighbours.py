@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from matchledger.operators.ordering import with_place
 from matchledger.operators.skew import lookup, spread
-from matchledger.session import checkpoint, checkpoint_as_table, checkpoint_with_totals
+from matchledger.session import checkpoint, checkpoint_as_table
 
 POINTS_PER_CELL = 25_000
 
@@ -73,7 +73,10 @@ def nearest_neighbours(
 def _cut_into_cells(
     points: DataFrame, features: Sequence[str], cell_size: int
 ) -> tuple[DataFrame, list[DataFrame]]:
-    """Cut large cells along their widest axis, level by level; also return each level's cuts."""
+    """Cut large cells along their widest axis, level by level; also return each level's cuts.
+
+    Cuts are stored as tables, so that Spark sees how small they are and leaves the points in place.
+    """
     copy_axis = F.pmod(F.xxhash64("id"), F.lit(2**50)) * (_COPY_AXIS_LENGTH / 2**50)
     axes = [*map(F.col, features), copy_axis]
     variances = F.array(*map(F.var_pop, axes))
@@ -87,12 +90,11 @@ def _cut_into_cells(
     levels = []
     while True:
         cells = points.groupBy("cell").agg(F.count("*").alias("size"), widest)
-        large = cells.where(F.col("size") > cell_size)
-        large, found = checkpoint_with_totals(large, n=F.count("*"))
-        if not found["n"]:
+        large = checkpoint_as_table(cells.where(F.col("size") > cell_size))
+        if large.isEmpty():
             return points, levels
         sliced = lookup(points, large, ["cell"]).groupBy("cell", "axis").agg(quantiles.alias("q"))
-        levels.append(checkpoint(sliced.select("cell", "axis", cuts.alias("cuts"))))
+        levels.append(checkpoint_as_table(sliced.select("cell", "axis", cuts.alias("cuts"))))
         located = lookup(points, levels[-1], ["cell"], "left")
         points = checkpoint_as_table(located.select("id", _child(_slice(position)), *features))
 

@@ -16,7 +16,8 @@ def read_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's row for a match or a season once."""
-    return current.current_player_stats(inputs.raw_player_stats(spark, data_dir))
+    raw = inputs.raw_player_stats(spark, data_dir)
+    return current.current_player_stats(current.squad_ranges(raw).gather(raw))
 
 
 def read_team_stats(spark: SparkSession, data_dir: str) -> DataFrame:

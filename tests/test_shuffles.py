@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from matchledger.operators import skew
+from matchledger.operators import neighbours, skew
 from matchledger.plans.registry import all_queries
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -107,3 +107,15 @@ def test_player_impact_scatters_only_totals(hash_keys):
 def test_player_seasons_are_dated_within_their_ranges(hash_keys):
     keys = hash_keys("resolve_player_identities")
     assert not having(keys, "team", "player_name", "position")
+
+
+def test_profiles_are_totalled_within_their_ranges(hash_keys):
+    assert not having(hash_keys("similar_players"), "player_name")
+
+
+def test_points_are_not_shuffled_to_meet_a_few_cuts(spark, configure, stored_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    points = spark.range(4_000).selectExpr("id", "string(id % 2) AS group", "double(id) AS x")
+    neighbours.nearest_neighbours(points, ["x"], count=1, cell_size=1_000)
+    plans = stored_plans()
+    assert "BroadcastHashJoin" in plans and "SortMergeJoin" not in plans
