@@ -119,3 +119,7 @@ def test_points_are_not_shuffled_to_meet_a_few_cuts(spark, configure, stored_pla
     neighbours.nearest_neighbours(points, ["x"], count=1, cell_size=1_000)
     plans = stored_plans()
     assert "BroadcastHashJoin" in plans and "SortMergeJoin" not in plans
+
+
+def test_cards_are_totalled_within_their_ranges(hash_keys):
+    assert not having(hash_keys("referee_profile"), "player_name")
