@@ -123,3 +123,7 @@ def test_points_are_not_shuffled_to_meet_a_few_cuts(spark, configure, stored_pla
 
 def test_cards_are_totalled_within_their_ranges(hash_keys):
     assert not having(hash_keys("referee_profile"), "player_name")
+
+
+def test_line_ups_meet_their_outcomes_within_their_ranges(hash_keys):
+    assert not having(hash_keys("player_win_rate"), "player_name")
