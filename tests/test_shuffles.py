@@ -127,3 +127,7 @@ def test_cards_are_totalled_within_their_ranges(hash_keys):
 
 def test_line_ups_meet_their_outcomes_within_their_ranges(hash_keys):
     assert not having(hash_keys("player_win_rate"), "player_name")
+
+
+def test_player_rows_are_checked_within_their_ranges(hash_keys):
+    assert not having(hash_keys("implausible_statistics"), "player_name")
