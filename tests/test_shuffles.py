@@ -131,3 +131,7 @@ def test_line_ups_meet_their_outcomes_within_their_ranges(hash_keys):
 
 def test_player_rows_are_checked_within_their_ranges(hash_keys):
     assert not having(hash_keys("implausible_statistics"), "player_name")
+
+
+def test_position_profiles_scatter_only_totals(hash_keys):
+    assert not having(hash_keys("position_profile"), "match_url")
