@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from matchledger.jobs.warehouse import RawTables, Warehouse
 from matchledger.operators import neighbours, skew
 from matchledger.plans.registry import all_queries
 from tests.support.compare import assert_same_rows, rows_of
@@ -135,3 +136,16 @@ def test_player_rows_are_checked_within_their_ranges(hash_keys):
 
 def test_position_profiles_scatter_only_totals(hash_keys):
     assert not having(hash_keys("position_profile"), "match_url")
+
+
+def shuffle_kinds(plan):
+    return re.findall("Exchange (hash|range)partitioning", plan)
+
+
+def test_player_rows_become_facts_in_one_shuffle(spark, awkward, tmp_path, stored_plans):
+    warehouse, raw = Warehouse(spark, str(tmp_path)), RawTables.open(spark, awkward)
+    warehouse.load_teams(raw.matches)
+    warehouse.load_players(raw.player_stats)
+    stored_plans()
+    assert warehouse.load_player_facts(raw.player_stats) > 0
+    assert shuffle_kinds(stored_plans()) == ["range"]
