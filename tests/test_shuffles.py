@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from matchledger.jobs.warehouse import RawTables, Warehouse
-from matchledger.operators import neighbours, skew
+from matchledger.operators import constraints, neighbours, skew
 from matchledger.plans.registry import all_queries
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -149,3 +149,33 @@ def test_player_rows_become_facts_in_one_shuffle(spark, awkward, tmp_path, store
     stored_plans()
     assert warehouse.load_player_facts(raw.player_stats) > 0
     assert shuffle_kinds(stored_plans()) == ["range"]
+
+
+def shuffled_bytes(rows):
+    """How many bytes the shuffles write when ``rows`` are computed."""
+
+    def written(plan):
+        leaves, own = plan.collectLeaves(), plan.metrics().get("shuffleBytesWritten")
+        inputs = (leaves.apply(position) for position in range(leaves.size()))
+        earlier = sum(written(node.plan()) for node in inputs if "QueryStage" in node.nodeName())
+        return earlier + (own.get().value() if own.isDefined() else 0)
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def key_violations(rows):
+    return constraints.check_constraints({"facts": rows}, [constraints.primary_key("facts", "id")])
+
+
+def test_serial_ids_are_checked_in_under_a_byte_each(spark):
+    assert 0 < shuffled_bytes(key_violations(spark.range(200_000))) < 200_000
+
+
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_every_repeated_or_missing_id_is_counted(spark, kind):
+    distinct = [*range(-130, 130), 2**32, 2**40, 2**63 - 1, -(2**63)]
+    surplus = [None, None, -1, 0, 0, 31, 32, 63, 64, 2**63 - 1, -(2**63)]
+    rows = spark.createDataFrame([(value,) for value in distinct + surplus], "id bigint")
+    violations = key_violations(rows.select(F.col("id").cast(kind)))
+    assert_same_rows(violations, [("facts", "primary_key", len(surplus))])
