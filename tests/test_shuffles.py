@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from matchledger.jobs.warehouse import RawTables, Warehouse
-from matchledger.operators import constraints, neighbours, skew
+from matchledger.operators import constraints, neighbours, skew, star_schema
 from matchledger.plans.registry import all_queries
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -179,3 +179,17 @@ def test_every_repeated_or_missing_id_is_counted(spark, kind):
     rows = spark.createDataFrame([(value,) for value in distinct + surplus], "id bigint")
     violations = key_violations(rows.select(F.col("id").cast(kind)))
     assert_same_rows(violations, [("facts", "primary_key", len(surplus))])
+
+
+def test_facts_get_their_names_in_tasks_of_bounded_size(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "ROWS_PER_RANGE", 1_000)
+    facts = spark.range(22_000).selectExpr("id % 2200 AS player_id")
+    known = spark.range(2_000).selectExpr(
+        "id AS player_id", "string(nullif(id, 0)) AS player_name", "id AS team_id", "'GK' position"
+    )
+    teams = spark.createDataFrame([(1, "A")], "team_id bigint, team_name string")
+    named = star_schema.name_player(facts, known, teams)
+    expected = [(n, str(n) if n else None, "A" if n == 1 else None, "GK") for n in range(2_000)]
+    assert_same_rows(named, expected * 10)
+    assert max(count for _, count in rows_of(named.groupBy(F.spark_partition_id()).count())) < 1_500
