@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from matchledger.jobs.warehouse import RawTables, Warehouse
 from matchledger.operators import constraints, neighbours, skew, star_schema
 from matchledger.plans.registry import all_queries
+from matchledger.sources.tables import materialize
 from tests.support.compare import assert_same_rows, rows_of
 
 QUERIES = all_queries()
@@ -193,3 +194,18 @@ def test_facts_get_their_names_in_tasks_of_bounded_size(spark, configure, monkey
     expected = [(n, str(n) if n else None, "A" if n == 1 else None, "GK") for n in range(2_000)]
     assert_same_rows(named, expected * 10)
     assert max(count for _, count in rows_of(named.groupBy(F.spark_partition_id()).count())) < 1_500
+
+
+def test_new_players_are_numbered_where_they_are_merged(spark, awkward, tmp_path, stored_plans):
+    warehouse, raw = Warehouse(spark, str(tmp_path)), RawTables.open(spark, awkward)
+    warehouse.load_teams(raw.matches)
+    stored_plans()
+    assert warehouse.load_players(raw.player_stats) > 0
+    assert shuffle_kinds(stored_plans()) == ["range", "hash"]
+
+
+@pytest.mark.parametrize("codec", [None, "snappy"])
+def test_tables_are_compact_unless_the_session_names_a_codec(spark, tmp_path, configure, codec):
+    configure({"spark.sql.parquet.compression.codec": codec} if codec else {})
+    assert materialize(spark.range(10), str(tmp_path), "ids").count() == 10
+    assert {file.suffixes[-2] for file in tmp_path.rglob("*.parquet")} == {f".{codec or 'zstd'}"}
