@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchledger.operators import players, sketches, squads
-from matchledger.operators.current import played_matches
+from matchledger.operators.current import current_matches, league_ranges, played_matches
 from matchledger.plans.current_rows import read_matches, read_player_stats, read_team_names
 from matchledger.sources import inputs
 
@@ -90,8 +90,10 @@ def referee_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per referee and competition. ``reported_matches`` is the number of matches that the card
     totals cover.
     """
-    matches, stats = read_matches(spark, data_dir), read_player_stats(spark, data_dir)
-    return players.referee_profile(matches, stats)
+    raw = inputs.raw_matches(spark, data_dir)
+    leagues = league_ranges(raw)
+    matches, stats = current_matches(leagues.gather(raw)), read_player_stats(spark, data_dir)
+    return players.referee_profile(matches, stats, leagues)
 
 
 def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -209,3 +209,13 @@ def test_tables_are_compact_unless_the_session_names_a_codec(spark, tmp_path, co
     configure({"spark.sql.parquet.compression.codec": codec} if codec else {})
     assert materialize(spark.range(10), str(tmp_path), "ids").count() == 10
     assert {file.suffixes[-2] for file in tmp_path.rglob("*.parquet")} == {f".{codec or 'zstd'}"}
+
+
+def test_matches_meet_their_cards_within_their_ranges(hash_keys):
+    assert hash_keys("referee_profile") == [{"competition_id", "referee"}]
+
+
+def test_leagues_too_large_for_a_task_give_the_same_referees(spark, awkward, monkeypatch):
+    gathered = rows_of(QUERIES["referee_profile"](spark, awkward))
+    monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 1)
+    assert_same_rows(QUERIES["referee_profile"](spark, awkward), gathered)
