@@ -16,8 +16,7 @@ def read_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's row for a match or a season once."""
-    raw = inputs.raw_player_stats(spark, data_dir)
-    return current.current_player_stats(current.squad_ranges(raw).gather(raw))
+    return current.player_stats_by_squad(inputs.raw_player_stats(spark, data_dir))
 
 
 def read_team_stats(spark: SparkSession, data_dir: str) -> DataFrame:

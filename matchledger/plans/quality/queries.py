@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchledger import schemas
-from matchledger.operators import club_names, plausibility, quality
+from matchledger.operators import club_names, current, plausibility, quality
 from matchledger.plans import current_rows
 from matchledger.sources import inputs
 
@@ -116,13 +116,13 @@ def implausible_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     outlier.
     """
     checks = (
-        (schemas.RAW_PLAYER_STATS, current_rows.read_player_stats, plausibility.PLAYER_FAULTS),
-        (schemas.RAW_ADVANCED_STATS, current_rows.read_team_stats, plausibility.TEAM_FAULTS),
+        (schemas.RAW_PLAYER_STATS, current.player_stats_by_squad, plausibility.PLAYER_FAULTS),
+        (schemas.RAW_ADVANCED_STATS, current.current_team_stats, plausibility.TEAM_FAULTS),
     )
     findings = (
-        plausibility.implausible_rows(read(spark, data_dir), faults).select(
-            F.lit(spec.name).alias("table_name"), "*"
-        )
-        for spec, read, faults in checks
+        plausibility.implausible_rows(
+            inputs.read_input(spark, data_dir, spec), faults, keep_current
+        ).select(F.lit(spec.name).alias("table_name"), "*")
+        for spec, keep_current, faults in checks
     )
     return reduce(DataFrame.union, findings)

@@ -219,3 +219,9 @@ def test_leagues_too_large_for_a_task_give_the_same_referees(spark, awkward, mon
     gathered = rows_of(QUERIES["referee_profile"](spark, awkward))
     monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 1)
     assert_same_rows(QUERIES["referee_profile"](spark, awkward), gathered)
+
+
+def test_figures_are_judged_before_they_are_shuffled(spark, awkward, capsys):
+    QUERIES["implausible_statistics"](spark, awkward).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert len(shuffled) == 2 and not any("shots_on_target" in columns for columns in shuffled)
