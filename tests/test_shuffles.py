@@ -7,8 +7,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from matchledger.jobs.warehouse import RawTables, Warehouse
-from matchledger.operators import constraints, neighbours, skew, star_schema
+from matchledger.operators import constraints, neighbours, players, skew, star_schema
 from matchledger.plans.registry import all_queries
+from matchledger.schemas import PLAYER_MEASURES
 from matchledger.sources.tables import materialize
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -225,3 +226,13 @@ def test_figures_are_judged_before_they_are_shuffled(spark, awkward, capsys):
     QUERIES["implausible_statistics"](spark, awkward).explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
     assert len(shuffled) == 2 and not any("shots_on_target" in columns for columns in shuffled)
+
+
+def test_players_are_counted_without_shuffling_their_figures(spark):
+    def cost(figure):
+        keys = ("'2023' AS season", "'A' AS team", "string(id) AS player_name", "'GK' AS position")
+        figures = (f"{figure.format(name)} AS {name}" for name in PLAYER_MEASURES)
+        stats = spark.range(50_000).selectExpr(*keys, *figures)
+        return shuffled_bytes(players.position_profile(stats))
+
+    assert 0 < cost("pmod(hash(id, '{}'), 1000) + 1") < 1.2 * cost("1")
