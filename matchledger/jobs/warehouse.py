load_fact_player_stats: size shuffles from counts already made

Symptom: Player rows were read seven times, four of them only to size or sample a shuffle.
Evidence: On the 0.01 GB input, two counting jobs and the sampling of the stored facts read 1,464,984 of 3,454,851 rows.
Fix: The dimension load counts each player's rows as it goes. Both later shuffles are sized from that, and facts go to their names by hash when players are small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1635 -> 1506 s, shuffle 5.16 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.19 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 7788 -> 7166 s, shuffle 30.38 -> 31.15 GB, spill 14.06 -> 14.06 GB, read 19.30 -> 13.06 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1607 -> 1591 s, shuffle 5.60 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.41 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 478 -> 487 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from matchledger import schemas
 from matchledger.jobs.steps import side_by_side, with_retry
@@ -17,6 +17,7 @@ from matchledger.operators import marts, star_schema
 from matchledger.operators.changes import touched_by
 from matchledger.operators.constraints import WAREHOUSE_RULES, check_constraints
 from matchledger.operators.quality import table_counts
+from matchledger.operators.skew import GroupSizes
 from matchledger.schemas import LEAGUE_SEASON
 from matchledger.sources import inputs
 from matchledger.sources.tables import Table
@@ -81,12 +82,12 @@ class Warehouse:
     def load_all(self, raw: RawTables) -> None:
         """Load teams and dates, then players, then the facts."""
         self._load_match_dimensions(raw.matches)
-        with_retry(self.spark, partial(self.load_players, raw.player_stats))
+        sizes = with_retry(self.spark, partial(self._load_and_size_players, raw.player_stats))
 
         def match_and_team_facts() -> int:
             return self.load_match_facts(raw.matches) + self.load_team_facts(raw.advanced_stats)
 
-        player_facts = partial(self.load_player_facts, raw.player_stats)
+        player_facts = partial(self.load_player_facts, raw.player_stats, sizes)
         side_by_side(self.spark, match_and_team_facts, player_facts)
 
     def load_match_star(self, raw_matches: DataFrame) -> None:
@@ -99,11 +100,16 @@ class Warehouse:
         self.load_match_star(raw.matches)
         with_retry(self.spark, partial(self.load_team_facts, raw.advanced_stats))
 
-    def load_player_star(self, raw: RawTables) -> None:
-        """Load only the player facts and the two dimensions that they refer to."""
+    def load_player_star(self, raw: RawTables) -> GroupSizes | None:
+        """Load only the player facts and the two dimensions that they refer to.
+
+        Returns:
+            How many raw rows the players have, if known. They get no more facts than that.
+        """
         with_retry(self.spark, partial(self.load_teams, raw.matches))
-        with_retry(self.spark, partial(self.load_players, raw.player_stats))
-        with_retry(self.spark, partial(self.load_player_facts, raw.player_stats))
+        sizes = with_retry(self.spark, partial(self._load_and_size_players, raw.player_stats))
+        with_retry(self.spark, partial(self.load_player_facts, raw.player_stats, sizes))
+        return sizes
 
     def load_teams(self, raw_matches: DataFrame) -> int:
         """Add the teams that are not stored yet."""
@@ -118,10 +124,10 @@ class Warehouse:
         unseen = self.dates.absent(star_schema.dim_date(raw_matches), ["full_date"])
         return self.dates.append(unseen)
 
-    def load_players(self, raw_player_stats: DataFrame) -> int:
+    def load_players(self, raw_player_stats: DataFrame, counted: Observation | None = None) -> int:
         """Add the players that are not stored yet. Needs the teams."""
         teams = self.teams.read()
-        candidates = star_schema.dim_players(raw_player_stats, teams)
+        candidates = star_schema.dim_players(raw_player_stats, teams, counted)
         unseen = star_schema.unseen_players(candidates, self.players.read(), teams)
         return self.players.append(unseen, number_by=star_schema.DIM_PLAYER_KEY)
 
@@ -135,10 +141,12 @@ class Warehouse:
         facts = star_schema.fact_matches(raw_matches, self.dates.read(), self.teams.read())
         return self.replace(self.matches, facts)
 
-    def load_player_facts(self, raw_player_stats: DataFrame) -> int:
-        """Rebuild the player facts. Needs the teams and players."""
+    def load_player_facts(
+        self, raw_player_stats: DataFrame, sizes: GroupSizes | None = None
+    ) -> int:
+        """Rebuild the player facts. Needs the teams and players. Known ``sizes`` save a scan."""
         players, teams = self.players.read(), self.teams.read()
-        facts = star_schema.fact_player_stats(raw_player_stats, players, teams)
+        facts = star_schema.fact_player_stats(raw_player_stats, players, teams, sizes)
         return self.replace(self.player_stats, facts, gathered=True)
 
     def load_team_facts(self, raw_advanced_stats: DataFrame) -> int:
@@ -155,9 +163,9 @@ class Warehouse:
         """Add ``team``, the name for each row's ``team_id``."""
         return star_schema.name_team(rows, self.teams.read(), "inner")
 
-    def with_player_names(self, rows: DataFrame) -> DataFrame:
+    def with_player_names(self, rows: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
         """Add the name, team and position for each row's ``player_id``."""
-        return star_schema.name_player(rows, self.players.read(), self.teams.read())
+        return star_schema.name_player(rows, self.players.read(), self.teams.read(), sizes)
 
     def violations(self) -> DataFrame:
         """How many stored rows break each key rule."""
@@ -169,6 +177,12 @@ class Warehouse:
         if broken:
             raise ConstraintError("; ".join("{} {}: {} rows".format(*rule) for rule in broken))
 
+    def _load_and_size_players(self, raw_player_stats: DataFrame) -> GroupSizes | None:
+        counted = Observation()
+        added = self.load_players(raw_player_stats, counted)
+        # Adaptive execution may discard a plan that yields no rows, along with what it observed.
+        return GroupSizes(**counted.get) if added else None
+
     def _load_match_dimensions(self, raw_matches: DataFrame) -> None:
         loads = (self.load_teams, self.load_dates, self.set_aside_invalid_fixtures)
         side_by_side(self.spark, *(partial(load, raw_matches) for load in loads))

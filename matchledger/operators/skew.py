@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchledger.session import checkpoint_with_totals
@@ -20,6 +21,9 @@ ROWS_PER_RANGE = 250_000
 # Groups are counted by hash, which is cheap however many there are. A large one still stands out.
 _COUNTERS = 2**14
 
+# Spark samples so many rows per range. Hashing as many groups to each task fills tasks as evenly.
+_SAMPLES_PER_RANGE = 300
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to ``table``. Null keys equal each other.
@@ -59,6 +63,29 @@ def split_by_size(
     return lookup(rows, oversized, by, "left_anti"), lookup(rows, oversized, by, "left_semi")
 
 
+class GroupSizes(NamedTuple):
+    """The rows of all groups, of the largest group, and of the group that an average row is in."""
+
+    total: int
+    largest: int
+    typical: float
+
+    @staticmethod
+    def aggregates() -> list[Column]:
+        """The three sizes, over rows that each have the ``count`` of one group."""
+        typical = F.sum(F.pow("count", 2)) / F.sum("count")
+        sizes = {"total": F.sum("count"), "largest": F.max("count"), "typical": typical}
+        return [F.zeroifnull(size).alias(name) for name, size in sizes.items()]
+
+    @classmethod
+    def of(cls, rows: DataFrame, by: Sequence[str]) -> GroupSizes:
+        """Estimate the sizes with one counting job over the columns ``by``."""
+        counters = rows.groupBy(F.pmod(F.xxhash64(*by), F.lit(_COUNTERS))).count()
+        total, largest, typical = counters.agg(*cls.aggregates()).first()
+        others = total // _COUNTERS
+        return cls(total, largest - others, typical - others)
+
+
 @dataclass(frozen=True)
 class Ranges:
     """A division of rows into ``count`` tasks, each with whole and consecutive groups of ``by``.
@@ -66,23 +93,37 @@ class Ranges:
     After that one shuffle, no aggregate whose keys include ``by`` needs another. The number of
     tasks grows with the rows, so their memory does not. ``count`` is None if a group is too large
     for a task. Rows then stay where they are, and each aggregate collapses them before it shuffles.
+    ``hashed`` groups go to their tasks by hash, and so are not consecutive.
     """
 
     by: Sequence[str]
     count: int | None
+    hashed: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str]) -> Ranges:
-        """Size the ranges for ``rows``. This runs one counting job over the columns ``by``."""
-        sizes = rows.groupBy(F.pmod(F.xxhash64(*by), F.lit(_COUNTERS))).count()
-        total, largest = sizes.agg(*(F.zeroifnull(f("count")) for f in (F.sum, F.max))).first()
-        if largest - total // _COUNTERS > MAX_GROUP_ROWS:
+    def of(
+        cls,
+        rows: DataFrame,
+        by: Sequence[str],
+        sizes: GroupSizes | None = None,
+        consecutive: bool = True,
+    ) -> Ranges:
+        """Size the ranges for ``rows``, which are counted unless their ``sizes`` are known.
+
+        Spark reads all rows once more to find the bounds of ranges. Small groups that need not be
+        ``consecutive`` are hashed instead, which saves that pass.
+        """
+        sizes = sizes or GroupSizes.of(rows, by)
+        if sizes.largest > MAX_GROUP_ROWS:
             return cls(by, None)
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        return cls(by, max(cores, math.ceil(total / ROWS_PER_RANGE)))
+        hashed = not consecutive and sizes.typical * _SAMPLES_PER_RANGE <= ROWS_PER_RANGE
+        return cls(by, max(cores, math.ceil(sizes.total / ROWS_PER_RANGE)), hashed)
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """The same rows, each in the task of its range."""
+        if self.hashed:
+            return rows.repartition(self.count, *self.by)
         return rows.repartitionByRange(self.count, *self.by) if self.count else rows
 
     def gather_with(self, rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from matchledger.functions.dates import calendar_attributes
 from matchledger.functions.football import shot_accuracy
 from matchledger.operators import current
-from matchledger.operators.skew import Ranges, lookup
+from matchledger.operators.skew import GroupSizes, Ranges, lookup
 from matchledger.schemas import LEAGUE_SEASON, PLAYER
 
 DIM_PLAYER_KEY = ("player_name", "team_id", "position")
@@ -28,24 +28,29 @@ def name_team(rows: DataFrame, teams: DataFrame, how: str, column: str = "team")
     return lookup(rows, names, [f"{column}_id"], how)
 
 
-def lookup_player(rows: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
+def lookup_player(
+    rows: DataFrame, players: DataFrame, teams: DataFrame, sizes: GroupSizes | None = None
+) -> DataFrame:
     """Add ``player_id`` and ``team_id`` by name, team and position; drop rows of unknown teams.
 
     Matching on all three keeps namesakes apart and spreads a large club over its players. Where
     earlier loads stored a player twice, the first id is used.
     """
     ids = name_team(players, teams, "inner").select(*PLAYER, "player_id", "team_id")
-    return Ranges.of(rows, _BY_TEAM).gather_with(rows, ids, _BY_TEAM).dropna(subset="player_id")
+    ranges = Ranges.of(rows, _BY_TEAM, sizes)
+    return ranges.gather_with(rows, ids, _BY_TEAM).dropna(subset="player_id")
 
 
-def name_player(rows: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
+def name_player(
+    rows: DataFrame, players: DataFrame, teams: DataFrame, sizes: GroupSizes | None = None
+) -> DataFrame:
     """Add the name, team and position of the player in ``player_id``; drop rows of unknown ids.
 
     The names meet the rows in ranges, since a join would sort ever more facts in each task.
     """
     names = name_team(players, teams, "left").selectExpr("player_id", *PLAYER, "true AS _known")
-    named = Ranges.of(rows, ["player_id"]).gather_with(rows, names, ["player_id"])
-    return named.where("_known").drop("_known")
+    ranges = Ranges.of(rows, ["player_id"], sizes, consecutive=False)
+    return ranges.gather_with(rows, names, ["player_id"]).where("_known").drop("_known")
 
 
 def dim_teams(raw_matches: DataFrame) -> DataFrame:
@@ -60,13 +65,20 @@ def dim_date(raw_matches: DataFrame) -> DataFrame:
     return described.withColumn("date_id", F.expr("year * 10000L + month * 100 + day"))
 
 
-def dim_players(raw_player_stats: DataFrame, teams: DataFrame) -> DataFrame:
+def dim_players(
+    raw_player_stats: DataFrame, teams: DataFrame, counted: Observation | None = None
+) -> DataFrame:
     """Every distinct name, team id and position; an unknown team gives a null id.
 
     Players of unknown teams are merged in ranges of that key, in which they can also be numbered.
+    ``counted`` receives the ``GroupSizes`` of the players' raw rows on the way.
     """
-    players = lookup_team(raw_player_stats.select(*PLAYER).distinct(), teams, "left")
-    return players.select(*DIM_PLAYER_KEY).repartitionByRange(*DIM_PLAYER_KEY).distinct()
+    players = lookup_team(raw_player_stats.groupBy(*PLAYER).count(), teams, "left")
+    players = players.select(*DIM_PLAYER_KEY, "count").repartitionByRange(*DIM_PLAYER_KEY)
+    if counted is not None:
+        # Ahead of the shuffle, the pass that samples its ranges would be counted as well.
+        players = players.observe(counted, *GroupSizes.aggregates())
+    return players.drop("count").distinct()
 
 
 def unseen_players(candidates: DataFrame, stored: DataFrame, teams: DataFrame) -> DataFrame:
@@ -106,14 +118,17 @@ def join_match_dims(match_facts: DataFrame, dates: DataFrame, teams: DataFrame)
 
 
 def fact_player_stats(
-    raw_player_stats: DataFrame, players: DataFrame, teams: DataFrame
+    raw_player_stats: DataFrame,
+    players: DataFrame,
+    teams: DataFrame,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """Each current player row of a known team, tied to exactly one player.
 
     The shuffle that takes a player's rows to their id also brings their versions together, so
     they need no other.
     """
-    known = lookup_player(raw_player_stats, players, teams)
+    known = lookup_player(raw_player_stats, players, teams, sizes)
     return current.current_player_stats(known).withColumnRenamed("first_id", "stat_id")
 
 

@@ -103,8 +103,8 @@ def load_fact_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     namesakes double nothing.
     """
     warehouse = _empty_warehouse(spark)
-    warehouse.load_player_star(RawTables.open(spark, data_dir))
-    return warehouse.with_player_names(warehouse.player_stats.read()).select(
+    sizes = warehouse.load_player_star(RawTables.open(spark, data_dir))
+    return warehouse.with_player_names(warehouse.player_stats.read(), sizes).select(
         "raw_id", "player_id", *schemas.LEAGUE_SEASON, *schemas.PLAYER, *schemas.PLAYER_MEASURES
     )
 

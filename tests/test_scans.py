@@ -2,9 +2,14 @@
 
 import re
 
+import pytest
+
 from matchledger.jobs.warehouse import RawTables, Warehouse
-from matchledger.operators import constraints
+from matchledger.operators import constraints, skew
+from matchledger.plans.warehouse.queries import load_fact_player_stats
+from tests.support.builders import match, write_inputs
 from tests.support.compare import assert_same_rows
+from tests.support.faults import stop_writes
 
 
 def test_all_keys_of_a_fact_table_are_checked_in_one_scan(spark, awkward, tmp_path, capsys):
@@ -33,3 +38,38 @@ def test_rules_that_share_a_scan_count_their_own_violations(spark):
     ):
         expected = [("facts", rule.name, count) for rule, count in zip(rules, counts)]
         assert_same_rows(constraints.check_constraints(tables, rules), expected)
+
+
+@pytest.fixture
+def odd_players(tmp_path):
+    """A row that comes twice and is corrected, and players without a name or a known team."""
+    rows = [(1, "P", "A"), (1, "P", "A"), (2, "P", "A"), (3, None, "A"), (4, "P", None)]
+    players = [dict(zip(("id", "player_name", "team"), row)) for row in [*rows, (5, "P", "X")]]
+    return write_inputs(tmp_path, raw_matches=[match("A", "1-0", "B")], raw_player_stats=players)
+
+
+def test_player_facts_are_neither_counted_again_nor_sampled_for_their_names(
+    spark, odd_players, monkeypatch, capsys
+):
+    monkeypatch.setattr(skew.GroupSizes, "of", lambda *_: pytest.fail("rows were counted again"))
+    facts = load_fact_player_stats(spark, odd_players)
+    facts.explain()
+    assert "rangepartitioning" not in capsys.readouterr().out
+    assert_same_rows(facts.select("raw_id", "player_name", "team"), [(2, "P", "A"), (3, None, "A")])
+
+
+def test_a_retried_or_repeated_load_doubles_neither_sizes_nor_facts(
+    spark, odd_players, tmp_path, monkeypatch, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    warehouse, raw = Warehouse(spark, f"{tmp_path}/warehouse"), RawTables.open(spark, odd_players)
+    stop_writes(monkeypatch, "dim_players", times=1)
+    assert warehouse.load_player_star(raw) == skew.GroupSizes(total=6, largest=3, typical=2)
+    warehouse.load_player_star(raw)
+    assert_same_rows(warehouse.player_stats.read().select("stat_id", "raw_id"), [(1, 2), (3, 3)])
+
+
+@pytest.mark.parametrize(("group_rows", "hashed"), [(10, True), (5_000, False)])
+def test_only_small_groups_are_hashed(spark, group_rows, hashed):
+    rows = spark.range(20_000).selectExpr(f"id div {group_rows} AS key")
+    assert skew.Ranges.of(rows, ["key"], consecutive=False).hashed == hashed
