@@ -9,12 +9,15 @@ anything to compact.
 from __future__ import annotations
 
 import json
+import math
 import re
+from collections import Counter
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchledger.schemas import TableSpec
+from matchledger.schemas import LEAGUE_SEASON, TableSpec
 from matchledger.sources.folders import Folder
 from matchledger.sources.tables import LOAD_FOLDER, Table
 
@@ -24,6 +27,11 @@ COMPETITIONS_PER_SHARD = 64
 _COMPETITION_RANGES = 4096
 _SEASON_SLOTS = 61
 
+# A shard is gathered whole, or by competition if it has more rows than this. Hashing sends several
+# parts to some tasks, so tasks are sized for half a part, and sort a few dozen megabytes at most.
+MAX_PART_ROWS = 100_000
+SHARD_PART = ("shard", "part")
+
 _LOAD_MARKER = re.compile(r"_load-(\d+)\.shards")
 
 
@@ -35,18 +43,25 @@ class ShardedTable:
         self.spec = spec
         self._folder = Folder(spark, f"{root}/{spec.name}")
 
-    def read(self, shards: set[str] | None = None) -> DataFrame:
+    def read(self, shards: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those in ``shards``. No other shard is listed or opened."""
         places = self._places()
         wanted = places if shards is None else places.keys() & shards
         paths = (f"{self._folder.path}/{places[shard]}/{shard}" for shard in wanted)
         return self.spark.read.schema(self.spec.ddl).parquet(*paths)
 
-    def replace_shards(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the shards that they fall in."""
+    def replace_shards(self, rows: DataFrame, gathered: bool = False) -> None:
+        """Make ``rows`` the whole content of the shards that they fall in.
+
+        Rows that ``gather_shards`` has ``gathered`` are written without another shuffle.
+        """
         number = max(self._folder.numbers(LOAD_FOLDER), default=0) + 1
         load = Folder(self.spark, f"{self._folder.path}/load={number}")
-        sharded = self.spec.project(rows).withColumn("shard", _shard()).hint("rebalance", "shard")
+        if gathered:
+            sharded = rows.select(*self.spec.columns, "shard")
+        else:
+            sharded = self.spec.project(rows).withColumn("shard", _shard())
+            sharded = sharded.hint("rebalance", "shard")
         sharded.write.parquet(load.path, partitionBy="shard")
         written = {name: f"load={number}" for name in load.names() if name.startswith("shard=")}
         load.write_text("_shards.json", json.dumps(self._places() | written))
@@ -67,9 +82,34 @@ class ShardedTable:
         return json.loads(self._folder.read_text(f"load={version}/_shards.json")) if version else {}
 
 
-def shards_of(rows: DataFrame) -> set[str]:
-    """The shards that ``rows`` fall in."""
-    return {f"shard={shard}" for (shard,) in rows.select(_shard()).distinct().collect()}
+def shards_of(rows: DataFrame) -> Counter[str]:
+    """The shards that ``rows`` fall in, and how many fall in each."""
+    counts = rows.groupBy(_shard()).count().collect()
+    return Counter({f"shard={shard}": count for shard, count in counts})
+
+
+def in_shards(shards: Collection[str]) -> Column:
+    """Whether a row falls in one of ``shards``, as ``shards_of`` names them; never null."""
+    number = F.coalesce(_shard().cast("string"), F.lit("None"))
+    return F.concat(F.lit("shard="), number).isin(*shards)
+
+
+def hot_shards(rows: DataFrame, sizes: Mapping[str, int]) -> set[str]:
+    """The shards with a league season too large for a part. Small shards need no counting."""
+    if max(sizes.values()) <= MAX_PART_ROWS:
+        return set()
+    leagues = rows.groupBy(*LEAGUE_SEASON).count()
+    return set(shards_of(leagues.where(F.col("count") > MAX_PART_ROWS)))
+
+
+def gather_shards(rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """Add the columns ``SHARD_PART`` and bring each part to one task, given the rows per shard."""
+    large = [shard for shard, size in sizes.items() if size > MAX_PART_ROWS]
+    part = F.when(in_shards(large), F.col("competition_id")).otherwise(F.col("shard"))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(2 * sum(sizes.values()) / MAX_PART_ROWS))
+    parts = rows.withColumn("shard", _shard()).withColumn("part", part)
+    return parts.repartition(tasks, *SHARD_PART)
 
 
 def open_table(spark: SparkSession, root: str, spec: TableSpec) -> Table | ShardedTable:

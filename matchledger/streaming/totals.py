@@ -8,7 +8,7 @@ highest id counts, so a batch that is delivered twice after a stop changes no to
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +18,14 @@ from matchledger.operators.current import latest_rows, played_matches, with_matc
 from matchledger.operators.players import player_season_totals
 from matchledger.operators.sides import match_sides, team_records
 from matchledger.schemas import TableSpec
-from matchledger.sources.shards import ShardedTable, shards_of
+from matchledger.sources.shards import (
+    SHARD_PART,
+    ShardedTable,
+    gather_shards,
+    hot_shards,
+    in_shards,
+    shards_of,
+)
 from matchledger.streaming.arrivals import for_each_batch, start
 
 
@@ -55,11 +62,31 @@ def _follow(
     versions_spec = TableSpec(f"{totals.name}_versions", dict(arriving.dtypes), sharded=True)
 
     def load(batch: DataFrame) -> None:
+        # Sorted rows then need no hash tables. The session is the stream's own, not the caller's.
+        batch.sparkSession.conf.set("spark.sql.execution.replaceHashWithSortAgg", "true")
         versions = ShardedTable(batch.sparkSession, location, versions_spec)
         if shards := shards_of(batch):
-            newest = latest_rows(batch.union(versions.read(shards)), key)
-            versions.replace_shards(newest.withColumnRenamed("raw_id", "id"))
+            stored = versions.read(shards)
+            _store_newest(versions, batch.union(stored), key, shards + shards_of(stored))
             summary = summarise(versions.read(shards))
             ShardedTable(batch.sparkSession, location, totals).replace_shards(summary)
 
     return start(for_each_batch(arriving, load), location, totals.name, interval)
+
+
+def _store_newest(
+    versions: ShardedTable, rows: DataFrame, key: Sequence[str], sizes: Mapping[str, int]
+) -> None:
+    """Replace shards, which have ``sizes`` of the ``rows``, with the newest row of each key.
+
+    The shuffle that takes rows to their shard's file also brings their versions together. Only a
+    hot shard takes two, so that repeats collapse first and many tasks share the rest.
+    """
+    if hot := hot_shards(rows, sizes):
+        newest = latest_rows(rows.where(in_shards(hot)), key)
+        versions.replace_shards(newest.withColumnRenamed("raw_id", "id"))
+    if others := {shard: size for shard, size in sizes.items() if shard not in hot}:
+        gathered = gather_shards(rows.where(~in_shards(hot)), others)
+        part_key = (*SHARD_PART, *key)
+        newest = latest_rows(gathered.sortWithinPartitions(*part_key), part_key)
+        versions.replace_shards(newest.withColumnRenamed("raw_id", "id"), gathered=True)

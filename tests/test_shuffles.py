@@ -10,7 +10,9 @@ from matchledger.jobs.warehouse import RawTables, Warehouse
 from matchledger.operators import constraints, neighbours, players, skew, star_schema
 from matchledger.plans.registry import all_queries
 from matchledger.schemas import PLAYER_MEASURES
+from matchledger.sources import shards
 from matchledger.sources.tables import materialize
+from tests.support.builders import write_inputs
 from tests.support.compare import assert_same_rows, rows_of
 
 QUERIES = all_queries()
@@ -236,3 +238,55 @@ def test_players_are_counted_without_shuffling_their_figures(spark):
         return shuffled_bytes(players.position_profile(stats))
 
     assert 0 < cost("pmod(hash(id, '{}'), 1000) + 1") < 1.2 * cost("1")
+
+
+@pytest.fixture
+def stream_odd_rows(spark, tmp_path):
+    """Streams repeats, a late older row and null keys in three batches, and checks the totals."""
+    columns = ("id", "competition_id", "team", "player_name", "goals")
+    rows = [
+        *[(5, 1, "A", "P", 1)] * 3,
+        (6, 2, "A", "P", 2),
+        (1, 1, "A", "P", 9),
+        (7, 64, "B", None, 3),
+        (8, 65, "B", "Q", 4),
+        (9, 66, "B", "Q", 5),
+        (10, 64, "B", None, None),
+        (11, 1, None, "P", 7),
+        (12, None, "A", "P", 8),
+        (13, 2, "A", "P", 6),
+    ]
+    data_dir = write_inputs(tmp_path, raw_player_stats=[dict(zip(columns, row)) for row in rows])
+    expected = [(*row[1:], 1) for row in set(rows) if row[0] in (5, 8, 9, 10, 13)]
+
+    def run():
+        totals = QUERIES["stream_player_totals"](spark, data_dir)
+        assert_same_rows(totals.select(*columns[1:], "n_rows"), expected)
+
+    return run
+
+
+def test_streamed_versions_are_merged_and_stored_in_one_shuffle(
+    spark, stream_odd_rows, stored_plans
+):
+    stream_odd_rows()
+    merges = [plan for plan in stored_plans().split("== Physical Plan ==") if "max_by" in plan]
+    assert merges
+    for plan in merges:
+        assert shuffle_kinds(plan) == ["hash"]
+        assert "HashAggregate" not in plan and plan.count("Sort [") == 1
+    assert spark.conf.get("spark.sql.execution.replaceHashWithSortAgg", None) is None
+
+
+def test_large_and_hot_shards_give_the_same_totals(stream_odd_rows, monkeypatch):
+    monkeypatch.setattr(shards, "MAX_PART_ROWS", 2)
+    stream_odd_rows()
+
+
+def test_a_large_shard_is_shared_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(shards, "MAX_PART_ROWS", 1_000)
+    rows = spark.range(6_400).selectExpr("id % 64 AS competition_id", "'2023' AS season")
+    sizes = shards.shards_of(rows)
+    assert list(sizes.values()) == [6_400] and not shards.hot_shards(rows, sizes)
+    per_task = shards.gather_shards(rows, sizes).groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in rows_of(per_task)) < 1_500
