@@ -3,15 +3,18 @@
 import re
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from matchledger.jobs.warehouse import RawTables, Warehouse
 from matchledger.operators import constraints, neighbours, players, skew, star_schema
 from matchledger.plans.registry import all_queries
-from matchledger.schemas import PLAYER_MEASURES
-from matchledger.sources import shards
+from matchledger.schemas import LIVE_PLAYER_TOTALS, PLAYER_MEASURES, RAW_PLAYER_STATS
+from matchledger.sources import inputs, shards
 from matchledger.sources.tables import materialize
+from matchledger.streaming.arrivals import watch_folder
+from matchledger.streaming.totals import start_player_totals
 from tests.support.builders import write_inputs
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -290,3 +293,27 @@ def test_a_large_shard_is_shared_by_many_tasks(spark, monkeypatch):
     assert list(sizes.values()) == [6_400] and not shards.hot_shards(rows, sizes)
     per_task = shards.gather_shards(rows, sizes).groupBy(F.spark_partition_id()).count()
     assert max(count for _, count in rows_of(per_task)) < 1_500
+
+
+def test_a_stop_between_hot_and_other_shards_changes_no_total(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shards, "MAX_PART_ROWS", 2)
+    columns = ("id", "competition_id", "team", "player_name", "goals")
+    rows = [(1, 1, "A", "P", 9), (2, 1, "A", "P", 1), (3, 1, "A", "Q", 2), (4, 64, "B", "P", 3)]
+    data_dir = write_inputs(tmp_path, raw_player_stats=[dict(zip(columns, row)) for row in rows])
+    landing, location = str(tmp_path / "landing"), str(tmp_path / "live")
+    inputs.raw_player_stats(spark, data_dir).coalesce(1).write.parquet(landing)
+    stream = watch_folder(spark, landing, RAW_PLAYER_STATS, files_per_batch=1)
+
+    def fail(*_):
+        raise OSError("only the hot shard is stored")
+
+    with monkeypatch.context() as patch:
+        patch.setattr("matchledger.streaming.totals.gather_shards", fail)
+        with pytest.raises(StreamingQueryException, match="only the hot shard is stored"):
+            start_player_totals(stream, location).awaitTermination()
+    versions = spark.read.parquet(f"{location}/{LIVE_PLAYER_TOTALS.name}_versions/load=1")
+    assert_same_rows(versions.select("id"), [(2,), (3,)])
+
+    start_player_totals(stream, location).awaitTermination()
+    totals = shards.ShardedTable(spark, location, LIVE_PLAYER_TOTALS).read()
+    assert_same_rows(totals.select(*columns[1:], "n_rows"), [(*row[1:], 1) for row in rows[1:]])
